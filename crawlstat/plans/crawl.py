@@ -273,3 +273,99 @@ def element_popularity_frame(pages: DataFrame, month, floor: int) -> DataFrame:
 def element_popularity(spark: SparkSession, data_dir: str, month=DEFAULT_MONTH, floor: int = 10) -> DataFrame:
     """HTML element popularity across origins per client."""
     return element_popularity_frame(loaded_pages(spark, data_dir), month, floor)
+
+
+# Exports and the whole monthly job ----------------------------------------------------------------
+
+def export_hash_list_csv(spark: SparkSession, data_dir: str, month=DEFAULT_MONTH, threshold: int = 100,
+                         root: str | None = None) -> DataFrame:
+    """Write the month's shared resource hash list as ``reports/public_hash_list.csv`` and read it back."""
+    from crawlstat.sources import exports as X
+
+    root = root or X.default_export_root(spark)
+    rows = hash_list_frame(loaded_requests(spark, data_dir), month, threshold)
+    path = X.write_single_csv(spark, rows, f"{root}/reports", "public_hash_list.csv")
+    back = spark.read.option("header", "true").schema(
+        "body_hash string, type string, num_origins bigint, traffic_weighted_score double, sample_url string"
+    ).csv(path)
+    return back.select(F.lit("reports/public_hash_list.csv").alias("path"), "*")
+
+
+def element_popularity_document(rows: DataFrame, month) -> DataFrame:
+    """One (path, body) document: the popularity rows as a JSON array, pct descending then client."""
+    item = F.struct((-F.col("pct")).alias("o1"), F.col("client").alias("o2"), F.col("element").alias("o3"),
+                    F.to_json(F.struct("client", "element", "pages", "total", "pct", "sample_urls")).alias("j"))
+    doc = rows.agg(F.array_sort(F.collect_list(item)).alias("items"))
+    path = f"reports/{T.as_date(month).strftime('%Y_%m_%d')}/htmlElementPopularity.json"
+    return doc.select(F.lit(path).alias("path"), F.concat(
+        F.lit("["), F.coalesce(F.array_join(F.transform("items", lambda i: i["j"]), ","), F.lit("")), F.lit("]")
+    ).alias("body"))
+
+
+def export_element_popularity_json(spark: SparkSession, data_dir: str, month=DEFAULT_MONTH, floor: int = 10,
+                                   root: str | None = None) -> DataFrame:
+    """Write the month's element popularity as one dated JSON file; returns (path, body)."""
+    from crawlstat.sources import exports as X
+
+    rows = element_popularity_frame(loaded_pages(spark, data_dir), month, floor)
+    doc = element_popularity_document(rows, month)
+    X.write_documents(doc, root or X.default_export_root(spark))
+    return doc
+
+
+def crawl_month_load(spark: SparkSession, data_dir: str, month=DEFAULT_MONTH, corrupt_threshold: int = 200,
+                     pages_floor: int = 20_000_000, hash_threshold: int = 100, element_floor: int = 10,
+                     warehouse: Warehouse | None = None) -> DataFrame:
+    """Gate, load and repair the crawl month, then build the derived tables and exports.
+
+    Returns (table, client, rows): failing gates with their violation rows, or
+    rows written for the month per loaded table and client.
+    """
+    from crawlstat.sources import exports as X
+
+    wh = warehouse or Warehouse(default_warehouse(spark))
+    gates = [
+        ("check_corrupt_technologies", check_corrupt_technologies(spark, data_dir, month, corrupt_threshold)),
+        ("check_pages_per_client", check_pages_per_client(spark, data_dir, month, pages_floor)),
+    ]
+    failing = [(name, df.count()) for name, df in gates]
+    failing = [(name, n) for name, n in failing if n > 0]
+    if failing:
+        return spark.createDataFrame([(name, None, n) for name, n in failing], "table string, client string, rows bigint")
+
+    pages = ingest_pages_month(spark, data_dir, month, wh)
+    requests = ingest_requests_month(spark, data_dir, month, wh)
+    css = ingest_parsed_css_month(spark, data_dir, month, wh)
+
+    published_pages = wh.read(spark, PAGES)
+    published_requests = wh.read(spark, REQUESTS)
+    catalog = T.read(spark, data_dir, T.TECHNOLOGY_CATALOG)
+    wh.replace_partition(feature_usage_frame(published_pages, month), "blink_features/usage", month)
+    wh.replace_partition(technology_churn_frame(published_pages, catalog, month), "wappalyzer/tech_detections", month)
+    hashes = hash_list_frame(published_requests, month, hash_threshold)
+    wh.overwrite(hashes, "performance/public_hash_list")
+    elements = element_popularity_frame(published_pages, month, element_floor)
+    wh.replace_partition(elements, "reports/html_elements_popularity", month)
+
+    month_pages = _month(published_pages, month)
+    month_requests = _month(published_requests, month)
+    wh.overwrite(_top_rank(month_pages, month), "sample_data/pages_10k")
+    wh.overwrite(_top_rank(month_requests, month), "sample_data/requests_10k")
+    wh.overwrite(_top_rank(_month(wh.read(spark, PARSED_CSS), month), month), "sample_data/parsed_css_10k")
+    wh.overwrite(pages_text_columns(month_pages), "f1/pages_latest")
+    wh.overwrite(requests_text_columns(month_requests), "f1/requests_latest")
+
+    root = X.default_export_root(spark)
+    X.write_single_csv(spark, wh.read_snapshot(spark, "performance/public_hash_list").orderBy(
+        F.col("traffic_weighted_score").desc(), "body_hash", "type"), f"{root}/reports", "public_hash_list.csv")
+    X.write_documents(element_popularity_document(
+        wh.read_partition(spark, "reports/html_elements_popularity", month), month), root)
+
+    counts = [df.groupBy("client").count().withColumn("table", F.lit(name))
+              for name, df in (("pages", pages), ("requests", requests), ("parsed_css", css))]
+    written = counts[0].unionByName(counts[1]).unionByName(counts[2])
+    expected = spark.range(1).select(
+        F.explode(F.array(*[F.lit(t) for t in ("pages", "requests", "parsed_css")])).alias("table")).select(
+        "table", F.explode(F.array(*[F.lit(c) for c in T.CLIENTS])).alias("client"))
+    return expected.join(written, ["table", "client"], "left").select(
+        "table", "client", F.coalesce("count", F.lit(0)).alias("rows"))

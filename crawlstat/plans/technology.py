@@ -403,3 +403,122 @@ def tech_report_geos(spark: SparkSession, data_dir: str, month=DEFAULT_FIELD_MON
 def tech_report_ranks(spark: SparkSession, data_dir: str, month=DEFAULT_FIELD_MONTH) -> DataFrame:
     """Mobile origins with field data per tier."""
     return ranks_lookup(adoption_report(_cube(spark, data_dir, month)))
+
+
+# Documents and the whole field job ----------------------------------------------------------------
+
+REPORT_COLLECTIONS = (("adoption", adoption_report), ("core_web_vitals", vitals_report),
+                      ("lighthouse", lighthouse_report), ("page_weight", page_weight_report),
+                      ("audits", audits_report))
+
+
+def _docs(collection: str, df: DataFrame) -> DataFrame:
+    cols = [F.date_format("date", "yyyy-MM-dd").alias("date") if c == "date" else F.col(c) for c in df.columns]
+    return df.select(F.lit(collection).alias("collection"), F.to_json(F.struct(*cols)).alias("doc"))
+
+
+def tech_documents(reports: dict[str, DataFrame], lookups: dict[str, DataFrame]) -> DataFrame:
+    parts = [_docs(name, df) for name, df in reports.items()] + [_docs(name, df) for name, df in lookups.items()]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def legacy_documents(reports: dict[str, DataFrame]) -> DataFrame:
+    parts = []
+    for name in ("adoption", "core_web_vitals", "lighthouse", "page_weight"):
+        df = reports[name].where(F.col("version") == "ALL").drop("version")
+        if name == "page_weight":
+            df = df.withColumnRenamed("page_weight", "pageWeight")
+        parts.append(_docs(name, df))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def _reports_and_lookups(spark, data_dir, month, cube: DataFrame):
+    reports = {name: fn(cube) for name, fn in REPORT_COLLECTIONS}
+    techs = technologies_lookup(reports["adoption"], T.read(spark, data_dir, T.TECHNOLOGY_CATALOG))
+    lookups = {
+        "technologies": techs,
+        "categories": _categories(spark, data_dir, month, techs),
+        "versions": versions_lookup(reports["adoption"]),
+        "geos": geos_lookup(reports["adoption"]),
+        "ranks": ranks_lookup(reports["adoption"]),
+    }
+    return reports, lookups
+
+
+def export_tech_documents(spark: SparkSession, data_dir: str, month=DEFAULT_FIELD_MONTH,
+                          root: str | None = None) -> DataFrame:
+    """Report and dictionary documents for the report service, one JSON Lines folder per collection."""
+    from crawlstat.sources import exports as X
+
+    reports, lookups = _reports_and_lookups(spark, data_dir, month, _cube(spark, data_dir, month))
+    docs = tech_documents(reports, lookups)
+    X.write_collections(docs, (root or X.default_export_root(spark)) + "/firestore")
+    return docs
+
+
+def export_legacy_tech_documents(spark: SparkSession, data_dir: str, month=DEFAULT_FIELD_MONTH,
+                                 root: str | None = None) -> DataFrame:
+    """Older form of four report collections: all-version rows only, without the version field."""
+    from crawlstat.sources import exports as X
+
+    reports, _lookups = _reports_and_lookups(spark, data_dir, month, _cube(spark, data_dir, month))
+    docs = legacy_documents(reports)
+    X.write_collections(docs, (root or X.default_export_root(spark)) + "/firestore_legacy")
+    return docs
+
+
+def field_technology_run(spark: SparkSession, data_dir: str, month=DEFAULT_FIELD_MONTH, country_floor: int = 236,
+                         warehouse=None) -> DataFrame:
+    """Gate the field tables, write the cube, reports and lookups of the field month, export documents."""
+    from crawlstat.sources import exports as X
+
+    wh = warehouse or crawl.Warehouse(crawl.default_warehouse(spark))
+    gates = [("check_country_coverage", check_country_coverage(spark, data_dir, month, country_floor)),
+             ("check_device_coverage", check_device_coverage(spark, data_dir, month))]
+    failing = [(name, n) for name, n in ((name, df.count()) for name, df in gates) if n > 0]
+    if failing:
+        return spark.createDataFrame(failing, "table string, rows bigint")
+
+    cube = technology_cube(spark, data_dir, month, wh)
+    reports, lookups = _reports_and_lookups(spark, data_dir, month, cube)
+    flats = {"tech_report_adoption_flat": adoption_flat_report(cube),
+             "tech_report_vitals_flat": vitals_flat_report(cube),
+             "tech_report_lighthouse_flat": lighthouse_flat_report(cube),
+             "tech_report_page_weight_flat": page_weight_flat_report(cube)}
+    names = {"adoption": "tech_report_adoption", "core_web_vitals": "tech_report_vitals",
+             "lighthouse": "tech_report_lighthouse", "page_weight": "tech_report_page_weight",
+             "audits": "tech_report_audits"}
+    written = {"technology_cube": wh.read_partition(spark, "reports/tech_crux", month)}
+    for key, df in list(reports.items()):
+        wh.replace_partition(df, f"reports/{names[key]}", month)
+        written[names[key]] = wh.read_partition(spark, f"reports/{names[key]}", month)
+    for name, df in flats.items():
+        wh.replace_partition(df, f"reports/{name}", month)
+        written[name] = wh.read_partition(spark, f"reports/{name}", month)
+    lookup_names = {"technologies": "tech_report_technologies", "categories": "tech_report_categories",
+                    "versions": "tech_report_versions", "geos": "tech_report_geos", "ranks": "tech_report_ranks"}
+    for key, df in lookups.items():
+        wh.overwrite(df, f"reports/{lookup_names[key]}")
+        written[lookup_names[key]] = wh.read_snapshot(spark, f"reports/{lookup_names[key]}")
+    wh.overwrite(technologies_flat_lookup(written["tech_report_technologies"]), "reports/tech_report_technologies_flat")
+    written["tech_report_technologies_flat"] = wh.read_snapshot(spark, "reports/tech_report_technologies_flat")
+    wh.overwrite(categories_flat_lookup(written["tech_report_categories"]), "reports/tech_report_categories_flat")
+    written["tech_report_categories_flat"] = wh.read_snapshot(spark, "reports/tech_report_categories_flat")
+
+    root = X.default_export_root(spark)
+    stored_reports = {k: written[v] for k, v in names.items()}
+    stored_lookups = {k: written[v] for k, v in lookup_names.items()}
+    X.write_collections(tech_documents(stored_reports, stored_lookups), root + "/firestore")
+    X.write_collections(legacy_documents(stored_reports), root + "/firestore_legacy")
+    counts = [df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table"), "rows")
+              for name, df in written.items()]
+    out = counts[0]
+    for c in counts[1:]:
+        out = out.unionByName(c)
+    return out
