@@ -522,3 +522,8 @@ def field_technology_run(spark: SparkSession, data_dir: str, month=DEFAULT_FIELD
     for c in counts[1:]:
         out = out.unionByName(c)
     return out
+
+
+def technology_cube_frame_default(spark: SparkSession, data_dir: str, month=DEFAULT_FIELD_MONTH) -> DataFrame:
+    """The month's cube without storing it."""
+    return technology_cube_frame(spark, data_dir, month)
