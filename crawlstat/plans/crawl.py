@@ -369,3 +369,13 @@ def crawl_month_load(spark: SparkSession, data_dir: str, month=DEFAULT_MONTH, co
         "table", F.explode(F.array(*[F.lit(c) for c in T.CLIENTS])).alias("client"))
     return expected.join(written, ["table", "client"], "left").select(
         "table", "client", F.coalesce("count", F.lit(0)).alias("rows"))
+
+
+# Reference SQL (DuckDB) of the default-month page-count gate.
+PAGES_PER_CLIENT_CHECK_SQL = """
+SELECT c.client, coalesce(n.cnt, 0) AS cnt_pages
+FROM (VALUES ('desktop'), ('mobile')) AS c(client)
+LEFT JOIN (SELECT client, count(DISTINCT page) AS cnt FROM staging_pages
+           WHERE date = DATE '2025-06-01' GROUP BY client) AS n USING (client)
+WHERE coalesce(n.cnt, 0) < 20000000
+"""

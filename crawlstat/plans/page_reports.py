@@ -189,3 +189,57 @@ def root_page_counts(spark: SparkSession, data_dir: str, month=DEFAULT_MONTH) ->
         .withColumn("metric", F.lit("numUrls"))
     )
     return _dated(counts, month, ("date", "metric", "client", "lens", "urls"))
+
+
+# Reference SQL (DuckDB, tables as views under their names) stating what the
+# default-month queries return; the tests compare the jobs with it.
+
+_LENSED_ROOT_PAGES_SQL = """
+WITH roots AS (
+  SELECT * FROM staging_pages
+  WHERE date = DATE '2025-06-01' AND client IN ('desktop', 'mobile') AND is_root_page
+), techs AS (
+  SELECT *, coalesce(list_transform(technologies, lambda t: t.technology), []) AS names FROM roots
+), lensed AS (
+  SELECT *, 'all' AS lens FROM techs
+  UNION ALL SELECT *, 'top1k' FROM techs WHERE rank <= 1000
+  UNION ALL SELECT *, 'top10k' FROM techs WHERE rank <= 10000
+  UNION ALL SELECT *, 'top100k' FROM techs WHERE rank <= 100000
+  UNION ALL SELECT *, 'top1m' FROM techs WHERE rank <= 1000000
+  UNION ALL SELECT *, 'drupal' FROM techs WHERE list_contains(names, 'Drupal')
+  UNION ALL SELECT *, 'magento' FROM techs WHERE list_contains(names, 'Magento')
+  UNION ALL SELECT *, 'wordpress' FROM techs WHERE list_contains(names, 'WordPress')
+)
+"""
+
+ROOT_PAGE_COUNTS_SQL = _LENSED_ROOT_PAGES_SQL + """
+SELECT DATE '2025-06-01' AS date, 'numUrls' AS metric, client, lens, count(*) AS urls
+FROM lensed GROUP BY client, lens
+"""
+
+BYTES_TOTAL_HISTOGRAM_SQL = _LENSED_ROOT_PAGES_SQL + """
+, valued AS (
+  SELECT client, lens,
+    CASE WHEN json_valid(summary) AND json_type(summary, '$.bytesTotal') IN ('UBIGINT', 'BIGINT', 'DOUBLE')
+         THEN CAST(json_extract(summary, '$.bytesTotal') AS DOUBLE) END AS v
+  FROM lensed
+), counted AS (
+  SELECT client, lens, CAST(floor(v / 102400) * 100 AS BIGINT) AS bin, count(*) AS volume
+  FROM valued GROUP BY ALL
+), shares AS (
+  SELECT *, volume / sum(volume) OVER (PARTITION BY client, lens) AS pdf FROM counted
+)
+SELECT DATE '2025-06-01' AS date, 'bytesTotal' AS metric, client, lens, bin, volume, pdf,
+  sum(pdf) OVER (PARTITION BY client, lens ORDER BY bin ASC NULLS FIRST
+                 ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cdf
+FROM shares
+"""
+
+LLMS_TXT_RATE_SQL = _LENSED_ROOT_PAGES_SQL + """
+SELECT DATE '2025-06-01' AS date, 'llmsTxt' AS metric, client, lens,
+  round(100.0 * count_if(coalesce(json_valid(custom_metrics.other)
+        AND json_type(custom_metrics.other, '$.llms_txt_validation.valid') = 'BOOLEAN'
+        AND CAST(json_extract(custom_metrics.other, '$.llms_txt_validation.valid') AS BOOLEAN), false)) / count(*), 2)
+    AS percent
+FROM lensed GROUP BY client, lens
+"""

@@ -527,3 +527,16 @@ def field_technology_run(spark: SparkSession, data_dir: str, month=DEFAULT_FIELD
 def technology_cube_frame_default(spark: SparkSession, data_dir: str, month=DEFAULT_FIELD_MONTH) -> DataFrame:
     """The month's cube without storing it."""
     return technology_cube_frame(spark, data_dir, month)
+
+
+# Reference SQL (DuckDB) of the default-month field gates.
+COUNTRY_COVERAGE_CHECK_SQL = """
+SELECT count(DISTINCT country_code) AS countries FROM field_country_summary WHERE yyyymm = 202505
+HAVING count(DISTINCT country_code) < 236
+"""
+
+DEVICE_COVERAGE_CHECK_SQL = """
+SELECT count(DISTINCT device) AS devices, count(DISTINCT rank) AS ranks
+FROM field_device_summary WHERE date = DATE '2025-05-01'
+HAVING NOT (count(DISTINCT device) = 3 AND count(DISTINCT rank) = 10)
+"""
