@@ -1,0 +1 @@
+"""Event-driven triggers for the monthly jobs."""

@@ -1,0 +1,42 @@
+"""Start the monthly crawl load when a new crawl month lands in staging.
+
+The reports are batch jobs; what arrives over time is a new staged month.
+``watch_staged_months`` runs a Structured Streaming query over the staging
+pages folder: each micro-batch holds the newly landed files, the distinct
+crawl dates in it are found on the executors, and ``foreachBatch`` runs the
+whole crawl job once per new date. The streaming checkpoint records which
+files were handled, so a restarted watcher neither skips nor repeats a month.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from crawlstat.plans import crawl
+from crawlstat.sources import tables as T
+
+
+def new_months(batch: DataFrame) -> list:
+    """Distinct crawl dates of a micro-batch (a handful of values per batch)."""
+    return sorted(r[0] for r in batch.select("date").where(F.col("date").isNotNull()).distinct().collect())
+
+
+def watch_staged_months(spark: SparkSession, data_dir: str, checkpoint: str,
+                        run: Callable[[SparkSession, str, object], DataFrame] | None = None,
+                        trigger_once: bool = False) -> StreamingQuery:
+    """Watch ``data_dir``'s staged pages and run ``run(spark, data_dir, month)`` for every new month."""
+    run = run or crawl.crawl_month_load
+    schema = spark.read.parquet(T.path_of(data_dir, T.STAGING_PAGES)).schema
+    stream = spark.readStream.schema(schema).parquet(T.path_of(data_dir, T.STAGING_PAGES)).select("date")
+
+    def handle(batch: DataFrame, _batch_id: int) -> None:
+        for month in new_months(batch):
+            run(spark, data_dir, month).collect()
+
+    writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if trigger_once else writer
+    return writer.start()
