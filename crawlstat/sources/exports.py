@@ -72,11 +72,15 @@ def timeseries_documents(timeseries: DataFrame, value_columns: dict[str, tuple[s
 
 def _write_partition(root: str):
     def write(rows):
+        from pyarrow import fs as pafs
+
+        filesystem, base = pafs.FileSystem.from_uri(root if "://" in root or root.startswith("file:")
+                                                     else "file://" + os.path.abspath(root))
         for row in rows:
-            target = os.path.join(root, row["path"])
-            os.makedirs(os.path.dirname(target), exist_ok=True)
-            with open(target, "w", encoding="utf-8") as f:
-                f.write(row["body"])
+            target = f"{base.rstrip('/')}/{row['path']}"
+            filesystem.create_dir(target.rsplit("/", 1)[0], recursive=True)
+            with filesystem.open_output_stream(target) as f:
+                f.write(row["body"].encode("utf-8"))
     return write
 
 
