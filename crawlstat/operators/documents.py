@@ -22,7 +22,8 @@ LIGHTHOUSE_NONEMPTY = "lighthouse_nonempty"
 OTHER = "other_v"
 
 
-def with_documents(pages: DataFrame, keep: tuple[str, ...] = ("client",), lens: bool = True) -> DataFrame:
+def with_documents(pages: DataFrame, keep: tuple[str, ...] = ("date", "client", "page", "features"),
+                   lens: bool = True) -> DataFrame:
     """Project ``keep`` columns, the parsed documents and, optionally, the lens array."""
     cols = [F.col(c) for c in keep]
     if lens:

@@ -1,12 +1,19 @@
-"""Computing a family of page metrics from one scan.
-
-Input is a frame from ``operators.documents.with_documents`` (client, lens
-array and parsed documents, one row per page). Each metric's value is
-computed once per page; the metrics are then unpivoted into
-``(metric, value)`` rows and the lens array exploded, and a single grouped
-aggregate over ``(metric, client, lens[, bin])`` produces every report of the
-family. Partial aggregation runs before the shuffle, so the shuffled data is
-one row per group and bin per task, not per page.
+"""Computing families of page metrics from one narrow per-page value table.
+
+``page_values`` reads the parsed page documents once (see
+``operators.documents``) and projects one narrow row per page: the crawl
+date, client, page, lens array and one numeric column per metric value that
+the requested families need. Every family then aggregates from that table:
+the metrics are unpivoted into ``(metric, value)`` rows, the lens array is
+exploded, and one grouped aggregate over ``(date, metric, client, lens[,
+bin])`` produces every report of the family. Partial aggregation runs before
+the shuffle, so the shuffled data is one row per group and bin per task, not
+per page, and several months are computed in the same job with the date as a
+grouping key.
+
+Because the value table is narrow (a few dozen numbers per page), a run of
+many families can materialise it once and aggregate every family from it,
+instead of parsing the documents once per family.
 """
 
 from __future__ import annotations
@@ -20,28 +27,53 @@ from crawlstat.operators.documents import LIGHTHOUSE_NONEMPTY
 from crawlstat.operators.histogram import histogram
 from crawlstat.operators.percentiles import QUANTILE_NAMES, both_grids, pick
 
-KEYS = ("metric", "client", "lens")
+KEYS = ("date", "metric", "client", "lens")
+CARRIED = ("date", "client", "page", "lenses", LIGHTHOUSE_NONEMPTY)
 
 
-def _values(docs: DataFrame, named_values: Sequence[tuple[str, Column]]) -> DataFrame:
-    """Project client, lenses and one value column per name (documents parsed once upstream)."""
-    carried = [c for c in ("client", "lenses", LIGHTHOUSE_NONEMPTY) if c in docs.columns]
-    return docs.select(*carried, *[c.alias(n) for n, c in named_values])
+def histogram_column(metric: str) -> str:
+    return f"h__{metric}"
 
 
-def histogram_family(docs: DataFrame, specs, bin_type: str = "double") -> DataFrame:
-    """Histograms of several metrics: metric, client, lens, bin, volume, pdf, cdf."""
-    vals = _values(docs, [(f"v{i}", s.value()) for i, s in enumerate(specs)])
+def percentile_column(metric: str) -> str:
+    return f"p__{metric}"
+
+
+def rate_columns(metric: str) -> tuple[str, str]:
+    return f"n__{metric}", f"d__{metric}"
+
+
+def page_values(docs: DataFrame, histograms=(), percentiles=(), rates=(), extra: dict | None = None) -> DataFrame:
+    """One narrow row per page: carried keys plus the value columns of the given specs.
+
+    ``rates`` is a sequence of (metric, numerator, denominator) columns.
+    """
+    cols = [c for c in CARRIED if c in docs.columns]
+    named = {}
+    for s in histograms:
+        named[histogram_column(s.metric)] = s.value().cast("double")
+    for s in percentiles:
+        named[percentile_column(s.metric)] = s.value().cast("double")
+    for metric, num, den in rates:
+        n, d = rate_columns(metric)
+        named[n] = num.cast("bigint")
+        named[d] = den.cast("bigint")
+    named.update(extra or {})
+    return docs.select(*cols, *[c.alias(n) for n, c in named.items()])
+
+
+def histogram_family(values: DataFrame, specs, bin_type: str = "double") -> DataFrame:
+    """Histograms of several metrics: date, metric, client, lens, bin, volume, pdf, cdf."""
     items = []
-    for i, s in enumerate(specs):
-        v = F.col(f"v{i}")
+    for s in specs:
+        v = F.col(histogram_column(s.metric))
         b = s.bin(v).cast(bin_type)
         kept = F.lit(True) if s.keep is None else F.coalesce(s.keep(v, b), F.lit(False))
         if not s.keep_null_bin:
             kept = kept & b.isNotNull()
         items.append(F.when(kept, F.named_struct(F.lit("metric"), F.lit(s.metric), F.lit("bin"), b)))
-    rows = vals.select(
-        "client", F.explode("lenses").alias("lens"), F.inline(F.array_compact(F.array(*items)))
+    rows = values.select(
+        "date", "client", F.explode("lenses").alias("lens"), F.inline(F.array_compact(F.array(*items)))
     )
     return histogram(rows, list(KEYS), "bin")
 
@@ -53,16 +85,15 @@ def _lookup(specs, attr) -> Column:
     return F.element_at(F.create_map(*pairs), F.col("metric"))
 
 
-def percentile_family(docs: DataFrame, specs) -> DataFrame:
-    """Percentiles of several metrics: metric, client, lens, p10 ... p90."""
-    vals = _values(docs, [(f"v{i}", s.value().cast("double")) for i, s in enumerate(specs)])
+def percentile_family(values: DataFrame, specs) -> DataFrame:
+    """Percentiles of several metrics: date, metric, client, lens, p10 ... p90."""
     items = []
-    for i, s in enumerate(specs):
-        v = F.col(f"v{i}")
+    for s in specs:
+        v = F.col(percentile_column(s.metric))
         counted = F.lit(True) if s.counted is None else F.coalesce(s.counted(v), F.lit(False))
         items.append(F.when(counted, F.named_struct(F.lit("metric"), F.lit(s.metric), F.lit("v"), v)))
-    rows = vals.select(
-        "client", F.explode("lenses").alias("lens"), F.inline(F.array_compact(F.array(*items)))
+    rows = values.select(
+        "date", "client", F.explode("lenses").alias("lens"), F.inline(F.array_compact(F.array(*items)))
     )
     agg = rows.groupBy(*KEYS).agg(both_grids(F.col("v")).alias("q"))
     grid_a = _lookup(specs, "grid") == F.lit("A")
@@ -83,18 +114,34 @@ def percentile_family(docs: DataFrame, specs) -> DataFrame:
     return out
 
 
-def rate_family(docs: DataFrame, named: Sequence[tuple[str, Column, Column]], places: int = 2) -> DataFrame:
-    """Percent rates: for each (metric, numerator, denominator) page-level count pair,
-    ``percent = 100 * sum(numerator) / sum(denominator)`` per client and lens,
-    for groups with a positive denominator. Also returns the numerator sum."""
-    items = [
-        F.named_struct(F.lit("metric"), F.lit(m), F.lit("num"), num.cast("bigint"), F.lit("den"), den.cast("bigint"))
-        for m, num, den in named
-    ]
-    rows = docs.select("client", F.explode("lenses").alias("lens"), F.inline(F.array(*items)))
+def rate_family(values: DataFrame, metrics: Sequence[str], places: int = 2) -> DataFrame:
+    """Percent rates from per-page (numerator, denominator) columns:
+    ``percent = 100 * sum(numerator) / sum(denominator)`` per date, client and
+    lens, for groups with a positive denominator. Also returns the numerator sum."""
+    items = []
+    for m in metrics:
+        n, d = rate_columns(m)
+        items.append(F.named_struct(F.lit("metric"), F.lit(m), F.lit("num"), F.col(n), F.lit("den"), F.col(d)))
+    rows = values.select("date", "client", F.explode("lenses").alias("lens"), F.inline(F.array(*items)))
     agg = rows.groupBy(*KEYS).agg(F.sum("num").alias("num"), F.sum("den").alias("den"))
     return agg.where(F.col("den") > 0).select(
         *KEYS,
         F.col("num").alias("num_urls"),
         F.round(F.col("num") * 100.0 / F.col("den"), places).alias("percent"),
     )
+
+
+def distinct_page_rate(values: DataFrame, metric: str, flag: str) -> DataFrame:
+    """percent of distinct pages whose ``flag`` holds on at least one row, per date, client and lens."""
+    per_page = values.select("date", "client", "page", F.explode("lenses").alias("lens"),
+                             F.col(flag).cast("int").alias("hit")).groupBy(
+        "date", "client", "lens", "page").agg(F.max("hit").alias("hit"))
+    rates = per_page.groupBy("date", "client", "lens").agg(
+        F.round(F.sum("hit") * 100.0 / F.count(F.lit(1)), 2).alias("percent"))
+    return rates.withColumn("metric", F.lit(metric))
+
+
+def page_counts(values: DataFrame, metric: str) -> DataFrame:
+    """Number of page rows per date, client and lens."""
+    return values.select("date", "client", F.explode("lenses").alias("lens")).groupBy(
+        "date", "client", "lens").agg(F.count(F.lit(1)).alias("urls")).withColumn("metric", F.lit(metric))

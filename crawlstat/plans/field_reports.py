@@ -58,9 +58,19 @@ DENSITY_HISTOGRAMS = (
 
 
 def root_page_lenses(spark: SparkSession, data_dir: str, month) -> DataFrame:
-    """Distinct (client, page, lens) of the month's root pages."""
+    """Distinct (date, client, page, lens) of the month's root pages."""
     pages = T.root_pages(T.read(spark, data_dir, T.STAGING_PAGES), month)
-    return pages.select("client", "page", F.explode(lens_array()).alias("lens")).distinct()
+    return pages.select("date", "client", "page", F.explode(lens_array()).alias("lens")).distinct()
+
+
+def month_of(yyyymm_col: Column) -> Column:
+    """First day of the month of a ``yyyymm`` number."""
+    return F.make_date(F.floor(yyyymm_col / 100).cast("int"), (yyyymm_col % 100).cast("int"), F.lit(1))
+
+
+def _of_months(df: DataFrame, month) -> DataFrame:
+    return df.where(F.col("yyyymm").isin(*[T.yyyymm(m) for m in T.as_months(month)])).withColumn(
+        "date", month_of(F.col("yyyymm")))
 
 
 def summary_clients(summary: DataFrame) -> DataFrame:
@@ -70,9 +80,9 @@ def summary_clients(summary: DataFrame) -> DataFrame:
 
 
 def _field_summary_with_lenses(spark, data_dir, month) -> DataFrame:
-    summary = T.read(spark, data_dir, T.FIELD_DEVICE_SUMMARY).where(F.col("yyyymm") == T.yyyymm(month))
+    summary = _of_months(T.read(spark, data_dir, T.FIELD_DEVICE_SUMMARY).drop("date"), month)
     summary = summary_clients(summary).withColumn("page", F.concat("origin", F.lit("/")))
-    return summary.join(root_page_lenses(spark, data_dir, month), ["client", "page"])
+    return summary.join(root_page_lenses(spark, data_dir, month), ["date", "client", "page"])
 
 
 def _distinct_origin_rate(rows: DataFrame, keys) -> DataFrame:
@@ -97,16 +107,21 @@ def field_origin_shares(spark: SparkSession, data_dir: str, month=DEFAULT_FIELD_
         )
         for m, col, triple, thr in ORIGIN_SHARES
     ]
-    rows = joined.select("client", "lens", "origin", F.inline(F.array(*items)))
-    out = _distinct_origin_rate(rows, ["metric", "client", "lens"])
-    return out.withColumn("date", F.lit(T.as_date(month))).select(*RATE_COLUMNS)
+    rows = joined.select("date", "client", "lens", "origin", F.inline(F.array(*items)))
+    out = _distinct_origin_rate(rows, ["date", "metric", "client", "lens"])
+    return out.select(*RATE_COLUMNS)
+
+
+# First field month judged by INP rather than FID.
+INP_FROM_YYYYMM = 202402
 
 
-def cwv_passes(yyyymm_value: int) -> Column:
+def cwv_passes(yyyymm_col: Column) -> Column:
     """Origin passes loading, layout stability and responsiveness (INP from 2024-02, FID before)."""
-    resp = ("inp", "p75_inp") if yyyymm_value >= 202402 else ("fid", "p75_fid")
-    responsive = F.col(resp[1]).isNull() | F.coalesce(V.is_good(resp[0]), F.lit(False))
-    return F.coalesce(V.is_good("lcp") & V.is_good("cls") & responsive, F.lit(False))
+    def responsive(x):
+        return F.col(f"p75_{x}").isNull() | F.coalesce(V.is_good(x), F.lit(False))
+    resp = F.when(yyyymm_col >= INP_FROM_YYYYMM, responsive("inp")).otherwise(responsive("fid"))
+    return F.coalesce(V.is_good("lcp") & V.is_good("cls") & resp, F.lit(False))
 
 
 def field_cwv_pass_rate(spark: SparkSession, data_dir: str, month=DEFAULT_FIELD_MONTH) -> DataFrame:
@@ -114,17 +129,17 @@ def field_cwv_pass_rate(spark: SparkSession, data_dir: str, month=DEFAULT_FIELD_
     joined = _field_summary_with_lenses(spark, data_dir, month)
     counted = joined.where(F.col("p75_lcp").isNotNull() & F.col("p75_cls").isNotNull())
     rows = counted.select(
-        "client", "lens", "origin", cwv_passes(T.yyyymm(month)).alias("passes"), F.lit(True).alias("counted")
+        "date", "client", "lens", "origin", cwv_passes(F.col("yyyymm")).alias("passes"), F.lit(True).alias("counted")
     ).withColumn("metric", F.lit("cruxPassesCWV"))
-    out = _distinct_origin_rate(rows, ["metric", "client", "lens"])
-    return out.withColumn("date", F.lit(T.as_date(month))).select(*RATE_COLUMNS)
+    out = _distinct_origin_rate(rows, ["date", "metric", "client", "lens"])
+    return out.select(*RATE_COLUMNS)
 
 
 def _field_histogram_rows(spark, data_dir, month) -> DataFrame:
-    hist = T.read(spark, data_dir, T.FIELD_HISTOGRAMS).where(F.col("yyyymm") == T.yyyymm(month))
+    hist = _of_months(T.read(spark, data_dir, T.FIELD_HISTOGRAMS), month)
     client = F.when(F.col("form_factor.name") == "desktop", "desktop").otherwise("mobile")
     hist = hist.withColumn("client", client).withColumn("page", F.concat("origin", F.lit("/")))
-    return hist.join(root_page_lenses(spark, data_dir, month), ["client", "page"])
+    return hist.join(root_page_lenses(spark, data_dir, month), ["date", "client", "page"])
 
 
 def _bin_struct(metric: str, scale: int):
@@ -151,36 +166,36 @@ def _bins(metrics, scale_of=None) -> Column:
 def field_spread_histograms(spark: SparkSession, data_dir: str, month=DEFAULT_FIELD_MONTH) -> DataFrame:
     """Field histograms with each source bin spread evenly over fixed steps."""
     joined = _field_histogram_rows(spark, data_dir, month)
-    bins = joined.select("client", "lens", F.inline(_bins(SPREAD_HISTOGRAMS, scale_of=lambda s: s[2])))
+    bins = joined.select("date", "client", "lens", F.inline(_bins(SPREAD_HISTOGRAMS, scale_of=lambda s: s[2])))
     bins = bins.where((F.col("end") > F.col("start")) & (F.col("density") > 0))
     # Pre-aggregate equal source bins before spreading, so the fan-out is per distinct bin, not per origin.
-    per_bin = bins.groupBy("metric", "client", "lens", "start", "end").agg(F.sum("density").alias("density"))
+    per_bin = bins.groupBy("date", "metric", "client", "lens", "start", "end").agg(F.sum("density").alias("density"))
     step = F.element_at(F.create_map(*[x for s in SPREAD_HISTOGRAMS for x in (F.lit(s[0]), F.lit(s[3]))]), F.col("metric"))
     cap = F.element_at(F.create_map(*[x for s in SPREAD_HISTOGRAMS for x in (F.lit(s[0]), F.lit(s[4]))]), F.col("metric"))
     div = F.element_at(F.create_map(*[x for s in SPREAD_HISTOGRAMS for x in (F.lit(s[0]), F.lit(s[5]))]), F.col("metric"))
     width = F.least(F.col("end") - F.col("start"), cap)
     points = F.floor(width / step)
     spread = per_bin.select(
-        "metric", "client", "lens", "start", step.alias("step"), div.alias("div"),
+        "date", "metric", "client", "lens", "start", step.alias("step"), div.alias("div"),
         (F.col("density") / (width / step)).alias("weight"),
         F.when(points >= 1, F.sequence(F.lit(0).cast("long"), points - 1)).otherwise(
             F.array().cast("array<bigint>")).alias("ks"),
     )
     pts = spread.select(
-        "metric", "client", "lens", "weight",
+        "date", "metric", "client", "lens", "weight",
         F.explode("ks").alias("k"), "start", "step", "div",
     ).select(
-        "metric", "client", "lens", "weight",
+        "date", "metric", "client", "lens", "weight",
         F.round((F.col("start") + F.col("k") * F.col("step")) / F.col("div"), 2).alias("bin"),
     )
-    hist = histogram(pts, ["metric", "client", "lens"], "bin", weight=F.col("weight"))
-    return hist.withColumn("date", F.lit(T.as_date(month))).select(*HISTOGRAM_COLUMNS)
+    hist = histogram(pts, ["date", "metric", "client", "lens"], "bin", weight=F.col("weight"))
+    return hist.select(*HISTOGRAM_COLUMNS)
 
 
 def field_density_histograms(spark: SparkSession, data_dir: str, month=DEFAULT_FIELD_MONTH) -> DataFrame:
     """Field histograms summing densities by source bin start, unscaled."""
     joined = _field_histogram_rows(spark, data_dir, month)
-    bins = joined.select("client", "lens", F.inline(_bins(DENSITY_HISTOGRAMS)))
-    rows = bins.select("metric", "client", "lens", F.col("start").cast("double").alias("bin"), "density")
-    hist = histogram(rows, ["metric", "client", "lens"], "bin", weight=F.col("density"))
-    return hist.withColumn("date", F.lit(T.as_date(month))).select(*HISTOGRAM_COLUMNS)
+    bins = joined.select("date", "client", "lens", F.inline(_bins(DENSITY_HISTOGRAMS)))
+    rows = bins.select("date", "metric", "client", "lens", F.col("start").cast("double").alias("bin"), "density")
+    hist = histogram(rows, ["date", "metric", "client", "lens"], "bin", weight=F.col("density"))
+    return hist.select(*HISTOGRAM_COLUMNS)

@@ -1,15 +1,17 @@
-"""Lab report metrics of root pages, by client and lens, for one crawl month.
+"""Lab report metrics of root pages, by client and lens, for one or more crawl months.
 
-Every job reads the staged pages of one crawl date, keeps root pages of the
+Every job reads the staged pages of the crawl dates, keeps root pages of the
 two known clients (repeated rows count each time), assigns lenses and
-computes one family of metrics from a single scan.
+computes one family of metrics from a narrow per-page value table. A job
+given several months computes them together, with the date as a grouping
+key; ``report_families`` computes several families from one value table.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crawlstat.functions import json as J
@@ -24,15 +26,13 @@ DEFAULT_MONTH = dt.date(2025, 6, 1)
 
 HISTOGRAM_COLUMNS = ("date", "metric", "client", "lens", "bin", "volume", "pdf", "cdf")
 PERCENTILE_COLUMNS = ("date", "metric", "client", "lens", "p10", "p25", "p50", "p75", "p90")
+RATE_COLUMNS = ("date", "metric", "client", "lens", "percent")
 
 
-def root_documents(spark: SparkSession, data_dir: str, month, keep=("client",)) -> DataFrame:
+def root_documents(spark: SparkSession, data_dir: str, month) -> DataFrame:
+    """Parsed documents and lenses of the root pages of the given crawl month(s)."""
     pages = T.read(spark, data_dir, T.STAGING_PAGES)
-    return with_documents(T.root_pages(pages, month), keep=keep)
-
-
-def _dated(df: DataFrame, month, columns) -> DataFrame:
-    return df.withColumn("date", F.lit(T.as_date(month))).select(*columns)
+    return with_documents(T.root_pages(pages, month))
 
 
 def page_lenses(spark: SparkSession, data_dir: str, month=DEFAULT_MONTH) -> DataFrame:
@@ -41,154 +41,199 @@ def page_lenses(spark: SparkSession, data_dir: str, month=DEFAULT_MONTH) -> Data
     return pages.select("date", "client", "page", "is_root_page", F.explode(lens_array()).alias("lens"))
 
 
-def histograms(spark, data_dir, month, specs, bin_type="double") -> DataFrame:
-    docs = root_documents(spark, data_dir, month)
-    return _dated(PM.histogram_family(docs, specs, bin_type), month, HISTOGRAM_COLUMNS)
+# Per-page value columns of the rate metrics -------------------------------------------------------
+
+def _audit_passed(score) -> Column:
+    t = F.schema_of_variant(score)
+    as_double = F.try_variant_get(score, "$", "double")
+    as_text = F.try_variant_get(score, "$", "string")
+    return F.coalesce(
+        (t == "BOOLEAN") & (as_text == "true")
+        | (J.is_number_type(t) & (as_double == 1))
+        | ((t == "STRING") & as_text.isin("1", "true")),
+        F.lit(False),
+    )
+
+
+def audit_rates() -> list[tuple[str, Column, Column]]:
+    """(metric, passes, counted) per page for the ten lab audits."""
+    named = []
+    for metric, audit, unscored_fail in M.AUDITS:
+        score = J.value(LIGHTHOUSE, f"$.audits['{audit}'].score")
+        present = score.isNotNull() & ~F.is_variant_null(score)
+        den = F.col(LIGHTHOUSE_NONEMPTY) if unscored_fail else present
+        named.append((metric, _audit_passed(score) & den, den))
+    return named
 
 
-def percentiles(spark, data_dir, month, specs) -> DataFrame:
-    docs = root_documents(spark, data_dir, month)
-    return _dated(PM.percentile_family(docs, specs), month, PERCENTILE_COLUMNS)
+def _feature_matcher(fid: str, name: str):
+    def matches(f):
+        return F.coalesce(f["id"] == F.lit(fid), F.lit(False)) | F.coalesce(f["feature"] == F.lit(name), F.lit(False))
+    return matches
+
+
+def feature_rates() -> list[tuple[str, Column, Column]]:
+    """(metric, counted matches, max(matches, 1)) per page for the fifteen browser features."""
+    named = []
+    for metric, fid, name, count_all in M.FEATURES:
+        matches = F.filter("features", _feature_matcher(fid, name))
+        k = F.coalesce(F.size(matches), F.lit(0))
+        num = k if count_all else F.coalesce(F.size(F.filter(matches, lambda f: f["id"].isNotNull())), F.lit(0))
+        named.append((metric, num, F.greatest(k, F.lit(1))))
+    return named
+
+
+def llms_txt_rates() -> list[tuple[str, Column, Column]]:
+    valid = J.boolean(OTHER, "$.llms_txt_validation.valid")
+    return [("llmsTxt", F.coalesce(valid, F.lit(False)), F.lit(1))]
+
+
+def lazy_flag() -> Column:
+    """The page has an image whose loading attribute, lower-cased, is exactly 'lazy'."""
+    attrs = F.try_variant_get(OTHER, "$['img-loading-attr']", "array<variant>")
+    return F.coalesce(
+        F.exists(attrs, lambda a: (F.schema_of_variant(a) == "STRING")
+                 & (F.lower(F.try_variant_get(a, "$", "string")) == "lazy")),
+        F.lit(False),
+    )
+
+
+# Families -----------------------------------------------------------------------------------------
+
+# name -> () -> (histogram specs, percentile specs, rates, extra columns)
+_FAMILY_INPUTS = {
+    "bytes_total_histogram": lambda: ([s for s in M.WEIGHT_HISTOGRAMS if s.metric == "bytesTotal"], (), (), {}),
+    "weight_histograms": lambda: (M.WEIGHT_HISTOGRAMS, (), (), {}),
+    "weight_percentiles": lambda: ((), M.WEIGHT_PERCENTILES, (), {}),
+    "timing_histograms": lambda: (M.TIMING_HISTOGRAMS, (), (), {}),
+    "timing_percentiles": lambda: ((), M.TIMING_PERCENTILES, (), {}),
+    "savings_histograms": lambda: (M.SAVINGS_HISTOGRAMS, (), (), {}),
+    "savings_percentiles": lambda: ((), M.SAVINGS_PERCENTILES, (), {}),
+    "a11y_score_percentiles": lambda: ((), M.A11Y_PERCENTILES, (), {}),
+    "audit_pass_rates": lambda: ((), (), audit_rates(), {}),
+    "feature_adoption_rates": lambda: ((), (), feature_rates(), {}),
+    "llms_txt_rate": lambda: ((), (), llms_txt_rates(), {}),
+    "img_lazy_rate": lambda: ((), (), (), {"lazy": lazy_flag()}),
+    "root_page_counts": lambda: ((), (), (), {}),
+}
+
+
+def _family_inputs(name: str):
+    return _FAMILY_INPUTS[name]()
+
+
+PAGE_FAMILIES = ("weight_histograms", "weight_percentiles", "timing_histograms", "timing_percentiles",
+                 "savings_histograms", "savings_percentiles", "a11y_score_percentiles", "audit_pass_rates",
+                 "feature_adoption_rates", "llms_txt_rate", "img_lazy_rate", "root_page_counts")
+
+
+def family_values(docs: DataFrame, families) -> DataFrame:
+    """The narrow per-page value table serving every family in ``families``."""
+    hist, pct, rates, extra = {}, {}, {}, {}
+    for name in families:
+        h, p, r, e = _family_inputs(name)
+        hist.update({s.metric: s for s in h})
+        pct.update({s.metric: s for s in p})
+        rates.update({x[0]: x for x in r})
+        extra.update(e)
+    return PM.page_values(docs, list(hist.values()), list(pct.values()), list(rates.values()), extra)
+
+
+def family_frame(values: DataFrame, name: str) -> DataFrame:
+    """One family's report rows from a value table that holds its columns."""
+    hist, pct, rates, _extra = _family_inputs(name)
+    if name == "bytes_total_histogram":
+        return PM.histogram_family(values, hist, "bigint").select(*HISTOGRAM_COLUMNS)
+    if hist:
+        return PM.histogram_family(values, hist).select(*HISTOGRAM_COLUMNS)
+    if pct:
+        return PM.percentile_family(values, pct).select(*PERCENTILE_COLUMNS)
+    if name == "feature_adoption_rates":
+        return PM.rate_family(values, [r[0] for r in rates], places=5).select(
+            "date", "metric", "client", "lens", "num_urls", "percent")
+    if rates:
+        return PM.rate_family(values, [r[0] for r in rates]).select(*RATE_COLUMNS)
+    if name == "img_lazy_rate":
+        return PM.distinct_page_rate(values, "imgLazy", "lazy").select(*RATE_COLUMNS)
+    return PM.page_counts(values, "numUrls").select("date", "metric", "client", "lens", "urls")
+
+
+def report_families(spark: SparkSession, data_dir: str, month, families=PAGE_FAMILIES,
+                    materialize=None) -> dict[str, DataFrame]:
+    """Several families from one value table; ``materialize`` may persist or write that table first."""
+    values = family_values(root_documents(spark, data_dir, month), families)
+    if materialize is not None:
+        values = materialize(values)
+    return {name: family_frame(values, name) for name in families}
+
+
+def _one(spark, data_dir, month, name) -> DataFrame:
+    return family_frame(family_values(root_documents(spark, data_dir, month), [name]), name)
 
 
 def bytes_total_histogram(spark: SparkSession, data_dir: str, month=DEFAULT_MONTH) -> DataFrame:
     """Total page weight in 100 KiB bins, pages without a value in the null bin."""
-    specs = [s for s in M.WEIGHT_HISTOGRAMS if s.metric == "bytesTotal"]
-    return histograms(spark, data_dir, month, specs, "bigint")
+    return _one(spark, data_dir, month, "bytes_total_histogram")
 
 
 def weight_histograms(spark: SparkSession, data_dir: str, month=DEFAULT_MONTH) -> DataFrame:
     """Histograms of the 16 page byte and request count metrics."""
-    return histograms(spark, data_dir, month, M.WEIGHT_HISTOGRAMS)
+    return _one(spark, data_dir, month, "weight_histograms")
 
 
 def weight_percentiles(spark: SparkSession, data_dir: str, month=DEFAULT_MONTH) -> DataFrame:
     """Percentiles of the 16 page byte (KiB) and request count metrics over positive values."""
-    return percentiles(spark, data_dir, month, M.WEIGHT_PERCENTILES)
+    return _one(spark, data_dir, month, "weight_percentiles")
 
 
 def timing_histograms(spark: SparkSession, data_dir: str, month=DEFAULT_MONTH) -> DataFrame:
     """Histograms of the 8 lab timing metrics."""
-    return histograms(spark, data_dir, month, M.TIMING_HISTOGRAMS)
+    return _one(spark, data_dir, month, "timing_histograms")
 
 
 def timing_percentiles(spark: SparkSession, data_dir: str, month=DEFAULT_MONTH) -> DataFrame:
     """Percentiles of the 8 lab timing metrics."""
-    return percentiles(spark, data_dir, month, M.TIMING_PERCENTILES)
+    return _one(spark, data_dir, month, "timing_percentiles")
 
 
 def savings_histograms(spark: SparkSession, data_dir: str, month=DEFAULT_MONTH) -> DataFrame:
     """Histograms of the 4 possible byte savings metrics."""
-    return histograms(spark, data_dir, month, M.SAVINGS_HISTOGRAMS)
+    return _one(spark, data_dir, month, "savings_histograms")
 
 
 def savings_percentiles(spark: SparkSession, data_dir: str, month=DEFAULT_MONTH) -> DataFrame:
     """Percentiles of the 4 possible byte savings metrics, in KiB."""
-    return percentiles(spark, data_dir, month, M.SAVINGS_PERCENTILES)
+    return _one(spark, data_dir, month, "savings_percentiles")
 
 
 def a11y_score_percentiles(spark: SparkSession, data_dir: str, month=DEFAULT_MONTH) -> DataFrame:
     """Percentiles of the accessibility score of pages with a lab report."""
-    return percentiles(spark, data_dir, month, M.A11Y_PERCENTILES)
-
-
-def _audit_passed(score) -> F.Column:
-    t = F.schema_of_variant(score)
-    as_double = F.try_variant_get(score, "$", "double")
-    as_text = F.try_variant_get(score, "$", "string")
-    return F.coalesce(
-        (t == "BOOLEAN") & (as_text == "true")
-        | (J.is_number_type(t) & (as_double == 1))
-        | ((t == "STRING") & as_text.isin("1", "true")),
-        F.lit(False),
-    )
-
-
-def audit_rate_columns():
-    named = []
-    for metric, audit, unscored_fail in M.AUDITS:
-        score = J.value(LIGHTHOUSE, f"$.audits['{audit}'].score")
-        present = score.isNotNull() & ~F.is_variant_null(score)
-        den = F.col(LIGHTHOUSE_NONEMPTY) if unscored_fail else present
-        num = _audit_passed(score) & den
-        named.append((metric, num, den))
-    return named
+    return _one(spark, data_dir, month, "a11y_score_percentiles")
 
 
 def audit_pass_rates(spark: SparkSession, data_dir: str, month=DEFAULT_MONTH) -> DataFrame:
     """Share of pages passing each of ten lab audits."""
-    docs = root_documents(spark, data_dir, month)
-    rates = PM.rate_family(docs, audit_rate_columns())
-    return _dated(rates, month, ("date", "metric", "client", "lens", "percent"))
-
-
-def feature_rate_columns():
-    named = []
-    for metric, fid, name, count_all in M.FEATURES:
-        matches = F.filter(
-            "features",
-            lambda f: F.coalesce(f["id"] == F.lit(fid), F.lit(False))
-            | F.coalesce(f["feature"] == F.lit(name), F.lit(False)),
-        )
-        k = F.coalesce(F.size(matches), F.lit(0))
-        if count_all:
-            num = k
-        else:
-            num = F.coalesce(F.size(F.filter(matches, lambda f: f["id"].isNotNull())), F.lit(0))
-        named.append((metric, num, F.greatest(k, F.lit(1))))
-    return named
+    return _one(spark, data_dir, month, "audit_pass_rates")
 
 
 def feature_adoption_rates(spark: SparkSession, data_dir: str, month=DEFAULT_MONTH) -> DataFrame:
     """Adoption of fifteen browser features: match counts and percent (5 places)."""
-    docs = root_documents(spark, data_dir, month, keep=("client", "features"))
-    rates = PM.rate_family(docs, feature_rate_columns(), places=5)
-    return _dated(rates, month, ("date", "metric", "client", "lens", "num_urls", "percent"))
-
-
-def llms_txt_column():
-    valid = J.boolean(OTHER, "$.llms_txt_validation.valid")
-    return ("llmsTxt", F.coalesce(valid, F.lit(False)), F.lit(1))
+    return _one(spark, data_dir, month, "feature_adoption_rates")
 
 
 def llms_txt_rate(spark: SparkSession, data_dir: str, month=DEFAULT_MONTH) -> DataFrame:
     """Percent of pages whose site publishes a valid llms.txt file."""
-    docs = root_documents(spark, data_dir, month)
-    rates = PM.rate_family(docs, [llms_txt_column()])
-    return _dated(rates, month, ("date", "metric", "client", "lens", "percent"))
+    return _one(spark, data_dir, month, "llms_txt_rate")
 
 
 def img_lazy_rate(spark: SparkSession, data_dir: str, month=DEFAULT_MONTH) -> DataFrame:
     """Percent of distinct pages with at least one lazily loaded image."""
-    docs = root_documents(spark, data_dir, month, keep=("client", "page"))
-    attrs = F.try_variant_get(OTHER, "$['img-loading-attr']", "array<variant>")
-    lazy = F.coalesce(
-        F.exists(attrs, lambda a: (F.schema_of_variant(a) == "STRING")
-                 & (F.lower(F.try_variant_get(a, "$", "string")) == "lazy")),
-        F.lit(False),
-    )
-    per_page = (
-        docs.select("client", "page", F.explode("lenses").alias("lens"), lazy.cast("int").alias("lazy"))
-        .groupBy("client", "lens", "page")
-        .agg(F.max("lazy").alias("lazy"))
-    )
-    rates = per_page.groupBy("client", "lens").agg(
-        F.round(F.sum("lazy") * 100.0 / F.count(F.lit(1)), 2).alias("percent")
-    )
-    return _dated(rates.withColumn("metric", F.lit("imgLazy")), month,
-                  ("date", "metric", "client", "lens", "percent"))
+    return _one(spark, data_dir, month, "img_lazy_rate")
 
 
 def root_page_counts(spark: SparkSession, data_dir: str, month=DEFAULT_MONTH) -> DataFrame:
     """Number of root page rows per client and lens."""
-    pages = T.root_pages(T.read(spark, data_dir, T.STAGING_PAGES), month)
-    counts = (
-        pages.select("client", F.explode(lens_array()).alias("lens"))
-        .groupBy("client", "lens")
-        .agg(F.count(F.lit(1)).alias("urls"))
-        .withColumn("metric", F.lit("numUrls"))
-    )
-    return _dated(counts, month, ("date", "metric", "client", "lens", "urls"))
+    return _one(spark, data_dir, month, "root_page_counts")
 
 
 # Reference SQL (DuckDB, tables as views under their names) stating what the

@@ -22,26 +22,17 @@ from crawlstat.plans import page_reports as PR
 from crawlstat.plans import request_reports as RR
 from crawlstat.sources import exports as X
 from crawlstat.sources import tables as T
+from crawlstat.session import materialize
 from crawlstat.sources.storage import Warehouse, default_warehouse
 
 DEFAULT_MONTH = PR.DEFAULT_MONTH
 HISTOGRAM_TABLE, TIMESERIES_TABLE = "reports/histogram", "reports/timeseries"
 
-# Histogram families: (job, uses the field month).
-HISTOGRAM_FAMILIES = (
-    (PR.weight_histograms, False), (PR.timing_histograms, False), (PR.savings_histograms, False),
-    (RR.eval_js_histogram, False), (FR.field_spread_histograms, True), (FR.field_density_histograms, True),
-)
-# Time-series families: (job, uses the field month, value columns).
 PERCENTILES = ("p10", "p25", "p50", "p75", "p90")
-TIMESERIES_FAMILIES = (
-    (PR.weight_percentiles, False, PERCENTILES), (PR.timing_percentiles, False, PERCENTILES),
-    (PR.savings_percentiles, False, PERCENTILES), (PR.a11y_score_percentiles, False, PERCENTILES),
-    (PR.audit_pass_rates, False, ("percent",)), (PR.feature_adoption_rates, False, ("num_urls", "percent")),
-    (PR.llms_txt_rate, False, ("percent",)), (PR.img_lazy_rate, False, ("percent",)),
-    (PR.root_page_counts, False, ("urls",)), (RR.request_rates, False, ("percent",)),
-    (FR.field_origin_shares, True, ("percent",)), (FR.field_cwv_pass_rate, True, ("percent",)),
-)
+PAGE_HISTOGRAM_FAMILIES = ("weight_histograms", "timing_histograms", "savings_histograms")
+PAGE_TIMESERIES_FAMILIES = ("weight_percentiles", "timing_percentiles", "savings_percentiles",
+                            "a11y_score_percentiles", "audit_pass_rates", "feature_adoption_rates", "llms_txt_rate",
+                            "img_lazy_rate", "root_page_counts")
 
 HISTOGRAM_METRICS = tuple(
     [s.metric for s in M.WEIGHT_HISTOGRAMS + M.TIMING_HISTOGRAMS + M.SAVINGS_HISTOGRAMS] + ["evalJs"]
@@ -82,48 +73,59 @@ def _normal_timeseries(df: DataFrame) -> DataFrame:
     return df.select("client", "lens", *cols, "metric", "date")
 
 
-def histogram_reports(spark: SparkSession, data_dir: str, month) -> DataFrame:
-    """Every histogram metric for crawl month ``month`` (crux metrics for the month before)."""
-    f = T.previous_month(month)
-    parts = [_normal_histogram(job(spark, data_dir, f if crux else month)) for job, crux in HISTOGRAM_FAMILIES]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
+def month_reports(spark: SparkSession, data_dir: str, month) -> tuple[DataFrame, DataFrame]:
+    """(histograms, time series) of every metric for the crawl month(s) ``month``.
 
-def timeseries_reports(spark: SparkSession, data_dir: str, month) -> DataFrame:
-    """Every time-series metric for crawl month ``month`` (crux metrics for the month before)."""
-    f = T.previous_month(month)
-    parts = [_normal_timeseries(job(spark, data_dir, f if crux else month)) for job, crux, _c in TIMESERIES_FAMILIES]
+    The page families share one narrow per-page value table, computed once
+    and materialised; request and field families read their own inputs.
+    Crux metrics use the month before each crawl month.
+    """
+    months = T.as_months(month)
+    field_months = [T.previous_month(m) for m in months]
+    page = PR.report_families(spark, data_dir, months, PR.PAGE_FAMILIES, materialize=materialize)
+    hist = [page[n] for n in PAGE_HISTOGRAM_FAMILIES] + [
+        RR.eval_js_histogram(spark, data_dir, months),
+        FR.field_spread_histograms(spark, data_dir, field_months),
+        FR.field_density_histograms(spark, data_dir, field_months),
+    ]
+    ts = [page[n] for n in PAGE_TIMESERIES_FAMILIES] + [
+        RR.request_rates(spark, data_dir, months),
+        FR.field_origin_shares(spark, data_dir, field_months),
+        FR.field_cwv_pass_rate(spark, data_dir, field_months),
+    ]
+    return _union([_normal_histogram(h) for h in hist]), _union([_normal_timeseries(t) for t in ts])
+
+
+def _union(parts: list[DataFrame]) -> DataFrame:
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
 
 
-def _store(spark, wh: Warehouse, df: DataFrame, table: str, metrics, month) -> DataFrame:
-    """Replace the month's partition of each metric; metrics without rows get an empty partition."""
+def _store(spark, wh: Warehouse, df: DataFrame, table: str, metrics, months) -> DataFrame:
+    """Replace the run's partition of each metric and date; pairs without rows get an empty partition."""
     df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("metric", "date").parquet(
         wh.path(table))
     stored = wh.read(spark, table)
-    dates = sorted({report_month(m, month) for m in metrics})
+    expected = {(m, report_month(m, month)) for month in months for m in metrics}
+    dates = sorted({d for _m, d in expected})
     counts = stored.where(F.col("date").isin(*dates)).groupBy("metric", "date").count().collect()
     have = {(r["metric"], r["date"]) for r in counts}
     empty = df.limit(0).drop("metric", "date")
-    for m in metrics:
-        d = report_month(m, month)
-        if (m, d) not in have:
-            empty.write.mode("overwrite").parquet(f"{wh.path(table)}/metric={m}/date={d.isoformat()}")
+    for m, d in sorted(expected - have):
+        empty.write.mode("overwrite").parquet(f"{wh.path(table)}/metric={m}/date={d.isoformat()}")
     return stored
 
 
 def store_reports(spark: SparkSession, data_dir: str, month, warehouse: Warehouse | None = None) -> DataFrame:
-    """Compute and store every report of a month; returns metric, kind, rows."""
+    """Compute and store every report of the crawl month(s); returns run_month, date, metric, kind, rows."""
     wh = warehouse or Warehouse(default_warehouse(spark))
-    hist = _store(spark, wh, histogram_reports(spark, data_dir, month), HISTOGRAM_TABLE, HISTOGRAM_METRICS, month)
-    ts = _store(spark, wh, timeseries_reports(spark, data_dir, month), TIMESERIES_TABLE, TIMESERIES_METRICS, month)
-    return _summary(spark, hist, ts, [month])
+    months = T.as_months(month)
+    hist_df, ts_df = month_reports(spark, data_dir, months)
+    hist = _store(spark, wh, hist_df, HISTOGRAM_TABLE, HISTOGRAM_METRICS, months)
+    ts = _store(spark, wh, ts_df, TIMESERIES_TABLE, TIMESERIES_METRICS, months)
+    return _summary(spark, hist, ts, months)
 
 
 def _summary(spark, hist: DataFrame, ts: DataFrame, months) -> DataFrame:
@@ -176,15 +178,13 @@ def backfill_reports(spark: SparkSession, data_dir: str, start=dt.date(2025, 4,
                      warehouse: Warehouse | None = None) -> DataFrame:
     """Recompute and store every metric for each month in [start, end]; rows per month, metric and kind.
 
-    Each month replaces its own partitions, so a stopped run is restarted by
-    running it again: finished months are rewritten with the same rows and
-    nothing is appended twice.
+    All months are computed in one job with the date as a grouping key and
+    written in one commit that replaces each month's partitions, so a stopped
+    run leaves the tables as they were and a rerun rewrites the same rows;
+    nothing is appended twice and dates outside the range are untouched.
     """
     wh = warehouse or Warehouse(default_warehouse(spark))
-    months = month_range(start, end)
-    for m in months:
-        store_reports(spark, data_dir, m, wh)
-    summary = _summary(spark, wh.read(spark, HISTOGRAM_TABLE), wh.read(spark, TIMESERIES_TABLE), months)
+    summary = store_reports(spark, data_dir, month_range(start, end), wh)
     return summary.select(F.col("run_month").alias("date"), "metric", "kind", "rows")
 
 

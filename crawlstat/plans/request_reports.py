@@ -65,7 +65,7 @@ def request_rate_columns(summary_v: Column) -> list[tuple[str, Column, Column]]:
 
 
 def request_rates(spark: SparkSession, data_dir: str, month=DEFAULT_MONTH, metrics=None) -> DataFrame:
-    """percent of requests (or header units) per metric, client and lens."""
+    """percent of requests (or header units) per crawl date, metric, client and lens."""
     requests = root_requests(T.read(spark, data_dir, T.STAGING_REQUESTS), month)
     parsed = requests.select(*PAGE_KEY, "url", "response_headers", J.parse("summary").alias("summary_v"))
     named = [n for n in request_rate_columns(F.col("summary_v")) if metrics is None or n[0] in metrics]
@@ -79,10 +79,10 @@ def request_rates(spark: SparkSession, data_dir: str, month=DEFAULT_MONTH, metri
     per_page = per_request.groupBy(*PAGE_KEY, "metric").agg(F.sum("num").alias("num"), F.sum("den").alias("den"))
     lenses = page_key_lenses(T.read(spark, data_dir, T.STAGING_PAGES), month)
     joined = per_page.join(lenses, list(PAGE_KEY))
-    out = joined.groupBy("metric", "client", "lens").agg(
+    out = joined.groupBy("date", "metric", "client", "lens").agg(
         F.round(F.sum("num") * 100.0 / F.sum("den"), 2).alias("percent")
     )
-    return out.withColumn("date", F.lit(T.as_date(month))).select("date", "metric", "client", "lens", "percent")
+    return out.select("date", "metric", "client", "lens", "percent")
 
 
 def https_request_rate(spark: SparkSession, data_dir: str, month=DEFAULT_MONTH) -> DataFrame:
@@ -113,5 +113,5 @@ def eval_js_histogram(spark: SparkSession, data_dir: str, month=DEFAULT_MONTH) -
     per_page = binned.groupBy(*PAGE_KEY, "bin").agg(F.count(F.lit(1)).alias("n"))
     lenses = page_key_lenses(T.read(spark, data_dir, T.STAGING_PAGES), month)
     joined = per_page.join(lenses, list(PAGE_KEY)).withColumn("metric", F.lit("evalJs"))
-    hist = histogram(joined, ["metric", "client", "lens"], "bin", weight=F.col("n"))
-    return hist.withColumn("date", F.lit(T.as_date(month))).select(*HISTOGRAM_COLUMNS)
+    hist = histogram(joined, ["date", "metric", "client", "lens"], "bin", weight=F.col("n"))
+    return hist.select(*HISTOGRAM_COLUMNS)

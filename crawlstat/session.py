@@ -29,3 +29,24 @@ def build_session(master: str | None = None, app_name: str = "crawlstat", conf:
 def checkpoint_dir(spark: SparkSession) -> str | None:
     """The shared checkpoint folder the cluster names, if any."""
     return spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+
+
+def materialize(df):
+    """Cut the lineage of ``df`` so later stages reuse it instead of recomputing it.
+
+    Checkpoints into the session's shared checkpoint folder: the SparkContext's
+    checkpoint directory, or the ``spark.checkpoint.dir`` setting when the
+    context has none yet. Without either, the frame is persisted to memory and
+    disk instead (reused, but recomputed from its lineage if an executor is lost).
+    """
+    spark = df.sparkSession
+    sc = spark.sparkContext
+    if not sc.getCheckpointDir():
+        shared = spark.conf.get("spark.checkpoint.dir", None)
+        if shared:
+            sc.setCheckpointDir(shared)
+    if sc.getCheckpointDir():
+        return df.checkpoint(eager=True)
+    from pyspark import StorageLevel
+
+    return df.persist(StorageLevel.MEMORY_AND_DISK)

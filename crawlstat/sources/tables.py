@@ -51,6 +51,13 @@ def as_date(month) -> dt.date:
     return dt.date.fromisoformat(str(month))
 
 
+def as_months(month) -> list[dt.date]:
+    """One month or a sequence of months as a list of dates."""
+    if isinstance(month, (list, tuple, set, frozenset)):
+        return sorted({as_date(m) for m in month})
+    return [as_date(month)]
+
+
 def previous_month(month) -> dt.date:
     d = as_date(month)
     return (d.replace(day=1) - dt.timedelta(days=1)).replace(day=1)
@@ -66,10 +73,12 @@ def known_client(client: Column | None = None) -> Column:
 
 
 def crawl_month(df: DataFrame, month) -> DataFrame:
-    """Rows of one crawl date for the two known clients."""
-    return df.where((F.col("date") == F.lit(as_date(month))) & known_client())
+    """Rows of one crawl date (or of several) for the two known clients."""
+    months = as_months(month)
+    on_date = (F.col("date") == F.lit(months[0])) if len(months) == 1 else F.col("date").isin(*months)
+    return df.where(on_date & known_client())
 
 
 def root_pages(df: DataFrame, month) -> DataFrame:
-    """Root pages of one crawl date for the two known clients."""
+    """Root pages of one crawl date (or of several) for the two known clients."""
     return crawl_month(df, month).where(F.col("is_root_page"))
