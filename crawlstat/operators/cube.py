@@ -85,16 +85,20 @@ def origin_vitals(country_summary: DataFrame, device_summary: DataFrame, countri
     )
 
 
-def _page_values(pages: DataFrame) -> DataFrame:
-    """Narrow per-page projection: keys, technologies and the lab values; exact repeats once."""
-    summary = J.parse("summary")
-    lighthouse = J.parse("lighthouse")
+def page_facts(pages: DataFrame) -> DataFrame:
+    """One narrow row per distinct page row: keys, its (technology, version) pairs, the lab
+    values and the audits it passes. Exact repeats of a page row count once.
+
+    Every lab-side stage of the cube reads this table, so the page documents
+    are parsed once per month however many stages use them.
+    """
     narrow = pages.select(
         "client", "page", "root_page", "wptid", "rank", "is_root_page", "technologies",
-        summary.alias("_s"), lighthouse.alias("_l"),
+        J.parse("summary").alias("_s"), J.parse("lighthouse").alias("_l"),
     )
     return narrow.select(
-        "client", "page", "root_page", "wptid", "rank", "is_root_page", "technologies",
+        "client", "page", "root_page", "wptid", "rank", "is_root_page",
+        version_pairs(F.col("technologies")).alias("pairs"),
         J.integral("_s", "$.bytesTotal").alias("bytes_total"),
         J.integral("_s", "$.bytesJS").alias("bytes_js"),
         J.integral("_s", "$.bytesImg").alias("bytes_img"),
@@ -102,6 +106,7 @@ def _page_values(pages: DataFrame) -> DataFrame:
         J.number("_l", "$.categories['best-practices'].score").alias("best_practices"),
         J.number("_l", "$.categories.performance.score").alias("performance"),
         J.number("_l", "$.categories.seo.score").alias("seo"),
+        passed_audits_of(F.col("_l")).alias("audits"),
     ).distinct()
 
 
@@ -124,16 +129,14 @@ def version_pairs(technologies: Column) -> Column:
     return F.concat(F.coalesce(versions, empty), F.coalesce(alls, empty), total)
 
 
-def technology_versions(pages: DataFrame) -> DataFrame:
+def technology_versions(facts: DataFrame) -> DataFrame:
     """client, page, root_page, technology, version rows (no de-duplication of versions)."""
-    vals = _page_values(pages)
-    return vals.select("client", "page", "root_page", F.inline(version_pairs(F.col("technologies"))))
+    return facts.select("client", "page", "root_page", F.inline("pairs"))
 
 
-def origin_lab_means(pages: DataFrame) -> DataFrame:
+def origin_lab_means(facts: DataFrame) -> DataFrame:
     """Mean lab values per client, root_page, technology and version."""
-    vals = _page_values(pages)
-    rows = vals.select("client", "root_page", *LAB_MEASURES, F.inline(version_pairs(F.col("technologies"))))
+    rows = facts.select("client", "root_page", *LAB_MEASURES, F.inline("pairs"))
     return rows.groupBy("client", "root_page", "technology", "version").agg(
         *[F.avg(m).alias(m) for m in LAB_MEASURES])
 
@@ -176,9 +179,13 @@ def median_aggs() -> list[Column]:
 
 
 def passed_audits(lighthouse_text: Column) -> Column:
+    """Array of (category, id) audits the page passes, from the lab report text."""
+    return passed_audits_of(J.parse(lighthouse_text))
+
+
+def passed_audits_of(lh: Column) -> Column:
     """Array of (category, id) audits the page passes: score is the JSON number 1 and the
     audit's reference is outside the ``metrics`` and ``hidden`` groups."""
-    lh = J.parse(lighthouse_text)
     categories = F.try_variant_get(lh, "$.categories", "map<string,variant>")
     audits = F.try_variant_get(lh, "$.audits", "map<string,variant>")
 
@@ -201,11 +208,11 @@ def passed_audits(lighthouse_text: Column) -> Column:
     return F.flatten(F.filter(per_category, lambda a: a.isNotNull()))
 
 
-def audit_pass_rows(pages: DataFrame, versions: DataFrame, vitals: DataFrame) -> DataFrame:
+def audit_pass_rows(facts: DataFrame, vitals: DataFrame) -> DataFrame:
     """Per K, category and id: distinct origins passing the audit on a page using the technology."""
-    passed = pages.select("client", "page", "root_page", F.explode(passed_audits(F.col("lighthouse"))).alias("a")) \
+    passed = facts.select("client", "page", "root_page", F.explode("audits").alias("a")) \
         .select("client", "page", "root_page", "a.category", "a.id").distinct()
-    tv = versions.select("client", "page", "technology", "version").distinct()
+    tv = facts.select("client", "page", F.inline("pairs")).distinct()
     joined = passed.join(tv, ["client", "page"]).join(vitals.select("geo", "rank", "client", "root_page"),
                                                        ["client", "root_page"])
     return joined.groupBy(*KEY, "category", "id").agg(F.count_distinct("root_page").alias("pass_origins"))

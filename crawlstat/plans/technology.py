@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from crawlstat.operators import cube as C
 from crawlstat.operators import quality as Q
 from crawlstat.plans import crawl
+from crawlstat.session import materialize
 from crawlstat.sources import tables as T
 
 DEFAULT_FIELD_MONTH = dt.date(2025, 5, 1)
@@ -69,18 +70,24 @@ def origin_vitals(spark: SparkSession, data_dir: str, month=DEFAULT_FIELD_MONTH)
     return vitals_frame(spark, data_dir, month)
 
 
+def facts_frame(spark: SparkSession, data_dir: str, month) -> DataFrame:
+    return C.page_facts(field_pages(spark, data_dir, month))
+
+
 def technology_versions(spark: SparkSession, data_dir: str, month=DEFAULT_FIELD_MONTH) -> DataFrame:
     """Per page of the month: each technology version, technology-wide and all-technology rows."""
-    return C.technology_versions(field_pages(spark, data_dir, month))
+    return C.technology_versions(facts_frame(spark, data_dir, month))
 
 
 def origin_lab_means(spark: SparkSession, data_dir: str, month=DEFAULT_FIELD_MONTH) -> DataFrame:
     """Mean lab page weight and category scores per client, origin, technology and version."""
-    return C.origin_lab_means(field_pages(spark, data_dir, month))
+    return C.origin_lab_means(facts_frame(spark, data_dir, month))
 
 
-def _joined(spark, data_dir, month) -> DataFrame:
-    return C.cube_rows(C.origin_lab_means(field_pages(spark, data_dir, month)), vitals_frame(spark, data_dir, month))
+def _joined(spark, data_dir, month, facts=None, vitals=None) -> DataFrame:
+    facts = facts if facts is not None else facts_frame(spark, data_dir, month)
+    vitals = vitals if vitals is not None else vitals_frame(spark, data_dir, month)
+    return C.cube_rows(C.origin_lab_means(facts), vitals)
 
 
 def cube_adoption(spark: SparkSession, data_dir: str, month=DEFAULT_FIELD_MONTH) -> DataFrame:
@@ -99,9 +106,10 @@ def cube_lab_medians(spark: SparkSession, data_dir: str, month=DEFAULT_FIELD_MON
     return _dated(_joined(spark, data_dir, month).groupBy(*C.KEY).agg(*C.median_aggs()), month)
 
 
-def _audit_rows(spark, data_dir, month) -> DataFrame:
-    pages = field_pages(spark, data_dir, month)
-    return C.audit_pass_rows(pages, C.technology_versions(pages), vitals_frame(spark, data_dir, month))
+def _audit_rows(spark, data_dir, month, facts=None, vitals=None) -> DataFrame:
+    facts = facts if facts is not None else facts_frame(spark, data_dir, month)
+    vitals = vitals if vitals is not None else vitals_frame(spark, data_dir, month)
+    return C.audit_pass_rows(facts, vitals)
 
 
 def cube_audit_passes(spark: SparkSession, data_dir: str, month=DEFAULT_FIELD_MONTH) -> DataFrame:
@@ -110,10 +118,16 @@ def cube_audit_passes(spark: SparkSession, data_dir: str, month=DEFAULT_FIELD_MO
 
 
 def technology_cube_frame(spark: SparkSession, data_dir: str, month) -> DataFrame:
-    """The month's cube: one row per key with counts, medians and audits."""
-    joined = _joined(spark, data_dir, month)
+    """The month's cube: one row per key with counts, medians and audits.
+
+    The page facts and the field vitals are each materialised once and read by
+    both the measure aggregation and the audit aggregation.
+    """
+    facts = materialize(facts_frame(spark, data_dir, month))
+    vitals = materialize(vitals_frame(spark, data_dir, month))
+    joined = _joined(spark, data_dir, month, facts, vitals)
     agg = joined.groupBy(*C.KEY).agg(*C.adoption_aggs(), *C.vitals_aggs(), *C.median_aggs())
-    audits = _audit_rows(spark, data_dir, month).groupBy(*C.KEY).agg(
+    audits = _audit_rows(spark, data_dir, month, facts, vitals).groupBy(*C.KEY).agg(
         F.array_sort(F.collect_list(F.struct("category", "id", "pass_origins"))).alias("audits"))
     count_cols = [f"origins_with_good_{x}" for x in C.VITALS] + [f"origins_with_any_{x}" for x in C.VITALS] + [
         "origins_with_good_cwv", "origins_eligible_for_cwv"]
