@@ -284,7 +284,138 @@ LLMS_TXT_RATE_SQL = _LENSED_ROOT_PAGES_SQL + """
 SELECT DATE '2025-06-01' AS date, 'llmsTxt' AS metric, client, lens,
   round(100.0 * count_if(coalesce(json_valid(custom_metrics.other)
         AND json_type(custom_metrics.other, '$.llms_txt_validation.valid') = 'BOOLEAN'
-        AND CAST(json_extract(custom_metrics.other, '$.llms_txt_validation.valid') AS BOOLEAN), false)) / count(*), 2)
+        AND json_extract_string(custom_metrics.other, '$.llms_txt_validation.valid') = 'true', false)) / count(*), 2)
     AS percent
 FROM lensed GROUP BY client, lens
 """
+
+_WEIGHT_VALUES_SQL = _LENSED_ROOT_PAGES_SQL + """
+, docs AS (SELECT client, lens, TRY_CAST(summary AS JSON) AS sj FROM lensed)
+, raw AS (
+  SELECT client, lens,
+    json_extract(sj, '$.bytesCss') AS bytesCss, json_extract(sj, '$.bytesHtml') AS bytesHtml,
+    json_extract(sj, '$.bytesOther') AS bytesOther, json_extract(sj, '$.bytesFont') AS bytesFont,
+    json_extract(sj, '$.bytesImg') AS bytesImg, json_extract(sj, '$.bytesJS') AS bytesJs,
+    json_extract(sj, '$.bytesTotal') AS bytesTotal, json_extract(sj, '$.bytesVideo') AS bytesVideo,
+    json_extract(sj, '$.reqCss') AS reqCss, json_extract(sj, '$.reqFont') AS reqFont,
+    json_extract(sj, '$.reqHtml') AS reqHtml, json_extract(sj, '$.reqImg') AS reqImg,
+    json_extract(sj, '$.reqJS') AS reqJs, json_extract(sj, '$.reqOther') AS reqOther,
+    json_extract(sj, '$.reqTotal') AS reqTotal, json_extract(sj, '$.reqVideo') AS reqVideo
+  FROM docs
+), long AS (
+  SELECT * FROM raw UNPIVOT INCLUDE NULLS (j FOR metric IN (
+    bytesCss, bytesHtml, bytesOther, bytesFont, bytesImg, bytesJs, bytesTotal, bytesVideo,
+    reqCss, reqFont, reqHtml, reqImg, reqJs, reqOther, reqTotal, reqVideo))
+), vals AS (
+  SELECT client, lens, metric, json_type(j) AS t,
+    CASE WHEN json_type(j) IN ('UBIGINT', 'BIGINT', 'DOUBLE') THEN TRY_CAST(j AS DOUBLE) END AS v
+  FROM long
+)
+"""
+
+WEIGHT_HISTOGRAMS_SQL = _WEIGHT_VALUES_SQL + """
+, counted AS (
+  SELECT metric, client, lens, CAST(CASE
+      WHEN metric IN ('bytesImg', 'bytesTotal') THEN floor(v / 102400) * 100
+      WHEN metric LIKE 'bytes%' THEN floor(v / 10240) * 10
+      WHEN metric = 'reqTotal' THEN floor(v / 10) * 10
+      ELSE v END AS DOUBLE) AS bin, count(*) AS volume
+  FROM vals GROUP BY ALL
+), shares AS (
+  SELECT *, volume / sum(volume) OVER (PARTITION BY metric, client, lens) AS pdf FROM counted
+)
+SELECT DATE '2025-06-01' AS date, metric, client, lens, bin, volume, pdf,
+  sum(pdf) OVER (PARTITION BY metric, client, lens ORDER BY bin ASC NULLS FIRST
+                 ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cdf
+FROM shares
+"""
+
+WEIGHT_PERCENTILES_SQL = _WEIGHT_VALUES_SQL + """
+, kept AS (
+  SELECT * FROM vals
+  WHERE v > 0 AND (metric <> 'bytesTotal' OR v = floor(v))
+), q AS (
+  SELECT metric, client, lens,
+    quantile_disc(v, [101 / 1001, 251 / 1001, 501 / 1001, 751 / 1001, 901 / 1001]) AS qs
+  FROM kept GROUP BY ALL
+)
+SELECT DATE '2025-06-01' AS date, metric, client, lens,
+  round(qs[1] / CASE WHEN metric LIKE 'bytes%' THEN 1024 ELSE 1 END, 2) AS p10,
+  round(qs[2] / CASE WHEN metric LIKE 'bytes%' THEN 1024 ELSE 1 END, 2) AS p25,
+  round(qs[3] / CASE WHEN metric LIKE 'bytes%' THEN 1024 ELSE 1 END, 2) AS p50,
+  round(qs[4] / CASE WHEN metric LIKE 'bytes%' THEN 1024 ELSE 1 END, 2) AS p75,
+  round(qs[5] / CASE WHEN metric LIKE 'bytes%' THEN 1024 ELSE 1 END, 2) AS p90
+FROM q
+"""
+
+AUDIT_PASS_RATES_SQL = _LENSED_ROOT_PAGES_SQL + """
+, audits(metric, audit, unscored_fail) AS (VALUES
+  ('fontDisplay', 'font-display', false), ('hreflang', 'hreflang', false), ('legible', 'font-size', false),
+  ('linkText', 'link-text', false), ('canonical', 'canonical', true), ('a11yButtonName', 'button-name', true),
+  ('a11yColorContrast', 'color-contrast', true), ('a11yImageAlt', 'image-alt', true), ('a11yLabel', 'label', true),
+  ('a11yLinkName', 'link-name', true)
+), docs AS (
+  SELECT client, lens, TRY_CAST(lighthouse AS JSON) AS lj,
+    lighthouse IS NOT NULL AND TRY_CAST(lighthouse AS JSON) IS NOT NULL
+      AND json_type(TRY_CAST(lighthouse AS JSON)) <> 'NULL'
+      AND NOT regexp_matches(lighthouse, '^\\s*\\{\\s*\\}\\s*$') AS nonempty
+  FROM lensed
+), scored AS (
+  SELECT d.client, d.lens, a.metric, a.unscored_fail, d.nonempty,
+    json_extract(d.lj, '$.audits."' || a.audit || '".score') AS s
+  FROM docs d CROSS JOIN audits a
+), judged AS (
+  SELECT client, lens, metric,
+    CASE WHEN unscored_fail THEN nonempty ELSE s IS NOT NULL AND json_type(s) <> 'NULL' END AS counted,
+    coalesce((json_type(s) = 'BOOLEAN' AND json_extract_string(s, '$') = 'true')
+      OR (json_type(s) IN ('UBIGINT', 'BIGINT', 'DOUBLE') AND TRY_CAST(s AS DOUBLE) = 1)
+      OR (json_type(s) = 'VARCHAR' AND json_extract_string(s, '$') IN ('1', 'true')), false) AS passes
+  FROM scored
+)
+SELECT DATE '2025-06-01' AS date, metric, client, lens,
+  round(100.0 * count_if(passes AND counted) / count_if(counted), 2) AS percent
+FROM judged GROUP BY ALL HAVING count_if(counted) > 0
+"""
+
+FEATURE_ADOPTION_RATES_SQL = _LENSED_ROOT_PAGES_SQL + """
+, feats(metric, fid, fname, count_all) AS (VALUES
+  ('storageEstimate', '1371', 'DurableStorageEstimate', false), ('contentIndex', '2983', 'ContentIndexAdd', false),
+  ('asyncClipboardRead', '2369', 'AsyncClipboardAPIRead', false), ('badgeClear', '2727', 'BadgeClear', false),
+  ('badgeSet', '2726', 'BadgeSet', false),
+  ('getInstalledRelatedApps', '1870', 'V8Navigator_GetInstalledRelatedApps_Method', false),
+  ('idleDetection', '2834', 'IdleDetectionStart', false), ('notificationTriggers', '3017', 'NotificationShowTrigger', false),
+  ('periodicBackgroundSync', '2930', 'PeriodicBackgroundSync', false),
+  ('periodicBackgroundSyncRegister', '2931', 'PeriodicBackgroundSyncRegister', false),
+  ('quicTransport', '3184', 'QuicTransport', false), ('screenWakeLock', '3005', 'WakeLockAcquireScreenLock', false),
+  ('storagePersist', '3018', 'DurableStoragePersist', false), ('swControlledPages', '990', 'ServiceWorkerControlledPage', true),
+  ('webSocketStream', '3018', 'WebSocketStreamConstructor', true)
+), matched AS (
+  SELECT l.client, l.lens, f.metric, f.count_all,
+    list_filter(coalesce(l.features, []), lambda e: e.id = f.fid OR e.feature = f.fname) AS m
+  FROM lensed l CROSS JOIN feats f
+), counted AS (
+  SELECT client, lens, metric,
+    CASE WHEN count_all THEN len(m) ELSE len(list_filter(m, lambda e: e.id IS NOT NULL)) END AS num,
+    greatest(len(m), 1) AS den
+  FROM matched
+)
+SELECT DATE '2025-06-01' AS date, metric, client, lens, sum(num) AS num_urls,
+  round(100.0 * sum(num) / sum(den), 5) AS percent
+FROM counted GROUP BY ALL
+"""
+
+IMG_LAZY_RATE_SQL = _LENSED_ROOT_PAGES_SQL + """
+, docs AS (
+  SELECT client, lens, page,
+    json_extract(TRY_CAST(custom_metrics.other AS JSON), '$."img-loading-attr"') AS attrs
+  FROM lensed
+), flagged AS (
+  SELECT client, lens, page,
+    coalesce(json_type(attrs) = 'ARRAY' AND list_bool_or(list_transform(CAST(attrs AS JSON[]),
+      lambda e: json_type(e) = 'VARCHAR' AND lower(json_extract_string(e, '$')) = 'lazy')), false) AS lazy
+  FROM docs
+)
+SELECT DATE '2025-06-01' AS date, 'imgLazy' AS metric, client, lens,
+  round(100.0 * count(DISTINCT page) FILTER (WHERE lazy) / count(DISTINCT page), 2) AS percent
+FROM flagged GROUP BY ALL
+"""
