@@ -199,3 +199,68 @@ def field_density_histograms(spark: SparkSession, data_dir: str, month=DEFAULT_F
     rows = bins.select("date", "metric", "client", "lens", F.col("start").cast("double").alias("bin"), "density")
     hist = histogram(rows, ["date", "metric", "client", "lens"], "bin", weight=F.col("density"))
     return hist.select(*HISTOGRAM_COLUMNS)
+
+
+# Reference SQL (DuckDB) of the default-month field shares and vitals pass rate.
+_FIELD_JOINED_SQL = """
+WITH roots AS (
+  SELECT * FROM staging_pages
+  WHERE date = DATE '2025-05-01' AND client IN ('desktop', 'mobile') AND is_root_page
+), keyed AS (
+  SELECT client, page, 'all' AS lens FROM roots
+  UNION ALL SELECT client, page, 'top1k' FROM roots WHERE rank <= 1000
+  UNION ALL SELECT client, page, 'top10k' FROM roots WHERE rank <= 10000
+  UNION ALL SELECT client, page, 'top100k' FROM roots WHERE rank <= 100000
+  UNION ALL SELECT client, page, 'top1m' FROM roots WHERE rank <= 1000000
+  UNION ALL SELECT client, page, 'drupal' FROM roots
+    WHERE list_contains(list_transform(technologies, lambda t: t.technology), 'Drupal')
+  UNION ALL SELECT client, page, 'magento' FROM roots
+    WHERE list_contains(list_transform(technologies, lambda t: t.technology), 'Magento')
+  UNION ALL SELECT client, page, 'wordpress' FROM roots
+    WHERE list_contains(list_transform(technologies, lambda t: t.technology), 'WordPress')
+), page_lenses AS (
+  SELECT DISTINCT * FROM keyed
+), field AS (
+  SELECT *, CASE device WHEN 'desktop' THEN 'desktop' ELSE 'mobile' END AS client, origin || '/' AS page
+  FROM field_device_summary WHERE yyyymm = 202505 AND device IN ('desktop', 'phone')
+), joined AS (
+  SELECT f.*, p.lens FROM field f JOIN page_lenses p USING (client, page)
+)
+"""
+
+FIELD_ORIGIN_SHARES_SQL = _FIELD_JOINED_SQL + """
+, shares AS (
+  SELECT client, lens, origin, 'cruxFastFcp' AS metric, fast_fcp / nullif(fast_fcp + avg_fcp + slow_fcp, 0) >= 0.75 AS passes, fast_fcp + avg_fcp + slow_fcp > 0 AS counted FROM joined
+  UNION ALL SELECT client, lens, origin, 'cruxFastLcp', fast_lcp / nullif(fast_lcp + avg_lcp + slow_lcp, 0) >= 0.75, fast_lcp + avg_lcp + slow_lcp > 0 FROM joined
+  UNION ALL SELECT client, lens, origin, 'cruxFastInp', fast_inp / nullif(fast_inp + avg_inp + slow_inp, 0) >= 0.75, fast_inp + avg_inp + slow_inp > 0 FROM joined
+  UNION ALL SELECT client, lens, origin, 'cruxFastTtfb', fast_ttfb / nullif(fast_ttfb + avg_ttfb + slow_ttfb, 0) >= 0.75, fast_ttfb + avg_ttfb + slow_ttfb > 0 FROM joined
+  UNION ALL SELECT client, lens, origin, 'cruxFastDcl', fast_dcl / nullif(fast_dcl + avg_dcl + slow_dcl, 0) >= 0.75, fast_dcl + avg_dcl + slow_dcl > 0 FROM joined
+  UNION ALL SELECT client, lens, origin, 'cruxFastFp', fast_fp / nullif(fast_fp + avg_fp + slow_fp, 0) >= 0.75, fast_fp + avg_fp + slow_fp > 0 FROM joined
+  UNION ALL SELECT client, lens, origin, 'cruxFastOl', fast_ol / nullif(fast_ol + avg_ol + slow_ol, 0) >= 0.75, fast_ol + avg_ol + slow_ol > 0 FROM joined
+  UNION ALL SELECT client, lens, origin, 'cruxSlowFcp', slow_fcp / nullif(fast_fcp + avg_fcp + slow_fcp, 0) >= 0.25, fast_fcp + avg_fcp + slow_fcp > 0 FROM joined
+  UNION ALL SELECT client, lens, origin, 'cruxSlowLcp', slow_lcp / nullif(fast_lcp + avg_lcp + slow_lcp, 0) >= 0.25, fast_lcp + avg_lcp + slow_lcp > 0 FROM joined
+  UNION ALL SELECT client, lens, origin, 'cruxSlowInp', slow_inp / nullif(fast_inp + avg_inp + slow_inp, 0) >= 0.25, fast_inp + avg_inp + slow_inp > 0 FROM joined
+  UNION ALL SELECT client, lens, origin, 'cruxSlowTtfb', slow_ttfb / nullif(fast_ttfb + avg_ttfb + slow_ttfb, 0) >= 0.25, fast_ttfb + avg_ttfb + slow_ttfb > 0 FROM joined
+  UNION ALL SELECT client, lens, origin, 'cruxSmallCls', small_cls / nullif(small_cls + medium_cls + large_cls, 0) >= 0.75, small_cls + medium_cls + large_cls > 0 FROM joined
+  UNION ALL SELECT client, lens, origin, 'cruxLargeCls', large_cls / nullif(small_cls + medium_cls + large_cls, 0) >= 0.25, small_cls + medium_cls + large_cls > 0 FROM joined
+)
+SELECT DATE '2025-05-01' AS date, metric, client, lens,
+  CASE WHEN count(DISTINCT origin) FILTER (WHERE counted) > 0
+       THEN round(100.0 * count(DISTINCT origin) FILTER (WHERE passes)
+                  / count(DISTINCT origin) FILTER (WHERE counted), 2) END AS percent
+FROM shares GROUP BY ALL
+"""
+
+FIELD_CWV_PASS_RATE_SQL = _FIELD_JOINED_SQL + """
+, judged AS (
+  SELECT client, lens, origin,
+    coalesce(fast_lcp / nullif(fast_lcp + avg_lcp + slow_lcp, 0) >= 0.75
+      AND small_cls / nullif(small_cls + medium_cls + large_cls, 0) >= 0.75
+      AND (p75_inp IS NULL OR coalesce(fast_inp / nullif(fast_inp + avg_inp + slow_inp, 0) >= 0.75, false)),
+      false) AS passes
+  FROM joined WHERE p75_lcp IS NOT NULL AND p75_cls IS NOT NULL
+)
+SELECT DATE '2025-05-01' AS date, 'cruxPassesCWV' AS metric, client, lens,
+  round(100.0 * count(DISTINCT origin) FILTER (WHERE passes) / count(DISTINCT origin), 2) AS percent
+FROM judged GROUP BY ALL
+"""

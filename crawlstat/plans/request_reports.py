@@ -115,3 +115,65 @@ def eval_js_histogram(spark: SparkSession, data_dir: str, month=DEFAULT_MONTH) -
     joined = per_page.join(lenses, list(PAGE_KEY)).withColumn("metric", F.lit("evalJs"))
     hist = histogram(joined, ["date", "metric", "client", "lens"], "bin", weight=F.col("n"))
     return hist.select(*HISTOGRAM_COLUMNS)
+
+
+# Reference SQL (DuckDB, tables as views under their names) of the default-month request rates.
+_ROOT_REQUESTS_SQL = """
+WITH roots AS (
+  SELECT * FROM staging_pages
+  WHERE date = DATE '2025-06-01' AND client IN ('desktop', 'mobile') AND is_root_page
+), keyed AS (
+  SELECT date, client, is_root_page, rank, page, 'all' AS lens FROM roots
+  UNION ALL SELECT date, client, is_root_page, rank, page, 'top1k' FROM roots WHERE rank <= 1000
+  UNION ALL SELECT date, client, is_root_page, rank, page, 'top10k' FROM roots WHERE rank <= 10000
+  UNION ALL SELECT date, client, is_root_page, rank, page, 'top100k' FROM roots WHERE rank <= 100000
+  UNION ALL SELECT date, client, is_root_page, rank, page, 'top1m' FROM roots WHERE rank <= 1000000
+  UNION ALL SELECT date, client, is_root_page, rank, page, 'drupal' FROM roots
+    WHERE list_contains(list_transform(technologies, lambda t: t.technology), 'Drupal')
+  UNION ALL SELECT date, client, is_root_page, rank, page, 'magento' FROM roots
+    WHERE list_contains(list_transform(technologies, lambda t: t.technology), 'Magento')
+  UNION ALL SELECT date, client, is_root_page, rank, page, 'wordpress' FROM roots
+    WHERE list_contains(list_transform(technologies, lambda t: t.technology), 'WordPress')
+), page_lenses AS (
+  SELECT DISTINCT * FROM keyed
+), reqs AS (
+  SELECT *, TRY_CAST(summary AS JSON) AS sj FROM staging_requests
+  WHERE date = DATE '2025-06-01' AND client IN ('desktop', 'mobile') AND is_root_page
+), joined AS (
+  SELECT r.*, p.lens FROM reqs r JOIN page_lenses p USING (date, client, is_root_page, rank, page)
+)
+"""
+
+HTTPS_REQUEST_RATE_SQL = _ROOT_REQUESTS_SQL + """
+SELECT DATE '2025-06-01' AS date, 'pctHttps' AS metric, client, lens,
+  round(100.0 * count_if(starts_with(url, 'https')) / count(*), 2) AS percent
+FROM joined GROUP BY ALL
+"""
+
+H2_REQUEST_RATE_SQL = _ROOT_REQUESTS_SQL + """
+SELECT DATE '2025-06-01' AS date, 'h2' AS metric, client, lens,
+  round(100.0 * count_if(coalesce(json_type(sj, '$.respHttpVersion') = 'VARCHAR'
+        AND json_extract_string(sj, '$.respHttpVersion') = 'HTTP/2', false)) / count(*), 2) AS percent
+FROM joined GROUP BY ALL
+"""
+
+H3_REQUEST_RATE_SQL = _ROOT_REQUESTS_SQL + """
+, units AS (
+  SELECT client, lens,
+    json_extract_string(sj, '$.respHttpVersion') IN ('HTTP/3', 'h3', 'h3-29') AS uses_h3,
+    list_filter(coalesce(response_headers, []), lambda h: h.name = 'alt-svc') AS alt
+  FROM joined
+), per_unit AS (
+  SELECT client, lens, uses_h3, unnest(CASE WHEN len(alt) = 0 THEN [NULL] ELSE list_transform(alt, lambda h: h.value) END)
+    AS v
+  FROM units
+), cleaned AS (
+  SELECT client, lens, uses_h3,
+    regexp_extract(regexp_extract(v, '^([^\\n\\r]*)', 1), '^(.*?)(?:, [^ ]* = .*)?$', 1) AS head
+  FROM per_unit
+)
+SELECT DATE '2025-06-01' AS date, 'h3' AS metric, client, lens,
+  round(100.0 * count_if(coalesce(uses_h3, false) OR coalesce(head LIKE '%h3=%' OR head LIKE '%h3-29=%', false))
+        / count(*), 2) AS percent
+FROM cleaned GROUP BY ALL
+"""
