@@ -379,3 +379,111 @@ LEFT JOIN (SELECT client, count(DISTINCT page) AS cnt FROM staging_pages
            WHERE date = DATE '2025-06-01' GROUP BY client) AS n USING (client)
 WHERE coalesce(n.cnt, 0) < 20000000
 """
+
+
+# Reference SQL (DuckDB, tables as views under their names) of default-month analyses.
+
+TECHNOLOGY_CHURN_SQL = """
+WITH entries AS (
+  SELECT date, root_page AS origin, unnest(technologies) AS t FROM staging_pages
+  WHERE date IN (DATE '2025-05-01', DATE '2025-06-01') AND client IN ('desktop', 'mobile')
+), det AS (
+  SELECT DISTINCT origin, t.technology AS technology, date FROM entries
+  WHERE t.technology IN (SELECT name FROM technology_catalog)
+), pairs AS (
+  SELECT origin, technology, bool_or(date = DATE '2025-05-01') AS in_p, bool_or(date = DATE '2025-06-01') AS in_m
+  FROM det GROUP BY ALL
+), origins AS (
+  SELECT origin, bool_or(in_p) AS op, bool_or(in_m) AS om FROM pairs GROUP BY origin
+), cls AS (
+  SELECT p.technology, p.origin,
+    p.in_p AND p.in_m AS persisted,
+    p.in_m AND NOT p.in_p AND o.op AS adopted_existing,
+    p.in_m AND NOT o.op AS adopted_new,
+    p.in_p AND NOT p.in_m AND o.om AS deprecated_existing,
+    p.in_p AND NOT o.om AS deprecated_gone
+  FROM pairs p JOIN origins o USING (origin)
+), techs AS (
+  SELECT technology FROM pairs UNION SELECT name FROM technology_catalog
+), counts AS (
+  SELECT technology, count_if(persisted) AS p, count_if(adopted_existing) AS ae, count_if(adopted_new) AS an,
+    count_if(deprecated_existing) AS de, count_if(deprecated_gone) AS dg
+  FROM cls GROUP BY technology
+), s_ae AS (
+  SELECT technology, string_agg(origin, ',' ORDER BY origin) AS s FROM (
+    SELECT technology, origin, row_number() OVER (PARTITION BY technology ORDER BY origin) AS rn
+    FROM cls WHERE adopted_existing) WHERE rn <= 5 GROUP BY technology
+), s_de AS (
+  SELECT technology, string_agg(origin, ',' ORDER BY origin) AS s FROM (
+    SELECT technology, origin, row_number() OVER (PARTITION BY technology ORDER BY origin) AS rn
+    FROM cls WHERE deprecated_existing) WHERE rn <= 5 GROUP BY technology
+)
+SELECT DATE '2025-06-01' AS date, t.technology,
+  coalesce(c.p, 0) AS total_origins_persisted, coalesce(c.ae, 0) AS total_origins_adopted_existing,
+  coalesce(c.an, 0) AS total_origins_adopted_new, -coalesce(c.de, 0) AS total_origins_deprecated_existing,
+  -coalesce(c.dg, 0) AS total_origins_deprecated_gone,
+  coalesce(a.s, '') AS sample_origins_adopted_existing, coalesce(d.s, '') AS sample_origins_deprecated_existing
+FROM techs t LEFT JOIN counts c USING (technology) LEFT JOIN s_ae a USING (technology)
+LEFT JOIN s_de d USING (technology)
+"""
+
+ELEMENT_POPULARITY_SQL = """
+WITH pages AS (
+  SELECT client, page, root_page, TRY_CAST(custom_metrics.element_count AS JSON) AS ec FROM staging_pages
+  WHERE date = DATE '2025-06-01' AND client IN ('desktop', 'mobile')
+), el AS (
+  SELECT client, page, root_page, unnest(json_keys(ec)) AS element FROM pages WHERE json_type(ec) = 'OBJECT'
+), tot AS (
+  SELECT client, count(DISTINCT root_page) AS total FROM pages GROUP BY client
+), agg AS (
+  SELECT client, element, count(DISTINCT root_page) AS pages FROM el GROUP BY ALL
+), samp AS (
+  SELECT client, element, string_agg(page, ' ' ORDER BY page) AS sample_urls FROM (
+    SELECT client, element, page, row_number() OVER (PARTITION BY client, element ORDER BY page) AS rn
+    FROM (SELECT DISTINCT client, element, page FROM el)) WHERE rn <= 5 GROUP BY ALL
+)
+SELECT DATE '2025-06-01' AS date, a.client, a.element, a.pages, t.total, a.pages / t.total AS pct, s.sample_urls
+FROM agg a JOIN tot t USING (client) LEFT JOIN samp s USING (client, element)
+WHERE a.pages >= 10
+"""
+
+FEATURE_USAGE_SQL = """
+WITH roots AS (
+  SELECT client, page, rank, features FROM staging_pages
+  WHERE date = DATE '2025-06-01' AND client IN ('desktop', 'mobile') AND is_root_page AND rank IS NOT NULL
+), buckets AS (
+  SELECT DISTINCT rank AS bucket FROM roots
+), occ AS (
+  SELECT client, page, rank, f.id AS id, f.feature AS feature, f.type AS type
+  FROM (SELECT client, page, rank, unnest(features) AS f FROM roots)
+), num AS (
+  SELECT o.client, b.bucket, o.id, o.feature, o.type, count(DISTINCT o.page) AS num_urls,
+    list(o.page ORDER BY o.rank, o.page)[1:100] AS sample_urls
+  FROM occ o JOIN buckets b ON o.rank <= b.bucket GROUP BY ALL
+), tot AS (
+  SELECT r.client, b.bucket, count(DISTINCT r.page) AS total_urls
+  FROM roots r JOIN buckets b ON r.rank <= b.bucket GROUP BY ALL
+)
+SELECT DATE '2025-06-01' AS date, n.client, n.bucket AS rank, n.id, n.feature, n.type, n.num_urls, t.total_urls,
+  n.num_urls / t.total_urls AS pct_urls, n.sample_urls
+FROM num n JOIN tot t USING (client, bucket)
+"""
+
+CORRUPT_TECHNOLOGIES_CHECK_SQL = """
+WITH cats AS (
+  SELECT list(name) AS names FROM category_catalog
+), entries AS (
+  SELECT page, unnest(technologies) AS t FROM staging_pages WHERE date = DATE '2025-06-01'
+), bad AS (
+  SELECT DISTINCT page FROM entries CROSS JOIN cats
+  WHERE t IS NOT NULL AND (
+    (t.technology IS NOT NULL AND t.technology NOT IN (SELECT name FROM technology_catalog))
+    OR len(list_filter(t.categories, lambda c: c IS NOT NULL AND NOT list_contains(names, c))) > 0
+    OR len(t.categories) = 0)
+)
+SELECT count(*) AS cnt_pages FROM bad HAVING count(*) > 200
+"""
+
+# The same count with no threshold, for checking the count itself.
+CORRUPT_TECHNOLOGY_PAGES_SQL = CORRUPT_TECHNOLOGIES_CHECK_SQL.replace("HAVING count(*) > 200", "")
+

@@ -554,3 +554,66 @@ SELECT count(DISTINCT device) AS devices, count(DISTINCT rank) AS ranks
 FROM field_device_summary WHERE date = DATE '2025-05-01'
 HAVING NOT (count(DISTINCT device) = 3 AND count(DISTINCT rank) = 10)
 """
+
+ORIGIN_VITALS_SQL = """
+WITH fc AS (
+  SELECT c.name AS geo, f.origin, f.device, f.rank,
+    fast_fid, avg_fid, slow_fid, small_cls, medium_cls, large_cls, fast_lcp, avg_lcp, slow_lcp,
+    fast_fcp, avg_fcp, slow_fcp, fast_ttfb, avg_ttfb, slow_ttfb, fast_inp, avg_inp, slow_inp
+  FROM field_country_summary f JOIN country_catalog c USING (country_code) WHERE yyyymm = 202505
+), fd AS (
+  SELECT 'ALL' AS geo, origin, device, rank,
+    fast_fid, avg_fid, slow_fid, small_cls, medium_cls, large_cls, fast_lcp, avg_lcp, slow_lcp,
+    fast_fcp, avg_fcp, slow_fcp, fast_ttfb, avg_ttfb, slow_ttfb, fast_inp, avg_inp, slow_inp
+  FROM field_device_summary WHERE date = DATE '2025-05-01'
+), rows AS (
+  SELECT * FROM fc UNION ALL SELECT * FROM fd
+), flags AS (
+  SELECT geo, rank AS r, CASE device WHEN 'desktop' THEN 'desktop' ELSE 'mobile' END AS client,
+    origin || '/' AS root_page,
+    fast_fid + avg_fid + slow_fid > 0 AS any_fid, fast_fid / nullif(fast_fid + avg_fid + slow_fid, 0) >= 0.75 AS good_fid,
+    small_cls + medium_cls + large_cls > 0 AS any_cls,
+    small_cls / nullif(small_cls + medium_cls + large_cls, 0) >= 0.75 AS good_cls,
+    fast_lcp + avg_lcp + slow_lcp > 0 AS any_lcp, fast_lcp / nullif(fast_lcp + avg_lcp + slow_lcp, 0) >= 0.75 AS good_lcp,
+    fast_fcp + avg_fcp + slow_fcp > 0 AS any_fcp, fast_fcp / nullif(fast_fcp + avg_fcp + slow_fcp, 0) >= 0.75 AS good_fcp,
+    fast_ttfb + avg_ttfb + slow_ttfb > 0 AS any_ttfb,
+    fast_ttfb / nullif(fast_ttfb + avg_ttfb + slow_ttfb, 0) >= 0.75 AS good_ttfb,
+    fast_inp + avg_inp + slow_inp > 0 AS any_inp, fast_inp / nullif(fast_inp + avg_inp + slow_inp, 0) >= 0.75 AS good_inp,
+    fast_inp IS NULL AS no_inp
+  FROM rows WHERE device IN ('desktop', 'phone')
+)
+SELECT geo,
+  unnest(CASE WHEN r <= 1000 THEN ['Top 1k', 'Top 10k', 'Top 100k', 'Top 1M', 'Top 10M', 'ALL']
+              WHEN r <= 10000 THEN ['Top 10k', 'Top 100k', 'Top 1M', 'Top 10M', 'ALL']
+              WHEN r <= 100000 THEN ['Top 100k', 'Top 1M', 'Top 10M', 'ALL']
+              WHEN r <= 1000000 THEN ['Top 1M', 'Top 10M', 'ALL']
+              WHEN r <= 10000000 THEN ['Top 10M', 'ALL']
+              ELSE ['ALL'] END) AS rank,
+  client, root_page, any_fid, good_fid, any_cls, good_cls, any_lcp, good_lcp, any_fcp, good_fcp,
+  any_ttfb, good_ttfb, any_inp, good_inp,
+  good_lcp AND good_cls AND (good_inp OR no_inp) AS good_cwv
+FROM flags
+"""
+
+CUBE_ADOPTION_SQL = """
+WITH pages AS (
+  SELECT DISTINCT client, page, root_page, technologies FROM staging_pages
+  WHERE date = DATE '2025-05-01' AND client IN ('desktop', 'mobile')
+), entries AS (
+  SELECT client, root_page, t FROM (SELECT client, root_page, unnest(technologies) AS t FROM pages)
+  WHERE t.technology IN (SELECT name FROM technology_catalog)
+), infos AS (
+  SELECT client, root_page, t.technology AS technology, unnest(t.info) AS i FROM entries
+), tv AS (
+  SELECT client, root_page, technology, regexp_extract(i, '\\d+(?:\\.\\d+)?') AS version FROM infos
+  WHERE regexp_extract(i, '\\d+(?:\\.\\d+)?') <> ''
+  UNION ALL SELECT client, root_page, t.technology, 'ALL' FROM entries
+  UNION ALL SELECT client, root_page, 'ALL', 'ALL' FROM pages
+), vitals AS (
+""" + ORIGIN_VITALS_SQL.strip().replace("\n", "\n  ") + """
+)
+SELECT DATE '2025-05-01' AS date, v.geo, v.client, v.rank, tv.technology, tv.version,
+  count(DISTINCT tv.root_page) AS origins
+FROM (SELECT DISTINCT * FROM tv) tv JOIN vitals v USING (client, root_page)
+GROUP BY ALL
+"""
