@@ -419,3 +419,161 @@ SELECT DATE '2025-06-01' AS date, 'imgLazy' AS metric, client, lens,
   round(100.0 * count(DISTINCT page) FILTER (WHERE lazy) / count(DISTINCT page), 2) AS percent
 FROM flagged GROUP BY ALL
 """
+
+
+def _num_sql(doc: str, path: str) -> str:
+    """SQL for a JSON number at ``path`` as a double (null for any other type)."""
+    return (f"CASE WHEN json_type({doc}, '{path}') IN ('UBIGINT', 'BIGINT', 'DOUBLE') "
+            f"THEN TRY_CAST(json_extract({doc}, '{path}') AS DOUBLE) END")
+
+
+def _int_sql(doc: str, path: str) -> str:
+    """SQL for a JSON number without fractional part at ``path``."""
+    v = _num_sql(doc, path)
+    return f"CASE WHEN {v} = floor({v}) THEN {v} END"
+
+
+_TIMING_VALUES_SQL = _LENSED_ROOT_PAGES_SQL + f"""
+, docs AS (
+  SELECT client, lens, lighthouse, TRY_CAST(summary AS JSON) AS sj, TRY_CAST(payload AS JSON) AS pj,
+    TRY_CAST(lighthouse AS JSON) AS lj
+  FROM lensed
+), vals AS (
+  SELECT client, lens,
+    lighthouse IS NOT NULL AND lj IS NOT NULL AND json_type(lj) <> 'NULL'
+      AND NOT regexp_matches(lighthouse, '^\\s*\\{{\\s*\\}}\\s*$') AS nonempty,
+    coalesce({_num_sql('lj', '$.audits.interactive.numericValue')},
+             {_num_sql('lj', '$.audits."consistently-interactive".rawValue')},
+             {_num_sql('lj', '$.audits.interactive.rawValue')}) AS ttci_h,
+    coalesce({_num_sql('lj', '$.audits.interactive.numericValue')},
+             {_num_sql('lj', '$.audits.interactive.rawValue')},
+             {_num_sql('lj', '$.audits."consistently-interactive".rawValue')}) AS ttci_p,
+    CASE WHEN json_exists(lj, '$.audits."bootup-time".numericValue')
+         THEN {_num_sql('lj', '$.audits."bootup-time".numericValue')}
+         ELSE {_num_sql('lj', '$.audits."bootup-time".rawValue')} END AS bootup_h,
+    coalesce({_num_sql('lj', '$.audits."bootup-time".numericValue')},
+             {_num_sql('lj', '$.audits."bootup-time".rawValue')}) AS bootup_p,
+    {_int_sql('pj', '$."_cpu.v8.compile"')} AS compile,
+    {_num_sql('sj', '$.onContentLoaded')} AS dcl,
+    {_num_sql('sj', '$.onLoad')} AS ol,
+    {_num_sql('pj', '$."_chromeUserTiming.firstContentfulPaint"')} AS fcp,
+    {_num_sql('pj', '$._SpeedIndex')} AS si,
+    {_int_sql('sj', '$._connections')} AS tcp
+  FROM docs
+)
+"""
+
+TIMING_HISTOGRAMS_SQL = _TIMING_VALUES_SQL + """
+, binned AS (
+  SELECT client, lens, 'ttci' AS metric, floor(ttci_h / 1000) AS bin FROM vals
+  UNION ALL SELECT client, lens, 'bootupJs', floor(bootup_h / 100) / 10 FROM vals
+  UNION ALL SELECT client, lens, 'compileJs', compile FROM vals WHERE compile >= 0
+  UNION ALL SELECT client, lens, 'dcl', floor(dcl / 1000) FROM vals WHERE dcl > 0
+  UNION ALL SELECT client, lens, 'ol', floor(ol / 1000) FROM vals WHERE ol > 0
+  UNION ALL SELECT client, lens, 'fcp', floor(fcp / 1000) FROM vals WHERE floor(fcp / 1000) >= 0
+  UNION ALL SELECT client, lens, 'speedIndex', floor(si / 1000) * 1000 FROM vals
+  UNION ALL SELECT client, lens, 'tcp', tcp FROM vals WHERE tcp > 0
+), counted AS (
+  SELECT metric, client, lens, CAST(bin AS DOUBLE) AS bin, count(*) AS volume
+  FROM binned WHERE bin IS NOT NULL GROUP BY ALL
+), shares AS (
+  SELECT *, volume / sum(volume) OVER (PARTITION BY metric, client, lens) AS pdf FROM counted
+)
+SELECT DATE '2025-06-01' AS date, metric, client, lens, bin, volume, pdf,
+  sum(pdf) OVER (PARTITION BY metric, client, lens ORDER BY bin ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cdf
+FROM shares
+"""
+
+_GRID_A = "[101 / 1001, 251 / 1001, 501 / 1001, 751 / 1001, 901 / 1001]"
+_GRID_B = "[0.10, 0.25, 0.50, 0.75, 0.90]"
+
+TIMING_PERCENTILES_SQL = _TIMING_VALUES_SQL + f"""
+, q AS (
+  SELECT client, lens, 'ttci' AS metric, quantile_disc(ttci_p, {_GRID_B}) AS qs, 1000 AS div, true AS rnd
+  FROM vals GROUP BY ALL
+  UNION ALL SELECT client, lens, 'bootupJs', quantile_disc(bootup_p, {_GRID_B}), 1000, true
+  FROM vals WHERE nonempty GROUP BY ALL
+  UNION ALL SELECT client, lens, 'compileJs', quantile_disc(compile, {_GRID_B}), 1, true
+  FROM vals WHERE compile >= 0 GROUP BY ALL
+  UNION ALL SELECT client, lens, 'dcl', quantile_disc(dcl, {_GRID_A}), 1, true FROM vals WHERE dcl > 0 GROUP BY ALL
+  UNION ALL SELECT client, lens, 'ol', quantile_disc(ol, {_GRID_A}), 1000, true FROM vals WHERE ol > 0 GROUP BY ALL
+  UNION ALL SELECT client, lens, 'fcp', quantile_disc(fcp, {_GRID_A}), 1024, true FROM vals GROUP BY ALL
+  UNION ALL SELECT client, lens, 'speedIndex', quantile_disc(si, {_GRID_A}), 1000, true FROM vals GROUP BY ALL
+  UNION ALL SELECT client, lens, 'tcp', quantile_disc(tcp, {_GRID_A}), 1, false FROM vals WHERE tcp > 0 GROUP BY ALL
+)
+SELECT DATE '2025-06-01' AS date, metric, client, lens,
+  CASE WHEN rnd THEN round(qs[1] / div, 2) ELSE qs[1] / div END AS p10,
+  CASE WHEN rnd THEN round(qs[2] / div, 2) ELSE qs[2] / div END AS p25,
+  CASE WHEN rnd THEN round(qs[3] / div, 2) ELSE qs[3] / div END AS p50,
+  CASE WHEN rnd THEN round(qs[4] / div, 2) ELSE qs[4] / div END AS p75,
+  CASE WHEN rnd THEN round(qs[5] / div, 2) ELSE qs[5] / div END AS p90
+FROM q WHERE NOT (metric = 'fcp' AND qs[3] IS NULL)
+"""
+
+_SAVINGS_VALUES_SQL = _LENSED_ROOT_PAGES_SQL + f"""
+, docs AS (
+  SELECT client, lens, TRY_CAST(payload AS JSON) AS pj, TRY_CAST(lighthouse AS JSON) AS lj FROM lensed
+), vals AS (
+  SELECT client, lens,
+    {_num_sql('pj', '$._gzip_savings')} AS gzip,
+    {_num_sql('pj', '$._image_savings')} AS img,
+    coalesce({_int_sql('lj', '$.audits."offscreen-images".details.overallSavingsBytes')},
+             {_int_sql('lj', '$.audits."offscreen-images".extendedInfo.value.wastedKb')} * 1024) AS offscreen,
+    coalesce({_int_sql('lj', '$.audits."uses-optimized-images".details.overallSavingsBytes')},
+             {_int_sql('lj', '$.audits."uses-optimized-images".extendedInfo.value.wastedKb')} * 1024) AS optimized
+  FROM docs
+), long AS (
+  SELECT client, lens, 'gzipSavings' AS metric, gzip AS v, floor(gzip / 2048) * 2 AS bin FROM vals
+  UNION ALL SELECT client, lens, 'imgSavings', img, floor(img / 10240) * 10 FROM vals
+  UNION ALL SELECT client, lens, 'offscreenImages', offscreen, floor(offscreen / 10240) * 10 FROM vals
+  UNION ALL SELECT client, lens, 'optimizedImages', optimized, floor(optimized / 10240) * 10 FROM vals
+)
+"""
+
+SAVINGS_HISTOGRAMS_SQL = _SAVINGS_VALUES_SQL + """
+, counted AS (
+  SELECT metric, client, lens, CAST(bin AS DOUBLE) AS bin, count(*) AS volume
+  FROM long WHERE v IS NOT NULL GROUP BY ALL
+), shares AS (
+  SELECT *, volume / sum(volume) OVER (PARTITION BY metric, client, lens) AS pdf FROM counted
+)
+SELECT DATE '2025-06-01' AS date, metric, client, lens, bin, volume, pdf,
+  sum(pdf) OVER (PARTITION BY metric, client, lens ORDER BY bin ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cdf
+FROM shares
+"""
+
+SAVINGS_PERCENTILES_SQL = _SAVINGS_VALUES_SQL + f"""
+, q AS (SELECT metric, client, lens, quantile_disc(v, {_GRID_A}) AS qs FROM long GROUP BY ALL)
+SELECT DATE '2025-06-01' AS date, metric, client, lens,
+  round(qs[1] / 1024, 2) AS p10, round(qs[2] / 1024, 2) AS p25, round(qs[3] / 1024, 2) AS p50,
+  round(qs[4] / 1024, 2) AS p75, round(qs[5] / 1024, 2) AS p90
+FROM q
+"""
+
+A11Y_SCORE_PERCENTILES_SQL = _LENSED_ROOT_PAGES_SQL + f"""
+, docs AS (
+  SELECT client, lens, lighthouse, TRY_CAST(lighthouse AS JSON) AS lj FROM lensed
+), nonempty AS (
+  SELECT client, lens, lj,
+    list_filter(TRY_CAST(json_extract(lj, '$.reportCategories') AS JSON[]),
+                lambda e: json_extract_string(e, '$.name') = 'Accessibility')[1] AS older
+  FROM docs
+  WHERE lighthouse IS NOT NULL AND lj IS NOT NULL AND json_type(lj) <> 'NULL'
+    AND NOT regexp_matches(lighthouse, '^\\s*\\{{\\s*\\}}\\s*$')
+), vals AS (
+  SELECT client, lens, coalesce(
+    CASE WHEN json_type(lj, '$.categories.accessibility.score') IN ('UBIGINT', 'BIGINT', 'DOUBLE')
+         THEN TRY_CAST(json_extract(lj, '$.categories.accessibility.score') AS DOUBLE)
+         WHEN json_type(lj, '$.categories.accessibility.score') = 'VARCHAR'
+         THEN TRY_CAST(json_extract_string(lj, '$.categories.accessibility.score') AS DOUBLE) END * 100,
+    CASE WHEN json_type(older, '$.score') IN ('UBIGINT', 'BIGINT', 'DOUBLE')
+         THEN TRY_CAST(json_extract(older, '$.score') AS DOUBLE)
+         WHEN json_type(older, '$.score') = 'VARCHAR'
+         THEN TRY_CAST(json_extract_string(older, '$.score') AS DOUBLE) END) AS v
+  FROM nonempty
+), q AS (SELECT client, lens, quantile_disc(v, {_GRID_B}) AS qs FROM vals GROUP BY ALL)
+SELECT DATE '2025-06-01' AS date, 'a11yScores' AS metric, client, lens,
+  round(qs[1], 2) AS p10, round(qs[2], 2) AS p25, round(qs[3], 2) AS p50, round(qs[4], 2) AS p75,
+  round(qs[5], 2) AS p90
+FROM q
+"""
