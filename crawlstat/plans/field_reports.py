@@ -264,3 +264,59 @@ SELECT DATE '2025-05-01' AS date, 'cruxPassesCWV' AS metric, client, lens,
   round(100.0 * count(DISTINCT origin) FILTER (WHERE passes) / count(DISTINCT origin), 2) AS percent
 FROM judged GROUP BY ALL
 """
+
+_FIELD_HISTOGRAM_ROWS_SQL = _FIELD_JOINED_SQL.split("), field AS (")[0] + """
+), hist AS (
+  SELECT *, CASE WHEN form_factor.name = 'desktop' THEN 'desktop' ELSE 'mobile' END AS client, origin || '/' AS page
+  FROM field_histograms WHERE yyyymm = 202505
+), joined AS (
+  SELECT h.*, p.lens FROM hist h JOIN page_lenses p USING (client, page)
+)
+"""
+
+FIELD_DENSITY_HISTOGRAMS_SQL = _FIELD_HISTOGRAM_ROWS_SQL + """
+, bins AS (
+  SELECT client, lens, 'cruxInp' AS metric, unnest(interaction_to_next_paint.histogram.bin) AS b FROM joined
+  UNION ALL
+  SELECT client, lens, 'cruxTtfb', unnest(experimental.time_to_first_byte.histogram.bin) FROM joined
+), counted AS (
+  SELECT metric, client, lens, CAST(b.start AS DOUBLE) AS bin, sum(b.density) AS volume FROM bins GROUP BY ALL
+), shares AS (
+  SELECT *, volume / sum(volume) OVER (PARTITION BY metric, client, lens) AS pdf FROM counted
+)
+SELECT DATE '2025-05-01' AS date, metric, client, lens, bin, volume, pdf,
+  sum(pdf) OVER (PARTITION BY metric, client, lens ORDER BY bin ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cdf
+FROM shares
+"""
+
+FIELD_SPREAD_HISTOGRAMS_SQL = _FIELD_HISTOGRAM_ROWS_SQL + """
+, bins AS (
+  SELECT client, lens, 'cruxFp' AS metric, unnest(first_paint.histogram.bin) AS b FROM joined
+  UNION ALL SELECT client, lens, 'cruxFcp', unnest(first_contentful_paint.histogram.bin) FROM joined
+  UNION ALL SELECT client, lens, 'cruxDcl', unnest(dom_content_loaded.histogram.bin) FROM joined
+  UNION ALL SELECT client, lens, 'cruxOl', unnest(onload.histogram.bin) FROM joined
+  UNION ALL SELECT client, lens, 'cruxLcp', unnest(largest_contentful_paint.histogram.bin) FROM joined
+), ms AS (
+  SELECT client, lens, metric, b.start AS s, least(b."end" - b.start, 5000) AS w, b.density AS d
+  FROM bins WHERE b."end" > b.start AND b.density > 0
+), ms_points AS (
+  SELECT client, lens, metric, (s + 100 * k) / 1000.0 AS bin, d / (w / 100.0) AS weight
+  FROM ms, range(0, CAST(floor(w / 100) AS BIGINT)) AS t(k)
+), cls AS (
+  SELECT client, lens, 'cruxCls' AS metric, CAST(round(b.start * 100) AS BIGINT) AS s,
+    least(CAST(round(b."end" * 100) AS BIGINT) - CAST(round(b.start * 100) AS BIGINT), 1000) AS w, b.density AS d
+  FROM (SELECT client, lens, unnest(layout_instability.cumulative_layout_shift.histogram.bin) AS b FROM joined)
+  WHERE b."end" > b.start AND b.density > 0
+), cls_points AS (
+  SELECT client, lens, metric, round((s + k) / 100.0, 2) AS bin, d / w AS weight
+  FROM cls, range(0, w) AS t(k)
+), counted AS (
+  SELECT metric, client, lens, round(bin, 9) AS bin, sum(weight) AS volume
+  FROM (SELECT * FROM ms_points UNION ALL SELECT * FROM cls_points) GROUP BY ALL
+), shares AS (
+  SELECT *, volume / sum(volume) OVER (PARTITION BY metric, client, lens) AS pdf FROM counted
+)
+SELECT DATE '2025-05-01' AS date, metric, client, lens, bin, volume, pdf,
+  sum(pdf) OVER (PARTITION BY metric, client, lens ORDER BY bin ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cdf
+FROM shares
+"""

@@ -177,3 +177,21 @@ SELECT DATE '2025-06-01' AS date, 'h3' AS metric, client, lens,
         / count(*), 2) AS percent
 FROM cleaned GROUP BY ALL
 """
+
+EVAL_JS_HISTOGRAM_SQL = _ROOT_REQUESTS_SQL + """
+, vals AS (
+  SELECT client, lens, TRY_CAST(payload AS JSON) AS pj FROM joined
+), binned AS (
+  SELECT client, lens,
+    CAST(round(CASE WHEN json_type(pj, '$."_cpu.EvaluateScript"') IN ('UBIGINT', 'BIGINT', 'DOUBLE')
+               THEN TRY_CAST(json_extract(pj, '$."_cpu.EvaluateScript"') AS DOUBLE) END / 20) AS BIGINT) * 20 AS bin
+  FROM vals
+), counted AS (
+  SELECT client, lens, bin, count(*) AS volume FROM binned WHERE bin >= 0 GROUP BY ALL
+), shares AS (
+  SELECT *, volume / sum(volume) OVER (PARTITION BY client, lens) AS pdf FROM counted
+)
+SELECT DATE '2025-06-01' AS date, 'evalJs' AS metric, client, lens, bin, volume, pdf,
+  sum(pdf) OVER (PARTITION BY client, lens ORDER BY bin ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cdf
+FROM shares
+"""
