@@ -617,3 +617,103 @@ SELECT DATE '2025-05-01' AS date, v.geo, v.client, v.rank, tv.technology, tv.ver
 FROM (SELECT DISTINCT * FROM tv) tv JOIN vitals v USING (client, root_page)
 GROUP BY ALL
 """
+
+_CUBE_PAGES_SQL = """
+WITH pages AS (
+  SELECT DISTINCT * FROM staging_pages WHERE date = DATE '2025-05-01' AND client IN ('desktop', 'mobile')
+), entries AS (
+  SELECT client, page, root_page, wptid, rank, is_root_page, technologies, t FROM (
+    SELECT *, unnest(technologies) AS t FROM pages)
+  WHERE t.technology IN (SELECT name FROM technology_catalog)
+), infos AS (
+  SELECT client, page, root_page, wptid, rank, is_root_page, technologies, t.technology AS technology,
+    unnest(t.info) AS i FROM entries
+), tv AS (
+  SELECT client, page, root_page, wptid, rank, is_root_page, technologies, technology,
+    regexp_extract(i, '\\d+(?:\\.\\d+)?') AS version FROM infos
+  WHERE regexp_extract(i, '\\d+(?:\\.\\d+)?') <> ''
+  UNION ALL SELECT client, page, root_page, wptid, rank, is_root_page, technologies, t.technology, 'ALL' FROM entries
+  UNION ALL SELECT client, page, root_page, wptid, rank, is_root_page, technologies, 'ALL', 'ALL' FROM pages
+)
+"""
+
+TECHNOLOGY_VERSIONS_SQL = _CUBE_PAGES_SQL + """
+SELECT client, page, root_page, technology, version FROM tv
+"""
+
+
+def _jnum_sql(doc: str, path: str, integral: bool = False) -> str:
+    v = (f"CASE WHEN json_type({doc}, '{path}') IN ('UBIGINT', 'BIGINT', 'DOUBLE') "
+         f"THEN TRY_CAST(json_extract({doc}, '{path}') AS DOUBLE) END")
+    return f"CASE WHEN {v} = floor({v}) THEN {v} END" if integral else v
+
+
+_LAB_SQL = _CUBE_PAGES_SQL + f"""
+, vals AS (
+  SELECT client, page, root_page, wptid, rank, is_root_page, technologies,
+    {_jnum_sql('sj', '$.bytesTotal', True)} AS bytes_total,
+    {_jnum_sql('sj', '$.bytesJS', True)} AS bytes_js,
+    {_jnum_sql('sj', '$.bytesImg', True)} AS bytes_img,
+    {_jnum_sql('lj', '$.categories.accessibility.score')} AS accessibility,
+    {_jnum_sql('lj', '$.categories."best-practices".score')} AS best_practices,
+    {_jnum_sql('lj', '$.categories.performance.score')} AS performance,
+    {_jnum_sql('lj', '$.categories.seo.score')} AS seo
+  FROM (SELECT *, TRY_CAST(summary AS JSON) AS sj, TRY_CAST(lighthouse AS JSON) AS lj FROM pages)
+), lab AS (
+  SELECT tv.client, tv.root_page, tv.technology, tv.version, avg(v.bytes_total) AS bytes_total,
+    avg(v.bytes_js) AS bytes_js, avg(v.bytes_img) AS bytes_img, avg(v.accessibility) AS accessibility,
+    avg(v.best_practices) AS best_practices, avg(v.performance) AS performance, avg(v.seo) AS seo
+  FROM tv JOIN vals v ON tv.client = v.client AND tv.page = v.page AND tv.wptid IS NOT DISTINCT FROM v.wptid
+    AND tv.rank IS NOT DISTINCT FROM v.rank AND tv.is_root_page IS NOT DISTINCT FROM v.is_root_page
+    AND tv.technologies IS NOT DISTINCT FROM v.technologies AND tv.root_page = v.root_page
+  GROUP BY ALL
+)
+"""
+
+ORIGIN_LAB_MEANS_SQL = _LAB_SQL + """
+SELECT * FROM lab
+"""
+
+CUBE_VITALS_SQL = _LAB_SQL + """
+, vitals AS (
+""" + ORIGIN_VITALS_SQL.strip().replace("\n", "\n  ") + """
+), joined AS (
+  SELECT * FROM lab JOIN vitals USING (client, root_page)
+)
+SELECT DATE '2025-05-01' AS date, geo, client, rank, technology, version,
+  count(*) FILTER (WHERE good_fid) AS origins_with_good_fid, count(*) FILTER (WHERE good_cls) AS origins_with_good_cls,
+  count(*) FILTER (WHERE good_lcp) AS origins_with_good_lcp, count(*) FILTER (WHERE good_fcp) AS origins_with_good_fcp,
+  count(*) FILTER (WHERE good_ttfb) AS origins_with_good_ttfb, count(*) FILTER (WHERE good_inp) AS origins_with_good_inp,
+  count(*) FILTER (WHERE any_fid) AS origins_with_any_fid, count(*) FILTER (WHERE any_cls) AS origins_with_any_cls,
+  count(*) FILTER (WHERE any_lcp) AS origins_with_any_lcp, count(*) FILTER (WHERE any_fcp) AS origins_with_any_fcp,
+  count(*) FILTER (WHERE any_ttfb) AS origins_with_any_ttfb, count(*) FILTER (WHERE any_inp) AS origins_with_any_inp,
+  count(*) FILTER (WHERE good_cwv) AS origins_with_good_cwv, count(*) FILTER (WHERE any_lcp AND any_cls) AS origins_eligible_for_cwv,
+  count(*) FILTER (WHERE good_cwv) / nullif(count(*) FILTER (WHERE any_lcp AND any_cls), 0) AS pct_eligible_origins_with_good_cwv
+FROM joined GROUP BY ALL
+"""
+
+CUBE_AUDIT_PASSES_SQL = _CUBE_PAGES_SQL + """
+, cats AS (
+  SELECT client, page, root_page, lj, unnest(json_keys(lj, '$.categories')) AS category
+  FROM (SELECT *, TRY_CAST(lighthouse AS JSON) AS lj FROM pages)
+  WHERE json_type(lj, '$.categories') = 'OBJECT'
+), refs AS (
+  SELECT client, page, root_page, lj, category,
+    unnest(TRY_CAST(json_extract(lj, '$.categories."' || category || '".auditRefs') AS JSON[])) AS ref
+  FROM cats
+), passed AS (
+  SELECT DISTINCT client, page, root_page, category, json_extract_string(ref, '$.id') AS id
+  FROM refs
+  WHERE json_extract_string(ref, '$.id') IS NOT NULL
+    AND coalesce(json_extract_string(ref, '$.group') NOT IN ('metrics', 'hidden'), true)
+    AND json_type(lj, '$.audits."' || json_extract_string(ref, '$.id') || '".score') IN ('UBIGINT', 'BIGINT', 'DOUBLE')
+    AND TRY_CAST(json_extract(lj, '$.audits."' || json_extract_string(ref, '$.id') || '".score') AS DOUBLE) = 1
+), vitals AS (
+""" + ORIGIN_VITALS_SQL.strip().replace("\n", "\n  ") + """
+)
+SELECT DATE '2025-05-01' AS date, v.geo, v.client, v.rank, t.technology, t.version, p.category, p.id,
+  count(DISTINCT p.root_page) AS pass_origins
+FROM passed p JOIN (SELECT DISTINCT client, page, technology, version FROM tv) t USING (client, page)
+JOIN vitals v ON v.client = p.client AND v.root_page = p.root_page
+GROUP BY ALL
+"""
