@@ -107,7 +107,9 @@ def find_date_gaps(timeseries: DataFrame, calendar_dates, known_gaps: DataFrame
     present = timeseries.where(F.col("date").isNotNull()).select(*series, "date").distinct()
     spans = present.groupBy(*series).agg(F.min("date").alias("lo"), F.max("date").alias("hi"))
     expected = spans.select(*series, F.explode(calendar_dates(F.col("lo"), F.col("hi"))).alias("date"))
-    missing = expected.join(present, [*series, "date"], "left_anti")
+    # Series keys may be null (an element without a client), so present dates match null-safely.
+    seen = present.select(*[F.col(c).alias(f"p_{c}") for c in [*series, "date"]])
+    missing = expected.join(seen, [expected[c].eqNullSafe(seen[f"p_{c}"]) for c in [*series, "date"]], "left_anti")
     if known_gaps is not None:
         missing = missing.join(known_gaps.select("metric", "date"), ["metric", "date"], "left_anti")
     return missing.select(*series, "date")
@@ -120,7 +122,8 @@ def check_histogram_volumes(histograms: DataFrame, timeseries: DataFrame, metric
         F.sum("volume").alias("volume_total"))
     urls = timeseries.where((F.col("metric") == "numUrls") & (F.col("name") == "urls")).groupBy(*keys).agg(
         F.max("value").alias("num_urls"))
-    joined = totals.join(urls, keys, "left")
+    urls = urls.select(*[F.col(c).alias(f"u_{c}") for c in keys], "num_urls")
+    joined = totals.join(urls, [totals[c].eqNullSafe(urls[f"u_{c}"]) for c in keys], "left")
     return joined.where(F.col("num_urls").isNull() | (F.abs(F.col("volume_total") - F.col("num_urls")) > 0.5)).select(
         "metric", "lens", "date", "client", "volume_total", "num_urls")
 

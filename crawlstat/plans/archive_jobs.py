@@ -110,3 +110,190 @@ def reconcile_histograms(spark: SparkSession, data_dir: str, start=RECONCILE_STA
     table = _in_range(wh.read(spark, R.HISTOGRAM_TABLE), start, end)
     archive = _in_range(AR.import_histograms(_archive(spark, data_dir)), start, end)
     return Q.reconcile_histograms(archive, table)
+
+
+# Reference SQL (DuckDB, tables as views under their names) of the archive jobs.
+
+def _archive_num_sql(doc: str, key: str) -> str:
+    """SQL for a JSON number or numeric text at ``key`` of an element."""
+    path = f"$.{key}"
+    return (f"CASE WHEN json_type({doc}, '{path}') IN ('UBIGINT', 'BIGINT', 'DOUBLE') "
+            f"THEN TRY_CAST(json_extract({doc}, '{path}') AS DOUBLE) "
+            f"WHEN json_type({doc}, '{path}') = 'VARCHAR' "
+            f"THEN TRY_CAST(json_extract_string({doc}, '{path}') AS DOUBLE) END")
+
+
+_HISTOGRAM_PATH_SQL = r"'^reports/(?:([^/]+)/)?([0-9]{4}_[0-9]{2}_[0-9]{2})/([^/]+)\.json$'"
+_INTEGER_METRICS_SQL = ", ".join(f"'{m}'" for m in AR.INTEGER_HISTOGRAMS)
+
+_HISTOGRAM_ROWS_SQL = f"""
+WITH files AS (
+  SELECT body,
+    CASE WHEN regexp_extract(path, {_HISTOGRAM_PATH_SQL}, 1) = '' THEN 'all'
+         ELSE regexp_extract(path, {_HISTOGRAM_PATH_SQL}, 1) END AS lens,
+    CAST(try_strptime(regexp_extract(path, {_HISTOGRAM_PATH_SQL}, 2), '%Y_%m_%d') AS DATE) AS date,
+    regexp_extract(path, {_HISTOGRAM_PATH_SQL}, 3) AS metric
+  FROM report_archive WHERE regexp_matches(path, {_HISTOGRAM_PATH_SQL})
+), elems AS (
+  SELECT lens, date, metric, unnest(CAST(TRY_CAST(body AS JSON) AS JSON[])) AS e FROM files
+  WHERE date IS NOT NULL AND json_type(TRY_CAST(body AS JSON)) = 'ARRAY'
+), hist AS (
+  SELECT json_extract_string(e, '$.client') AS client, date, metric, lens,
+    CASE WHEN metric IN ({_INTEGER_METRICS_SQL}) THEN floor({_archive_num_sql('e', 'volume')} + 0.5)
+         ELSE {_archive_num_sql('e', 'volume')} END AS volume,
+    CASE WHEN metric IN ({_INTEGER_METRICS_SQL}) THEN floor({_archive_num_sql('e', 'bin')} + 0.5)
+         ELSE {_archive_num_sql('e', 'bin')} END AS bin,
+    {_archive_num_sql('e', 'pdf')} AS pdf, {_archive_num_sql('e', 'cdf')} AS cdf
+  FROM elems
+)
+"""
+
+IMPORT_HISTOGRAM_ARCHIVE_SQL = _HISTOGRAM_ROWS_SQL + """
+SELECT * FROM hist
+"""
+
+_TIMESERIES_PATH_SQL = r"'^reports/(?:([^/]+)/)?([^/]+)\.json$'"
+
+_TIMESERIES_ELEMENTS_SQL = f"""
+WITH files AS (
+  SELECT body,
+    CASE WHEN regexp_extract(path, {_TIMESERIES_PATH_SQL}, 1) = '' THEN 'all'
+         ELSE regexp_extract(path, {_TIMESERIES_PATH_SQL}, 1) END AS lens,
+    regexp_extract(path, {_TIMESERIES_PATH_SQL}, 2) AS metric
+  FROM report_archive
+  WHERE regexp_matches(path, {_TIMESERIES_PATH_SQL})
+    AND NOT regexp_matches(regexp_extract(path, {_TIMESERIES_PATH_SQL}, 1), '^[0-9]{{4}}_[0-9]{{2}}_[0-9]{{2}}$')
+), elems AS (
+  SELECT metric, lens, unnest(CAST(TRY_CAST(body AS JSON) AS JSON[])) AS e FROM files
+  WHERE json_type(TRY_CAST(body AS JSON)) = 'ARRAY'
+), dated AS (
+  SELECT metric, lens, e, json_extract_string(e, '$.client') AS client,
+    CAST(try_strptime(json_extract_string(e, '$.date'), '%Y_%m_%d') AS DATE) AS date
+  FROM elems
+)
+"""
+
+IMPORT_TIMESERIES_ARCHIVE_SQL = _TIMESERIES_ELEMENTS_SQL + """
+, named AS (
+  SELECT client, date, metric, lens, e, unnest(json_keys(e)) AS name FROM dated WHERE json_type(e) = 'OBJECT'
+)
+SELECT client, date, metric, lens, name,
+  CASE WHEN json_type(e, '$."' || name || '"') IN ('UBIGINT', 'BIGINT', 'DOUBLE')
+       THEN TRY_CAST(json_extract(e, '$."' || name || '"') AS DOUBLE)
+       WHEN json_type(e, '$."' || name || '"') = 'VARCHAR'
+       THEN TRY_CAST(json_extract_string(e, '$."' || name || '"') AS DOUBLE) END AS value
+FROM named WHERE name NOT IN ('client', 'date', 'timestamp')
+"""
+
+CRAWL_CALENDAR_SQL = """
+WITH parts AS (
+  SELECT unnest(string_split(path, '/')) AS part FROM report_archive
+), folders AS (
+  SELECT CAST(try_strptime(part, '%Y_%m_%d') AS DATE) AS d FROM parts
+  WHERE regexp_matches(part, '^[0-9]{4}_[0-9]{2}_[0-9]{2}$')
+), bounds AS (
+  SELECT min(d) AS lo, max(d) AS hi FROM folders WHERE d IS NOT NULL
+), months AS (
+  SELECT CAST(unnest(generate_series(date_trunc('month', lo), date_trunc('month', hi), INTERVAL 1 MONTH)) AS DATE) AS m,
+    lo, hi
+  FROM bounds WHERE lo IS NOT NULL
+), candidates AS (
+  SELECT m AS date, lo, hi FROM months
+  UNION ALL SELECT CAST(m + INTERVAL 14 DAY AS DATE), lo, hi FROM months WHERE year(m) <= 2018
+)
+SELECT date FROM candidates WHERE date BETWEEN lo AND hi
+"""
+
+_HISTOGRAM_METRICS_SQL = ", ".join(f"('{m}')" for m in AR.HISTOGRAM_METRICS)
+
+AUDIT_ARCHIVE_FILES_SQL = f"""
+WITH months AS (
+  SELECT CAST(unnest(generate_series(DATE '2016-01-01', DATE '2025-06-01', INTERVAL 1 MONTH)) AS DATE) AS m
+), dates AS (
+  SELECT m AS date FROM months UNION ALL SELECT CAST(m + INTERVAL 14 DAY AS DATE) FROM months WHERE year(m) <= 2018
+), lenses(lens) AS (
+  VALUES ('all'), ('top1k'), ('top10k'), ('top100k'), ('top1m'), ('drupal'), ('magento'), ('wordpress')
+), metrics(metric) AS (
+  VALUES {_HISTOGRAM_METRICS_SQL}
+), expected AS (
+  SELECT 'reports/' || CASE WHEN lens = 'all' THEN '' ELSE lens || '/' END || strftime(date, '%Y_%m_%d') || '/'
+      || metric || '.json' AS path, metric, lens, date
+  FROM dates, lenses, metrics
+  WHERE date BETWEEN DATE '2016-01-01' AND DATE '2025-06-01'
+)
+SELECT x.path, x.metric, x.lens, x.date,
+  CASE WHEN a.path IS NULL THEN 'missing'
+       WHEN json_type(TRY_CAST(a.body AS JSON)) = 'ARRAY' THEN 'loaded' ELSE 'corrupt' END AS status
+FROM expected x LEFT JOIN report_archive a USING (path)
+"""
+
+CHECK_QUANTILE_ORDER_SQL = _TIMESERIES_ELEMENTS_SQL + f"""
+, vals AS (
+  SELECT metric, lens, client, date,
+    {_archive_num_sql('e', 'p10')} AS p10, {_archive_num_sql('e', 'p25')} AS p25,
+    {_archive_num_sql('e', 'p50')} AS p50, {_archive_num_sql('e', 'p75')} AS p75,
+    {_archive_num_sql('e', 'p90')} AS p90
+  FROM dated
+  WHERE json_type(e) = 'OBJECT' AND len(list_filter(json_keys(e), lambda k: k IN ('p10', 'p25', 'p50', 'p75', 'p90'))) > 0
+)
+SELECT * FROM vals
+WHERE coalesce(p10 > p25, false) OR coalesce(p10 > p50, false) OR coalesce(p10 > p75, false)
+   OR coalesce(p10 > p90, false) OR coalesce(p25 > p50, false) OR coalesce(p25 > p75, false)
+   OR coalesce(p25 > p90, false) OR coalesce(p50 > p75, false) OR coalesce(p50 > p90, false)
+   OR coalesce(p75 > p90, false)
+"""
+
+CHECK_CDF_SQL = _HISTOGRAM_ROWS_SQL + """
+, per_bin AS (
+  SELECT metric, lens, date, client, bin, max(cdf) AS max_cdf, min(cdf) AS min_cdf
+  FROM hist WHERE cdf IS NOT NULL GROUP BY ALL
+), ordered AS (
+  SELECT *,
+    max(max_cdf) OVER (PARTITION BY metric, lens, date, client ORDER BY bin ASC NULLS FIRST
+                       ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev_max,
+    row_number() OVER (PARTITION BY metric, lens, date, client ORDER BY bin DESC NULLS LAST) AS rn_desc
+  FROM per_bin
+), groups AS (
+  SELECT metric, lens, date, client, bool_or(coalesce(prev_max - min_cdf > 1e-9, false)) AS falls,
+    max(max_cdf) FILTER (WHERE rn_desc = 1) AS last_cdf
+  FROM ordered GROUP BY ALL
+)
+SELECT * FROM groups WHERE falls OR abs(last_cdf - 1) > 1e-9
+"""
+
+FIND_REPORT_DATE_GAPS_SQL = """
+WITH ts AS (
+""" + IMPORT_TIMESERIES_ARCHIVE_SQL + """
+), present AS (
+  SELECT DISTINCT metric, lens, client, date FROM ts WHERE date IS NOT NULL
+), spans AS (
+  SELECT metric, lens, client, min(date) AS lo, max(date) AS hi FROM present GROUP BY ALL
+), months AS (
+  SELECT metric, lens, client, lo, hi,
+    CAST(unnest(generate_series(date_trunc('month', lo), date_trunc('month', hi), INTERVAL 1 MONTH)) AS DATE) AS m
+  FROM spans
+), candidates AS (
+  SELECT metric, lens, client, lo, hi, m AS date FROM months
+  UNION ALL SELECT metric, lens, client, lo, hi, CAST(m + INTERVAL 14 DAY AS DATE) FROM months WHERE year(m) <= 2018
+)
+SELECT metric, lens, client, date FROM candidates WHERE date BETWEEN lo AND hi
+EXCEPT
+SELECT metric, lens, client, date FROM present
+"""
+
+CHECK_HISTOGRAM_VOLUMES_SQL = _HISTOGRAM_ROWS_SQL + """
+, totals AS (
+  SELECT metric, lens, date, client, sum(volume) AS volume_total FROM hist
+  WHERE metric IN ('bytesCss', 'bytesHtml', 'bytesOther', 'bytesFont', 'bytesImg', 'bytesJs', 'bytesTotal',
+                   'bytesVideo', 'reqCss', 'reqFont', 'reqHtml', 'reqImg', 'reqJs', 'reqOther', 'reqTotal', 'reqVideo')
+  GROUP BY ALL
+), ts AS (
+""" + IMPORT_TIMESERIES_ARCHIVE_SQL + """
+), urls AS (
+  SELECT lens, date, client, max(value) AS num_urls FROM ts WHERE metric = 'numUrls' AND name = 'urls' GROUP BY ALL
+)
+SELECT t.metric, t.lens, t.date, t.client, t.volume_total, u.num_urls
+FROM totals t LEFT JOIN urls u ON t.lens IS NOT DISTINCT FROM u.lens AND t.date IS NOT DISTINCT FROM u.date
+  AND t.client IS NOT DISTINCT FROM u.client
+WHERE u.num_urls IS NULL OR abs(t.volume_total - u.num_urls) > 0.5
+"""
