@@ -115,7 +115,8 @@ def _store(spark, wh: Warehouse, df: DataFrame, table: str, metrics, months) ->
     empty = df.limit(0).drop("metric", "date")
     for m, d in sorted(expected - have):
         empty.write.mode("overwrite").parquet(f"{wh.path(table)}/metric={m}/date={d.isoformat()}")
-    return stored
+    # Read again: the listing taken above predates the partitions just replaced.
+    return wh.read(spark, table)
 
 
 def store_reports(spark: SparkSession, data_dir: str, month, warehouse: Warehouse | None = None) -> DataFrame:

@@ -57,10 +57,11 @@ def check_country_coverage(spark: SparkSession, data_dir: str, month=DEFAULT_FIE
     return Q.check_country_coverage(rows, floor)
 
 
-def check_device_coverage(spark: SparkSession, data_dir: str, month=DEFAULT_FIELD_MONTH) -> DataFrame:
-    """Fails (one row) unless the field month has exactly 3 devices and 10 rank buckets."""
+def check_device_coverage(spark: SparkSession, data_dir: str, month=DEFAULT_FIELD_MONTH, devices: int = 3,
+                          ranks: int = 10) -> DataFrame:
+    """Fails (one row) unless the field month has exactly ``devices`` devices and ``ranks`` rank buckets."""
     rows = T.read(spark, data_dir, T.FIELD_DEVICE_SUMMARY).where(F.col("date") == F.lit(T.as_date(month)))
-    return Q.check_device_coverage(rows)
+    return Q.check_device_coverage(rows, devices, ranks)
 
 
 # Cube stages --------------------------------------------------------------------------------------
@@ -488,13 +489,13 @@ def export_legacy_tech_documents(spark: SparkSession, data_dir: str, month=DEFAU
 
 
 def field_technology_run(spark: SparkSession, data_dir: str, month=DEFAULT_FIELD_MONTH, country_floor: int = 236,
-                         warehouse=None) -> DataFrame:
+                         devices: int = 3, ranks: int = 10, warehouse=None) -> DataFrame:
     """Gate the field tables, write the cube, reports and lookups of the field month, export documents."""
     from crawlstat.sources import exports as X
 
     wh = warehouse or crawl.Warehouse(crawl.default_warehouse(spark))
     gates = [("check_country_coverage", check_country_coverage(spark, data_dir, month, country_floor)),
-             ("check_device_coverage", check_device_coverage(spark, data_dir, month))]
+             ("check_device_coverage", check_device_coverage(spark, data_dir, month, devices, ranks))]
     failing = [(name, n) for name, n in ((name, df.count()) for name, df in gates) if n > 0]
     if failing:
         return spark.createDataFrame(failing, "table string, rows bigint")
