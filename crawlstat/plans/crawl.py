@@ -487,3 +487,92 @@ SELECT count(*) AS cnt_pages FROM bad HAVING count(*) > 200
 # The same count with no threshold, for checking the count itself.
 CORRUPT_TECHNOLOGY_PAGES_SQL = CORRUPT_TECHNOLOGIES_CHECK_SQL.replace("HAVING count(*) > 200", "")
 
+
+REPAIR_TECHNOLOGIES_SQL = """
+WITH cat AS (
+  SELECT map_from_entries(list({'k': name, 'v': categories})) AS m FROM technology_catalog
+), rows AS (
+  SELECT date, client, page, technologies FROM staging_pages
+  WHERE date = DATE '2025-06-01' AND client IN ('desktop', 'mobile')
+), flagged AS (
+  SELECT date, client, page, technologies, m,
+    coalesce(list_bool_or(list_transform(technologies, lambda t: t.technology IS NOT NULL AND (
+      NOT map_contains(m, t.technology)
+      OR coalesce(list_bool_or(list_transform(t.categories,
+           lambda c: c IS NOT NULL AND NOT coalesce(list_contains(m[t.technology], c), false))), false)))), false)
+      AS affected
+  FROM rows CROSS JOIN cat
+)
+SELECT date, client, page, affected,
+  CASE WHEN affected THEN list_transform(
+         list_filter(technologies, lambda t: t IS NOT NULL AND t.technology IS NOT NULL AND map_contains(m, t.technology)),
+         lambda t: {'technology': t.technology, 'categories': m[t.technology], 'info': t.info})
+       ELSE technologies END AS technologies
+FROM flagged
+"""
+
+SHARED_RESOURCE_HASHES_SQL = """
+WITH reqs AS (
+  SELECT url, type, rank, TRY_CAST(payload AS JSON) AS pj, TRY_CAST(summary AS JSON) AS sj FROM staging_requests
+  WHERE date = DATE '2025-06-01' AND client IN ('desktop', 'mobile') AND is_root_page IS NOT NULL AND rank IS NOT NULL
+), eligible AS (
+  SELECT json_extract_string(pj, '$._body_hash') AS body_hash, type, rank, url,
+    lower(regexp_extract(url, '^(?:[A-Za-z][A-Za-z0-9+.\\-]*:)?(?://)?(?:[^/?#@]*@)?([^/?#:]*)', 1)) AS host
+  FROM reqs
+  WHERE json_type(pj, '$._body_hash') = 'VARCHAR' AND type IN ('script', 'css', 'font', 'wasm')
+    AND json_type(sj, '$.method') = 'VARCHAR' AND json_extract_string(sj, '$.method') = 'GET'
+), per_host AS (
+  SELECT body_hash, type, host, min(rank) AS min_rank, min(url) AS url FROM eligible GROUP BY ALL
+)
+SELECT body_hash, type, count(*) AS num_origins, coalesce(sum(100000.0 / min_rank), 0) AS traffic_weighted_score,
+  min(url) AS sample_url
+FROM per_host GROUP BY ALL HAVING count(*) >= 100
+"""
+
+INGEST_REQUESTS_MONTH_SQL = """
+SELECT date, client, page, is_root_page, root_page, rank, url, is_main_document, type, "index", payload, summary,
+  request_headers, response_headers, response_body
+FROM staging_requests
+WHERE date = DATE '2025-06-01' AND client IN ('desktop', 'mobile') AND is_root_page IS NOT NULL AND rank IS NOT NULL
+"""
+
+INGEST_PARSED_CSS_MONTH_SQL = """
+SELECT date, client, page, is_root_page, root_page, rank, url, css FROM staging_parsed_css
+WHERE date = DATE '2025-06-01' AND client IN ('desktop', 'mobile')
+"""
+
+TOP_RANK_SAMPLE_REQUESTS_SQL = INGEST_REQUESTS_MONTH_SQL + "  AND rank <= 10000\n"
+
+TOP_RANK_SAMPLE_PARSED_CSS_SQL = INGEST_PARSED_CSS_MONTH_SQL + "  AND rank <= 10000\n"
+
+LATEST_REQUESTS_SQL = """
+WITH loaded AS (
+  SELECT date, client, page, is_root_page, root_page, rank, url, is_main_document, type, "index", payload, summary,
+    request_headers, response_headers, response_body
+  FROM staging_requests WHERE client IN ('desktop', 'mobile') AND is_root_page IS NOT NULL AND rank IS NOT NULL
+), newest AS (
+  SELECT max(date) AS d FROM loaded
+  WHERE date >= DATE '2025-01-01' AND date < DATE '2099-01-01' AND date <= DATE '2025-06-20'
+)
+SELECT loaded.* FROM loaded, newest WHERE loaded.date = newest.d AND newest.d >= DATE '2025-06-20' - INTERVAL 61 DAY
+"""
+
+LATEST_PARSED_CSS_SQL = """
+WITH loaded AS (
+  SELECT date, client, page, is_root_page, root_page, rank, url, css FROM staging_parsed_css
+  WHERE client IN ('desktop', 'mobile')
+), newest AS (
+  SELECT max(date) AS d FROM loaded
+  WHERE date >= DATE '2025-01-01' AND date < DATE '2099-01-01' AND date <= DATE '2025-06-20'
+)
+SELECT loaded.* FROM loaded, newest WHERE loaded.date = newest.d AND newest.d >= DATE '2025-06-20' - INTERVAL 61 DAY
+"""
+
+REQUESTS_AS_TEXT_SQL = """
+SELECT date, client, page, is_root_page, root_page, rank, url, is_main_document, type, "index",
+  CASE WHEN json_valid(payload) THEN payload ELSE 'null' END AS payload,
+  CASE WHEN json_valid(summary) THEN summary ELSE 'null' END AS summary,
+  request_headers, response_headers, response_body
+FROM staging_requests
+WHERE date = DATE '2025-06-01' AND client IN ('desktop', 'mobile') AND is_root_page IS NOT NULL AND rank IS NOT NULL
+"""

@@ -577,3 +577,18 @@ SELECT DATE '2025-06-01' AS date, 'a11yScores' AS metric, client, lens,
   round(qs[5], 2) AS p90
 FROM q
 """
+
+PAGE_LENSES_SQL = """
+WITH rows AS (
+  SELECT *, coalesce(list_transform(technologies, lambda t: t.technology), []) AS names FROM staging_pages
+  WHERE date = DATE '2025-06-01' AND client IN ('desktop', 'mobile')
+)
+SELECT date, client, page, is_root_page, 'all' AS lens FROM rows
+UNION ALL SELECT date, client, page, is_root_page, 'top1k' FROM rows WHERE rank <= 1000
+UNION ALL SELECT date, client, page, is_root_page, 'top10k' FROM rows WHERE rank <= 10000
+UNION ALL SELECT date, client, page, is_root_page, 'top100k' FROM rows WHERE rank <= 100000
+UNION ALL SELECT date, client, page, is_root_page, 'top1m' FROM rows WHERE rank <= 1000000
+UNION ALL SELECT date, client, page, is_root_page, 'drupal' FROM rows WHERE list_contains(names, 'Drupal')
+UNION ALL SELECT date, client, page, is_root_page, 'magento' FROM rows WHERE list_contains(names, 'Magento')
+UNION ALL SELECT date, client, page, is_root_page, 'wordpress' FROM rows WHERE list_contains(names, 'WordPress')
+"""
