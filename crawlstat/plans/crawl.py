@@ -576,3 +576,64 @@ SELECT date, client, page, is_root_page, root_page, rank, url, is_main_document,
 FROM staging_requests
 WHERE date = DATE '2025-06-01' AND client IN ('desktop', 'mobile') AND is_root_page IS NOT NULL AND rank IS NOT NULL
 """
+
+_CUSTOM_METRIC_ENTRIES_SQL = ", ".join(
+    f"{{'k': '{name}', 'v': custom_metrics.{name}}}" for name in T.CUSTOM_METRIC_FIELDS)
+_CUSTOM_METRIC_TEXT_ENTRIES_SQL = ", ".join(
+    f"{{'k': '{name}', 'v': CASE WHEN json_valid(custom_metrics.{name}) THEN custom_metrics.{name} ELSE 'null' END}}"
+    for name in T.CUSTOM_METRIC_FIELDS)
+
+_LOADED_PAGES_SQL = """
+WITH cat AS (
+  SELECT map_from_entries(list({'k': name, 'v': categories})) AS m FROM technology_catalog
+), flagged AS (
+  SELECT p.*, cat.m,
+    coalesce(list_bool_or(list_transform(technologies, lambda t: t.technology IS NOT NULL AND (
+      NOT map_contains(m, t.technology)
+      OR coalesce(list_bool_or(list_transform(t.categories,
+           lambda c: c IS NOT NULL AND NOT coalesce(list_contains(m[t.technology], c), false))), false)))), false)
+      AS affected
+  FROM staging_pages p CROSS JOIN cat WHERE client IN ('desktop', 'mobile')
+), loaded AS (
+  SELECT date, client, page, is_root_page, root_page, rank, wptid, payload, summary,
+    CASE WHEN custom_metrics IS NULL THEN NULL ELSE map_from_entries([""" + _CUSTOM_METRIC_ENTRIES_SQL + """]) END
+      AS custom_metrics,
+    lighthouse, features,
+    CASE WHEN affected THEN list_transform(
+           list_filter(technologies, lambda t: t IS NOT NULL AND t.technology IS NOT NULL AND map_contains(m, t.technology)),
+           lambda t: {'technology': t.technology, 'categories': m[t.technology], 'info': t.info})
+         ELSE technologies END AS technologies,
+    metadata,
+    map_from_entries([""" + _CUSTOM_METRIC_TEXT_ENTRIES_SQL + """]) AS custom_metrics_text
+  FROM flagged
+)
+"""
+
+_PAGE_COLUMNS_SQL = ("date, client, page, is_root_page, root_page, rank, wptid, payload, summary, custom_metrics, "
+                     "lighthouse, features, technologies, metadata")
+
+INGEST_PAGES_MONTH_SQL = _LOADED_PAGES_SQL + f"""
+SELECT {_PAGE_COLUMNS_SQL} FROM loaded WHERE date = DATE '2025-06-01'
+"""
+
+TOP_RANK_SAMPLE_PAGES_SQL = INGEST_PAGES_MONTH_SQL + "  AND rank <= 10000\n"
+
+LATEST_PAGES_SQL = _LOADED_PAGES_SQL + f"""
+, newest AS (
+  SELECT max(date) AS d FROM loaded
+  WHERE date >= DATE '2025-01-01' AND date < DATE '2099-01-01' AND date <= DATE '2025-06-20'
+)
+SELECT {_PAGE_COLUMNS_SQL} FROM loaded, newest
+WHERE loaded.date = newest.d AND newest.d >= DATE '2025-06-20' - INTERVAL 61 DAY
+"""
+
+PAGES_AS_TEXT_SQL = _LOADED_PAGES_SQL + """
+SELECT date, client, page, is_root_page, root_page, rank, wptid,
+  CASE WHEN json_valid(payload) THEN payload ELSE 'null' END AS payload,
+  CASE WHEN json_valid(summary) THEN summary ELSE 'null' END AS summary,
+  custom_metrics_text AS custom_metrics,
+  CASE WHEN json_valid(lighthouse) THEN lighthouse ELSE 'null' END AS lighthouse,
+  features, technologies,
+  CASE WHEN json_valid(metadata) THEN metadata ELSE 'null' END AS metadata
+FROM loaded WHERE date = DATE '2025-06-01'
+"""
