@@ -693,7 +693,7 @@ SELECT DATE '2025-05-01' AS date, geo, client, rank, technology, version,
 FROM joined GROUP BY ALL
 """
 
-CUBE_AUDIT_PASSES_SQL = _CUBE_PAGES_SQL + """
+_PASSED_AUDITS_FRAGMENT = """
 , cats AS (
   SELECT client, page, root_page, lj, unnest(json_keys(lj, '$.categories')) AS category
   FROM (SELECT *, TRY_CAST(lighthouse AS JSON) AS lj FROM pages)
@@ -709,12 +709,273 @@ CUBE_AUDIT_PASSES_SQL = _CUBE_PAGES_SQL + """
     AND coalesce(json_extract_string(ref, '$.group') NOT IN ('metrics', 'hidden'), true)
     AND json_type(lj, '$.audits."' || json_extract_string(ref, '$.id') || '".score') IN ('UBIGINT', 'BIGINT', 'DOUBLE')
     AND TRY_CAST(json_extract(lj, '$.audits."' || json_extract_string(ref, '$.id') || '".score') AS DOUBLE) = 1
-), vitals AS (
+)
+"""
+
+_VITALS_FRAGMENT = """
+, vitals AS (
 """ + ORIGIN_VITALS_SQL.strip().replace("\n", "\n  ") + """
 )
-SELECT DATE '2025-05-01' AS date, v.geo, v.client, v.rank, t.technology, t.version, p.category, p.id,
-  count(DISTINCT p.root_page) AS pass_origins
-FROM passed p JOIN (SELECT DISTINCT client, page, technology, version FROM tv) t USING (client, page)
-JOIN vitals v ON v.client = p.client AND v.root_page = p.root_page
-GROUP BY ALL
+"""
+
+_AUDIT_ROWS_FRAGMENT = """
+, audit_rows AS (
+  SELECT v.geo, v.client, v.rank, t.technology, t.version, p.category, p.id,
+    count(DISTINCT p.root_page) AS pass_origins
+  FROM passed p JOIN (SELECT DISTINCT client, page, technology, version FROM tv) t USING (client, page)
+  JOIN vitals v ON v.client = p.client AND v.root_page = p.root_page
+  GROUP BY ALL
+)
+"""
+
+CUBE_AUDIT_PASSES_SQL = _CUBE_PAGES_SQL + _PASSED_AUDITS_FRAGMENT + _VITALS_FRAGMENT + _AUDIT_ROWS_FRAGMENT + """
+SELECT DATE '2025-05-01' AS date, * FROM audit_rows
+"""
+
+# The whole cube, one row per key, as the reports read it.
+_CUBE_SQL = _LAB_SQL + _PASSED_AUDITS_FRAGMENT + _VITALS_FRAGMENT + _AUDIT_ROWS_FRAGMENT + """
+, joined AS (
+  SELECT * FROM lab JOIN vitals USING (client, root_page)
+), agg AS (
+  SELECT geo, client, rank, technology, version, count(DISTINCT root_page) AS origins,
+    count(*) FILTER (WHERE good_fid) AS good_fid, count(*) FILTER (WHERE good_cls) AS good_cls,
+    count(*) FILTER (WHERE good_lcp) AS good_lcp, count(*) FILTER (WHERE good_fcp) AS good_fcp,
+    count(*) FILTER (WHERE good_ttfb) AS good_ttfb, count(*) FILTER (WHERE good_inp) AS good_inp,
+    count(*) FILTER (WHERE any_fid) AS any_fid, count(*) FILTER (WHERE any_cls) AS any_cls,
+    count(*) FILTER (WHERE any_lcp) AS any_lcp, count(*) FILTER (WHERE any_fcp) AS any_fcp,
+    count(*) FILTER (WHERE any_ttfb) AS any_ttfb, count(*) FILTER (WHERE any_inp) AS any_inp,
+    count(*) FILTER (WHERE good_cwv) AS good_cwv, count(*) FILTER (WHERE any_lcp AND any_cls) AS eligible_cwv,
+    CAST(quantile_disc(accessibility, 0.5) AS DECIMAL(38, 9)) AS median_accessibility,
+    CAST(quantile_disc(best_practices, 0.5) AS DECIMAL(38, 9)) AS median_best_practices,
+    CAST(quantile_disc(performance, 0.5) AS DECIMAL(38, 9)) AS median_performance,
+    CAST(quantile_disc(seo, 0.5) AS DECIMAL(38, 9)) AS median_seo,
+    CAST(round(quantile_disc(bytes_total, 0.5)) AS BIGINT) AS median_bytes_total,
+    CAST(round(quantile_disc(bytes_js, 0.5)) AS BIGINT) AS median_bytes_js,
+    CAST(round(quantile_disc(bytes_img, 0.5)) AS BIGINT) AS median_bytes_images
+  FROM joined GROUP BY ALL
+), audit_lists AS (
+  SELECT geo, client, rank, technology, version,
+    list({'category': category, 'id': id, 'pass_origins': pass_origins} ORDER BY category, id) AS audits
+  FROM audit_rows GROUP BY ALL
+), cube AS (
+  SELECT DATE '2025-05-01' AS date, a.*, l.audits FROM agg a
+  LEFT JOIN audit_lists l USING (geo, client, rank, technology, version)
+), report_keys AS (
+  SELECT DISTINCT date, geo, rank, technology, version FROM cube
+), desktop AS (
+  SELECT * FROM cube WHERE client = 'desktop'
+), mobile AS (
+  SELECT * FROM cube WHERE client = 'mobile'
+), pair AS (
+  SELECT k.date, k.geo, k.rank, k.technology, k.version,
+    d.origins AS d_origins, m.origins AS m_origins, d AS d_row, m AS m_row
+  FROM report_keys k
+  LEFT JOIN desktop d USING (geo, rank, technology, version)
+  LEFT JOIN mobile m USING (geo, rank, technology, version)
+)
+"""
+
+CUBE_LAB_MEDIANS_SQL = _CUBE_SQL + """
+SELECT date, geo, client, rank, technology, version, median_accessibility, median_best_practices,
+  median_performance, median_seo, median_bytes_total, median_bytes_js, median_bytes_images
+FROM cube
+"""
+
+TECHNOLOGY_CUBE_SQL = _CUBE_SQL + """
+SELECT date, geo, client, rank, technology, version, origins,
+  MAP {'origins_with_good_fid': good_fid, 'origins_with_good_cls': good_cls, 'origins_with_good_lcp': good_lcp,
+       'origins_with_good_fcp': good_fcp, 'origins_with_good_ttfb': good_ttfb, 'origins_with_good_inp': good_inp,
+       'origins_with_any_fid': any_fid, 'origins_with_any_cls': any_cls, 'origins_with_any_lcp': any_lcp,
+       'origins_with_any_fcp': any_fcp, 'origins_with_any_ttfb': any_ttfb, 'origins_with_any_inp': any_inp,
+       'origins_with_good_cwv': good_cwv, 'origins_eligible_for_cwv': eligible_cwv} AS crux,
+  good_cwv / nullif(eligible_cwv, 0) AS pct_eligible_origins_with_good_cwv,
+  {'accessibility': CAST(median_accessibility AS DOUBLE), 'best_practices': CAST(median_best_practices AS DOUBLE),
+   'performance': CAST(median_performance AS DOUBLE), 'seo': CAST(median_seo AS DOUBLE)} AS median_lighthouse_score,
+  {'total': median_bytes_total, 'js': median_bytes_js, 'images': median_bytes_images} AS median_page_weight_bytes,
+  audits
+FROM cube
+"""
+
+TECH_REPORT_ADOPTION_FLAT_SQL = _CUBE_SQL + """
+SELECT date, geo, rank, technology, version, client, origins FROM cube
+"""
+
+TECH_REPORT_VITALS_FLAT_SQL = _CUBE_SQL + """
+SELECT date, geo, rank, technology, version, client, good_cwv, eligible_cwv, good_fid, good_cls, good_lcp,
+  good_fcp, good_ttfb, good_inp, any_fid, any_cls, any_lcp, any_fcp, any_ttfb, any_inp
+FROM cube
+"""
+
+TECH_REPORT_LIGHTHOUSE_FLAT_SQL = _CUBE_SQL + """
+SELECT date, geo, rank, technology, version, client,
+  CAST(median_accessibility AS DOUBLE) AS median_score_accessibility,
+  CAST(median_best_practices AS DOUBLE) AS median_score_best_practices,
+  CAST(median_performance AS DOUBLE) AS median_score_performance,
+  CAST(median_seo AS DOUBLE) AS median_score_seo
+FROM cube
+"""
+
+TECH_REPORT_PAGE_WEIGHT_FLAT_SQL = _CUBE_SQL + """
+SELECT date, geo, rank, technology, version, client, median_bytes_total, median_bytes_js, median_bytes_images
+FROM cube
+"""
+
+TECH_REPORT_ADOPTION_SQL = _CUBE_SQL + """
+SELECT date, geo, rank, technology, version,
+  {'desktop': coalesce(d_origins, 0), 'mobile': coalesce(m_origins, 0)} AS adoption
+FROM pair
+"""
+
+TECH_REPORT_VITALS_SQL = _CUBE_SQL + """
+SELECT date, geo, rank, technology, version, [
+  {'name': 'overall',
+   'desktop': CASE WHEN d_origins IS NOT NULL THEN {'good_number': d_row.good_cwv, 'tested': d_row.eligible_cwv} END,
+   'mobile': CASE WHEN m_origins IS NOT NULL THEN {'good_number': m_row.good_cwv, 'tested': m_row.eligible_cwv} END},
+  {'name': 'LCP',
+   'desktop': CASE WHEN d_origins IS NOT NULL THEN {'good_number': d_row.good_lcp, 'tested': d_row.any_lcp} END,
+   'mobile': CASE WHEN m_origins IS NOT NULL THEN {'good_number': m_row.good_lcp, 'tested': m_row.any_lcp} END},
+  {'name': 'CLS',
+   'desktop': CASE WHEN d_origins IS NOT NULL THEN {'good_number': d_row.good_cls, 'tested': d_row.any_cls} END,
+   'mobile': CASE WHEN m_origins IS NOT NULL THEN {'good_number': m_row.good_cls, 'tested': m_row.any_cls} END},
+  {'name': 'FID',
+   'desktop': CASE WHEN d_origins IS NOT NULL THEN {'good_number': d_row.good_fid, 'tested': d_row.any_fid} END,
+   'mobile': CASE WHEN m_origins IS NOT NULL THEN {'good_number': m_row.good_fid, 'tested': m_row.any_fid} END},
+  {'name': 'FCP',
+   'desktop': CASE WHEN d_origins IS NOT NULL THEN {'good_number': d_row.good_fcp, 'tested': d_row.any_fcp} END,
+   'mobile': CASE WHEN m_origins IS NOT NULL THEN {'good_number': m_row.good_fcp, 'tested': m_row.any_fcp} END},
+  {'name': 'TTFB',
+   'desktop': CASE WHEN d_origins IS NOT NULL THEN {'good_number': d_row.good_ttfb, 'tested': d_row.any_ttfb} END,
+   'mobile': CASE WHEN m_origins IS NOT NULL THEN {'good_number': m_row.good_ttfb, 'tested': m_row.any_ttfb} END},
+  {'name': 'INP',
+   'desktop': CASE WHEN d_origins IS NOT NULL THEN {'good_number': d_row.good_inp, 'tested': d_row.any_inp} END,
+   'mobile': CASE WHEN m_origins IS NOT NULL THEN {'good_number': m_row.good_inp, 'tested': m_row.any_inp} END}
+] AS vitals
+FROM pair
+"""
+
+TECH_REPORT_LIGHTHOUSE_SQL = _CUBE_SQL + """
+SELECT date, geo, rank, technology, version, [
+  {'name': 'accessibility',
+   'desktop': CASE WHEN d_origins IS NOT NULL THEN {'median_score': CAST(d_row.median_accessibility AS DOUBLE)} END,
+   'mobile': CASE WHEN m_origins IS NOT NULL THEN {'median_score': CAST(m_row.median_accessibility AS DOUBLE)} END},
+  {'name': 'best_practices',
+   'desktop': CASE WHEN d_origins IS NOT NULL THEN {'median_score': CAST(d_row.median_best_practices AS DOUBLE)} END,
+   'mobile': CASE WHEN m_origins IS NOT NULL THEN {'median_score': CAST(m_row.median_best_practices AS DOUBLE)} END},
+  {'name': 'performance',
+   'desktop': CASE WHEN d_origins IS NOT NULL THEN {'median_score': CAST(d_row.median_performance AS DOUBLE)} END,
+   'mobile': CASE WHEN m_origins IS NOT NULL THEN {'median_score': CAST(m_row.median_performance AS DOUBLE)} END},
+  {'name': 'seo',
+   'desktop': CASE WHEN d_origins IS NOT NULL THEN {'median_score': CAST(d_row.median_seo AS DOUBLE)} END,
+   'mobile': CASE WHEN m_origins IS NOT NULL THEN {'median_score': CAST(m_row.median_seo AS DOUBLE)} END}
+] AS lighthouse
+FROM pair
+"""
+
+TECH_REPORT_PAGE_WEIGHT_SQL = _CUBE_SQL + """
+SELECT date, geo, rank, technology, version, [
+  {'name': 'total',
+   'mobile': CASE WHEN m_origins IS NOT NULL THEN {'median_bytes': m_row.median_bytes_total} END,
+   'desktop': CASE WHEN d_origins IS NOT NULL THEN {'median_bytes': d_row.median_bytes_total} END},
+  {'name': 'js',
+   'mobile': CASE WHEN m_origins IS NOT NULL THEN {'median_bytes': m_row.median_bytes_js} END,
+   'desktop': CASE WHEN d_origins IS NOT NULL THEN {'median_bytes': d_row.median_bytes_js} END},
+  {'name': 'images',
+   'mobile': CASE WHEN m_origins IS NOT NULL THEN {'median_bytes': m_row.median_bytes_images} END,
+   'desktop': CASE WHEN d_origins IS NOT NULL THEN {'median_bytes': d_row.median_bytes_images} END}
+] AS page_weight
+FROM pair
+"""
+
+TECH_REPORT_AUDITS_SQL = _CUBE_SQL + """
+, audit_entries AS (
+  SELECT geo, rank, technology, version, category, id,
+    coalesce(max(pass_origins) FILTER (WHERE client = 'mobile'), 0) AS mobile,
+    coalesce(max(pass_origins) FILTER (WHERE client = 'desktop'), 0) AS desktop
+  FROM audit_rows GROUP BY ALL
+), lists AS (
+  SELECT geo, rank, technology, version,
+    list({'category': category, 'id': id, 'mobile': {'pass_origins': mobile}, 'desktop': {'pass_origins': desktop}}
+         ORDER BY category, id) AS audits
+  FROM audit_entries GROUP BY ALL
+)
+SELECT k.date, k.geo, k.rank, k.technology, k.version, coalesce(l.audits, []) AS audits
+FROM report_keys k LEFT JOIN lists l USING (geo, rank, technology, version)
+"""
+
+_TECHNOLOGIES_FRAGMENT = """
+, global AS (
+  SELECT technology, {'desktop': coalesce(d_origins, 0), 'mobile': coalesce(m_origins, 0)} AS origins
+  FROM pair WHERE geo = 'ALL' AND rank = 'ALL' AND version = 'ALL'
+), technologies AS (
+  SELECT g.technology, c.description, c.icon, array_to_string(list_sort(list_distinct(c.categories)), ', ') AS category,
+    c.categories AS category_obj, g.origins
+  FROM global g JOIN technology_catalog c ON c.name = g.technology WHERE len(c.categories) > 0
+  UNION ALL
+  SELECT technology, NULL, NULL, NULL, NULL, origins FROM global WHERE technology = 'ALL'
+)
+"""
+
+TECH_REPORT_TECHNOLOGIES_SQL = _CUBE_SQL + _TECHNOLOGIES_FRAGMENT + """
+SELECT * FROM technologies
+"""
+
+TECH_REPORT_TECHNOLOGIES_FLAT_SQL = _CUBE_SQL + _TECHNOLOGIES_FRAGMENT + """
+SELECT technology, description, icon, category, origins.desktop AS desktop_origins, origins.mobile AS mobile_origins
+FROM technologies
+"""
+
+TECH_REPORT_VERSIONS_SQL = _CUBE_SQL + """
+SELECT technology, version, {'desktop': coalesce(d_origins, 0), 'mobile': coalesce(m_origins, 0)} AS origins
+FROM pair WHERE geo = 'ALL' AND rank = 'ALL'
+"""
+
+TECH_REPORT_GEOS_SQL = _CUBE_SQL + """
+SELECT geo, coalesce(m_origins, 0) AS mobile_origins FROM pair
+WHERE rank = 'ALL' AND technology = 'ALL' AND version = 'ALL'
+"""
+
+TECH_REPORT_RANKS_SQL = _CUBE_SQL + """
+SELECT rank, coalesce(m_origins, 0) AS mobile_origins FROM pair
+WHERE geo = 'ALL' AND technology = 'ALL' AND version = 'ALL'
+"""
+
+_CATEGORIES_FRAGMENT = _TECHNOLOGIES_FRAGMENT + """
+, field_origins AS (
+  SELECT DISTINCT CASE device WHEN 'desktop' THEN 'desktop' ELSE 'mobile' END AS client, origin || '/' AS root_page
+  FROM field_device_summary WHERE date = DATE '2025-05-01' AND device IN ('desktop', 'phone')
+), merged AS (
+  SELECT DISTINCT p.client, p.root_page, p.technologies FROM pages p
+  JOIN field_origins f ON f.client = p.client AND f.root_page = p.root_page
+), merged_categories AS (
+  SELECT client, root_page, unnest(t.categories) AS category FROM (
+    SELECT client, root_page, unnest(technologies) AS t FROM merged) WHERE t IS NOT NULL
+), counts AS (
+  SELECT category, count(DISTINCT root_page) FILTER (WHERE client = 'desktop') AS desktop,
+    count(DISTINCT root_page) FILTER (WHERE client = 'mobile') AS mobile
+  FROM merged_categories WHERE category IS NOT NULL GROUP BY category
+), members AS (
+  SELECT category, list(technology ORDER BY mobile_origins DESC, technology) AS technologies FROM (
+    SELECT technology, origins.mobile AS mobile_origins, unnest(category_obj) AS category
+    FROM technologies WHERE technology <> 'ALL')
+  GROUP BY category
+), categories AS (
+  SELECT c.name AS category, c.description,
+    {'desktop': coalesce(n.desktop, 0), 'mobile': coalesce(n.mobile, 0)} AS origins, m.technologies
+  FROM category_catalog c JOIN members m ON m.category = c.name LEFT JOIN counts n ON n.category = c.name
+  UNION ALL
+  SELECT 'ALL', NULL,
+    {'desktop': count(DISTINCT root_page) FILTER (WHERE client = 'desktop'),
+     'mobile': count(DISTINCT root_page) FILTER (WHERE client = 'mobile')}, NULL
+  FROM merged
+)
+"""
+
+TECH_REPORT_CATEGORIES_SQL = _CUBE_SQL + _CATEGORIES_FRAGMENT + """
+SELECT * FROM categories
+"""
+
+TECH_REPORT_CATEGORIES_FLAT_SQL = _CUBE_SQL + _CATEGORIES_FRAGMENT + """
+SELECT category, description, origins.desktop AS desktop_origins, origins.mobile AS mobile_origins,
+  array_to_string(technologies, ', ') AS technologies
+FROM categories
 """
