@@ -637,3 +637,39 @@ SELECT date, client, page, is_root_page, root_page, rank, wptid,
   CASE WHEN json_valid(metadata) THEN metadata ELSE 'null' END AS metadata
 FROM loaded WHERE date = DATE '2025-06-01'
 """
+
+EXPORT_HASH_LIST_CSV_SQL = """
+SELECT 'reports/public_hash_list.csv' AS path, * FROM (
+""" + SHARED_RESOURCE_HASHES_SQL + """
+)
+"""
+
+CRAWL_MONTH_LOAD_SQL = """
+WITH corrupt AS (
+""" + CORRUPT_TECHNOLOGIES_CHECK_SQL + """
+), short AS (
+""" + PAGES_PER_CLIENT_CHECK_SQL + """
+), fails AS (
+  SELECT 'check_corrupt_technologies' AS "table", CAST(NULL AS VARCHAR) AS client, count(*) AS rows FROM corrupt
+  HAVING count(*) > 0
+  UNION ALL
+  SELECT 'check_pages_per_client', CAST(NULL AS VARCHAR), count(*) FROM short HAVING count(*) > 0
+), written AS (
+  SELECT 'pages' AS "table", client, count(*) AS rows FROM staging_pages
+  WHERE date = DATE '2025-06-01' AND client IN ('desktop', 'mobile') GROUP BY client
+  UNION ALL
+  SELECT 'requests', client, count(*) FROM staging_requests
+  WHERE date = DATE '2025-06-01' AND client IN ('desktop', 'mobile') AND is_root_page IS NOT NULL
+    AND rank IS NOT NULL GROUP BY client
+  UNION ALL
+  SELECT 'parsed_css', client, count(*) FROM staging_parsed_css
+  WHERE date = DATE '2025-06-01' AND client IN ('desktop', 'mobile') GROUP BY client
+), expected AS (
+  SELECT t AS "table", c AS client FROM (VALUES ('pages'), ('requests'), ('parsed_css')) AS x(t),
+    (VALUES ('desktop'), ('mobile')) AS y(c)
+)
+SELECT * FROM fails
+UNION ALL
+SELECT e."table", e.client, coalesce(w.rows, 0) FROM expected e LEFT JOIN written w USING ("table", client)
+WHERE NOT EXISTS (SELECT 1 FROM fails)
+"""

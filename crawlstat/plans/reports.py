@@ -220,3 +220,40 @@ def export_timeseries_documents(spark: SparkSession, data_dir: str, start=dt.dat
     docs = X.timeseries_documents(wh.read(spark, TIMESERIES_TABLE), VALUE_COLUMNS)
     X.write_documents(docs, X.default_export_root(spark))
     return docs
+
+
+# Reference SQL (DuckDB, tables as views under their names): rows each metric stores for a crawl
+# month, built from the reference SQL of every family. The family statements are written for crawl
+# month 2025-06-01 (field month 2025-05-01); other months substitute their dates.
+_HISTOGRAM_FAMILY_SQL = (PR.WEIGHT_HISTOGRAMS_SQL, PR.TIMING_HISTOGRAMS_SQL, PR.SAVINGS_HISTOGRAMS_SQL,
+                         RR.EVAL_JS_HISTOGRAM_SQL, FR.FIELD_SPREAD_HISTOGRAMS_SQL, FR.FIELD_DENSITY_HISTOGRAMS_SQL)
+_TIMESERIES_FAMILY_SQL = (PR.WEIGHT_PERCENTILES_SQL, PR.TIMING_PERCENTILES_SQL, PR.SAVINGS_PERCENTILES_SQL,
+                          PR.A11Y_SCORE_PERCENTILES_SQL, PR.AUDIT_PASS_RATES_SQL, PR.FEATURE_ADOPTION_RATES_SQL,
+                          PR.LLMS_TXT_RATE_SQL, PR.IMG_LAZY_RATE_SQL, PR.ROOT_PAGE_COUNTS_SQL,
+                          RR.HTTPS_REQUEST_RATE_SQL, RR.H2_REQUEST_RATE_SQL, RR.H3_REQUEST_RATE_SQL,
+                          FR.FIELD_ORIGIN_SHARES_SQL, FR.FIELD_CWV_PASS_RATE_SQL)
+
+
+def _for_month(sql: str, month: dt.date) -> str:
+    f = T.previous_month(month)
+    marked = sql.replace("2025-05-01", "<field-month>").replace("202505", "<field-yyyymm>")
+    return (marked.replace("2025-06-01", month.isoformat()).replace("<field-month>", f.isoformat())
+            .replace("<field-yyyymm>", str(T.yyyymm(f))))
+
+
+def _stored_rows_sql(month: dt.date) -> str:
+    parts = [f"SELECT metric, 'histogram' AS kind, count(*) AS n FROM (\n{_for_month(s, month)}\n) GROUP BY metric"
+             for s in _HISTOGRAM_FAMILY_SQL]
+    parts += [f"SELECT metric, 'timeseries' AS kind, count(*) AS n FROM (\n{_for_month(s, month)}\n) GROUP BY metric"
+              for s in _TIMESERIES_FAMILY_SQL]
+    expected = ", ".join([f"('{m}', 'histogram')" for m in HISTOGRAM_METRICS]
+                         + [f"('{m}', 'timeseries')" for m in TIMESERIES_METRICS])
+    return (f"SELECT DATE '{month.isoformat()}' AS date, e.metric, e.kind, coalesce(c.n, 0) AS rows\n"
+            f"FROM (VALUES {expected}) AS e(metric, kind)\n"
+            "LEFT JOIN (\n" + "\nUNION ALL\n".join(parts) + "\n) AS c USING (metric, kind)")
+
+
+MONTHLY_REPORT_RUN_SQL = "SELECT metric, kind, rows FROM (\n" + _stored_rows_sql(DEFAULT_MONTH) + "\n)"
+
+BACKFILL_REPORTS_SQL = "\nUNION ALL\n".join(
+    _stored_rows_sql(m) for m in (dt.date(2025, 4, 1), dt.date(2025, 5, 1), dt.date(2025, 6, 1)))

@@ -979,3 +979,34 @@ SELECT category, description, origins.desktop AS desktop_origins, origins.mobile
   array_to_string(technologies, ', ') AS technologies
 FROM categories
 """
+
+_WRITTEN_TABLES = (
+    ("technology_cube", TECHNOLOGY_CUBE_SQL), ("tech_report_adoption", TECH_REPORT_ADOPTION_SQL),
+    ("tech_report_vitals", TECH_REPORT_VITALS_SQL), ("tech_report_lighthouse", TECH_REPORT_LIGHTHOUSE_SQL),
+    ("tech_report_page_weight", TECH_REPORT_PAGE_WEIGHT_SQL), ("tech_report_audits", TECH_REPORT_AUDITS_SQL),
+    ("tech_report_adoption_flat", TECH_REPORT_ADOPTION_FLAT_SQL),
+    ("tech_report_vitals_flat", TECH_REPORT_VITALS_FLAT_SQL),
+    ("tech_report_lighthouse_flat", TECH_REPORT_LIGHTHOUSE_FLAT_SQL),
+    ("tech_report_page_weight_flat", TECH_REPORT_PAGE_WEIGHT_FLAT_SQL),
+    ("tech_report_technologies", TECH_REPORT_TECHNOLOGIES_SQL), ("tech_report_categories", TECH_REPORT_CATEGORIES_SQL),
+    ("tech_report_versions", TECH_REPORT_VERSIONS_SQL), ("tech_report_geos", TECH_REPORT_GEOS_SQL),
+    ("tech_report_ranks", TECH_REPORT_RANKS_SQL), ("tech_report_technologies_flat", TECH_REPORT_TECHNOLOGIES_FLAT_SQL),
+    ("tech_report_categories_flat", TECH_REPORT_CATEGORIES_FLAT_SQL),
+)
+
+FIELD_TECHNOLOGY_RUN_SQL = """
+WITH countries AS (
+""" + COUNTRY_COVERAGE_CHECK_SQL + """
+), devices AS (
+""" + DEVICE_COVERAGE_CHECK_SQL + """
+), fails AS (
+  SELECT 'check_country_coverage' AS "table", count(*) AS rows FROM countries HAVING count(*) > 0
+  UNION ALL SELECT 'check_device_coverage', count(*) FROM devices HAVING count(*) > 0
+), written AS (
+""" + "\n  UNION ALL\n".join(
+    f"  SELECT '{name}' AS \"table\", count(*) AS rows FROM (\n{sql}\n  )" for name, sql in _WRITTEN_TABLES) + """
+)
+SELECT * FROM fails
+UNION ALL
+SELECT * FROM written WHERE NOT EXISTS (SELECT 1 FROM fails)
+"""
