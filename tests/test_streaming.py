@@ -1,0 +1,32 @@
+"""The month watcher runs the given job once per crawl date found in newly landed staging files."""
+
+import os
+import shutil
+import tempfile
+
+from crawlstat.streaming.triggers import watch_staged_months
+
+
+def test_watcher_runs_each_new_month(spark, data_root, scratch):
+    # A landing folder of files, as staging is delivered; the bundled table is one file.
+    landing = tempfile.mkdtemp(prefix="landing-", dir=scratch)
+    os.makedirs(f"{landing}/staging_pages.parquet")
+    shutil.copy(f"{data_root}/sf0.001/staging_pages.parquet", f"{landing}/staging_pages.parquet/part-0.parquet")
+    seen = []
+
+    def record(session, data_dir, month):
+        seen.append(month)
+        return session.range(0)
+
+    checkpoint = tempfile.mkdtemp(prefix="stream-", dir=scratch)
+    query = watch_staged_months(spark, landing, checkpoint, run=record, trigger_once=True)
+    query.awaitTermination(300)
+    months = [d.isoformat() for d in seen]
+    assert months == sorted(set(months))
+    assert {"2025-04-01", "2025-05-01", "2025-06-01"} <= set(months)
+
+    # A restart from the same checkpoint finds nothing new and runs nothing again.
+    seen.clear()
+    again = watch_staged_months(spark, landing, checkpoint, run=record, trigger_once=True)
+    again.awaitTermination(300)
+    assert seen == []
