@@ -471,7 +471,8 @@ def export_tech_documents(spark: SparkSession, data_dir: str, month=DEFAULT_FIEL
     """Report and dictionary documents for the report service, one JSON Lines folder per collection."""
     from crawlstat.sources import exports as X
 
-    reports, lookups = _reports_and_lookups(spark, data_dir, month, _cube(spark, data_dir, month))
+    cube = materialize(_cube(spark, data_dir, month))
+    reports, lookups = _reports_and_lookups(spark, data_dir, month, cube)
     docs = tech_documents(reports, lookups)
     X.write_collections(docs, (root or X.default_export_root(spark)) + "/firestore")
     return docs
@@ -482,7 +483,8 @@ def export_legacy_tech_documents(spark: SparkSession, data_dir: str, month=DEFAU
     """Older form of four report collections: all-version rows only, without the version field."""
     from crawlstat.sources import exports as X
 
-    reports, _lookups = _reports_and_lookups(spark, data_dir, month, _cube(spark, data_dir, month))
+    cube = materialize(_cube(spark, data_dir, month))
+    reports, _lookups = _reports_and_lookups(spark, data_dir, month, cube)
     docs = legacy_documents(reports)
     X.write_collections(docs, (root or X.default_export_root(spark)) + "/firestore_legacy")
     return docs
