@@ -23,6 +23,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from crawlstat.functions.numbers import round_half_away
 from crawlstat.operators.documents import LIGHTHOUSE_NONEMPTY
 from crawlstat.operators.histogram import histogram
 from crawlstat.operators.percentiles import QUANTILE_NAMES, both_grids, pick
@@ -102,7 +103,7 @@ def percentile_family(values: DataFrame, specs) -> DataFrame:
     out = agg.select(
         *KEYS,
         *[
-            F.when(rounded, F.round(pick(F.col("q"), grid_a, i) / divisor, 2))
+            F.when(rounded, round_half_away(pick(F.col("q"), grid_a, i) / divisor, 2))
             .otherwise(pick(F.col("q"), grid_a, i) / divisor)
             .alias(name)
             for i, name in enumerate(QUANTILE_NAMES)
@@ -127,7 +128,7 @@ def rate_family(values: DataFrame, metrics: Sequence[str], places: int = 2) -> D
     return agg.where(F.col("den") > 0).select(
         *KEYS,
         F.col("num").alias("num_urls"),
-        F.round(F.col("num") * 100.0 / F.col("den"), places).alias("percent"),
+        round_half_away(F.col("num") * 100.0 / F.col("den"), places).alias("percent"),
     )
 
 
@@ -137,7 +138,7 @@ def distinct_page_rate(values: DataFrame, metric: str, flag: str) -> DataFrame:
                              F.col(flag).cast("int").alias("hit")).groupBy(
         "date", "client", "lens", "page").agg(F.max("hit").alias("hit"))
     rates = per_page.groupBy("date", "client", "lens").agg(
-        F.round(F.sum("hit") * 100.0 / F.count(F.lit(1)), 2).alias("percent"))
+        round_half_away(F.sum("hit") * 100.0 / F.count(F.lit(1)), 2).alias("percent"))
     return rates.withColumn("metric", F.lit(metric))
 
 

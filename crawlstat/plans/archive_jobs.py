@@ -297,3 +297,70 @@ FROM totals t LEFT JOIN urls u ON t.lens IS NOT DISTINCT FROM u.lens AND t.date
   AND t.client IS NOT DISTINCT FROM u.client
 WHERE u.num_urls IS NULL OR abs(t.volume_total - u.num_urls) > 0.5
 """
+
+_RECONCILE_MONTHS = (dt.date(2025, 4, 1), dt.date(2025, 5, 1), dt.date(2025, 6, 1))
+
+
+def _family_values_sql(sql: str, columns: tuple[str, ...]) -> str:
+    """Long (metric, lens, client, date, name, value) rows of one time-series family statement."""
+    cast = ", ".join(f"CAST({c} AS DOUBLE) AS {c}" for c in columns)
+    return (f"SELECT metric, lens, client, date, name, value FROM (\n"
+            f"  SELECT metric, lens, client, date, {cast} FROM (\n{sql}\n  )\n"
+            f") UNPIVOT INCLUDE NULLS (value FOR name IN ({', '.join(columns)}))")
+
+
+_PERCENTILE_COLUMNS = ("p10", "p25", "p50", "p75", "p90")
+_TIMESERIES_VALUE_COLUMNS = (
+    (R._TIMESERIES_FAMILY_SQL[0], _PERCENTILE_COLUMNS), (R._TIMESERIES_FAMILY_SQL[1], _PERCENTILE_COLUMNS),
+    (R._TIMESERIES_FAMILY_SQL[2], _PERCENTILE_COLUMNS), (R._TIMESERIES_FAMILY_SQL[3], _PERCENTILE_COLUMNS),
+    (R._TIMESERIES_FAMILY_SQL[4], ("percent",)), (R._TIMESERIES_FAMILY_SQL[5], ("num_urls", "percent")),
+    (R._TIMESERIES_FAMILY_SQL[6], ("percent",)), (R._TIMESERIES_FAMILY_SQL[7], ("percent",)),
+    (R._TIMESERIES_FAMILY_SQL[8], ("urls",)), (R._TIMESERIES_FAMILY_SQL[9], ("percent",)),
+    (R._TIMESERIES_FAMILY_SQL[10], ("percent",)), (R._TIMESERIES_FAMILY_SQL[11], ("percent",)),
+    (R._TIMESERIES_FAMILY_SQL[12], ("percent",)), (R._TIMESERIES_FAMILY_SQL[13], ("percent",)),
+)
+
+RECONCILE_TIMESERIES_SQL = """
+WITH archived AS (
+""" + IMPORT_TIMESERIES_ARCHIVE_SQL + """
+), archive_side AS (
+  SELECT metric, lens, client, date, name, value FROM archived
+  WHERE date BETWEEN DATE '2025-04-01' AND DATE '2025-06-01'
+), table_side AS (
+  SELECT * FROM (
+""" + "\n  UNION ALL\n".join(
+    _family_values_sql(R._for_month(sql, m), cols) for m in _RECONCILE_MONTHS
+    for sql, cols in _TIMESERIES_VALUE_COLUMNS) + """
+  ) WHERE date BETWEEN DATE '2025-04-01' AND DATE '2025-06-01'
+)
+SELECT coalesce(a.metric, t.metric) AS metric, coalesce(a.lens, t.lens) AS lens,
+  coalesce(a.client, t.client) AS client, coalesce(a.date, t.date) AS date, coalesce(a.name, t.name) AS name,
+  a.value AS archive_value, t.value AS table_value
+FROM archive_side a FULL JOIN table_side t
+  ON a.metric = t.metric AND a.lens = t.lens AND a.client = t.client AND a.date = t.date AND a.name = t.name
+WHERE a.metric IS NULL OR t.metric IS NULL OR (a.value IS NULL) <> (t.value IS NULL)
+   OR abs(a.value - t.value) >= 0.001
+"""
+
+RECONCILE_HISTOGRAMS_SQL = _HISTOGRAM_ROWS_SQL + """
+, archive_side AS (
+  SELECT * FROM hist WHERE date BETWEEN DATE '2025-04-01' AND DATE '2025-06-01'
+), table_side AS (
+  SELECT metric, lens, date, client, CAST(bin AS DOUBLE) AS bin, CAST(volume AS DOUBLE) AS volume, pdf, cdf FROM (
+""" + "\n  UNION ALL\n".join(
+    f"SELECT metric, lens, date, client, CAST(bin AS DOUBLE) AS bin, CAST(volume AS DOUBLE) AS volume, pdf, cdf "
+    f"FROM (\n{R._for_month(sql, m)}\n)" for m in _RECONCILE_MONTHS for sql in R._HISTOGRAM_FAMILY_SQL) + """
+  ) WHERE date BETWEEN DATE '2025-04-01' AND DATE '2025-06-01'
+)
+SELECT coalesce(a.metric, t.metric) AS metric, coalesce(a.lens, t.lens) AS lens, coalesce(a.date, t.date) AS date,
+  coalesce(a.client, t.client) AS client, CASE WHEN a.metric IS NOT NULL THEN a.bin ELSE t.bin END AS bin,
+  a.volume AS archive_volume, t.volume AS table_volume, a.pdf AS archive_pdf, t.pdf AS table_pdf,
+  a.cdf AS archive_cdf, t.cdf AS table_cdf
+FROM archive_side a FULL JOIN table_side t
+  ON a.metric = t.metric AND a.lens = t.lens AND a.date = t.date AND a.client = t.client
+  AND a.bin IS NOT DISTINCT FROM t.bin
+WHERE a.metric IS NULL OR t.metric IS NULL
+   OR (a.volume IS NULL) <> (t.volume IS NULL) OR coalesce(a.volume <> t.volume, false)
+   OR (a.pdf IS NULL) <> (t.pdf IS NULL) OR coalesce(abs(a.pdf - t.pdf) >= 0.0001, false)
+   OR (a.cdf IS NULL) <> (t.cdf IS NULL) OR coalesce(abs(a.cdf - t.cdf) >= 0.0001, false)
+"""

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from crawlstat.functions import vitals as V
 from crawlstat.functions.lenses import lens_array
+from crawlstat.functions.numbers import round_half_away
 from crawlstat.operators.histogram import histogram
 from crawlstat.plans.page_reports import HISTOGRAM_COLUMNS
 from crawlstat.sources import tables as T
@@ -92,7 +93,7 @@ def _distinct_origin_rate(rows: DataFrame, keys) -> DataFrame:
     )
     agg = per_origin.groupBy(*keys).agg(F.sum("passes").alias("passing"), F.sum("counted").alias("eligible"))
     return agg.select(
-        *keys, F.when(F.col("eligible") > 0, F.round(F.col("passing") * 100.0 / F.col("eligible"), 2)).alias("percent")
+        *keys, F.when(F.col("eligible") > 0, round_half_away(F.col("passing") * 100.0 / F.col("eligible"), 2)).alias("percent")
     )
 
 
@@ -184,9 +185,10 @@ def field_spread_histograms(spark: SparkSession, data_dir: str, month=DEFAULT_FI
     pts = spread.select(
         "date", "metric", "client", "lens", "weight",
         F.explode("ks").alias("k"), "start", "step", "div",
-    ).select(
+    ).withColumn("point", F.col("start") + F.col("k") * F.col("step")).select(
         "date", "metric", "client", "lens", "weight",
-        F.round((F.col("start") + F.col("k") * F.col("step")) / F.col("div"), 2).alias("bin"),
+        F.when(F.col("metric") == "cruxCls", round_half_away(F.col("point") / F.col("div"), 2))
+        .otherwise(F.col("point") / F.col("div")).alias("bin"),
     )
     hist = histogram(pts, ["date", "metric", "client", "lens"], "bin", weight=F.col("weight"))
     return hist.select(*HISTOGRAM_COLUMNS)

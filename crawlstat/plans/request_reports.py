@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from crawlstat.functions import json as J
 from crawlstat.functions.lenses import lens_array
+from crawlstat.functions.numbers import round_half_away
 from crawlstat.operators.histogram import histogram
 from crawlstat.plans.page_reports import DEFAULT_MONTH, HISTOGRAM_COLUMNS
 from crawlstat.sources import tables as T
@@ -80,7 +81,7 @@ def request_rates(spark: SparkSession, data_dir: str, month=DEFAULT_MONTH, metri
     lenses = page_key_lenses(T.read(spark, data_dir, T.STAGING_PAGES), month)
     joined = per_page.join(lenses, list(PAGE_KEY))
     out = joined.groupBy("date", "metric", "client", "lens").agg(
-        F.round(F.sum("num") * 100.0 / F.sum("den"), 2).alias("percent")
+        round_half_away(F.sum("num") * 100.0 / F.sum("den"), 2).alias("percent")
     )
     return out.select("date", "metric", "client", "lens", "percent")
 

@@ -84,3 +84,11 @@ def test_timing_percentiles_drop_all_null_fcp(spark, make_dir):
     assert "fcp" not in got
     assert got["speedIndex"].p50 == 2.0
     assert got["ttci"].p50 is None  # unfiltered metric keeps its all-null group
+
+
+def test_rounding_of_binary_halves(spark):
+    from crawlstat.functions.numbers import round_half_away
+
+    df = spark.createDataFrame([(4.645,), (0.125,), (-0.125,), (2.5,), (None,)], "x double")
+    got = [r[0] for r in df.select(round_half_away(F.col("x"), 2)).collect()]
+    assert got == [4.64, 0.13, -0.13, 2.5, None]
