@@ -49,7 +49,11 @@ def page_values(docs: DataFrame, histograms=(), percentiles=(), rates=(), extra:
 
     ``rates`` is a sequence of (metric, numerator, denominator) columns.
     """
-    cols = [c for c in CARRIED if c in docs.columns]
+    # The lab report is the largest document; it is parsed only when a metric reads it.
+    carried = [c for c in CARRIED if c != LIGHTHOUSE_NONEMPTY]
+    if any(getattr(s, "needs_report", False) for s in percentiles):
+        carried.append(LIGHTHOUSE_NONEMPTY)
+    cols = [c for c in carried if c in docs.columns]
     named = {}
     for s in histograms:
         named[histogram_column(s.metric)] = s.value().cast("double")

@@ -39,6 +39,7 @@ class PercentileSpec:
     counted: Callable[[Column], Column] | None = None  # (value) -> row counted; None counts every page
     rounded: bool = True
     drop_null_p50: bool = False
+    needs_report: bool = False  # ``counted`` reads whether the page has a lab report
 
 
 def _summary(key: str) -> ValueFn:
@@ -163,7 +164,7 @@ TIMING_HISTOGRAMS = (
 TIMING_PERCENTILES = (
     PercentileSpec("ttci", _ttci_percentile, "B", divisor=1000.0),
     PercentileSpec("bootupJs", _bootup_percentile, "B", divisor=1000.0,
-                   counted=lambda v: F.col(LIGHTHOUSE_NONEMPTY)),
+                   counted=lambda v: F.col(LIGHTHOUSE_NONEMPTY), needs_report=True),
     PercentileSpec("compileJs", _compile_js, "B", counted=lambda v: v >= 0),
     PercentileSpec("dcl", _summary("onContentLoaded"), "A", counted=_positive),
     PercentileSpec("ol", _summary("onLoad"), "A", divisor=1000.0, counted=_positive),
@@ -208,7 +209,8 @@ def accessibility_score() -> Column:
 
 
 A11Y_PERCENTILES = (
-    PercentileSpec("a11yScores", accessibility_score, "B", counted=lambda v: F.col(LIGHTHOUSE_NONEMPTY)),
+    PercentileSpec("a11yScores", accessibility_score, "B", counted=lambda v: F.col(LIGHTHOUSE_NONEMPTY),
+                   needs_report=True),
 )
 
 # Lab audit pass rates: (metric, audit id, unscored pages fail).
