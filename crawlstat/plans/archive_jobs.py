@@ -52,6 +52,24 @@ def import_timeseries_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     return AR.import_timeseries(_archive(spark, data_dir))
 
 
+# Table of imported whole-history time series, one folder per metric.
+IMPORTED_TIMESERIES_TABLE = "reports/timeseries_archive"
+
+
+def load_timeseries_archive(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None,
+                            metrics=None) -> DataFrame:
+    """Import archived time series, replacing each imported metric's table in full.
+
+    Every metric present in the archive (or in ``metrics``) is rewritten as a
+    whole; metrics not imported this time keep their tables.
+    """
+    wh = warehouse or Warehouse(default_warehouse(spark))
+    rows = AR.import_timeseries(_archive(spark, data_dir), metrics)
+    rows.select("client", "date", "lens", "name", "value", "metric").write.mode("overwrite").option(
+        "partitionOverwriteMode", "dynamic").partitionBy("metric").parquet(wh.path(IMPORTED_TIMESERIES_TABLE))
+    return wh.read(spark, IMPORTED_TIMESERIES_TABLE)
+
+
 def crawl_calendar(spark: SparkSession, data_dir: str, start=None, end=None) -> DataFrame:
     """Expected crawl dates in a range (defaults: the archive's first and last date folders)."""
     return AR.crawl_calendar(spark, _archive(spark, data_dir), start, end)

@@ -67,3 +67,26 @@ def test_calendar(spark):
     archive = spark.createDataFrame([("reports/x.json", "[]")], "path string, body string")
     got = [r.date for r in AR.crawl_calendar(spark, archive, dt.date(2018, 11, 20), dt.date(2019, 2, 1)).collect()]
     assert got == [dt.date(2018, 12, 1), dt.date(2018, 12, 15), dt.date(2019, 1, 1), dt.date(2019, 2, 1)]
+
+
+def test_archive_loads_skip_filled_metrics_and_replace_series(spark, make_dir, scratch):
+    from crawlstat.plans import archive_jobs as AJ
+    from crawlstat.plans import reports as R
+    from crawlstat.sources.storage import Warehouse
+
+    # made-up archive files for the test
+    files = [
+        {"path": "reports/2016_01_01/bytesTotal.json", "body": '[{"client":"desktop","bin":1,"volume":2,"pdf":1,"cdf":1}]',
+         "size_bytes": 10, "updated": dt.datetime(2016, 1, 2)},
+        {"path": "reports/bytesTotal.json", "size_bytes": 10, "updated": dt.datetime(2016, 1, 2),
+         "body": '[{"client":"desktop","date":"2016_01_01","timestamp":"1451606400000","p50":"3"}]'},
+    ]
+    d = make_dir(report_archive=files)
+    wh = Warehouse(f"{scratch}/wh-archive-load")
+    assert AJ.load_histogram_archive(spark, d, wh).count() == 1
+    assert AJ.load_histogram_archive(spark, d, wh).count() == 0  # the metric is already filled
+    assert AJ.load_histogram_archive(spark, d, wh, force=True).count() == 1
+    assert wh.read(spark, R.HISTOGRAM_TABLE).count() == 1
+    series = AJ.load_timeseries_archive(spark, d, wh)
+    assert [(r.metric, r.name, r.value) for r in series.collect()] == [("bytesTotal", "p50", 3.0)]
+    assert AJ.load_timeseries_archive(spark, d, wh).count() == 1  # replaced, not appended
