@@ -5,24 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crawlstat.operators.repair import name_set_literal
+from crawlstat.operators.repair import name_set
 from crawlstat.sources.tables import CLIENTS
 
 
-def _in_set(name_set, value):
-    return F.coalesce(F.map_contains_key(name_set, value), F.lit(False))
-
-
 def corrupt_technology_pages(pages: DataFrame, technologies: DataFrame, categories: DataFrame) -> DataFrame:
     """Distinct page URLs carrying an unknown technology, an unknown category or an empty category list."""
-    tech_names = name_set_literal(technologies)
-    cat_names = name_set_literal(categories)
+    tech_names = name_set(technologies)
+    cat_names = name_set(categories)
     if tech_names is None or cat_names is None:
         return _corrupt_pages_by_join(pages, technologies, categories)
 
     def corrupt(t):
-        unknown_tech = t["technology"].isNotNull() & ~_in_set(tech_names, t["technology"])
-        unknown_cat = F.coalesce(F.exists(t["categories"], lambda c: c.isNotNull() & ~_in_set(cat_names, c)),
+        unknown_tech = t["technology"].isNotNull() & ~t["technology"].isin(*tech_names)
+        unknown_cat = F.coalesce(F.exists(t["categories"], lambda c: c.isNotNull() & ~c.isin(*cat_names)),
                                  F.lit(False))
         empty = F.coalesce(F.size(t["categories"]) == 0, F.lit(False))
         return t.isNotNull() & (unknown_tech | unknown_cat | empty)

@@ -7,15 +7,16 @@ affected rows, entries of unknown technologies are dropped and every kept
 entry gets its catalog categories, in catalog order; technology and info are
 kept and entry order is preserved. Other rows are unchanged.
 
-The catalog (a few thousand entries) is turned into a literal map that rides
-along with the plan, so the pages are repaired in place, row by row, with no
-shuffle. The catalog size is checked first; a catalog above the bound is
+The catalog (a few thousand entries) rides along with the plan as hashed name
+and (technology, category) pair sets, so the pages are repaired in place, row
+by row, with no shuffle. The catalog size is checked first; a catalog above the bound is
 joined instead, keyed by the distinct technology arrays.
 """
 
 from __future__ import annotations
 
 import json
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,36 +27,61 @@ MAX_INLINE_CATALOG = 20000
 TECH_TYPE = "array<struct<technology:string,categories:array<string>,info:array<string>>>"
 
 
-def catalog_map_literal(catalog: DataFrame, key: str = "name", value: str = "categories",
-                        limit: int = MAX_INLINE_CATALOG) -> Column | None:
-    """A literal map column ``key -> value`` from a small catalog, or None above ``limit`` rows."""
-    rows = catalog.select(key, value).where(F.col(key).isNotNull()).limit(limit + 1).collect()
+# Separator of (technology, category) pair keys; it does not occur in names.
+PAIR_SEPARATOR = "\u0000"
+
+
+@dataclass(frozen=True)
+class InlineCatalog:
+    """A small catalog carried in the plan: hashed name and pair sets plus the category lists.
+
+    Membership tests use ``isin`` over many literals, which Spark turns into a
+    hashed set lookup; the category lists (a literal map) are read only to
+    rebuild the entries of affected rows.
+    """
+
+    names: tuple[str, ...]
+    pairs: tuple[str, ...]
+    categories: Column
+
+    def known(self, name: Column) -> Column:
+        return name.isNotNull() & name.isin(*self.names)
+
+    def pairs_with(self, name: Column, category: Column) -> Column:
+        return F.concat(name, F.lit(PAIR_SEPARATOR), category).isin(*self.pairs)
+
+
+def inline_catalog(catalog: DataFrame, limit: int = MAX_INLINE_CATALOG) -> InlineCatalog | None:
+    """The technology catalog inlined into the plan, or None above ``limit`` rows."""
+    rows = catalog.select("name", "categories").where(F.col("name").isNotNull()).limit(limit + 1).collect()
     if len(rows) > limit:
         return None
     mapping = {r[0]: (list(r[1]) if r[1] is not None else None) for r in rows}
-    return F.from_json(F.lit(json.dumps(mapping)), "map<string,array<string>>")
+    pairs = sorted({f"{n}{PAIR_SEPARATOR}{c}" for n, cats in mapping.items() for c in (cats or []) if c is not None})
+    return InlineCatalog(
+        names=tuple(sorted(mapping)),
+        pairs=tuple(pairs),
+        categories=F.from_json(F.lit(json.dumps(mapping)), "map<string,array<string>>"),
+    )
 
 
-def name_set_literal(catalog: DataFrame, key: str = "name", limit: int = MAX_INLINE_CATALOG) -> Column | None:
-    """A literal map ``name -> true`` for membership tests, or None above ``limit`` rows."""
+def name_set(catalog: DataFrame, key: str = "name", limit: int = MAX_INLINE_CATALOG) -> tuple[str, ...] | None:
+    """The distinct names of a small catalog, or None above ``limit`` rows."""
     rows = catalog.select(key).where(F.col(key).isNotNull()).distinct().limit(limit + 1).collect()
     if len(rows) > limit:
         return None
-    return F.from_json(F.lit(json.dumps({r[0]: True for r in rows})), "map<string,boolean>")
+    return tuple(sorted(r[0] for r in rows))
 
 
-def repaired_technologies(technologies: Column, catalog: Column) -> tuple[Column, Column]:
-    """(affected, repaired technologies) for one row, given the catalog map column."""
+def repaired_technologies(technologies: Column, catalog: InlineCatalog) -> tuple[Column, Column]:
+    """(affected, repaired technologies) for one row, given the inlined catalog."""
 
     def known(t):
-        return t["technology"].isNotNull() & F.coalesce(F.map_contains_key(catalog, t["technology"]), F.lit(False))
+        return catalog.known(t["technology"])
 
     def bad(t):
         wrong_category = F.exists(
-            t["categories"],
-            lambda c: c.isNotNull() & ~F.coalesce(F.array_contains(F.element_at(catalog, t["technology"]), c),
-                                                  F.lit(False)),
-        )
+            t["categories"], lambda c: c.isNotNull() & ~F.coalesce(catalog.pairs_with(t["technology"], c), F.lit(False)))
         return t["technology"].isNotNull() & (~known(t) | F.coalesce(wrong_category, F.lit(False)))
 
     affected = F.coalesce(F.exists(technologies, bad), F.lit(False))
@@ -64,7 +90,7 @@ def repaired_technologies(technologies: Column, catalog: Column) -> tuple[Column
         kept,
         lambda t: F.named_struct(
             F.lit("technology"), t["technology"],
-            F.lit("categories"), F.element_at(catalog, t["technology"]),
+            F.lit("categories"), F.element_at(catalog.categories, t["technology"]),
             F.lit("info"), t["info"],
         ),
     )
@@ -74,9 +100,9 @@ def repaired_technologies(technologies: Column, catalog: Column) -> tuple[Column
 
 def repair_technologies(pages: DataFrame, catalog: DataFrame) -> DataFrame:
     """Add ``affected`` and replace ``technologies`` with the repaired array."""
-    literal = catalog_map_literal(catalog)
-    if literal is not None:
-        affected, repaired = repaired_technologies(F.col("technologies"), literal)
+    inlined = inline_catalog(catalog)
+    if inlined is not None:
+        affected, repaired = repaired_technologies(F.col("technologies"), inlined)
         return pages.withColumn("affected", affected).withColumn("technologies", repaired.cast(TECH_TYPE))
     return _repair_by_join(pages, catalog)
 
