@@ -80,10 +80,14 @@ def summary_clients(summary: DataFrame) -> DataFrame:
     return summary.withColumn("client", client).where(F.col("client").isNotNull())
 
 
-def _field_summary_with_lenses(spark, data_dir, month) -> DataFrame:
+def _lenses_or(spark, data_dir, month, lenses):
+    return lenses if lenses is not None else root_page_lenses(spark, data_dir, month)
+
+
+def _field_summary_with_lenses(spark, data_dir, month, lenses=None) -> DataFrame:
     summary = _of_months(T.read(spark, data_dir, T.FIELD_DEVICE_SUMMARY).drop("date"), month)
     summary = summary_clients(summary).withColumn("page", F.concat("origin", F.lit("/")))
-    return summary.join(root_page_lenses(spark, data_dir, month), ["date", "client", "page"])
+    return summary.join(_lenses_or(spark, data_dir, month, lenses), ["date", "client", "page"])
 
 
 def _distinct_origin_rate(rows: DataFrame, keys) -> DataFrame:
@@ -97,9 +101,10 @@ def _distinct_origin_rate(rows: DataFrame, keys) -> DataFrame:
     )
 
 
-def field_origin_shares(spark: SparkSession, data_dir: str, month=DEFAULT_FIELD_MONTH) -> DataFrame:
+def field_origin_shares(spark: SparkSession, data_dir: str, month=DEFAULT_FIELD_MONTH,
+                        lenses: DataFrame | None = None) -> DataFrame:
     """Percent of origins whose fast (or slow) share meets its threshold, 13 metrics."""
-    joined = _field_summary_with_lenses(spark, data_dir, month)
+    joined = _field_summary_with_lenses(spark, data_dir, month, lenses)
     items = [
         F.named_struct(
             F.lit("metric"), F.lit(m),
@@ -125,9 +130,10 @@ def cwv_passes(yyyymm_col: Column) -> Column:
     return F.coalesce(V.is_good("lcp") & V.is_good("cls") & resp, F.lit(False))
 
 
-def field_cwv_pass_rate(spark: SparkSession, data_dir: str, month=DEFAULT_FIELD_MONTH) -> DataFrame:
+def field_cwv_pass_rate(spark: SparkSession, data_dir: str, month=DEFAULT_FIELD_MONTH,
+                        lenses: DataFrame | None = None) -> DataFrame:
     """Percent of origins passing all core web vitals."""
-    joined = _field_summary_with_lenses(spark, data_dir, month)
+    joined = _field_summary_with_lenses(spark, data_dir, month, lenses)
     counted = joined.where(F.col("p75_lcp").isNotNull() & F.col("p75_cls").isNotNull())
     rows = counted.select(
         "date", "client", "lens", "origin", cwv_passes(F.col("yyyymm")).alias("passes"), F.lit(True).alias("counted")
@@ -136,11 +142,11 @@ def field_cwv_pass_rate(spark: SparkSession, data_dir: str, month=DEFAULT_FIELD_
     return out.select(*RATE_COLUMNS)
 
 
-def _field_histogram_rows(spark, data_dir, month) -> DataFrame:
+def _field_histogram_rows(spark, data_dir, month, lenses=None) -> DataFrame:
     hist = _of_months(T.read(spark, data_dir, T.FIELD_HISTOGRAMS), month)
     client = F.when(F.col("form_factor.name") == "desktop", "desktop").otherwise("mobile")
     hist = hist.withColumn("client", client).withColumn("page", F.concat("origin", F.lit("/")))
-    return hist.join(root_page_lenses(spark, data_dir, month), ["date", "client", "page"])
+    return hist.join(_lenses_or(spark, data_dir, month, lenses), ["date", "client", "page"])
 
 
 def _bin_struct(metric: str, scale: int):
@@ -164,9 +170,10 @@ def _bins(metrics, scale_of=None) -> Column:
     return F.flatten(F.array(*[F.coalesce(p, F.array()) for p in parts]))
 
 
-def field_spread_histograms(spark: SparkSession, data_dir: str, month=DEFAULT_FIELD_MONTH) -> DataFrame:
+def field_spread_histograms(spark: SparkSession, data_dir: str, month=DEFAULT_FIELD_MONTH,
+                            lenses: DataFrame | None = None) -> DataFrame:
     """Field histograms with each source bin spread evenly over fixed steps."""
-    joined = _field_histogram_rows(spark, data_dir, month)
+    joined = _field_histogram_rows(spark, data_dir, month, lenses)
     bins = joined.select("date", "client", "lens", F.inline(_bins(SPREAD_HISTOGRAMS, scale_of=lambda s: s[2])))
     bins = bins.where((F.col("end") > F.col("start")) & (F.col("density") > 0))
     # Pre-aggregate equal source bins before spreading, so the fan-out is per distinct bin, not per origin.
@@ -194,9 +201,10 @@ def field_spread_histograms(spark: SparkSession, data_dir: str, month=DEFAULT_FI
     return hist.select(*HISTOGRAM_COLUMNS)
 
 
-def field_density_histograms(spark: SparkSession, data_dir: str, month=DEFAULT_FIELD_MONTH) -> DataFrame:
+def field_density_histograms(spark: SparkSession, data_dir: str, month=DEFAULT_FIELD_MONTH,
+                             lenses: DataFrame | None = None) -> DataFrame:
     """Field histograms summing densities by source bin start, unscaled."""
-    joined = _field_histogram_rows(spark, data_dir, month)
+    joined = _field_histogram_rows(spark, data_dir, month, lenses)
     bins = joined.select("date", "client", "lens", F.inline(_bins(DENSITY_HISTOGRAMS)))
     rows = bins.select("date", "metric", "client", "lens", F.col("start").cast("double").alias("bin"), "density")
     hist = histogram(rows, ["date", "metric", "client", "lens"], "bin", weight=F.col("density"))

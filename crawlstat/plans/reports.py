@@ -83,15 +83,18 @@ def month_reports(spark: SparkSession, data_dir: str, month) -> tuple[DataFrame,
     months = T.as_months(month)
     field_months = [T.previous_month(m) for m in months]
     page = PR.report_families(spark, data_dir, months, PR.PAGE_FAMILIES, materialize=materialize)
+    # The lens tables are read by two request and four field families each.
+    request_lenses = materialize(RR.page_key_lenses(T.read(spark, data_dir, T.STAGING_PAGES), months))
+    field_lenses = materialize(FR.root_page_lenses(spark, data_dir, field_months))
     hist = [page[n] for n in PAGE_HISTOGRAM_FAMILIES] + [
-        RR.eval_js_histogram(spark, data_dir, months),
-        FR.field_spread_histograms(spark, data_dir, field_months),
-        FR.field_density_histograms(spark, data_dir, field_months),
+        RR.eval_js_histogram(spark, data_dir, months, lenses=request_lenses),
+        FR.field_spread_histograms(spark, data_dir, field_months, lenses=field_lenses),
+        FR.field_density_histograms(spark, data_dir, field_months, lenses=field_lenses),
     ]
     ts = [page[n] for n in PAGE_TIMESERIES_FAMILIES] + [
-        RR.request_rates(spark, data_dir, months),
-        FR.field_origin_shares(spark, data_dir, field_months),
-        FR.field_cwv_pass_rate(spark, data_dir, field_months),
+        RR.request_rates(spark, data_dir, months, lenses=request_lenses),
+        FR.field_origin_shares(spark, data_dir, field_months, lenses=field_lenses),
+        FR.field_cwv_pass_rate(spark, data_dir, field_months, lenses=field_lenses),
     ]
     return _union([_normal_histogram(h) for h in hist]), _union([_normal_timeseries(t) for t in ts])
 

@@ -65,8 +65,12 @@ def request_rate_columns(summary_v: Column) -> list[tuple[str, Column, Column]]:
     ]
 
 
-def request_rates(spark: SparkSession, data_dir: str, month=DEFAULT_MONTH, metrics=None) -> DataFrame:
-    """percent of requests (or header units) per crawl date, metric, client and lens."""
+def request_rates(spark: SparkSession, data_dir: str, month=DEFAULT_MONTH, metrics=None,
+                  lenses: DataFrame | None = None) -> DataFrame:
+    """percent of requests (or header units) per crawl date, metric, client and lens.
+
+    ``lenses`` may pass in the month's page key lenses when several jobs share them.
+    """
     requests = root_requests(T.read(spark, data_dir, T.STAGING_REQUESTS), month)
     parsed = requests.select(*PAGE_KEY, "url", "response_headers", J.parse("summary").alias("summary_v"))
     named = [n for n in request_rate_columns(F.col("summary_v")) if metrics is None or n[0] in metrics]
@@ -78,7 +82,8 @@ def request_rates(spark: SparkSession, data_dir: str, month=DEFAULT_MONTH, metri
         ])),
     )
     per_page = per_request.groupBy(*PAGE_KEY, "metric").agg(F.sum("num").alias("num"), F.sum("den").alias("den"))
-    lenses = page_key_lenses(T.read(spark, data_dir, T.STAGING_PAGES), month)
+    if lenses is None:
+        lenses = page_key_lenses(T.read(spark, data_dir, T.STAGING_PAGES), month)
     joined = per_page.join(lenses, list(PAGE_KEY))
     out = joined.groupBy("date", "metric", "client", "lens").agg(
         round_half_away(F.sum("num") * 100.0 / F.sum("den"), 2).alias("percent")
@@ -107,12 +112,14 @@ def eval_js_bin(summary_payload: Column) -> Column:
     return (F.round(v / 20).cast("long") * 20)
 
 
-def eval_js_histogram(spark: SparkSession, data_dir: str, month=DEFAULT_MONTH) -> DataFrame:
+def eval_js_histogram(spark: SparkSession, data_dir: str, month=DEFAULT_MONTH,
+                      lenses: DataFrame | None = None) -> DataFrame:
     """Histogram of per-request script evaluation time in 20 ms bins."""
     requests = root_requests(T.read(spark, data_dir, T.STAGING_REQUESTS), month)
     binned = requests.select(*PAGE_KEY, eval_js_bin(J.parse("payload")).alias("bin")).where(F.col("bin") >= 0)
     per_page = binned.groupBy(*PAGE_KEY, "bin").agg(F.count(F.lit(1)).alias("n"))
-    lenses = page_key_lenses(T.read(spark, data_dir, T.STAGING_PAGES), month)
+    if lenses is None:
+        lenses = page_key_lenses(T.read(spark, data_dir, T.STAGING_PAGES), month)
     joined = per_page.join(lenses, list(PAGE_KEY)).withColumn("metric", F.lit("evalJs"))
     hist = histogram(joined, ["date", "metric", "client", "lens"], "bin", weight=F.col("n"))
     return hist.select(*HISTOGRAM_COLUMNS)
