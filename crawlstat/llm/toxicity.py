@@ -26,7 +26,7 @@ IDENTITY_TERMS = (
 #: Labelled rows that the classifier is fitted on at most, and bytes of a text that can be among them.
 SAMPLE_ROWS = 10_000
 SAMPLE_BYTES = 50_000
-FEATURES = 1500
+FEATURES = 200
 _GRAM = 5
 _BITS = 20
 
