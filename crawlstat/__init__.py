@@ -13,8 +13,7 @@ Layout:
   percentiles, rates, cube stages, analyses, quality checks).
 * ``sources`` - readers, partitioned table storage, archive import, exports.
 * ``plans`` - the named jobs, each a function of ``(spark, data_dir)``.
-* ``streaming`` - an event-driven trigger that runs the monthly load when a
-  new crawl month lands.
+* ``llm`` - preparing text for training language models.
 """
 
 __version__ = "0.1.0"

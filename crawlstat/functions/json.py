@@ -34,6 +34,13 @@ def parse(text) -> Column:
     return F.try_parse_json(_col(text))
 
 
+def is_valid(text) -> Column:
+    """True for valid JSON text, repeated keys included, which a VARIANT does not take."""
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    wrapped = F.from_json(F.concat(F.lit("["), _col(text), F.lit("]")), "array<string>", strict)
+    return F.coalesce(F.size(wrapped) == 1, F.lit(False))
+
+
 def value(doc, path: str = "$") -> Column:
     """The raw VARIANT at ``path`` (SQL null when the path is absent)."""
     return F.try_variant_get(_col(doc), path, "variant")
@@ -79,13 +86,18 @@ def lax_string(doc, path: str = "$") -> Column:
     return F.when(~(t.startswith("OBJECT") | t.startswith("ARRAY")), F.try_variant_get(v, "$", "string"))
 
 
+# A cast alone would also read "1d", "NaN" or "Infinity".
+_DECIMAL = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
+
+
 def number_or_numeric_text(doc, path: str = "$") -> Column:
     """A JSON number, or JSON text that reads as a number; else null."""
     v = value(doc, path)
     t = F.schema_of_variant(v)
+    text = F.try_variant_get(v, "$", "string")
     return (
         F.when(is_number_type(t), F.try_variant_get(v, "$", "double"))
-        .when(t == "STRING", F.try_variant_get(v, "$", "string").try_cast("double"))
+        .when((t == "STRING") & text.rlike(_DECIMAL), text.try_cast("double"))
     )
 
 

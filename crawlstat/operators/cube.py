@@ -41,9 +41,6 @@ VERSION_PATTERN = r"\d+(?:\.\d+)?"
 # Field month from which responsiveness is judged by INP instead of FID.
 INP_FROM = dt.date(2024, 1, 1)
 
-# Largest country catalog joined by broadcast.
-MAX_BROADCAST_COUNTRIES = 100000
-
 VERSION_ROWS = "array<struct<technology:string,version:string>>"
 
 LAB_MEASURES = ("bytes_total", "bytes_js", "bytes_img", "accessibility", "best_practices", "performance", "seo")
@@ -70,8 +67,6 @@ def origin_vitals(country_summary: DataFrame, device_summary: DataFrame, countri
     """Field rows per geo, tier and client with vitals flags and root_page."""
     triples = [c for x in VITALS for c in V.TRIPLES[x]]
     catalog = countries.select("country_code", F.col("name").alias("geo"))
-    if countries.limit(MAX_BROADCAST_COUNTRIES + 1).count() <= MAX_BROADCAST_COUNTRIES:
-        catalog = F.broadcast(catalog)
     by_country = country_summary.join(catalog, "country_code").select("geo", "origin", "device", "rank", *triples)
     world = device_summary.select(F.lit("ALL").alias("geo"), "origin", "device", "rank", *triples)
     rows = by_country.unionByName(world)

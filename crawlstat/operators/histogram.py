@@ -15,14 +15,14 @@ from pyspark.sql import functions as F
 
 
 def shares(counts: DataFrame, keys: Sequence[str], bin_col: str = "bin", volume_col: str = "volume") -> DataFrame:
-    """Add ``pdf`` (share of the group) and ``cdf`` (running share, bins ascending, null first)."""
+    """Add ``pdf`` (share of the group) and ``cdf`` (running share, bins ascending, null first); null if the group sums to zero."""
     group = Window.partitionBy(*keys)
     running = (
         Window.partitionBy(*keys)
         .orderBy(F.col(bin_col).asc_nulls_first())
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    with_pdf = counts.withColumn("pdf", F.col(volume_col) / F.sum(volume_col).over(group))
+    with_pdf = counts.withColumn("pdf", F.try_divide(F.col(volume_col), F.sum(volume_col).over(group)))
     return with_pdf.withColumn("cdf", F.sum("pdf").over(running))
 
 

@@ -5,28 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crawlstat.operators.repair import name_set
 from crawlstat.sources.tables import CLIENTS
 
 
 def corrupt_technology_pages(pages: DataFrame, technologies: DataFrame, categories: DataFrame) -> DataFrame:
     """Distinct page URLs carrying an unknown technology, an unknown category or an empty category list."""
-    tech_names = name_set(technologies)
-    cat_names = name_set(categories)
-    if tech_names is None or cat_names is None:
-        return _corrupt_pages_by_join(pages, technologies, categories)
-
-    def corrupt(t):
-        unknown_tech = t["technology"].isNotNull() & ~t["technology"].isin(*tech_names)
-        unknown_cat = F.coalesce(F.exists(t["categories"], lambda c: c.isNotNull() & ~c.isin(*cat_names)),
-                                 F.lit(False))
-        empty = F.coalesce(F.size(t["categories"]) == 0, F.lit(False))
-        return t.isNotNull() & (unknown_tech | unknown_cat | empty)
-
-    return pages.where(F.coalesce(F.exists("technologies", corrupt), F.lit(False))).select("page").distinct()
-
-
-def _corrupt_pages_by_join(pages, technologies, categories) -> DataFrame:
     entries = pages.select("page", F.explode("technologies").alias("t")).where(F.col("t").isNotNull())
     techs = technologies.select(F.col("name").alias("tech_name")).distinct()
     cats = categories.select(F.col("name").alias("cat_name")).distinct()

@@ -7,108 +7,21 @@ affected rows, entries of unknown technologies are dropped and every kept
 entry gets its catalog categories, in catalog order; technology and info are
 kept and entry order is preserved. Other rows are unchanged.
 
-The catalog (a few thousand entries) rides along with the plan as hashed name
-and (technology, category) pair sets, so the pages are repaired in place, row
-by row, with no shuffle. The catalog size is checked first; a catalog above the bound is
-joined instead, keyed by the distinct technology arrays.
+Pages share few distinct technology arrays and fewer of those are affected. The
+distinct arrays are checked against the catalog by a join; only the affected
+ones are then joined back to the pages, as a side small enough for Spark to broadcast.
 """
 
 from __future__ import annotations
 
-import json
-from dataclasses import dataclass
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest catalog turned into a literal map; beyond it the join path is used.
-MAX_INLINE_CATALOG = 20000
-
 TECH_TYPE = "array<struct<technology:string,categories:array<string>,info:array<string>>>"
 
 
-# Separator of (technology, category) pair keys; it does not occur in names.
-PAIR_SEPARATOR = "\u0000"
-
-
-@dataclass(frozen=True)
-class InlineCatalog:
-    """A small catalog carried in the plan: hashed name and pair sets plus the category lists.
-
-    Membership tests use ``isin`` over many literals, which Spark turns into a
-    hashed set lookup; the category lists (a literal map) are read only to
-    rebuild the entries of affected rows.
-    """
-
-    names: tuple[str, ...]
-    pairs: tuple[str, ...]
-    categories: Column
-
-    def known(self, name: Column) -> Column:
-        return name.isNotNull() & name.isin(*self.names)
-
-    def pairs_with(self, name: Column, category: Column) -> Column:
-        return F.concat(name, F.lit(PAIR_SEPARATOR), category).isin(*self.pairs)
-
-
-def inline_catalog(catalog: DataFrame, limit: int = MAX_INLINE_CATALOG) -> InlineCatalog | None:
-    """The technology catalog inlined into the plan, or None above ``limit`` rows."""
-    rows = catalog.select("name", "categories").where(F.col("name").isNotNull()).limit(limit + 1).collect()
-    if len(rows) > limit:
-        return None
-    mapping = {r[0]: (list(r[1]) if r[1] is not None else None) for r in rows}
-    pairs = sorted({f"{n}{PAIR_SEPARATOR}{c}" for n, cats in mapping.items() for c in (cats or []) if c is not None})
-    return InlineCatalog(
-        names=tuple(sorted(mapping)),
-        pairs=tuple(pairs),
-        categories=F.from_json(F.lit(json.dumps(mapping)), "map<string,array<string>>"),
-    )
-
-
-def name_set(catalog: DataFrame, key: str = "name", limit: int = MAX_INLINE_CATALOG) -> tuple[str, ...] | None:
-    """The distinct names of a small catalog, or None above ``limit`` rows."""
-    rows = catalog.select(key).where(F.col(key).isNotNull()).distinct().limit(limit + 1).collect()
-    if len(rows) > limit:
-        return None
-    return tuple(sorted(r[0] for r in rows))
-
-
-def repaired_technologies(technologies: Column, catalog: InlineCatalog) -> tuple[Column, Column]:
-    """(affected, repaired technologies) for one row, given the inlined catalog."""
-
-    def known(t):
-        return catalog.known(t["technology"])
-
-    def bad(t):
-        wrong_category = F.exists(
-            t["categories"], lambda c: c.isNotNull() & ~F.coalesce(catalog.pairs_with(t["technology"], c), F.lit(False)))
-        return t["technology"].isNotNull() & (~known(t) | F.coalesce(wrong_category, F.lit(False)))
-
-    affected = F.coalesce(F.exists(technologies, bad), F.lit(False))
-    kept = F.filter(technologies, lambda t: t.isNotNull() & known(t))
-    rebuilt = F.transform(
-        kept,
-        lambda t: F.named_struct(
-            F.lit("technology"), t["technology"],
-            F.lit("categories"), F.element_at(catalog.categories, t["technology"]),
-            F.lit("info"), t["info"],
-        ),
-    )
-    repaired = F.when(affected, F.coalesce(rebuilt, F.array().cast(TECH_TYPE))).otherwise(technologies)
-    return affected, repaired
-
-
 def repair_technologies(pages: DataFrame, catalog: DataFrame) -> DataFrame:
     """Add ``affected`` and replace ``technologies`` with the repaired array."""
-    inlined = inline_catalog(catalog)
-    if inlined is not None:
-        affected, repaired = repaired_technologies(F.col("technologies"), inlined)
-        return pages.withColumn("affected", affected).withColumn("technologies", repaired.cast(TECH_TYPE))
-    return _repair_by_join(pages, catalog)
-
-
-def _repair_by_join(pages: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Join path for a catalog too large to inline: repair each distinct technology array once."""
     arrays = pages.select(F.col("technologies").alias("tech_key")).where(F.col("tech_key").isNotNull()).distinct()
     entries = arrays.select("tech_key", F.posexplode("tech_key").alias("pos", "t"))
     cat = catalog.select(F.col("name").alias("cat_name"), F.col("categories").alias("cat_categories"))
@@ -127,12 +40,12 @@ def _repair_by_join(pages: DataFrame, catalog: DataFrame) -> DataFrame:
         F.array_sort(F.collect_list(F.when(F.col("known"), F.struct(
             "pos", F.named_struct(F.lit("technology"), F.col("t.technology"), F.lit("categories"),
                                   F.col("cat_categories"), F.lit("info"), F.col("t.info")).alias("e"))))).alias("kept"),
-    ).select(
+    ).where("bad = 1").select(
         "tech_key",
-        (F.col("bad") == 1).alias("affected"),
+        F.lit(True).alias("affected"),
         F.transform("kept", lambda k: k["e"]).alias("repaired"),
     )
-    out = pages.join(fixed, F.col("technologies").eqNullSafe(F.col("tech_key")), "left")
+    out = pages.join(fixed, F.col("technologies") == F.col("tech_key"), "left")
     return out.withColumn("affected", F.coalesce("affected", F.lit(False))).withColumn(
         "technologies", F.when(F.col("affected"), F.col("repaired")).otherwise(F.col("technologies")).cast(TECH_TYPE)
     ).drop("tech_key", "repaired")

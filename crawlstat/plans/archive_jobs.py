@@ -30,20 +30,26 @@ def import_histogram_archive(spark: SparkSession, data_dir: str, paths=None) ->
     return AR.import_histograms(_archive(spark, data_dir), paths=paths)
 
 
+# Imported histograms, apart from recomputed reports: one folder for each metric, date and lens.
+IMPORTED_HISTOGRAM_TABLE = "reports/histogram_archive"
+
+
 def load_histogram_archive(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None,
                            force: bool = False, paths=None) -> DataFrame:
-    """Import archived histograms into the stored histogram table.
+    """Import archived histograms into their stored table; returns the imported rows.
 
-    A metric whose table already holds rows is skipped unless ``force``;
-    ``paths`` limits the import to a list of files, to retry failures.
+    A metric whose table already holds rows is skipped unless ``force``.
+    ``paths`` names files to retry after failures: they are always loaded,
+    and only their own metric, date and lens are replaced.
     """
     wh = warehouse or Warehouse(default_warehouse(spark))
     rows = AR.import_histograms(_archive(spark, data_dir), paths=paths)
-    if not force and wh.exists(spark, R.HISTOGRAM_TABLE):
-        filled = [r[0] for r in wh.read(spark, R.HISTOGRAM_TABLE).select("metric").distinct().collect()]
+    if not force and paths is None and wh.exists(spark, IMPORTED_HISTOGRAM_TABLE):
+        filled = [r[0] for r in wh.read(spark, IMPORTED_HISTOGRAM_TABLE).select("metric").distinct().collect()]
         rows = rows.where(~F.col("metric").isin(*filled)) if filled else rows
-    rows.select("client", "lens", "bin", "volume", "pdf", "cdf", "metric", "date").write.mode("overwrite").option(
-        "partitionOverwriteMode", "dynamic").partitionBy("metric", "date").parquet(wh.path(R.HISTOGRAM_TABLE))
+    rows.select("client", "bin", "volume", "pdf", "cdf", "metric", "date", "lens").write.mode("overwrite").option(
+        "partitionOverwriteMode", "dynamic").partitionBy("metric", "date", "lens").parquet(
+        wh.path(IMPORTED_HISTOGRAM_TABLE))
     return rows
 
 
@@ -67,7 +73,7 @@ def load_timeseries_archive(spark: SparkSession, data_dir: str, warehouse: Wareh
     rows = AR.import_timeseries(_archive(spark, data_dir), metrics)
     rows.select("client", "date", "lens", "name", "value", "metric").write.mode("overwrite").option(
         "partitionOverwriteMode", "dynamic").partitionBy("metric").parquet(wh.path(IMPORTED_TIMESERIES_TABLE))
-    return wh.read(spark, IMPORTED_TIMESERIES_TABLE)
+    return rows
 
 
 def crawl_calendar(spark: SparkSession, data_dir: str, start=None, end=None) -> DataFrame:
@@ -112,22 +118,18 @@ def _in_range(df: DataFrame, start, end) -> DataFrame:
 
 def reconcile_timeseries(spark: SparkSession, data_dir: str, start=RECONCILE_START, end=RECONCILE_END,
                          warehouse: Warehouse | None = None) -> DataFrame:
-    """Archived time-series values against the recomputed ones, value by value."""
-    wh = warehouse or Warehouse(default_warehouse(spark))
-    R.backfill_reports(spark, data_dir, start, end, wh)
-    table = _in_range(R.stored_timeseries_long(spark, wh, start, end), start, end)
+    """Archived time-series values against those that a backfill of the range stores, value by value."""
+    run = R.store_reports(spark, data_dir, R.month_range(start, end), warehouse)
     archive = _in_range(AR.import_timeseries(_archive(spark, data_dir)), start, end)
-    return Q.reconcile_timeseries(archive, table)
+    return Q.reconcile_timeseries(archive, R.timeseries_values(run.timeseries))
 
 
 def reconcile_histograms(spark: SparkSession, data_dir: str, start=RECONCILE_START, end=RECONCILE_END,
                          warehouse: Warehouse | None = None) -> DataFrame:
-    """Archived histograms against the recomputed ones, bin by bin."""
-    wh = warehouse or Warehouse(default_warehouse(spark))
-    R.backfill_reports(spark, data_dir, start, end, wh)
-    table = _in_range(wh.read(spark, R.HISTOGRAM_TABLE), start, end)
+    """Archived histograms against those that a backfill of the range stores, bin by bin."""
+    run = R.store_reports(spark, data_dir, R.month_range(start, end), warehouse)
     archive = _in_range(AR.import_histograms(_archive(spark, data_dir)), start, end)
-    return Q.reconcile_histograms(archive, table)
+    return Q.reconcile_histograms(archive, run.histograms)
 
 
 # Reference SQL (DuckDB, tables as views under their names) of the archive jobs.
@@ -349,7 +351,7 @@ WITH archived AS (
 """ + "\n  UNION ALL\n".join(
     _family_values_sql(R._for_month(sql, m), cols) for m in _RECONCILE_MONTHS
     for sql, cols in _TIMESERIES_VALUE_COLUMNS) + """
-  ) WHERE date BETWEEN DATE '2025-04-01' AND DATE '2025-06-01'
+  )
 )
 SELECT coalesce(a.metric, t.metric) AS metric, coalesce(a.lens, t.lens) AS lens,
   coalesce(a.client, t.client) AS client, coalesce(a.date, t.date) AS date, coalesce(a.name, t.name) AS name,
@@ -368,7 +370,7 @@ RECONCILE_HISTOGRAMS_SQL = _HISTOGRAM_ROWS_SQL + """
 """ + "\n  UNION ALL\n".join(
     f"SELECT metric, lens, date, client, CAST(bin AS DOUBLE) AS bin, CAST(volume AS DOUBLE) AS volume, pdf, cdf "
     f"FROM (\n{R._for_month(sql, m)}\n)" for m in _RECONCILE_MONTHS for sql in R._HISTOGRAM_FAMILY_SQL) + """
-  ) WHERE date BETWEEN DATE '2025-04-01' AND DATE '2025-06-01'
+  )
 )
 SELECT coalesce(a.metric, t.metric) AS metric, coalesce(a.lens, t.lens) AS lens, coalesce(a.date, t.date) AS date,
   coalesce(a.client, t.client) AS client, CASE WHEN a.metric IS NOT NULL THEN a.bin ELSE t.bin END AS bin,

@@ -10,7 +10,9 @@ view the latest-crawl and snapshot jobs read (``loaded_*``).
 from __future__ import annotations
 
 import datetime as dt
+import json
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +20,7 @@ from crawlstat.functions import json as J
 from crawlstat.operators import analyses as A
 from crawlstat.operators import quality as Q
 from crawlstat.operators.repair import repair_technologies as repair
+from crawlstat.session import materialize
 from crawlstat.sources import tables as T
 from crawlstat.sources.storage import Warehouse, default_warehouse
 
@@ -109,14 +112,24 @@ def repair_technologies(spark: SparkSession, data_dir: str, month=DEFAULT_MONTH)
 # Month loads --------------------------------------------------------------------------------------
 
 def _load_month(spark, loaded: DataFrame, table: str, month, warehouse: Warehouse | None) -> DataFrame:
+    """Replace the month and return its rows as computed, not as a read of files that a rerun replaces."""
     wh = warehouse or Warehouse(default_warehouse(spark))
-    wh.replace_partition(_month(loaded, month), table, month)
-    return wh.read_partition(spark, table, month).select(*loaded.columns)
+    rows = _month(loaded, month)
+    wh.replace_partition(rows, table, month)
+    return rows
 
 
-def ingest_pages_month(spark: SparkSession, data_dir: str, month=DEFAULT_MONTH,
-                       warehouse: Warehouse | None = None) -> DataFrame:
-    """Replace month ``month`` of the published pages table and return its rows."""
+def ingest_pages_month(spark: SparkSession, data_dir: str, month=DEFAULT_MONTH, warehouse: Warehouse | None = None,
+                       corrupt_threshold: int | None = None, pages_floor: int | None = None) -> DataFrame:
+    """Replace month ``month`` of the published pages table and return its rows.
+
+    With ``corrupt_threshold`` or ``pages_floor``, the load first runs that gate
+    and stops with an error if the gate returns rows.
+    """
+    if corrupt_threshold is not None and not check_corrupt_technologies(spark, data_dir, month, corrupt_threshold).isEmpty():
+        raise ValueError(f"{month}: too many pages carry corrupt technologies")
+    if pages_floor is not None and not check_pages_per_client(spark, data_dir, month, pages_floor).isEmpty():
+        raise ValueError(f"{month}: a client has too few pages")
     return _load_month(spark, loaded_pages(spark, data_dir), PAGES, month, warehouse)
 
 
@@ -132,6 +145,43 @@ def ingest_parsed_css_month(spark: SparkSession, data_dir: str, month=DEFAULT_MO
     return _load_month(spark, loaded_parsed_css(spark, data_dir), PARSED_CSS, month, warehouse)
 
 
+def _css_sizes(css: pa.Array) -> pa.Array:
+    """Rules, selectors and declarations of each stylesheet, at any depth within its list of rules."""
+    out = []
+    for text in css:
+        counts = {"rules": 0, "selectors": 0, "declarations": 0}
+        try:
+            sheet = json.loads(text.as_py() or "null")
+            todo = [sheet["stylesheet"]["rules"]]
+        except (ValueError, LookupError, TypeError, RecursionError):
+            todo = []
+        while todo:
+            node = todo.pop()
+            if isinstance(node, dict):
+                if node.get("type") == "rule":
+                    counts["rules"] += 1
+                    own = node.get("selectors")
+                    counts["selectors"] += len(own) if isinstance(own, list) else 0
+                elif node.get("type") == "declaration":
+                    counts["declarations"] += 1
+                todo.extend(node.values())
+            elif isinstance(node, list):
+                todo.extend(node)
+        out.append(counts)
+    return pa.array(out, pa.struct([(k, pa.int64()) for k in ("rules", "selectors", "declarations")]))
+
+
+def parsed_css_rules(spark: SparkSession, data_dir: str, month=DEFAULT_MONTH) -> DataFrame:
+    """How much CSS each page of the month carries: stylesheets, rules, selectors and declarations.
+
+    Blocks nest to any depth, which no path expression follows, so a small function counts them.
+    """
+    sizes = F.arrow_udf(_css_sizes, "struct<rules: long, selectors: long, declarations: long>")
+    rows = _month(loaded_parsed_css(spark, data_dir), month).select("date", "client", "page", sizes("css").alias("n"))
+    return rows.groupBy("date", "client", "page").agg(
+        F.count("*").alias("stylesheets"), *(F.sum(f"n.{k}").alias(k) for k in ("rules", "selectors", "declarations")))
+
+
 # Latest-crawl views -------------------------------------------------------------------------------
 
 def latest(published: DataFrame, today=DEFAULT_TODAY) -> DataFrame:
@@ -139,9 +189,9 @@ def latest(published: DataFrame, today=DEFAULT_TODAY) -> DataFrame:
     today = T.as_date(today)
     window = published.where(
         (F.col("date") >= F.lit(LATEST_FROM)) & (F.col("date") < F.lit(LATEST_UNTIL)) & (F.col("date") <= F.lit(today)))
-    newest = window.agg(F.max("date").alias("date")).where(
-        F.col("date") >= F.lit(today - dt.timedelta(days=LATEST_MAX_AGE_DAYS)))
-    return published.join(F.broadcast(newest), "date", "left_semi")
+    # One date, fetched first, so that the wide scan reads one month only.
+    newest = window.where(F.col("date") >= F.lit(today - dt.timedelta(days=LATEST_MAX_AGE_DAYS))).agg(F.max("date")).first()[0]
+    return published.where(F.col("date") == F.lit(newest).cast("date"))
 
 
 def latest_pages(spark: SparkSession, data_dir: str, today=DEFAULT_TODAY) -> DataFrame:
@@ -164,7 +214,7 @@ def latest_parsed_css(spark: SparkSession, data_dir: str, today=DEFAULT_TODAY) -
 def _snapshot(spark, df: DataFrame, table: str, warehouse: Warehouse | None) -> DataFrame:
     wh = warehouse or Warehouse(default_warehouse(spark))
     wh.overwrite(df, table)
-    return wh.read_snapshot(spark, table).select(*df.columns)
+    return df
 
 
 def _top_rank(df: DataFrame, month) -> DataFrame:
@@ -194,7 +244,7 @@ def top_rank_sample_parsed_css(spark: SparkSession, data_dir: str, month=DEFAULT
 def valid_json_text(text) -> F.Column:
     """The text when it is valid JSON, else the text ``null``."""
     col = F.col(text) if isinstance(text, str) else text
-    return F.when(J.parse(col).isNotNull(), col).otherwise(F.lit("null"))
+    return F.when(J.is_valid(col), col).otherwise(F.lit("null"))
 
 
 def pages_text_columns(pages: DataFrame) -> DataFrame:
@@ -251,7 +301,8 @@ def technology_churn(spark: SparkSession, data_dir: str, month=DEFAULT_MONTH) ->
 
 
 def hash_list_frame(requests: DataFrame, month, threshold: int) -> DataFrame:
-    rows = _month(requests, month).select(
+    # The type is tested before any payload is parsed.
+    rows = _month(requests, month).where(F.col("type").isin(*A.SHARED_TYPES)).select(
         "url", "type", "rank",
         J.string(J.parse("payload"), "$._body_hash").alias("body_hash"),
         J.string(J.parse("summary"), "$.method").alias("method"),
@@ -285,9 +336,10 @@ def export_hash_list_csv(spark: SparkSession, data_dir: str, month=DEFAULT_MONTH
     root = root or X.default_export_root(spark)
     rows = hash_list_frame(loaded_requests(spark, data_dir), month, threshold)
     path = X.write_single_csv(spark, rows, f"{root}/reports", "public_hash_list.csv")
-    back = spark.read.option("header", "true").schema(
+    back = spark.read.options(**X.CSV_OPTIONS).schema(
         "body_hash string, type string, num_origins bigint, traffic_weighted_score double, sample_url string"
     ).csv(path)
+    back = materialize(back)  # a later export replaces the file
     return back.select(F.lit("reports/public_hash_list.csv").alias("path"), "*")
 
 
@@ -333,9 +385,8 @@ def crawl_month_load(spark: SparkSession, data_dir: str, month=DEFAULT_MONTH, co
     if failing:
         return spark.createDataFrame([(name, None, n) for name, n in failing], "table string, client string, rows bigint")
 
-    pages = ingest_pages_month(spark, data_dir, month, wh)
-    requests = ingest_requests_month(spark, data_dir, month, wh)
-    css = ingest_parsed_css_month(spark, data_dir, month, wh)
+    for load in (ingest_pages_month, ingest_requests_month, ingest_parsed_css_month):
+        load(spark, data_dir, month, wh)
 
     published_pages = wh.read(spark, PAGES)
     published_requests = wh.read(spark, REQUESTS)
@@ -361,14 +412,14 @@ def crawl_month_load(spark: SparkSession, data_dir: str, month=DEFAULT_MONTH, co
     X.write_documents(element_popularity_document(
         wh.read_partition(spark, "reports/html_elements_popularity", month), month), root)
 
-    counts = [df.groupBy("client").count().withColumn("table", F.lit(name))
-              for name, df in (("pages", pages), ("requests", requests), ("parsed_css", css))]
+    counts = [wh.read_partition(spark, table, month).groupBy("client").count().withColumn("table", F.lit(name))
+              for name, table in (("pages", PAGES), ("requests", REQUESTS), ("parsed_css", PARSED_CSS))]
     written = counts[0].unionByName(counts[1]).unionByName(counts[2])
     expected = spark.range(1).select(
         F.explode(F.array(*[F.lit(t) for t in ("pages", "requests", "parsed_css")])).alias("table")).select(
         "table", F.explode(F.array(*[F.lit(c) for c in T.CLIENTS])).alias("client"))
-    return expected.join(written, ["table", "client"], "left").select(
-        "table", "client", F.coalesce("count", F.lit(0)).alias("rows"))
+    return materialize(expected.join(written, ["table", "client"], "left").select(
+        "table", "client", F.coalesce("count", F.lit(0)).alias("rows")))
 
 
 # Reference SQL (DuckDB) of the default-month page-count gate.

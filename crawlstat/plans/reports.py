@@ -2,16 +2,17 @@
 
 Report families are computed per month (crawl month ``m``; metrics whose id
 starts with ``crux`` use the field month ``f`` = the month before, for both
-crawl and field inputs, and are stored under ``f``). Stored reports live in
-two tables, ``reports/histogram`` and ``reports/timeseries``, partitioned by
-metric and date, so each metric's history is its own table folder
-(``metric=<id>``) and each month its own partition. A rerun replaces exactly
-the partitions of the month it computes.
+crawl and field inputs, and are stored under ``f``). Each report has a table
+of its own, ``reports/<metric>_<kind>``, with one folder for each date. A rerun
+replaces exactly the dates it computes. What a run returns never depends on
+files that a later run replaces.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,7 +27,6 @@ from crawlstat.session import materialize
 from crawlstat.sources.storage import Warehouse, default_warehouse
 
 DEFAULT_MONTH = PR.DEFAULT_MONTH
-HISTOGRAM_TABLE, TIMESERIES_TABLE = "reports/histogram", "reports/timeseries"
 
 PERCENTILES = ("p10", "p25", "p50", "p75", "p90")
 PAGE_HISTOGRAM_FAMILIES = ("weight_histograms", "timing_histograms", "savings_histograms")
@@ -106,65 +106,81 @@ def _union(parts: list[DataFrame]) -> DataFrame:
     return out
 
 
-def _store(spark, wh: Warehouse, df: DataFrame, table: str, metrics, months) -> DataFrame:
-    """Replace the run's partition of each metric and date; pairs without rows get an empty partition."""
-    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("metric", "date").parquet(
-        wh.path(table))
-    stored = wh.read(spark, table)
-    expected = {(m, report_month(m, month)) for month in months for m in metrics}
-    dates = sorted({d for _m, d in expected})
-    counts = stored.where(F.col("date").isin(*dates)).groupBy("metric", "date").count().collect()
-    have = {(r["metric"], r["date"]) for r in counts}
-    empty = df.limit(0).drop("metric", "date")
-    for m, d in sorted(expected - have):
-        empty.write.mode("overwrite").parquet(f"{wh.path(table)}/metric={m}/date={d.isoformat()}")
-    # Read again: the listing taken above predates the partitions just replaced.
-    return wh.read(spark, table)
-
-
-def store_reports(spark: SparkSession, data_dir: str, month, warehouse: Warehouse | None = None) -> DataFrame:
-    """Compute and store every report of the crawl month(s); returns run_month, date, metric, kind, rows."""
+def report_table(metric: str, kind: str) -> str:
+    return f"reports/{metric}_{kind}"
+
+
+class ReportRun(NamedTuple):
+    """Materialised reports of the run's months and the number of rows of each; independent of the stored tables."""
+
+    histograms: DataFrame
+    timeseries: DataFrame
+    rows: list[tuple[dt.date, dt.date, str, str, int]]  # crawl month, stored date, metric, kind, rows
+
+    def summary(self, spark: SparkSession) -> DataFrame:
+        return spark.createDataFrame(self.rows, "run_month date, date date, metric string, kind string, rows bigint")
+
+
+def store_reports(spark: SparkSession, data_dir: str, month, warehouse: Warehouse | None = None) -> ReportRun:
+    """Compute every report of the crawl month(s) and replace each month's date in the report's own table.
+
+    A report that has no rows this time gets an empty date, so none of an earlier run stay. Metric and
+    date are also kept inside the files, so that many tables can be read at once.
+    """
     wh = warehouse or Warehouse(default_warehouse(spark))
     months = T.as_months(month)
-    hist_df, ts_df = month_reports(spark, data_dir, months)
-    hist = _store(spark, wh, hist_df, HISTOGRAM_TABLE, HISTOGRAM_METRICS, months)
-    ts = _store(spark, wh, ts_df, TIMESERIES_TABLE, TIMESERIES_METRICS, months)
-    return _summary(spark, hist, ts, months)
-
-
-def _summary(spark, hist: DataFrame, ts: DataFrame, months) -> DataFrame:
-    expected = [(T.as_date(m), report_month(x, m), x, kind)
-                for m in months
-                for kind, metrics in (("histogram", HISTOGRAM_METRICS), ("timeseries", TIMESERIES_METRICS))
-                for x in metrics]
-    exp = spark.createDataFrame(expected, "run_month date, date date, metric string, kind string")
-    counts = hist.groupBy("metric", "date").count().withColumn("kind", F.lit("histogram")).unionByName(
-        ts.groupBy("metric", "date").count().withColumn("kind", F.lit("timeseries")))
-    return exp.join(counts, ["metric", "date", "kind"], "left").select(
-        "run_month", "date", "metric", "kind", F.coalesce("count", F.lit(0)).alias("rows"))
-
-
-def export_reports(spark: SparkSession, month, warehouse: Warehouse | None = None, root: str | None = None):
-    """Histogram files of the month and whole time-series files, from the stored tables."""
+    reports = dict(zip(("histogram", "timeseries"), map(materialize, month_reports(spark, data_dir, months))))
+    counts = {(r["metric"], r["date"], kind): r["count"]
+              for kind, df in reports.items() for r in df.groupBy("metric", "date").count().collect()}
+    rows = [(T.as_date(m), report_month(x, m), x, kind, counts.get((x, report_month(x, m), kind), 0))
+            for m in months for kind, metrics in (("histogram", HISTOGRAM_METRICS), ("timeseries", TIMESERIES_METRICS))
+            for x in metrics]
+
+    def write(row) -> None:
+        _run, date, metric, kind, _n = row
+        own = reports[kind].where((F.col("metric") == metric) & (F.col("date") == F.lit(date)))
+        own.coalesce(1).write.mode("overwrite").parquet(f"{wh.path(report_table(metric, kind))}/date={date.isoformat()}")
+
+    # Small writes that mostly wait for the file system.
+    with ThreadPoolExecutor(8) as pool:
+        list(pool.map(write, rows))
+    return ReportRun(reports["histogram"], reports["timeseries"], rows)
+
+
+def stored_reports(spark: SparkSession, warehouse: Warehouse, kind: str, schema) -> DataFrame:
+    """All stored rows of one kind of report, over all metrics."""
+    metrics = HISTOGRAM_METRICS if kind == "histogram" else TIMESERIES_METRICS
+    paths = [warehouse.path(t) for m in metrics if warehouse.exists(spark, t := report_table(m, kind))]
+    return spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(*paths)
+
+
+def export_reports(spark: SparkSession, run: ReportRun, warehouse: Warehouse | None = None, root: str | None = None):
+    """Write the run's histogram files and whole time-series files; returns both as (path, body).
+
+    Dates outside the run come from the stored tables.
+    """
     wh = warehouse or Warehouse(default_warehouse(spark))
     root = root or X.default_export_root(spark)
-    dates = sorted({report_month(m, month) for m in HISTOGRAM_METRICS})
-    hist = wh.read(spark, HISTOGRAM_TABLE).where(F.col("date").isin(*dates))
-    hist = hist.where(F.struct("metric", "date").isin(*[F.struct(F.lit(m), F.lit(report_month(m, month)))
-                                                         for m in HISTOGRAM_METRICS]))
-    hist_docs = X.histogram_documents(hist)
-    ts_docs = X.timeseries_documents(wh.read(spark, TIMESERIES_TABLE), VALUE_COLUMNS)
-    X.write_documents(hist_docs, root)
-    X.write_documents(ts_docs, root)
-    return hist_docs, ts_docs
+    own = sorted({row[1] for row in run.rows if row[3] == "timeseries"})
+    ran = {(row[2], row[1]) for row in run.rows if row[3] == "timeseries"}
+    stored = stored_reports(spark, wh, "timeseries", run.timeseries.schema)
+    # Field metrics are stored a month earlier than the others, so a date can be new for some only.
+    fresh = F.lit(False)
+    for date in own:
+        fresh = fresh | ((F.col("date") == F.lit(date)) & F.col("metric").isin(*(m for m, d in ran if d == date)))
+    series = run.timeseries.unionByName(stored.where(~fresh))
+    documents = materialize(X.histogram_documents(run.histograms)), materialize(X.timeseries_documents(series, VALUE_COLUMNS))
+    for part in documents:
+        X.write_documents(part, root)
+    return documents
 
 
 def monthly_report_run(spark: SparkSession, data_dir: str, month=DEFAULT_MONTH,
                        warehouse: Warehouse | None = None) -> DataFrame:
     """Compute, store and export every report metric of a crawl month; one row per metric and kind."""
-    summary = store_reports(spark, data_dir, month, warehouse)
-    export_reports(spark, month, warehouse)
-    return summary.select("metric", "kind", "rows")
+    run = store_reports(spark, data_dir, month, warehouse)
+    export_reports(spark, run, warehouse)
+    return run.summary(spark).select("metric", "kind", "rows")
 
 
 def month_range(start, end) -> list[dt.date]:
@@ -182,47 +198,35 @@ def backfill_reports(spark: SparkSession, data_dir: str, start=dt.date(2025, 4,
                      warehouse: Warehouse | None = None) -> DataFrame:
     """Recompute and store every metric for each month in [start, end]; rows per month, metric and kind.
 
-    All months are computed in one job with the date as a grouping key and
-    written in one commit that replaces each month's partitions, so a stopped
-    run leaves the tables as they were and a rerun rewrites the same rows;
-    nothing is appended twice and dates outside the range are untouched.
+    All months are computed in one job with the date as a grouping key. Each
+    month's date is replaced in every report's table, so a rerun rewrites the
+    same rows; dates outside the range are untouched.
     """
-    wh = warehouse or Warehouse(default_warehouse(spark))
-    summary = store_reports(spark, data_dir, month_range(start, end), wh)
-    return summary.select(F.col("run_month").alias("date"), "metric", "kind", "rows")
+    run = store_reports(spark, data_dir, month_range(start, end), warehouse)
+    return run.summary(spark).select(F.col("run_month").alias("date"), "metric", "kind", "rows")
 
 
-def stored_timeseries_long(spark: SparkSession, warehouse: Warehouse, start, end) -> DataFrame:
-    """Stored time-series values in long form: metric, lens, client, date, name, value."""
-    ts = warehouse.read(spark, TIMESERIES_TABLE).where(
-        (F.col("date") >= F.lit(T.as_date(start))) & (F.col("date") <= F.lit(T.as_date(end))))
-    parts = []
+def timeseries_values(timeseries: DataFrame) -> DataFrame:
+    """Time series in long form: metric, lens, client, date, name, value."""
+    metrics: dict[tuple[str, ...], list[str]] = {}
     for metric, cols in VALUE_COLUMNS.items():
-        rows = ts.where(F.col("metric") == metric)
-        parts.append(rows.select("metric", "lens", "client", "date", F.inline(F.array(*[
-            F.named_struct(F.lit("name"), F.lit(c), F.lit("value"), F.col(c).cast("double")) for c in cols]))))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        metrics.setdefault(cols, []).append(metric)
+    return _union([
+        timeseries.where(F.col("metric").isin(*names)).select("metric", "lens", "client", "date", F.inline(F.array(*[
+            F.named_struct(F.lit("name"), F.lit(c), F.lit("value"), F.col(c).cast("double")) for c in cols])))
+        for cols, names in metrics.items()])
 
 
 def export_histogram_documents(spark: SparkSession, data_dir: str, month=DEFAULT_MONTH,
                                warehouse: Warehouse | None = None) -> DataFrame:
     """Run the month's reports and return the histogram files written (path, body)."""
-    store_reports(spark, data_dir, month, warehouse)
-    hist_docs, _ts = export_reports(spark, month, warehouse)
-    return hist_docs
+    return export_reports(spark, store_reports(spark, data_dir, month, warehouse), warehouse)[0]
 
 
 def export_timeseries_documents(spark: SparkSession, data_dir: str, start=dt.date(2025, 4, 1),
                                 end=dt.date(2025, 6, 1), warehouse: Warehouse | None = None) -> DataFrame:
     """Backfill the range and return the whole-history time-series files written (path, body)."""
-    wh = warehouse or Warehouse(default_warehouse(spark))
-    backfill_reports(spark, data_dir, start, end, wh)
-    docs = X.timeseries_documents(wh.read(spark, TIMESERIES_TABLE), VALUE_COLUMNS)
-    X.write_documents(docs, X.default_export_root(spark))
-    return docs
+    return export_reports(spark, store_reports(spark, data_dir, month_range(start, end), warehouse), warehouse)[1]
 
 
 # Reference SQL (DuckDB, tables as views under their names): rows each metric stores for a crawl

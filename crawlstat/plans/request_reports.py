@@ -44,9 +44,12 @@ def _h3_units(headers: Column, version: Column) -> tuple[Column, Column]:
     units = F.greatest(F.coalesce(F.size(alt_svc), F.lit(0)), F.lit(1))
 
     def offers_h3(h):
-        first_line = F.regexp_extract(h["value"], r"(.*)", 1)
-        head = F.regexp_extract(first_line, r"^(.*?)(?:, [^ ]* = .*)?$", 1)
-        return F.coalesce(head.like("%h3=%") | head.like("%h3-29=%"), F.lit(False))
+        # Services are listed on the first line; a field "name = value" ends the list.
+        fields = F.split(F.get(F.split(h["value"], r"[\n\r]", 2), F.lit(0)), ", ")
+        ends = F.transform(fields, lambda f, i: F.when(
+            (i > 0) & f.contains(" = ") & ~F.substring_index(f, " = ", 1).contains(" "), i))
+        services = F.slice(fields, 1, F.coalesce(F.array_min(ends), F.size(fields)))
+        return F.coalesce(F.exists(services, lambda f: f.contains("h3=") | f.contains("h3-29=")), F.lit(False))
 
     offered = F.coalesce(F.size(F.filter(alt_svc, offers_h3)), F.lit(0))
     uses_h3 = F.coalesce(version.isin("HTTP/3", "h3", "h3-29"), F.lit(False))
@@ -177,11 +180,15 @@ H3_REQUEST_RATE_SQL = _ROOT_REQUESTS_SQL + """
   FROM units
 ), cleaned AS (
   SELECT client, lens, uses_h3,
-    regexp_extract(regexp_extract(v, '^([^\\n\\r]*)', 1), '^(.*?)(?:, [^ ]* = .*)?$', 1) AS head
+    string_split(string_split(replace(v, chr(13), chr(10)), chr(10))[1], ', ') AS fields,
+    list_min(list_filter(range(2, len(fields) + 1), lambda i: contains(fields[i], ' = ')
+      AND NOT contains(string_split(fields[i], ' = ')[1], ' '))) AS ends,
+    len(list_filter(fields[1:coalesce(ends - 1, len(fields))], lambda f: contains(f, 'h3=') OR contains(f, 'h3-29='))) > 0
+      AS offers
   FROM per_unit
 )
 SELECT DATE '2025-06-01' AS date, 'h3' AS metric, client, lens,
-  round(100.0 * count_if(coalesce(uses_h3, false) OR coalesce(head LIKE '%h3=%' OR head LIKE '%h3-29=%', false))
+  round(100.0 * count_if(coalesce(uses_h3, false) OR coalesce(offers, false))
         / count(*), 2) AS percent
 FROM cleaned GROUP BY ALL
 """

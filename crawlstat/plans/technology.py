@@ -151,9 +151,9 @@ def technology_cube_frame(spark: SparkSession, data_dir: str, month) -> DataFram
 def technology_cube(spark: SparkSession, data_dir: str, month=DEFAULT_FIELD_MONTH, warehouse=None) -> DataFrame:
     """Replace month ``month`` of the technology cube table and return its rows."""
     wh = warehouse or crawl.Warehouse(crawl.default_warehouse(spark))
-    cube = technology_cube_frame(spark, data_dir, month)
+    cube = materialize(technology_cube_frame(spark, data_dir, month))
     wh.replace_partition(cube, "reports/tech_crux", month)
-    return wh.read_partition(spark, "reports/tech_crux", month).select(*cube.columns)
+    return cube
 
 
 # Reports from a cube ------------------------------------------------------------------------------
@@ -278,7 +278,7 @@ def categories_lookup(pages: DataFrame, device_summary: DataFrame, technologies:
         F.count_distinct(F.when(F.col("client") == "desktop", F.col("root_page"))).alias("desktop"),
         F.count_distinct(F.when(F.col("client") == "mobile", F.col("root_page"))).alias("mobile"))
     members = technologies.where(F.col("technology") != "ALL").select(
-        "technology", F.col("origins.mobile").alias("mobile_origins"), F.explode("category_obj").alias("category"))
+        "technology", F.col("origins.mobile").alias("mobile_origins"), F.explode(F.array_distinct("category_obj")).alias("category"))
     lists = members.groupBy("category").agg(F.array_sort(F.collect_list(F.struct(
         (-F.col("mobile_origins")).alias("order"), F.col("technology")))).alias("members"))
     named = categories.select(F.col("name").alias("category"), "description").join(lists, "category").join(
@@ -429,7 +429,7 @@ REPORT_COLLECTIONS = (("adoption", adoption_report), ("core_web_vitals", vitals_
 
 def _docs(collection: str, df: DataFrame) -> DataFrame:
     cols = [F.date_format("date", "yyyy-MM-dd").alias("date") if c == "date" else F.col(c) for c in df.columns]
-    return df.select(F.lit(collection).alias("collection"), F.to_json(F.struct(*cols)).alias("doc"))
+    return df.select(F.lit(collection).alias("collection"), F.to_json(F.struct(*cols), {"ignoreNullFields": "false"}).alias("doc"))
 
 
 def tech_documents(reports: dict[str, DataFrame], lookups: dict[str, DataFrame]) -> DataFrame:
@@ -538,7 +538,7 @@ def field_technology_run(spark: SparkSession, data_dir: str, month=DEFAULT_FIELD
     out = counts[0]
     for c in counts[1:]:
         out = out.unionByName(c)
-    return out
+    return materialize(out)  # a rerun replaces the tables that are counted here
 
 
 def technology_cube_frame_default(spark: SparkSession, data_dir: str, month=DEFAULT_FIELD_MONTH) -> DataFrame:

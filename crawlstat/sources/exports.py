@@ -19,6 +19,9 @@ from crawlstat.sources.storage import default_warehouse
 
 EXPORTS_CONF = "spark.crawlstat.exports"
 
+# Quotes are doubled inside quoted fields, and a field may hold line breaks.
+CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "multiLine": "true"}
+
 # Value columns of each time-series shape.
 TIMESERIES_VALUES = ("p10", "p25", "p50", "p75", "p90", "num_urls", "percent", "urls")
 
@@ -47,9 +50,11 @@ def histogram_documents(histograms: DataFrame) -> DataFrame:
 
 def timeseries_documents(timeseries: DataFrame, value_columns: dict[str, tuple[str, ...]]) -> DataFrame:
     """One (path, body) per metric and lens over all dates: date ascending, then client descending."""
-    per_metric = []
+    per_metric, metrics = [], {}
     for metric, cols in value_columns.items():
-        rows = timeseries.where(F.col("metric") == metric)
+        metrics.setdefault(tuple(cols), []).append(metric)
+    for cols, names in metrics.items():
+        rows = timeseries.where(F.col("metric").isin(*names))
         obj = F.to_json(F.struct(
             "client", F.date_format("date", "yyyy_MM_dd").alias("date"),
             (F.unix_date("date").cast("long") * F.lit(86400000)).cast("string").alias("timestamp"),
@@ -102,7 +107,7 @@ def write_collections(documents: DataFrame, root: str) -> None:
 def write_single_csv(spark: SparkSession, df: DataFrame, root: str, name: str) -> str:
     """Write ``df`` with a header as the one file ``root/name`` and return its path."""
     folder = f"{root}/{name}.parts"
-    df.coalesce(1).write.mode("overwrite").option("header", "true").csv(folder)
+    df.coalesce(1).write.mode("overwrite").options(**CSV_OPTIONS).csv(folder)
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     src_dir = jvm.org.apache.hadoop.fs.Path(folder)

@@ -5,7 +5,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from crawlstat.operators import analyses as A
-from crawlstat.operators.repair import repair_technologies, _repair_by_join
+from crawlstat.operators.repair import repair_technologies
 from crawlstat.plans import crawl
 from crawlstat.sources.storage import Warehouse
 
@@ -24,7 +24,7 @@ def test_repair_drops_unknown_and_restores_categories(spark):
         ([("jQuery", [], ["3.7"])],),  # known with an empty list: not affected
         (None,),
     ], f"technologies {TECH}")
-    for fn in (repair_technologies, _repair_by_join):
+    for fn in (repair_technologies,):
         got = fn(pages, catalog(spark)).select("affected", "technologies").collect()
         rows = sorted([(r.affected, None if r.technologies is None else [tuple(t) for t in r.technologies])
                        for r in got], key=str)

@@ -71,7 +71,6 @@ def test_calendar(spark):
 
 def test_archive_loads_skip_filled_metrics_and_replace_series(spark, make_dir, scratch):
     from crawlstat.plans import archive_jobs as AJ
-    from crawlstat.plans import reports as R
     from crawlstat.sources.storage import Warehouse
 
     # made-up archive files for the test
@@ -86,7 +85,13 @@ def test_archive_loads_skip_filled_metrics_and_replace_series(spark, make_dir, s
     assert AJ.load_histogram_archive(spark, d, wh).count() == 1
     assert AJ.load_histogram_archive(spark, d, wh).count() == 0  # the metric is already filled
     assert AJ.load_histogram_archive(spark, d, wh, force=True).count() == 1
-    assert wh.read(spark, R.HISTOGRAM_TABLE).count() == 1
+    assert wh.read(spark, AJ.IMPORTED_HISTOGRAM_TABLE).count() == 1
+    # Retrying one file keeps the metric's other lenses.
+    more = [files[0] | {"path": f"reports/{lens}2016_01_01/bytesTotal.json"} for lens in ("", "top1k/", "drupal/")]
+    wider = make_dir(report_archive=more)
+    assert AJ.load_histogram_archive(spark, wider, wh, force=True).count() == 3
+    assert AJ.load_histogram_archive(spark, wider, wh, paths=[more[1]["path"]]).count() == 1
+    assert wh.read(spark, AJ.IMPORTED_HISTOGRAM_TABLE).count() == 3
     series = AJ.load_timeseries_archive(spark, d, wh)
     assert [(r.metric, r.name, r.value) for r in series.collect()] == [("bytesTotal", "p50", 3.0)]
     assert AJ.load_timeseries_archive(spark, d, wh).count() == 1  # replaced, not appended

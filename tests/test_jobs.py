@@ -1,8 +1,10 @@
 """Whole jobs on the smallest bundled data: writes, reruns and agreement of nested and flat reports."""
 
 import datetime as dt
+import json
 
 import duckdb
+import pytest
 from pyspark.sql import functions as F
 
 from crawlstat.plans import crawl, reports, technology
@@ -49,13 +51,42 @@ def test_field_run_reports_agree(spark, data_root, scratch):
 def test_backfill_replaces_only_its_months(spark, data_root, scratch):
     data = f"{data_root}/sf0.001"
     wh = Warehouse(f"{scratch}/wh-backfill")
-    outside = spark.createDataFrame([("desktop", "all", 1.0, 1.0, 1.0, 1.0)],
-                                    "client string, lens string, bin double, volume double, pdf double, cdf double")
-    outside.write.parquet(f"{wh.path(reports.HISTOGRAM_TABLE)}/metric=bytesTotal/date=2024-01-01")
-    first = {(r.date, r.metric, r.kind): r.rows
-             for r in reports.backfill_reports(spark, data, "2025-05-01", "2025-06-01", wh).collect()}
+    schema = "client string, lens string, bin double, volume double, pdf double, cdf double, metric string, date date"
+    table = wh.path(reports.report_table("bytesTotal", "histogram"))
+    for date in (dt.date(2024, 1, 1), dt.date(2025, 6, 1)):
+        outside = spark.createDataFrame([("desktop", "old", 1.0, 1.0, 1.0, 1.0, "bytesTotal", date)], schema)
+        outside.write.parquet(f"{table}/date={date}")
+    # A report that has no input this time loses the rows of an earlier run.
+    stale = wh.path(reports.report_table("cruxInp", "histogram")) + "/date=2025-04-01"
+    spark.createDataFrame([("desktop", "old", 1.0, 1.0, 1.0, 1.0, "cruxInp", dt.date(2025, 4, 1))], schema).write.parquet(stale)
+    result = reports.backfill_reports(spark, data, "2025-05-01", "2025-06-01", wh)
+    other = reports.export_timeseries_documents(spark, data, "2025-06-01", "2025-06-01", wh)
     again = {(r.date, r.metric, r.kind): r.rows
              for r in reports.backfill_reports(spark, data, "2025-05-01", "2025-06-01", wh).collect()}
+    # Results stay readable after later runs have replaced the files of theirs.
+    first = {(r.date, r.metric, r.kind): r.rows for r in result.collect()}
     assert first == again and len(first) == 2 * 111
-    kept = wh.read(spark, reports.HISTOGRAM_TABLE).where(F.col("date") == dt.date(2024, 1, 1)).count()
-    assert kept == 1
+    stored = wh.read(spark, reports.report_table("bytesTotal", "histogram"))
+    assert [r.date for r in stored.where("lens = 'old'").collect()] == [dt.date(2024, 1, 1)]
+    assert spark.read.parquet(stale).where("lens = 'old'").count() == 0
+
+    # Time-series files: the whole history, dates ascending, clients descending.
+    bodies = {r.path: json.loads(r.body) for r in other.collect()}
+    pages = bodies["reports/numUrls.json"]
+    assert [(p["date"], p["client"]) for p in pages] == [(d, c) for d in ("2025_05_01", "2025_06_01") for c in ("mobile", "desktop")]
+    assert set(pages[0]) == {"client", "date", "timestamp", "urls"} and pages[0]["timestamp"] == "1746057600000"
+    assert {f"reports/{m}.json" for m in reports.VALUE_COLUMNS} >= {p for p in bodies if p.count("/") == 1}
+
+
+def test_loads_stay_readable_after_a_rerun(spark, data_root, scratch):
+    data, wh = f"{data_root}/sf0.001", Warehouse(f"{scratch}/wh-rerun")
+    for job in (crawl.ingest_parsed_css_month, crawl.top_rank_sample_pages, technology.technology_cube):
+        first = job(spark, data, warehouse=wh)
+        assert job(spark, data, warehouse=wh).count() == len(first.collect())
+
+
+def test_page_load_stops_at_a_gate(spark, data_root, scratch):
+    data, wh = f"{data_root}/sf0.001", Warehouse(f"{scratch}/wh-gate")
+    with pytest.raises(ValueError, match="too few pages"):
+        crawl.ingest_pages_month(spark, data, warehouse=wh, pages_floor=10**9)
+    assert not wh.exists(spark, crawl.PAGES)
