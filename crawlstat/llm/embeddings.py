@@ -24,7 +24,9 @@ from crawlstat.session import materialize
 THRESHOLD = 0.9
 BLOCK_ROWS = 4096
 _RADII = (1.0, 0.5, 0.25, 0.125)
+#: Pairs of vectors compared at a time, and children of two nodes from which a matrix product pays.
 _PAIRS = 1 << 20
+_LARGE = 1 << 14
 
 
 def cover(x: np.ndarray) -> list[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
@@ -60,9 +62,27 @@ def cover(x: np.ndarray) -> list[tuple[np.ndarray, np.ndarray, np.ndarray, np.nd
     return levels
 
 
+def _near(x: np.ndarray, reach_x: np.ndarray, y: np.ndarray, reach_y: np.ndarray, most: float) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of nodes that may hold vectors within ``most`` of each other, by their centres' inner product.
+
+    Single precision errs on the side of keeping a pair. Single vectors and wide nodes are compared
+    apart, so that one limit for each row decides almost all pairs.
+    """
+    found = []
+    for group in (np.flatnonzero(reach_y <= 0.05), np.flatnonzero(reach_y > 0.05)):
+        if len(group):
+            product = x @ y[group].T
+            limit = 1 - (most + reach_x + reach_y[group].max()) ** 2 / 2 - 1e-5
+            i, j = np.divmod(np.flatnonzero(product >= limit.astype(np.float32)[:, None]), len(group))
+            keep = product[i, j] >= 1 - (most + reach_x[i] + reach_y[group[j]]) ** 2 / 2 - 1e-5
+            found.append((i[keep], group[j[keep]]))
+    return np.concatenate([i for i, _ in found]), np.concatenate([j for _, j in found])
+
+
 def tree_pairs(x: np.ndarray, left: list, y: np.ndarray, right: list, threshold: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Arrays (i, j) of all pairs with cosine ``threshold`` or more, from vectors and their trees."""
     most = sqrt(max(0.0, 2 - 2 * threshold)) + 1e-6
+    rough_x, rough_y = x.astype(np.float32), y.astype(np.float32)
     todo = [(0, np.array([0]), np.array([0]))]
     while todo:
         level, a, b = todo.pop()
@@ -71,20 +91,31 @@ def tree_pairs(x: np.ndarray, left: list, y: np.ndarray, right: list, threshold:
             keep = cosine >= threshold
             yield a[keep], b[keep]
             continue
-        (ca, ra, child_a, at_a), (cb, rb, child_b, at_b) = left[level], right[level]
-        below = len(left) > level + 1
-        for i in np.unique(a):
-            mine, theirs = child_a[at_a[i] : at_a[i + 1]], np.concatenate([child_b[at_b[j] : at_b[j + 1]] for j in b[a == i]])
-            for part in np.array_split(mine, max(1, len(mine) * len(theirs) // _PAIRS)):
-                reach_a = left[level + 1][1][np.searchsorted(left[level + 1][0], part)] if below else np.zeros(len(part))
-                reach_b = right[level + 1][1][np.searchsorted(right[level + 1][0], theirs)] if below else np.zeros(len(theirs))
-                far = np.maximum(0, 2 - 2 * (x[part] @ y[theirs].T)) > (most + reach_a[:, None] + reach_b) ** 2
-                u, v = np.nonzero(~far)
-                u, v = part[u], theirs[v]
-                if below:
-                    u, v = np.searchsorted(left[level + 1][0], u), np.searchsorted(right[level + 1][0], v)
-                if len(u):
-                    todo.append((level + 1, u, v))
+        (_, _, child_a, at_a), (_, _, child_b, at_b) = left[level], right[level]
+        if level + 1 < len(left):
+            (below_a, reach_a, _, _), (below_b, reach_b, _, _) = left[level + 1], right[level + 1]
+        else:  # single vectors
+            below_a, below_b, reach_a, reach_b = np.arange(len(x)), np.arange(len(y)), np.zeros(len(x)), np.zeros(len(y))
+        wide, deep = at_a[a + 1] - at_a[a], at_b[b + 1] - at_b[b]
+        large = wide * deep > _LARGE
+        for i, j in zip(a[large], b[large]):
+            theirs = np.searchsorted(below_b, child_b[at_b[j] : at_b[j + 1]])
+            for part in np.array_split(child_a[at_a[i] : at_a[i + 1]], -(-int(at_a[i + 1] - at_a[i]) * len(theirs) // _PAIRS)):
+                mine = np.searchsorted(below_a, part)
+                u, v = _near(rough_x[part], reach_a[mine], rough_y[below_b[theirs]], reach_b[theirs], most)
+                todo.append((level + 1, mine[u], theirs[v]))
+        # All pairs of small nodes at once, in runs of bounded size.
+        a, b, wide, deep = a[~large], b[~large], wide[~large], deep[~large]
+        run = np.cumsum(wide * deep) // _PAIRS
+        for k in np.unique(run):
+            i, j, n, m = (z[run == k] for z in (a, b, wide, deep))
+            size = n * m
+            at, m = np.arange(size.sum()) - np.repeat(np.cumsum(size) - size, size), np.repeat(m, size)
+            u = np.searchsorted(below_a, child_a[np.repeat(at_a[i], size) + at // m])
+            v = np.searchsorted(below_b, child_b[np.repeat(at_b[j], size) + at % m])
+            product = np.einsum("nd,nd->n", rough_x[below_a[u]], rough_y[below_b[v]])
+            keep = product >= 1 - (most + reach_a[u] + reach_b[v]) ** 2 / 2 - 1e-5
+            todo.append((level + 1, u[keep], v[keep]))
 
 
 def near_duplicates(vectors: DataFrame, threshold: float = THRESHOLD, block_rows: int = BLOCK_ROWS) -> DataFrame:
