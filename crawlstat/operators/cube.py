@@ -14,15 +14,16 @@ Stages:
   ``K = (geo, client, rank, technology, version)``.
 
 Tiers overlap, so the tier is expanded on the field side and each measure is
-aggregated per tier; partial aggregation and mergeable quantile sketches keep
-the hot ``ALL`` keys from collecting in one task.
+aggregated per tier, except audits, which are counted per set of tiers first.
+Partial aggregation and mergeable quantile sketches keep the hot ``ALL`` keys
+from collecting in one task.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crawlstat.functions import json as J
@@ -137,11 +138,16 @@ def origin_lab_means(facts: DataFrame) -> DataFrame:
 
 
 def cube_rows(lab: DataFrame, vitals: DataFrame) -> DataFrame:
-    return lab.join(vitals, ["client", "root_page"])
+    """The lab side joined to the field side. ``counts`` marks one field row per geography, tier, client
+    and origin, so that origins are counted without a distinct after the join."""
+    same = Window.partitionBy("client", "root_page", "geo", "rank").orderBy("root_page")
+    # Dealt by the join's keys, the field rows are neither moved for the marks nor again for the join.
+    marked = vitals.repartition("client", "root_page").withColumn("counts", F.row_number().over(same) == 1)
+    return lab.join(marked, ["client", "root_page"])
 
 
 def adoption_aggs() -> list[Column]:
-    return [F.count_distinct("root_page").alias("origins")]
+    return [F.count_if("counts").alias("origins")]
 
 
 def vitals_aggs() -> list[Column]:
@@ -204,10 +210,18 @@ def passed_audits_of(lh: Column) -> Column:
 
 
 def audit_pass_rows(facts: DataFrame, vitals: DataFrame) -> DataFrame:
-    """Per K, category and id: distinct origins passing the audit on a page using the technology."""
+    """Per K, category and id: distinct origins passing the audit on a page using the technology.
+
+    Pages are reduced to origins before they meet the field data. An origin meets one row per
+    geography, with all its tiers; tiers are told apart only after counting.
+    """
     passed = facts.select("client", "page", "root_page", F.explode("audits").alias("a")) \
         .select("client", "page", "root_page", "a.category", "a.id").distinct()
     tv = facts.select("client", "page", F.inline("pairs")).distinct()
-    joined = passed.join(tv, ["client", "page"]).join(vitals.select("geo", "rank", "client", "root_page"),
-                                                       ["client", "root_page"])
-    return joined.groupBy(*KEY, "category", "id").agg(F.count_distinct("root_page").alias("pass_origins"))
+    origins = passed.join(tv, ["client", "page"]).select(
+        "client", "root_page", "technology", "version", "category", "id").distinct()
+    tiers = vitals.groupBy("client", "root_page", "geo").agg(F.array_sort(F.collect_set("rank")).alias("tiers"))
+    counted = origins.join(tiers, ["client", "root_page"]).groupBy(
+        "geo", "client", "tiers", "technology", "version", "category", "id").agg(F.count("*").alias("n"))
+    return counted.withColumn("rank", F.explode("tiers")).groupBy(*KEY, "category", "id").agg(
+        F.sum("n").alias("pass_origins"))

@@ -4,9 +4,10 @@
 ``operators.documents``) and projects one narrow row per page: the crawl
 date, client, page, lens array and one numeric column per metric value that
 the requested families need. Every family then aggregates from that table:
-the metrics are unpivoted into ``(metric, value)`` rows, the lens array is
-exploded, and one grouped aggregate over ``(date, metric, client, lens[,
-bin])`` produces every report of the family. Partial aggregation runs before
+the metrics are unpivoted into ``(metric, value)`` rows, and one grouped
+aggregate over ``(date, metric, client, lens[, bin])`` produces every report
+of the family. Counts and rates are summed per set of lenses before the lens
+array is exploded. Partial aggregation runs before
 the shuffle, so the shuffled data is one row per group and bin per task, not
 per page, and several months are computed in the same job with the date as a
 grouping key.
@@ -77,10 +78,17 @@ def histogram_family(values: DataFrame, specs, bin_type: str = "double") -> Data
         if not s.keep_null_bin:
             kept = kept & b.isNotNull()
         items.append(F.when(kept, F.named_struct(F.lit("metric"), F.lit(s.metric), F.lit("bin"), b)))
-    rows = values.select(
-        "date", "client", F.explode("lenses").alias("lens"), F.inline(F.array_compact(F.array(*items)))
-    )
-    return histogram(rows, list(KEYS), "bin")
+    rows = values.select("date", "client", "lenses", F.inline(F.array_compact(F.array(*items))))
+    return histogram(_per_lens(rows, ["metric", "bin"], n=F.count("*")), list(KEYS), "bin", weight="n")
+
+
+def _per_lens(rows: DataFrame, keys: Sequence[str], **sums: Column) -> DataFrame:
+    """``sums`` per date, client, set of lenses and ``keys``, one row for each lens of the set.
+
+    Pages share few sets of lenses, so what is repeated for each lens are group sums, not pages.
+    """
+    grouped = rows.groupBy("date", "client", "lenses", *keys).agg(*[c.alias(name) for name, c in sums.items()])
+    return grouped.withColumn("lens", F.explode("lenses")).drop("lenses")
 
 
 def _lookup(specs, attr) -> Column:
@@ -127,8 +135,9 @@ def rate_family(values: DataFrame, metrics: Sequence[str], places: int = 2) -> D
     for m in metrics:
         n, d = rate_columns(m)
         items.append(F.named_struct(F.lit("metric"), F.lit(m), F.lit("num"), F.col(n), F.lit("den"), F.col(d)))
-    rows = values.select("date", "client", F.explode("lenses").alias("lens"), F.inline(F.array(*items)))
-    agg = rows.groupBy(*KEYS).agg(F.sum("num").alias("num"), F.sum("den").alias("den"))
+    rows = values.select("date", "client", "lenses", F.inline(F.array(*items)))
+    per_lens = _per_lens(rows, ["metric"], num=F.sum("num"), den=F.sum("den"))
+    agg = per_lens.groupBy(*KEYS).agg(F.sum("num").alias("num"), F.sum("den").alias("den"))
     return agg.where(F.col("den") > 0).select(
         *KEYS,
         F.col("num").alias("num_urls"),
@@ -148,5 +157,5 @@ def distinct_page_rate(values: DataFrame, metric: str, flag: str) -> DataFrame:
 
 def page_counts(values: DataFrame, metric: str) -> DataFrame:
     """Number of page rows per date, client and lens."""
-    return values.select("date", "client", F.explode("lenses").alias("lens")).groupBy(
-        "date", "client", "lens").agg(F.count(F.lit(1)).alias("urls")).withColumn("metric", F.lit(metric))
+    return _per_lens(values, [], n=F.count("*")).groupBy("date", "client", "lens").agg(
+        F.sum("n").alias("urls")).withColumn("metric", F.lit(metric))
