@@ -26,24 +26,28 @@ IDENTITY_TERMS = (
 #: Labelled rows that the classifier is fitted on at most, and bytes of a text that can be among them.
 SAMPLE_ROWS = 10_000
 SAMPLE_BYTES = 50_000
-FEATURES = 200
+FEATURES = 400
+#: A sequence that a text holds once, twice and three times or more counts as one, two and three features.
+REPEATS = 3
 _GRAM = 5
 _BITS = 20
 
 
 class Model(NamedTuple):
-    slots: np.ndarray  # of each hashed letter sequence, or -1
+    slots: np.ndarray  # of each hashed letter sequence and repeat, or -1
     weights: np.ndarray
     bias: float
 
 
 def _grams(text: str | None) -> np.ndarray:
-    """Hashed runs of five bytes of the lower-cased words, one space between them."""
+    """Hashed runs of five bytes of the lower-cased words, one space between them, each with how often it repeats."""
     joined = b" ".join((text or "").encode().translate(words.ALNUM).split())
     data = np.frombuffer(b" " + joined + b" ", np.uint8).astype(np.uint64)
     n = max(0, len(data) - _GRAM + 1)
     code = sum((data[k : k + n] << np.uint64(8 * k) for k in range(_GRAM)), np.zeros(n, np.uint64))
-    return ((code * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - _BITS)).astype(np.int64)
+    grams, count = np.unique((code * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - _BITS), return_counts=True)
+    again = [(grams[count > k] + np.uint64(k * 0x9E3779B1)) % np.uint64(1 << _BITS) for k in range(REPEATS)]
+    return np.unique(np.concatenate(again)).astype(np.int64)
 
 
 def swapped(text: str) -> str:
@@ -54,7 +58,7 @@ def swapped(text: str) -> str:
 
 def fit(texts: list[str | None], toxic: np.ndarray, fairness: float = 10.0, ridge: float = 1.0) -> Model:
     """Newton's method for the logistic loss, a ridge term and the squared change of score under swaps."""
-    grams = [np.unique(_grams(t)) for t in texts]
+    grams = [_grams(t) for t in texts]
     total = max(1, len(texts))
     n1 = max(1, toxic.sum())
     n0 = max(1, total - n1)
