@@ -23,13 +23,8 @@ def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 
 def one_of_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies.
-
-    Of rows that repeat that id, one stays. Rows without id can't stand for a group and go if it has others.
-    """
-    found = simhash.near_duplicates(docs).where("doc_id <=> component_id").select("doc_id").distinct()
-    kept = docs.select(*COLUMNS).join(found.withColumnRenamed("doc_id", "kept"), F.col("doc_id").eqNullSafe(F.col("kept")), "left_semi")
-    return kept.dropDuplicates(["doc_id"])
+    """Keep one document of each group of near copies, the one with the smallest id if any has one."""
+    return simhash.one_of_each(docs.select(*COLUMNS))
 
 
 def no_benchmark_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -111,6 +111,14 @@ def linked_fingerprints(codes: DataFrame, distance: int = DISTANCE) -> DataFrame
     return alike.select("members").mapInArrow(search, "a long, b long").distinct()
 
 
+def _members(first: DataFrame, distance: int) -> DataFrame:
+    """(fingerprint, first, component) from distinct fingerprints; the component is its smallest fingerprint."""
+    component = connected_components(linked_fingerprints(first, distance))
+    return first.join(component, first.fingerprint == component.node, "left").select(
+        "fingerprint", "first", F.coalesce("component", "fingerprint").alias("component")
+    )
+
+
 def near_duplicates(documents: DataFrame, shingle: int = SHINGLE, distance: int = DISTANCE) -> DataFrame:
     """(doc_id, fingerprint, component_id): documents linked by fingerprints within ``distance`` bits.
 
@@ -121,17 +129,29 @@ def near_duplicates(documents: DataFrame, shingle: int = SHINGLE, distance: int
     """
     own = documents.select("doc_id", fingerprints("text", shingle).alias("fingerprint"))
     own = materialize(own)
-    first = own.groupBy("fingerprint").agg(F.min("doc_id").alias("first"))
-    component = connected_components(linked_fingerprints(first, distance))
-    member = first.join(component, first.fingerprint == component.node, "left").select(
-        "fingerprint", "first", F.coalesce("component", "fingerprint").alias("component")
-    )
+    member = _members(own.groupBy("fingerprint").agg(F.min("doc_id").alias("first")), distance)
     smallest = member.groupBy("component").agg(F.min("first").alias("component_id"))
     return own.join(member.join(smallest, "component").select("fingerprint", "component_id"), "fingerprint").select(
         "doc_id", "fingerprint", "component_id"
     )
 
 
+def one_of_each(documents: DataFrame, shingle: int = SHINGLE, distance: int = DISTANCE) -> DataFrame:
+    """One row of each group of near copies: the smallest doc_id, and of rows that share it the smallest hash.
+
+    Groups are told apart by their texts alone, so groups without ids or with the same id each keep a
+    row. Rows without id come last.
+    """
+    # Two hashes of the whole row, so that different rows without id don't meet by chance.
+    rest = [c for c in documents.columns if c != "doc_id"]
+    place = F.struct(F.isnull("doc_id").alias("missing"), F.coalesce("doc_id", F.lit(0)).alias("id"), *(F.xxhash64(F.lit(k), *rest).alias(f"hash{k}") for k in (0, 1)))
+    placed = documents.withColumn("_place", place)
+    own = materialize(placed.select("_place", fingerprints("text", shingle).alias("fingerprint")))
+    member = _members(own.groupBy("fingerprint").agg(F.min("_place").alias("first")), distance)
+    kept = member.groupBy("component").agg(F.min("first").alias("_place")).select("_place")
+    return placed.join(kept, "_place", "left_semi").dropDuplicates(["_place"]).drop("_place")
+
+
 def near_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprint in hexadecimal and component of every document."""
     found = near_duplicates(spark.read.parquet(f"{data_dir}/documents.parquet"))

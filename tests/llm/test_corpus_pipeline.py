@@ -20,3 +20,10 @@ def test_stages(spark, documents, tmp_path):
     assert {r.text for r in docs.collect() if r.doc_id == 4} == {"the nation [secret]"}
     result = corpus_pipeline.run(spark, str(tmp_path))
     assert {r.doc_id for r in result.collect()} <= {1, 4, 7, None}
+
+
+def test_each_group_of_near_copies_keeps_one_document(spark, documents):
+    prose = {c: " ".join(f"{c}{i}" for i in range(200)) for c in "abcdef"}
+    rows = [(None, prose["a"]), (None, prose["a"]), (None, prose["b"]), (7, prose["c"]), (7, prose["d"]), (7, prose["d"]), (8, prose["d"]), (None, prose["e"]), (9, prose["e"]), (None, prose["f"], "en"), (None, prose["f"], "de")]
+    got = corpus_pipeline.one_of_near_copies(spark, documents(rows), "").collect()
+    assert sorted((r.text[0], r.doc_id) for r in got) == [("a", None), ("b", None), ("c", 7), ("d", 7), ("e", 9), ("f", None)]
