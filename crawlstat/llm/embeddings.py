@@ -145,6 +145,8 @@ def near_duplicates(vectors: DataFrame, threshold: float = THRESHOLD, block_rows
 
     def search(rows: pa.Table) -> pa.Table:
         """Links of each vector between two blocks, or in one, and one vector that stands for those it reaches."""
+        if len(rows) == 1 and rows["block"][0].as_py() != rows["other"][0].as_py():  # the other block has no vectors of this length
+            return pa.table({name: pa.array([], pa.int64()) for name in ("first", "links", "root")})
         (ids, copies, x, left), (others, more, y, right) = (pickle.loads(rows["tree"][k].as_py()) for k in (0, -1))
         nodes = np.concatenate([ids, others])
         links, root = np.zeros(len(nodes), np.int64), np.arange(len(nodes))

@@ -22,3 +22,13 @@ def test_matches_brute_force(spark):
     for size in (4096, 90):
         assert {r.vec_id: (r.n_links, r.component_id) for r in near_duplicates(frame, block_rows=size).collect()} == want
     assert near_duplicates(frame.limit(0)).count() == 0
+
+
+def test_links_of_rare_lengths_count_once(spark):
+    rng = np.random.default_rng(2)
+    rows = [(i, rng.normal(size=8).tolist()) for i in range(300)]
+    # Two linked vectors of each length; some pairs lie in one block and the other blocks have none.
+    rows += [(1000 + 2 * n + k, [1.0] * n + [k / 10]) for n in range(10, 40) for k in (0, 1)]
+    frame = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    got = {r.vec_id: (r.n_links, r.component_id) for r in near_duplicates(frame, block_rows=90).collect()}
+    assert got == brute_force(rows)
