@@ -1,7 +1,7 @@
 """Look up hashed keys of text shards in tables spread over the cluster.
 
 A corpus has far too many words or word windows for one row each. Documents are therefore dealt
-into shards of a bounded number of bytes by a hash of their id. A shard asks about its distinct
+into shards of a bounded number of bytes by a hash of their id and text, which spreads rows without id too. A shard asks about its distinct
 keys in packed arrays, one row for each bucket of the key space; a bucket sees the keys of all
 shards together and answers each request in the order of its keys. Repeated keys of a shard count
 once, so a passage that fills a third of the corpus costs a bucket one key for each shard.
@@ -26,7 +26,7 @@ def shard(documents: DataFrame, shard_bytes: int = SHARD_BYTES) -> tuple[DataFra
     """(doc_id, text, shard) and the number of key buckets that suits the corpus."""
     size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n = size // shard_bytes + 1
-    own = F.pmod(F.xxhash64("doc_id"), F.lit(n)).alias("shard")
+    own = F.pmod(F.xxhash64("doc_id", "text"), F.lit(n)).alias("shard")
     return documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), own), size // BUCKET_BYTES + 1
 
 

@@ -54,3 +54,16 @@ def test_a_row_without_id_comes_last(documents):
 
 def test_empty_table(documents):
     assert repeated_passages(documents([])).count() == 0
+
+
+def test_rows_without_id_are_spread_over_shards(documents, monkeypatch):
+    monkeypatch.setattr(exchange.shard, "__defaults__", (3000,))
+    rng = random.Random(6)
+    shared = [" ".join(rng.choices("abcdefgh", k=20)) for _ in range(6)]
+    rows = [(i if i % 3 else None, f"{rng.choice(shared)} w{i} {rng.choice(shared)}") for i in range(300)]
+    frame = documents(rows)
+    sizes = [r["count"] for r in exchange.shard(frame)[0].where("doc_id is null").groupBy("shard").count().collect()]
+    assert len(sizes) > 3 and max(sizes) < 60
+    last = 10**6
+    want = brute_force([(last if i is None else i, t) for i, t in rows], 13)
+    assert result(repeated_passages(frame)) == sorted(((None if i == last else i, *rest) for i, *rest in want), key=repr)
