@@ -29,8 +29,8 @@ NOTICES = (
     Notice("apache", "licensed under the apache license version 2 0"),
     Notice("gpl", "licensed under the gnu general public license version 3"),
     Notice("bsd", "redistribution and use in source and binary forms with or without modification are permitted"),
-    Notice("cc-by-nc", "licensed under cc by nc 4 0"),
-    Notice("cc-by-sa", "licensed under cc by sa 4 0"),
+    Notice("cc-by-nc", "licensed under cc by nc 4 0", True),
+    Notice("cc-by-sa", "licensed under cc by sa 4 0", True),
     Notice("all-rights-reserved", "all rights reserved", True),
 )
 

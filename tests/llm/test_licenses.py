@@ -36,3 +36,9 @@ def test_matches_brute_force(documents):
         got = {(m["notice"], k) for m in r.matches for k in (m["places"] if NOTICES[m["notice"]].phrase else [None])}
         assert (r.n_words, got) in [brute_force(t) for i, t in rows if i == r.doc_id]
     assert len(PHRASES) == 3 and license_notices(documents([])).count() == 0
+
+
+def test_notices_that_differ_in_one_word_are_told_apart(documents):
+    rows = [(1, "Licensed under CC BY-NC 4.0."), (2, "Licensed under CC BY-SA 4.0.")]
+    got = {r.doc_id: [NOTICES[m["notice"]].label for m in r.matches] for r in license_notices(documents(rows)).collect()}
+    assert got == {1: ["cc-by-nc"], 2: ["cc-by-sa"]}
