@@ -14,12 +14,12 @@ COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep documents whose language is likelier than not; those without letters have none.
+    """Keep documents whose language is likelier than not; those without letters, or in a language that too few declare, have none.
 
     The lang column is what the document declares, and its source takes the place of a host.
     """
     found = language.identify(docs.select(*COLUMNS, F.col("lang").alias("declared"), F.col("source").alias("host")))
-    return found.where("probability >= 0.5").select(*COLUMNS)
+    return found.where((F.col("probability") >= 0.5) & (F.col("language") != language.UNKNOWN)).select(*COLUMNS)
 
 
 def one_of_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -4,6 +4,8 @@ The text itself, the language that its markup or metadata declares and the addre
 each say something. Their likelihoods are multiplied. What an address says is learnt by counting the
 declared languages of its host, domain and suffix; each level is smoothed towards the wider one, so that a
 host with few pages follows its domain.
+
+The languages are those that the rows themselves declare. Texts that fit none of them are of an unknown language.
 """
 
 from __future__ import annotations
@@ -17,7 +19,12 @@ from pyspark.sql import functions as F
 
 from crawlstat.llm import words
 
-LANGUAGES = ("de", "en", "es", "fr")
+#: The class of texts in none of the languages, and its share before any evidence.
+UNKNOWN, UNKNOWN_SHARE = "und", 0.01
+#: Codes that name no language.
+NO_LANGUAGE = ("mis", "mul", UNKNOWN, "zxx")
+#: Rows that must declare a language before its letter sequences can be learnt.
+LEAST_ROWS = 5
 #: Chance that a declared language is right.
 DECLARED_RIGHT = 0.9
 #: Rows of the wider level that count as much as a host's own.
@@ -25,15 +32,23 @@ SMOOTHING = 10.0
 #: Letter sequences count as at most so many independent ones.
 MOST_EVIDENCE = 100
 _GRAMS = 1 << 13
+#: Digits are in no language.
+_LETTERS = bytes(0x20 if chr(b).isdigit() and b < 0x80 else b for b in words.ALNUM)
 
 
 def _grams(text: str | None) -> np.ndarray:
     """Hashed runs of three bytes of the lower-cased words."""
-    data = np.frombuffer(b" ".join((text or "").encode().translate(words.ALNUM).split()), np.uint8).astype(np.int64)
+    data = np.frombuffer(b" ".join((text or "").encode().translate(_LETTERS).split()), np.uint8).astype(np.int64)
     return (data[:-2] * 31 * 31 + data[1:-1] * 31 + data[2:]) % _GRAMS if len(data) > 2 else data[:0]
 
 
-def profiles(texts: DataFrame, languages: tuple[str, ...] = LANGUAGES) -> np.ndarray:
+def declared_languages(rows: DataFrame) -> tuple[str, ...]:
+    """All codes of two or three letters that enough rows declare."""
+    counts = rows.where(F.col("declared").rlike("^[a-z]{2,3}$") & ~F.col("declared").isin(*NO_LANGUAGE)).groupBy("declared").count()
+    return tuple(sorted(r["declared"] for r in counts.where(F.col("count") >= LEAST_ROWS).collect()))
+
+
+def profiles(texts: DataFrame, languages: tuple[str, ...]) -> np.ndarray:
     """Log-probability of each letter sequence by language, from all (text, declared) rows."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -53,7 +68,10 @@ def profiles(texts: DataFrame, languages: tuple[str, ...] = LANGUAGES) -> np.nda
 
 
 def _text_evidence(logs: np.ndarray) -> Column:
-    """Log-likelihood of the text in each language; null if it has no letter sequences."""
+    """Log-likelihood of the text in each language, then in an unknown one; null if it has no letter sequences.
+
+    In an unknown language all letter sequences are equally likely.
+    """
     logs = logs.astype(np.float32)
 
     @F.arrow_udf("array<double>")
@@ -61,13 +79,17 @@ def _text_evidence(logs: np.ndarray) -> Column:
         out = []
         for text in texts:
             grams = _grams(text.as_py())
-            out.append((logs[:, grams].mean(axis=1) * min(len(grams), MOST_EVIDENCE)).tolist() if len(grams) else None)
+            if len(grams):
+                fit = logs[:, grams].mean(axis=1)
+                out.append((np.append(fit, -np.log(_GRAMS)) * min(len(grams), MOST_EVIDENCE)).tolist())
+            else:
+                out.append(None)
         return pa.array(out, pa.list_(pa.float64()))
 
     return of(F.col("text"))
 
 
-def host_priors(rows: DataFrame, languages: tuple[str, ...] = LANGUAGES) -> DataFrame:
+def host_priors(rows: DataFrame, languages: tuple[str, ...]) -> DataFrame:
     """(host, prior): share of each language on a host, smoothed over its domain, its suffix and all rows."""
     counts = [F.count_if(F.col("declared") == name).alias(f"n{i}") for i, name in enumerate(languages)]
     level = rows.groupBy("host").agg(*counts)
@@ -91,23 +113,28 @@ def host_priors(rows: DataFrame, languages: tuple[str, ...] = LANGUAGES) -> Data
     return joined.select("host", shares("own", shares("domain_n", shares("suffix_n", shares("all_n", everywhere)))).alias("prior"))
 
 
-def identify(rows: DataFrame, languages: tuple[str, ...] = LANGUAGES) -> DataFrame:
-    """``rows`` with the likeliest of ``languages`` and its probability.
+def identify(rows: DataFrame, languages: tuple[str, ...] | None = None) -> DataFrame:
+    """``rows`` with the likeliest language and its probability; ``languages`` are those that rows declare.
 
     Reads the columns text, declared (a language code) and host; a null in one of them is no evidence.
+    A text that fits no language is ``UNKNOWN``, for which a code outside ``languages`` speaks too.
     Without any letters in the text, language is null and probability 0, whatever the rest says.
     Existing columns language and probability are replaced.
     """
     declared = F.lower(F.substring_index("declared", "-", 1))
     rows = rows.drop("language", "probability").withColumn("declared", declared)
-    priors = host_priors(rows, languages).select(F.col("host").alias("_host"), "prior")
+    languages = declared_languages(rows) if languages is None else languages
+    classes = (*languages, UNKNOWN)
+    priors = host_priors(rows, languages).select(F.col("host").alias("_host"), "prior") if languages else rows.select(F.col("host").alias("_host"), F.array().cast("array<double>").alias("prior")).distinct()
     rows = rows.withColumn("_text", _text_evidence(profiles(rows, languages)))
-    wrong = (1 - DECLARED_RIGHT) / max(1, len(languages) - 1)
-    claims = [F.when(F.col("declared").isin(*languages), F.when(F.col("declared") == name, DECLARED_RIGHT).otherwise(wrong)).otherwise(1.0) for name in languages]
-    logs = [F.get("_text", F.lit(i)) + F.log(F.get("prior", F.lit(i))) + F.log(claim) for i, claim in enumerate(claims)]
+    wrong = (1 - DECLARED_RIGHT) / max(1, len(classes) - 1)
+    claimed = F.when(F.col("declared").isin(*languages), F.col("declared")).when(~F.col("declared").isin(*NO_LANGUAGE), UNKNOWN)
+    claims = [F.when(claimed == name, DECLARED_RIGHT).when(claimed.isNotNull(), wrong).otherwise(1.0) for name in classes]
+    shares = [*(F.get("prior", F.lit(i)) * (1 - UNKNOWN_SHARE) for i in range(len(languages))), F.lit(UNKNOWN_SHARE)]
+    logs = [F.get("_text", F.lit(i)) + F.log(share) + F.log(claim) for i, (share, claim) in enumerate(zip(shares, claims))]
     joined = rows.join(priors, F.col("host").eqNullSafe(F.col("_host"))).withColumn("_log", F.array(*logs))
     best = F.array_max("_log")
-    language = F.get(F.array(*map(F.lit, languages)), (F.array_position("_log", best) - 1).cast("int"))
+    language = F.get(F.array(*map(F.lit, classes)), (F.array_position("_log", best) - 1).cast("int"))
     chance = 1 / F.aggregate("_log", F.lit(0.0), lambda a, x: a + F.exp(x - best))
     return joined.withColumn("language", language).withColumn("probability", F.coalesce(chance, F.lit(0.0))).drop("_host", "_text", "_log", "prior")
 

@@ -1,6 +1,6 @@
 import random
 
-from crawlstat.llm.language import host_priors, identify
+from crawlstat.llm.language import UNKNOWN, host_priors, identify
 
 SYLLABLES = {"de": "sch ung keit ein der", "en": "the ing tion ble of", "es": "ción ado que los ía", "fr": "eau eux les aire é"}
 
@@ -28,6 +28,17 @@ def test_evidence_is_fused(spark):
 
 def test_host_priors_follow_the_wider_level(spark):
     rows = [("a.x.de", "de")] * 50 + [("b.x.de", "en")] + [("c.y.fr", "fr")] * 50
-    prior = {r.host: r.prior for r in host_priors(spark.createDataFrame(rows, "host string, declared string")).collect()}
+    prior = {r.host: r.prior for r in host_priors(spark.createDataFrame(rows, "host string, declared string"), ("de", "en", "es", "fr")).collect()}
     assert prior["b.x.de"][0] > 0.7 and prior["c.y.fr"][3] > 0.8
     assert all(abs(sum(p) - 1) < 1e-9 for p in prior.values())
+
+
+def test_languages_come_from_the_rows_and_others_are_unknown(spark):
+    rng = random.Random(5)
+    polish = ["wczoraj", "wieczorem", "miasto", "długo", "szczęście", "rzeka"]
+    rows = [(i, text(rng, name), name) for i, name in enumerate(["de", "en", "fr"] * 40)]
+    rows += [(200 + i, " ".join(rng.choices(polish, k=20)), "pl") for i in range(40)]
+    rows += [(300, "Вчера вечером мы долго гуляли по старому городу", None), (301, "昨天晚上我们在老城里走了很久", "zh"), (302, " ".join(polish), None)]
+    got = {r.id: r for r in identify(spark.createDataFrame(rows, "id long, text string, declared string").selectExpr("*", "string(null) host")).collect()}
+    assert sum(got[i].language == declared for i, _, declared in rows[:160]) >= 158
+    assert [got[i].language for i in (300, 301, 302)] == [UNKNOWN, UNKNOWN, "pl"]
