@@ -105,8 +105,10 @@ class PairCounter:
         return total
 
 
-#: One counter in each Python worker, which keeps what it remembers from task to task.
-_counter = lru_cache(maxsize=1)(PairCounter)
+@lru_cache(maxsize=1)
+def _counter(definition: str) -> PairCounter:
+    """The counter of a Python worker, which keeps what it remembers from task to task."""
+    return PairCounter(definition)
 
 
 def n_tokens(text: Column | str, definition: str) -> Column:
