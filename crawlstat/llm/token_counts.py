@@ -20,8 +20,8 @@ from tokenizers import Tokenizer
 
 TOKENIZER = "word_bpe_49k.json"
 LIMIT = 2048
-#: Words and word parts whose counts a Python worker remembers, and the longest that it does.
-REMEMBERED, LONGEST = 1 << 19, 64
+#: Runs and words whose counts a Python worker remembers from text to text, and the longest that it does.
+REMEMBERED, LONGEST = 1 << 19, 256
 
 _RUN = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -39,7 +39,7 @@ class PairCounter:
         self.rank = {tuple(m.split(" ") if isinstance(m, str) else m): i for i, m in enumerate(model["merges"])}
         self.known, self.end = set(model["vocab"]), model.get("end_of_word_suffix") or ""
         self.tokenizer = Tokenizer.from_str(definition)
-        if self._pieces("a \n b") != self._pieces("a") + self._pieces("b"):
+        if [piece for piece, _ in self._pieces("a \n b")] != ["a", "b"]:
             raise ValueError("the tokenizer keeps white space, so words can't be counted one by one")
         # Strings of special tokens stand for one token each wherever they occur; longer ones win.
         special = sorted((t.content for t in self.tokenizer.get_added_tokens_decoder().values()), key=len, reverse=True)
@@ -47,9 +47,10 @@ class PairCounter:
         self.runs: dict[str, int] = {}
         self.pieces: dict[str, int] = {}
 
-    def _pieces(self, text: str) -> list[str]:
+    def _pieces(self, text: str) -> list[tuple[str, tuple[int, int]]]:
+        """The words that the tokenizer splits a text into, each with its place."""
         normal = self.tokenizer.normalizer.normalize_str(text) if self.tokenizer.normalizer else text
-        return [piece for piece, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(normal)]
+        return self.tokenizer.pre_tokenizer.pre_tokenize_str(normal)
 
     def merged(self, piece: str) -> int:
         """Tokens of one piece, by merging its pairs in order of rank, leftmost first."""
@@ -76,32 +77,37 @@ class PairCounter:
                 heappush(heap, (new, h))
         return count
 
-    def _run(self, run: str) -> int:
-        """Tokens of a run of characters without white space."""
-        total = len(self.special.findall(run))
-        for text in self.special.split(run) if total else [run]:
-            for piece in self._pieces(text) if text else ():
-                if (n := self.pieces.get(piece)) is None:
-                    n = self.merged(piece)
-                    self._remember(self.pieces, piece, n)
-                total += n
-        return total
-
-    @staticmethod
-    def _remember(counts: dict[str, int], key: str, n: int) -> None:
-        if len(key) <= LONGEST:
-            if len(counts) >= REMEMBERED:
-                counts.clear()
-            counts[key] = n
+    def _plain(self, runs: list[str]) -> None:
+        """Count runs that hold neither white space of any kind nor special tokens, all in one pass."""
+        counts, at, end = [0] * len(runs), -1, -1
+        for piece, (start, after) in self._pieces(" ".join(runs)):
+            at += start != end  # pieces of one run touch
+            end = after
+            if (n := self.pieces.get(piece)) is None:
+                n = self.pieces[piece] = self.merged(piece)
+            counts[at] += n
+        self.runs.update(zip(runs, counts))
+
+    def _odd(self, run: str) -> int:
+        """Tokens of a run that may hold special tokens or white space outside ASCII."""
+        texts = self.special.split(run)
+        return len(texts) - 1 + sum(self.merged(piece) for text in texts if text for piece, _ in self._pieces(text))
 
     def count(self, text: str | None) -> int:
         """Tokens of a whole text; null has none."""
-        total, known = 0, self.runs.get
-        for run in _RUN.findall(text or ""):
-            if (n := known(run)) is None:
-                n = self._run(run)
-                self._remember(self.runs, run, n)
-            total += n
+        runs = _RUN.findall(text or "")
+        if new := {*runs}.difference(self.runs):
+            odd = {r for r in new if r.split() != [r] or self.special.search(r)}
+            self._plain([*(new - odd)])
+            self.runs.update((r, self._odd(r)) for r in odd)
+        total = sum(map(self.runs.__getitem__, runs))
+        for known in (self.runs, self.pieces):
+            if len(known) > REMEMBERED:
+                known.clear()
+        for run in new:
+            if len(run) > LONGEST:
+                self.runs.pop(run, None)
+                self.pieces.clear()
         return total
 
 
