@@ -20,7 +20,7 @@ from crawlstat.llm.tables import stored
 LEAST_DOCS = 30
 TOP = 50
 #: Rows of one group in the comparison of all sources, about.
-GROUP_ROWS = 1 << 20
+GROUP_ROWS = 1 << 16
 #: The filter of chunks has so many 64-bit rows at most and is broadcast; when full it only saves less.
 FILTER_ROWS = 1 << 18
 
@@ -29,7 +29,11 @@ _GROUP = ("lang", "source")
 
 def _named(documents: DataFrame) -> DataFrame:
     own = documents.select(*(F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in ("lang", "source", "text")))
-    return own.select("lang", "source", F.split("text", r"[\x20\x09-\x0D]+", -1).alias("chunks"))
+    text = F.col("text")
+    for space in "\t\n\x0b\f\r":
+        text = F.replace(text, F.lit(space), F.lit(" "))
+    # Splitting at a single character needs no pattern; the empty chunks between two spaces have no terms.
+    return own.select("lang", "source", F.split(text, " ", -1).alias("chunks"))
 
 
 def terms(text: Column) -> Column:
