@@ -9,14 +9,14 @@ Stages:
 * ``origin_lab_means`` - mean lab weight and scores per client, origin,
   technology and version (the lab side). Pages are reduced to one row per
   origin and technology version before they meet the field data.
-* ``cube_rows`` - the lab side joined to the field side on client and origin;
-  every cube measure is an aggregate of these rows per key
-  ``K = (geo, client, rank, technology, version)``.
-
-Tiers overlap, so the tier is expanded on the field side and each measure is
-aggregated per tier, except audits, which are counted per set of tiers first.
-Partial aggregation and mergeable quantile sketches keep the hot ``ALL`` keys
-from collecting in one task.
+* ``cube_measures`` - the lab side joined to the field side on client and origin
+  and aggregated per key ``K = (geo, client, rank, technology, version)``.
+* ``audit_pass_rows`` - origins that pass each lab audit per key.
+
+Tiers overlap: a site in the top 1k is in every tier. Field rows therefore keep
+the set of their tiers. Counts, sums of bits and quantile sketches are built once for
+each set and merged per tier afterwards, so no row is repeated for a tier before it is
+aggregated. Partial aggregation keeps the hot ``ALL`` keys from collecting in one task.
 """
 
 from __future__ import annotations
@@ -28,7 +28,6 @@ from pyspark.sql import functions as F
 
 from crawlstat.functions import json as J
 from crawlstat.functions import vitals as V
-from crawlstat.operators.percentiles import ACCURACY
 
 KEY = ("geo", "client", "rank", "technology", "version")
 VITALS = ("fid", "cls", "lcp", "fcp", "ttfb", "inp")
@@ -46,6 +45,13 @@ VERSION_ROWS = "array<struct<technology:string,version:string>>"
 
 LAB_MEASURES = ("bytes_total", "bytes_js", "bytes_img", "accessibility", "best_practices", "performance", "seo")
 
+# Size of the quantile sketches: groups of up to so many origins have exact medians, larger ones a
+# rank error of 0.4 % in 99 of 100 cases.
+SKETCH_SIZE = 800
+
+#: Audits in one bit set.
+AUDIT_BITS = 64
+
 
 def tiers_of(rank: Column) -> Column:
     """Array of the tier labels a rank falls within, always ending with 'ALL'."""
@@ -64,8 +70,8 @@ def classify(field: DataFrame, month) -> DataFrame:
     return field.withColumns(cols)
 
 
-def origin_vitals(country_summary: DataFrame, device_summary: DataFrame, countries: DataFrame, month) -> DataFrame:
-    """Field rows per geo, tier and client with vitals flags and root_page."""
+def origin_flags(country_summary: DataFrame, device_summary: DataFrame, countries: DataFrame, month) -> DataFrame:
+    """Field rows per geo and client with vitals flags, root_page and the set of their tiers."""
     triples = [c for x in VITALS for c in V.TRIPLES[x]]
     catalog = countries.select("country_code", F.col("name").alias("geo"))
     by_country = country_summary.join(catalog, "country_code").select("geo", "origin", "device", "rank", *triples)
@@ -76,24 +82,34 @@ def origin_vitals(country_summary: DataFrame, device_summary: DataFrame, countri
     flagged = classify(rows, month)
     flags = [f"{k}_{x}" for x in VITALS for k in ("any", "good")] + ["good_cwv"]
     return flagged.select(
-        "geo", F.explode(tiers_of(F.col("rank"))).alias("rank"), "client",
-        F.concat("origin", F.lit("/")).alias("root_page"), *flags,
-    )
+        "geo", tiers_of(F.col("rank")).alias("tiers"), "client", F.concat("origin", F.lit("/")).alias("root_page"), *flags)
+
+
+def origin_vitals(flags: DataFrame) -> DataFrame:
+    """One row for each tier of a field row."""
+    return flags.select("geo", F.explode("tiers").alias("rank"), *[c for c in flags.columns if c not in ("geo", "tiers")])
+
+
+def row_identity(df: DataFrame) -> Column:
+    """A hash of all columns of a row, nulls and their places included."""
+    flat = [F.col(f.name) if f.dataType.typeName() not in ("array", "map", "struct") else F.to_json(f.name, {"ignoreNullFields": "false"})
+            for f in df.schema]
+    return F.xxhash64(*[F.isnull(c) for c in df.columns], *flat)
 
 
 def page_facts(pages: DataFrame) -> DataFrame:
     """One narrow row per distinct page row: keys, its (technology, version) pairs, the lab
-    values and the audits it passes. Exact repeats of a page row count once.
+    values and the audits it passes. Only rows that repeat in every column count once.
 
     Every lab-side stage of the cube reads this table, so the page documents
     are parsed once per month however many stages use them.
     """
     narrow = pages.select(
-        "client", "page", "root_page", "wptid", "rank", "is_root_page", "technologies",
+        row_identity(pages).alias("row"), "client", "page", "root_page", "technologies",
         J.parse("summary").alias("_s"), J.parse("lighthouse").alias("_l"),
     )
     return narrow.select(
-        "client", "page", "root_page", "wptid", "rank", "is_root_page",
+        "row", "client", "page", "root_page",
         version_pairs(F.col("technologies")).alias("pairs"),
         J.integral("_s", "$.bytesTotal").alias("bytes_total"),
         J.integral("_s", "$.bytesJS").alias("bytes_js"),
@@ -137,27 +153,32 @@ def origin_lab_means(facts: DataFrame) -> DataFrame:
         *[F.avg(m).alias(m) for m in LAB_MEASURES])
 
 
-def cube_rows(lab: DataFrame, vitals: DataFrame) -> DataFrame:
-    """The lab side joined to the field side. ``counts`` marks one field row per geography, tier, client
-    and origin, so that origins are counted without a distinct after the join."""
-    same = Window.partitionBy("client", "root_page", "geo", "rank").orderBy("root_page")
+def cube_measures(lab: DataFrame, flags: DataFrame, counts: dict[str, Column], medians: bool = False) -> DataFrame:
+    """The named counts, and the lab medians if wanted, of the lab side joined to the field side per key.
+
+    ``counts`` are conditions on the joined rows. ``first`` marks one field row per geography, client and
+    origin, the one with most tiers, so that origins are counted without a distinct after the join.
+    """
+    same = Window.partitionBy("client", "root_page", "geo").orderBy(F.desc(F.size("tiers")))
     # Dealt by the join's keys, the field rows are neither moved for the marks nor again for the join.
-    marked = vitals.repartition("client", "root_page").withColumn("counts", F.row_number().over(same) == 1)
-    return lab.join(marked, ["client", "root_page"])
+    marked = flags.repartition("client", "root_page").withColumn("first", F.row_number().over(same) == 1)
+    built = [F.count_if(c).alias(n) for n, c in counts.items()]
+    merged = [F.sum(n).alias(n) for n in counts]
+    if medians:
+        built += [F.kll_sketch_agg_double(F.col(m).cast("double"), SKETCH_SIZE).alias(m) for m in LAB_MEASURES]
+        merged += [F.kll_merge_agg_double(m, SKETCH_SIZE).alias(m) for m in LAB_MEASURES]
+    sets = lab.join(marked, ["client", "root_page"]).groupBy("geo", "client", "tiers", "technology", "version").agg(*built)
+    keyed = sets.withColumn("rank", F.explode("tiers")).groupBy(*KEY).agg(*merged)
+    return keyed.select(*KEY, *counts, *(median_columns() if medians else []))
 
 
-def adoption_aggs() -> list[Column]:
-    return [F.count_if("counts").alias("origins")]
+def adoption_counts() -> dict[str, Column]:
+    return {"origins": F.col("first")}
 
 
-def vitals_aggs() -> list[Column]:
-    aggs = [F.count_if(F.col(f"good_{x}")).alias(f"origins_with_good_{x}") for x in VITALS]
-    aggs += [F.count_if(F.col(f"any_{x}")).alias(f"origins_with_any_{x}") for x in VITALS]
-    aggs += [
-        F.count_if(F.col("good_cwv")).alias("origins_with_good_cwv"),
-        F.count_if(F.col("any_lcp") & F.col("any_cls")).alias("origins_eligible_for_cwv"),
-    ]
-    return aggs
+def vitals_counts() -> dict[str, Column]:
+    counts = {f"origins_with_{kind}_{x}": F.col(f"{kind}_{x}") for kind in ("good", "any") for x in VITALS}
+    return counts | {"origins_with_good_cwv": F.col("good_cwv"), "origins_eligible_for_cwv": F.col("any_lcp") & F.col("any_cls")}
 
 
 def pct_good_cwv() -> Column:
@@ -165,18 +186,13 @@ def pct_good_cwv() -> Column:
                   F.col("origins_with_good_cwv") / F.col("origins_eligible_for_cwv"))
 
 
-def median_aggs() -> list[Column]:
+def median_columns() -> list[Column]:
+    """Medians from the merged sketches; a sketch without values has none."""
     def med(c):
-        return F.percentile_approx(F.col(c), F.lit(0.5), ACCURACY)
-    return [
-        med("accessibility").cast("decimal(38,9)").alias("median_accessibility"),
-        med("best_practices").cast("decimal(38,9)").alias("median_best_practices"),
-        med("performance").cast("decimal(38,9)").alias("median_performance"),
-        med("seo").cast("decimal(38,9)").alias("median_seo"),
-        F.round(med("bytes_total")).cast("bigint").alias("median_bytes_total"),
-        F.round(med("bytes_js")).cast("bigint").alias("median_bytes_js"),
-        F.round(med("bytes_img")).cast("bigint").alias("median_bytes_images"),
-    ]
+        return F.when(F.kll_sketch_get_n_double(c) > 0, F.kll_sketch_get_quantile_double(c, F.lit(0.5)))
+    scores = [med(c).cast("decimal(38,9)").alias(f"median_{c}") for c in ("accessibility", "best_practices", "performance", "seo")]
+    return scores + [F.round(med(c)).cast("bigint").alias(f"median_{n}") for c, n in (
+        ("bytes_total", "bytes_total"), ("bytes_js", "bytes_js"), ("bytes_img", "bytes_images"))]
 
 
 def passed_audits(lighthouse_text: Column) -> Column:
@@ -209,19 +225,30 @@ def passed_audits_of(lh: Column) -> Column:
     return F.flatten(F.filter(per_category, lambda a: a.isNotNull()))
 
 
-def audit_pass_rows(facts: DataFrame, vitals: DataFrame) -> DataFrame:
+def audit_numbers(facts: DataFrame) -> DataFrame:
+    """(category, id, word, bit): the audits that some page passes, numbered. They are the few checks of the lab tool."""
+    audits = facts.select(F.inline("audits")).distinct()
+    number = F.row_number().over(Window.partitionBy(F.lit(0)).orderBy("category", "id")) - 1
+    return audits.select("category", "id", F.floor(number / AUDIT_BITS).cast("int").alias("word"), (number % AUDIT_BITS).alias("bit"))
+
+
+def audit_pass_rows(facts: DataFrame, flags: DataFrame) -> DataFrame:
     """Per K, category and id: distinct origins passing the audit on a page using the technology.
 
-    Pages are reduced to origins before they meet the field data. An origin meets one row per
-    geography, with all its tiers; tiers are told apart only after counting.
+    A page's passed audits are a few words of bits. They are combined per origin and technology version before
+    they meet the field data, and each bit is summed per set of tiers; only the sums are spread over audits and tiers.
     """
-    passed = facts.select("client", "page", "root_page", F.explode("audits").alias("a")) \
-        .select("client", "page", "root_page", "a.category", "a.id").distinct()
-    tv = facts.select("client", "page", F.inline("pairs")).distinct()
-    origins = passed.join(tv, ["client", "page"]).select(
-        "client", "root_page", "technology", "version", "category", "id").distinct()
-    tiers = vitals.groupBy("client", "root_page", "geo").agg(F.array_sort(F.collect_set("rank")).alias("tiers"))
-    counted = origins.join(tiers, ["client", "root_page"]).groupBy(
-        "geo", "client", "tiers", "technology", "version", "category", "id").agg(F.count("*").alias("n"))
-    return counted.withColumn("rank", F.explode("tiers")).groupBy(*KEY, "category", "id").agg(
-        F.sum("n").alias("pass_origins"))
+    numbers = audit_numbers(facts)
+    mask = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("bit"))
+    passed = facts.select("client", "page", "root_page", F.inline("audits")).join(numbers, ["category", "id"]).groupBy(
+        "client", "page", "root_page", "word").agg(F.bit_or(mask).alias("passed"))
+    versions = facts.select("client", "page", F.inline("pairs")).distinct()
+    origins = passed.join(versions, ["client", "page"]).groupBy(
+        "client", "root_page", "technology", "version", "word").agg(F.bit_or("passed").alias("passed"))
+    # Tiers are nested, so the longest set of an origin's rows holds the others.
+    tiers = flags.groupBy("client", "root_page", "geo").agg(F.max_by("tiers", F.size("tiers")).alias("tiers"))
+    bits = [F.sum(F.shiftrightunsigned("passed", b).bitwiseAND(F.lit(1))).alias(f"b{b}") for b in range(AUDIT_BITS)]
+    sums = origins.join(tiers, ["client", "root_page"]).groupBy("geo", "client", "tiers", "technology", "version", "word").agg(*bits)
+    each = sums.select("geo", "client", "tiers", "technology", "version", "word", F.posexplode(F.array(*[f"b{b}" for b in range(AUDIT_BITS)])).alias("bit", "n"))
+    named = each.where("n > 0").join(numbers, ["word", "bit"]).withColumn("rank", F.explode("tiers"))
+    return named.groupBy(*KEY, "category", "id").agg(F.sum("n").alias("pass_origins"))

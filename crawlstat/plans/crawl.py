@@ -70,8 +70,13 @@ def load_parsed_css(staging: DataFrame) -> DataFrame:
     return staging.where(T.known_client()).select(*CSS_COLUMNS)
 
 
-def loaded_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load_pages(T.read(spark, data_dir, T.STAGING_PAGES), T.read(spark, data_dir, T.TECHNOLOGY_CATALOG))
+def loaded_pages(spark: SparkSession, data_dir: str, *months) -> DataFrame:
+    """Loaded pages of the given months.
+
+    The repair scans the staged pages twice, so the months are chosen before it, for both scans.
+    """
+    staging = T.read(spark, data_dir, T.STAGING_PAGES).where(F.col("date").isin(*map(T.as_date, months)))
+    return load_pages(staging, T.read(spark, data_dir, T.TECHNOLOGY_CATALOG))
 
 
 def loaded_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,7 +135,7 @@ def ingest_pages_month(spark: SparkSession, data_dir: str, month=DEFAULT_MONTH,
         raise ValueError(f"{month}: too many pages carry corrupt technologies")
     if pages_floor is not None and not check_pages_per_client(spark, data_dir, month, pages_floor).isEmpty():
         raise ValueError(f"{month}: a client has too few pages")
-    return _load_month(spark, loaded_pages(spark, data_dir), PAGES, month, warehouse)
+    return _load_month(spark, loaded_pages(spark, data_dir, month), PAGES, month, warehouse)
 
 
 def ingest_requests_month(spark: SparkSession, data_dir: str, month=DEFAULT_MONTH,
@@ -184,19 +189,23 @@ def parsed_css_rules(spark: SparkSession, data_dir: str, month=DEFAULT_MONTH) ->
 
 # Latest-crawl views -------------------------------------------------------------------------------
 
-def latest(published: DataFrame, today=DEFAULT_TODAY) -> DataFrame:
-    """Rows of the greatest date in [2025-01-01, 2099-01-01) not after ``today``, if at most 61 days old."""
+def latest_date(published: DataFrame, today=DEFAULT_TODAY) -> dt.date | None:
+    """The greatest date in [2025-01-01, 2099-01-01) not after ``today``, if at most 61 days old."""
     today = T.as_date(today)
     window = published.where(
         (F.col("date") >= F.lit(LATEST_FROM)) & (F.col("date") < F.lit(LATEST_UNTIL)) & (F.col("date") <= F.lit(today)))
-    # One date, fetched first, so that the wide scan reads one month only.
-    newest = window.where(F.col("date") >= F.lit(today - dt.timedelta(days=LATEST_MAX_AGE_DAYS))).agg(F.max("date")).first()[0]
-    return published.where(F.col("date") == F.lit(newest).cast("date"))
+    return window.where(F.col("date") >= F.lit(today - dt.timedelta(days=LATEST_MAX_AGE_DAYS))).agg(F.max("date")).first()[0]
+
+
+def latest(published: DataFrame, today=DEFAULT_TODAY) -> DataFrame:
+    """Rows of the latest date. It is fetched first, so that the wide scan reads one month only."""
+    return published.where(F.col("date") == F.lit(latest_date(published, today)).cast("date"))
 
 
 def latest_pages(spark: SparkSession, data_dir: str, today=DEFAULT_TODAY) -> DataFrame:
     """Published pages of the most recent crawl date, if recent enough."""
-    return latest(loaded_pages(spark, data_dir), today)
+    newest = latest_date(T.read(spark, data_dir, T.STAGING_PAGES).where(T.known_client()), today)
+    return loaded_pages(spark, data_dir, *([newest] if newest else []))
 
 
 def latest_requests(spark: SparkSession, data_dir: str, today=DEFAULT_TODAY) -> DataFrame:
@@ -224,7 +233,7 @@ def _top_rank(df: DataFrame, month) -> DataFrame:
 def top_rank_sample_pages(spark: SparkSession, data_dir: str, month=DEFAULT_MONTH,
                           warehouse: Warehouse | None = None) -> DataFrame:
     """Snapshot of the month's published pages with rank bucket at most 10000."""
-    return _snapshot(spark, _top_rank(loaded_pages(spark, data_dir), month), "sample_data/pages_10k", warehouse)
+    return _snapshot(spark, _top_rank(loaded_pages(spark, data_dir, month), month), "sample_data/pages_10k", warehouse)
 
 
 def top_rank_sample_requests(spark: SparkSession, data_dir: str, month=DEFAULT_MONTH,
@@ -260,7 +269,7 @@ def pages_text_columns(pages: DataFrame) -> DataFrame:
 def pages_as_text(spark: SparkSession, data_dir: str, month=DEFAULT_MONTH,
                   warehouse: Warehouse | None = None) -> DataFrame:
     """Snapshot of the month's published pages with every JSON document as JSON text."""
-    df = pages_text_columns(_month(loaded_pages(spark, data_dir), month))
+    df = pages_text_columns(loaded_pages(spark, data_dir, month))
     return _snapshot(spark, df, "f1/pages_latest", warehouse)
 
 
@@ -285,7 +294,7 @@ def feature_usage_frame(pages: DataFrame, month) -> DataFrame:
 
 def feature_usage(spark: SparkSession, data_dir: str, month=DEFAULT_MONTH) -> DataFrame:
     """Browser feature usage among root pages per client and cumulative rank bucket."""
-    return feature_usage_frame(loaded_pages(spark, data_dir), month)
+    return feature_usage_frame(loaded_pages(spark, data_dir, month), month)
 
 
 def technology_churn_frame(pages: DataFrame, catalog: DataFrame, month) -> DataFrame:
@@ -296,7 +305,7 @@ def technology_churn_frame(pages: DataFrame, catalog: DataFrame, month) -> DataF
 
 def technology_churn(spark: SparkSession, data_dir: str, month=DEFAULT_MONTH) -> DataFrame:
     """Origins that adopted, dropped or kept each technology since the previous crawl month."""
-    return technology_churn_frame(loaded_pages(spark, data_dir), T.read(spark, data_dir, T.TECHNOLOGY_CATALOG),
+    return technology_churn_frame(loaded_pages(spark, data_dir, month, T.previous_month(month)), T.read(spark, data_dir, T.TECHNOLOGY_CATALOG),
                                   month)
 
 
@@ -323,7 +332,7 @@ def element_popularity_frame(pages: DataFrame, month, floor: int) -> DataFrame:
 
 def element_popularity(spark: SparkSession, data_dir: str, month=DEFAULT_MONTH, floor: int = 10) -> DataFrame:
     """HTML element popularity across origins per client."""
-    return element_popularity_frame(loaded_pages(spark, data_dir), month, floor)
+    return element_popularity_frame(loaded_pages(spark, data_dir, month), month, floor)
 
 
 # Exports and the whole monthly job ----------------------------------------------------------------
@@ -359,7 +368,7 @@ def export_element_popularity_json(spark: SparkSession, data_dir: str, month=DEF
     """Write the month's element popularity as one dated JSON file; returns (path, body)."""
     from crawlstat.sources import exports as X
 
-    rows = element_popularity_frame(loaded_pages(spark, data_dir), month, floor)
+    rows = element_popularity_frame(loaded_pages(spark, data_dir, month), month, floor)
     doc = element_popularity_document(rows, month)
     X.write_documents(doc, root or X.default_export_root(spark))
     return doc

@@ -35,13 +35,13 @@ WEIGHT_NAMES = (("total", "total"), ("js", "js"), ("images", "images"))
 
 def field_pages(spark: SparkSession, data_dir: str, month) -> DataFrame:
     """Loaded pages (root and secondary) of the field month."""
-    return crawl.loaded_pages(spark, data_dir).where(F.col("date") == F.lit(T.as_date(month)))
+    return crawl.loaded_pages(spark, data_dir, month)
 
 
-def vitals_frame(spark: SparkSession, data_dir: str, month) -> DataFrame:
+def flags_frame(spark: SparkSession, data_dir: str, month) -> DataFrame:
     country = T.read(spark, data_dir, T.FIELD_COUNTRY_SUMMARY).where(F.col("yyyymm") == T.yyyymm(month))
     device = T.read(spark, data_dir, T.FIELD_DEVICE_SUMMARY).where(F.col("date") == F.lit(T.as_date(month)))
-    return C.origin_vitals(country, device, T.read(spark, data_dir, T.COUNTRY_CATALOG), month)
+    return C.origin_flags(country, device, T.read(spark, data_dir, T.COUNTRY_CATALOG), month)
 
 
 def _dated(df: DataFrame, month) -> DataFrame:
@@ -68,7 +68,7 @@ def check_device_coverage(spark: SparkSession, data_dir: str, month=DEFAULT_FIEL
 
 def origin_vitals(spark: SparkSession, data_dir: str, month=DEFAULT_FIELD_MONTH) -> DataFrame:
     """Field vitals flags per geography, tier, client and origin."""
-    return vitals_frame(spark, data_dir, month)
+    return C.origin_vitals(flags_frame(spark, data_dir, month))
 
 
 def facts_frame(spark: SparkSession, data_dir: str, month) -> DataFrame:
@@ -85,50 +85,43 @@ def origin_lab_means(spark: SparkSession, data_dir: str, month=DEFAULT_FIELD_MON
     return C.origin_lab_means(facts_frame(spark, data_dir, month))
 
 
-def _joined(spark, data_dir, month, facts=None, vitals=None) -> DataFrame:
-    facts = facts if facts is not None else facts_frame(spark, data_dir, month)
-    vitals = vitals if vitals is not None else vitals_frame(spark, data_dir, month)
-    return C.cube_rows(C.origin_lab_means(facts), vitals)
+def _measures(spark, data_dir, month, counts: dict[str, Column], medians: bool = False) -> DataFrame:
+    lab = C.origin_lab_means(facts_frame(spark, data_dir, month))
+    return C.cube_measures(lab, flags_frame(spark, data_dir, month), counts, medians)
 
 
 def cube_adoption(spark: SparkSession, data_dir: str, month=DEFAULT_FIELD_MONTH) -> DataFrame:
     """Distinct origins with field data per technology version, geography, client and tier."""
-    return _dated(_joined(spark, data_dir, month).groupBy(*C.KEY).agg(*C.adoption_aggs()), month)
+    return _dated(_measures(spark, data_dir, month, C.adoption_counts()), month)
 
 
 def cube_vitals(spark: SparkSession, data_dir: str, month=DEFAULT_FIELD_MONTH) -> DataFrame:
     """Good and present vitals counts per technology version, geography, client and tier."""
-    agg = _joined(spark, data_dir, month).groupBy(*C.KEY).agg(*C.vitals_aggs())
-    return _dated(agg.withColumn("pct_eligible_origins_with_good_cwv", C.pct_good_cwv()), month)
+    counts = _measures(spark, data_dir, month, C.vitals_counts())
+    return _dated(counts.withColumn("pct_eligible_origins_with_good_cwv", C.pct_good_cwv()), month)
 
 
 def cube_lab_medians(spark: SparkSession, data_dir: str, month=DEFAULT_FIELD_MONTH) -> DataFrame:
     """Approximate medians of per-origin lab means per technology version, geography, client and tier."""
-    return _dated(_joined(spark, data_dir, month).groupBy(*C.KEY).agg(*C.median_aggs()), month)
-
-
-def _audit_rows(spark, data_dir, month, facts=None, vitals=None) -> DataFrame:
-    facts = facts if facts is not None else facts_frame(spark, data_dir, month)
-    vitals = vitals if vitals is not None else vitals_frame(spark, data_dir, month)
-    return C.audit_pass_rows(facts, vitals)
+    return _dated(_measures(spark, data_dir, month, {}, medians=True), month)
 
 
 def cube_audit_passes(spark: SparkSession, data_dir: str, month=DEFAULT_FIELD_MONTH) -> DataFrame:
     """Origins passing each lab audit per technology version, geography, client and tier."""
-    return _dated(_audit_rows(spark, data_dir, month), month)
+    facts = materialize(facts_frame(spark, data_dir, month))
+    return _dated(C.audit_pass_rows(facts, flags_frame(spark, data_dir, month)), month)
 
 
 def technology_cube_frame(spark: SparkSession, data_dir: str, month) -> DataFrame:
     """The month's cube: one row per key with counts, medians and audits.
 
-    The page facts and the field vitals are each materialised once and read by
+    The page facts and the field flags are each materialised once and read by
     both the measure aggregation and the audit aggregation.
     """
     facts = materialize(facts_frame(spark, data_dir, month))
-    vitals = materialize(vitals_frame(spark, data_dir, month))
-    joined = _joined(spark, data_dir, month, facts, vitals)
-    agg = joined.groupBy(*C.KEY).agg(*C.adoption_aggs(), *C.vitals_aggs(), *C.median_aggs())
-    audits = _audit_rows(spark, data_dir, month, facts, vitals).groupBy(*C.KEY).agg(
+    flags = materialize(flags_frame(spark, data_dir, month))
+    agg = C.cube_measures(C.origin_lab_means(facts), flags, C.adoption_counts() | C.vitals_counts(), medians=True)
+    audits = C.audit_pass_rows(facts, flags).groupBy(*C.KEY).agg(
         F.array_sort(F.collect_list(F.struct("category", "id", "pass_origins"))).alias("audits"))
     count_cols = [f"origins_with_good_{x}" for x in C.VITALS] + [f"origins_with_any_{x}" for x in C.VITALS] + [
         "origins_with_good_cwv", "origins_eligible_for_cwv"]

@@ -95,3 +95,17 @@ def test_archive_loads_skip_filled_metrics_and_replace_series(spark, make_dir, s
     series = AJ.load_timeseries_archive(spark, d, wh)
     assert [(r.metric, r.name, r.value) for r in series.collect()] == [("bytesTotal", "p50", 3.0)]
     assert AJ.load_timeseries_archive(spark, d, wh).count() == 1  # replaced, not appended
+
+
+def test_only_exact_page_repeats_count_once(spark, make_dir):
+    tech = [{"technology": "WordPress", "categories": ["CMS"], "info": ["6.4"]}]
+    page = {"date": dt.date(2025, 5, 1), "client": "mobile", "page": "https://a.example/", "root_page": "https://a.example/",
+            "is_root_page": True, "rank": 1000, "technologies": tech, "payload": "{}"}
+    catalog = [{"name": "WordPress", "categories": ["CMS"]}]
+    folder = make_dir(staging_pages=[{**page, "summary": '{"bytesTotal": 100}'}, {**page, "summary": '{"bytesTotal": 100}'},
+                                     {**page, "summary": '{"bytesTotal": 100}', "payload": None}, {**page, "summary": '{"bytesTotal": 400}'}],
+                      technology_catalog=catalog)
+    versions = [(r.technology, r.version) for r in TJ.technology_versions(spark, folder).collect()]
+    assert versions.count(("ALL", "ALL")) == 3 and versions.count(("WordPress", "6.4")) == 3
+    means = {r.technology: r.bytes_total for r in TJ.origin_lab_means(spark, folder).collect()}
+    assert means["ALL"] == 200
