@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from crawlstat.operators import quality as Q
 from crawlstat.plans import metrics as M
 from crawlstat.plans import reports as R
+from crawlstat.session import materialize
 from crawlstat.sources import archive as AR
+from crawlstat.sources import exports as X
 from crawlstat.sources import tables as T
 from crawlstat.sources.storage import Warehouse, default_warehouse
 
@@ -60,6 +62,8 @@ def import_timeseries_archive(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Table of imported whole-history time series, one folder per metric.
 IMPORTED_TIMESERIES_TABLE = "reports/timeseries_archive"
+# Table of published histories, one folder per metric.
+HISTORY_TABLE = "reports/timeseries_history"
 
 
 def load_timeseries_archive(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None,
@@ -132,6 +136,34 @@ def reconcile_histograms(spark: SparkSession, data_dir: str, start=RECONCILE_STA
     return Q.reconcile_histograms(archive, run.histograms)
 
 
+def merged_history(archive: DataFrame, recomputed: DataFrame, months) -> DataFrame:
+    """Archived and recomputed time-series values as one history: metric, lens, client, date, name, value, source.
+
+    On the dates that a metric was recomputed for, no archived value of it stays, also where the new run has none.
+    """
+    known = archive.sparkSession.createDataFrame(
+        [(m, R.report_month(m, month)) for m in R.TIMESERIES_METRICS for month in months], "metric string, date date")
+    columns = ("metric", "lens", "client", "date", "name", "value")
+    kept = archive.join(F.broadcast(known), ["metric", "date"], "left_anti").select(*columns, F.lit("archive").alias("source"))
+    return kept.unionAll(recomputed.select(*columns, F.lit("recomputed").alias("source")))
+
+
+def publish_report_history(spark: SparkSession, data_dir: str, start=dt.date(2025, 4, 1), end=dt.date(2025, 6, 1),
+                           warehouse: Warehouse | None = None, root: str | None = None) -> DataFrame:
+    """Publish one history per metric: the archived time series with the months from ``start`` to ``end`` recomputed.
+
+    Each metric's history is stored and written as one file per lens. A rerun over the same months changes
+    no other date.
+    """
+    months = R.month_range(start, end)
+    wh = warehouse or Warehouse(default_warehouse(spark))
+    run = R.store_reports(spark, data_dir, months, wh)
+    history = materialize(merged_history(AR.import_timeseries(_archive(spark, data_dir)), R.timeseries_values(run.timeseries), months))
+    history.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("metric").parquet(wh.path(HISTORY_TABLE))
+    X.write_documents(X.history_documents(history), root or X.default_export_root(spark))
+    return history
+
+
 # Reference SQL (DuckDB, tables as views under their names) of the archive jobs.
 
 def _archive_num_sql(doc: str, key: str) -> str:

@@ -3,16 +3,17 @@
 Histogram and time-series files are built as one row per file (``path``,
 ``body``): bins are grouped per file on the executors, sorted, and rendered
 as a JSON array. Every file is bounded by its own bins, never by the table.
-Files are written by the executors (``write_documents``) into an export root
-on shared storage. Document collections are written as JSON Lines, one
+``write_documents`` writes them with Spark into the export root, on any storage that
+Spark can write to. Document collections are written as JSON Lines, one
 folder per collection.
 """
 
 from __future__ import annotations
 
-import os
+import uuid
+from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from crawlstat.sources.storage import default_warehouse
@@ -75,27 +76,59 @@ def timeseries_documents(timeseries: DataFrame, value_columns: dict[str, tuple[s
     )
 
 
-def _write_partition(root: str):
-    def write(rows):
-        from pyarrow import fs as pafs
+def history_documents(values: DataFrame) -> DataFrame:
+    """One (path, body) per metric and lens of a long time series (metric, lens, client, date, name, value).
 
-        filesystem, base = pafs.FileSystem.from_uri(root if "://" in root or root.startswith("file:")
-                                                     else "file://" + os.path.abspath(root))
-        for row in rows:
-            target = f"{base.rstrip('/')}/{row['path']}"
-            filesystem.create_dir(target.rsplit("/", 1)[0], recursive=True)
-            with filesystem.open_output_stream(target) as f:
-                f.write(row["body"].encode("utf-8"))
-    return write
+    Laid out like ``timeseries_documents``. Values that are repeated for a client and date make an object of their own.
+    """
+    same = Window.partitionBy("metric", "lens", "client", "date", "name").orderBy("value")
+    objects = values.withColumn("copy", F.row_number().over(same)).groupBy("metric", "lens", "client", "date", "copy").agg(
+        F.map_from_entries(F.array_sort(F.collect_list(F.struct("name", "value")))).alias("values"))
+    options = {"ignoreNullFields": "false"}
+    head = F.to_json(F.struct("client", F.date_format("date", "yyyy_MM_dd").alias("date"),
+                              (F.unix_date("date").cast("long") * F.lit(86400000)).cast("string").alias("timestamp")), options)
+    whole = F.concat(F.regexp_replace(head, r"\}$", ","), F.substr(F.to_json("values", options), F.lit(2)))
+    item = F.struct(F.col("date").alias("d"), F.col("client").alias("c"), F.col("copy"), whole.alias("j"))
+    files = objects.groupBy("metric", "lens").agg(F.collect_list(item).alias("items"))
+    # Two stable orders: clients descending, then dates ascending with undated ones first.
+    clients = F.reverse(F.array_sort(F.transform("items", lambda i: F.struct(i["c"].alias("c"), i["copy"].alias("copy"), i["d"].alias("d"), i["j"].alias("j")))))
+    ordered = F.array_sort(F.transform(clients, lambda i, k: F.struct(i["d"].isNotNull().alias("dated"), i["d"].alias("d"), k.alias("k"), i["j"].alias("j"))))
+    return files.select(
+        F.concat(F.lit("reports/"), _lens_folder(F.col("lens")), "metric", F.lit(".json")).alias("path"),
+        F.concat(F.lit("["), F.array_join(F.transform(ordered, lambda i: i["j"]), ","), F.lit("]")).alias("body"))
 
 
 def write_documents(documents: DataFrame, root: str) -> None:
-    """Write each (path, body) row as the file ``root/path``, from the executors.
+    """Write each (path, body) row, paths being unique, as the file ``root/path``, ended by a line break.
 
-    ``root`` must be a folder every executor sees (shared storage mounted at
-    the same place); each file is written whole by one task.
+    Spark writes the bodies to a new folder beside the targets, one file for each path, on any storage it
+    can write to. Only when all are there does each take its place, by a rename that replaces an older file. A
+    failed task or job therefore leaves no partial file.
     """
-    documents.select("path", "body").foreachPartition(_write_partition(root))
+    staging = f"{root.rstrip('/')}/_writing-{uuid.uuid4().hex}"
+    documents.select(F.col("body").alias("value"), "path").write.partitionBy("path").text(staging)
+    spark = documents.sparkSession
+    jvm, gateway = spark.sparkContext._jvm, spark.sparkContext._gateway
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    hadoop = jvm.org.apache.hadoop.fs
+    folder = hadoop.Path(staging)
+    fs = folder.getFileSystem(conf)
+    files = hadoop.FileContext.getFileContext(fs.getUri(), conf)
+    replace = gateway.new_array(hadoop.Options.Rename, 1)
+    replace[0] = hadoop.Options.Rename.OVERWRITE
+    unescape = jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.unescapePathName
+
+    def put(part) -> None:
+        path = unescape(part.getParent().getName().split("=", 1)[1])
+        target = hadoop.Path(f"{root.rstrip('/')}/{path}")
+        fs.mkdirs(target.getParent())
+        files.rename(fs.makeQualified(part), fs.makeQualified(target), replace)
+
+    # The number of files is that of the reports; renames mostly wait for the storage.
+    written = [s.getPath() for s in fs.globStatus(hadoop.Path(f"{staging}/path=*/part-*")) or []]
+    with ThreadPoolExecutor(8) as pool:
+        list(pool.map(put, written))
+    fs.delete(folder, True)
 
 
 def write_collections(documents: DataFrame, root: str) -> None:

@@ -2,12 +2,13 @@
 
 import datetime as dt
 import json
+import pathlib
 
 from pyspark.sql import functions as F
 
 from crawlstat.functions import json as J
 from crawlstat.operators.histogram import shares
-from crawlstat.plans import crawl, technology
+from crawlstat.plans import archive_jobs, crawl, technology
 from crawlstat.plans.request_reports import _h3_units
 from crawlstat.sources import exports as X
 
@@ -74,3 +75,32 @@ def test_css_rules_at_any_depth(spark, scratch):
     df = spark.createDataFrame([(t,) for t in texts], "css string")
     counts = F.arrow_udf(crawl._css_sizes, "struct<rules: long, selectors: long, declarations: long>")
     assert [tuple(r[0]) for r in df.select(counts("css")).collect()] == [(2, 3, 3), (0, 0, 0), (0, 0, 0), (0, 0, 0)]
+
+
+def test_files_are_replaced_whole(spark, scratch):
+    root = f"{scratch}/documents"
+    X.write_documents(spark.createDataFrame([("reports/a.json", "[1]"), ("reports/top1k/b=%1 é.json", "[\n2]")], "path string, body string"), root)
+    X.write_documents(spark.createDataFrame([("reports/a.json", "[3]")], "path string, body string"), root)
+    files = {str(f.relative_to(root)): f.read_text() for f in pathlib.Path(root).rglob("*") if f.is_file() and f.suffix != ".crc"}
+    assert files == {"reports/a.json": "[3]\n", "reports/top1k/b=%1 é.json": "[\n2]\n"}
+
+
+def test_merged_history(spark):
+    day, month = dt.date(2024, 1, 1), dt.date(2025, 6, 1)
+    schema = "metric string, lens string, client string, date date, name string, value double"
+    archive = spark.createDataFrame([
+        ("numUrls", "all", "mobile", day, "urls", 5.0), ("numUrls", "all", "mobile", day, "urls", 5.0), ("numUrls", "all", "desktop", month, "urls", 7.0),
+        ("numUrls", "top1k", "desktop", month, "urls", 7.0), ("numUrls", "all", "mobile", None, "urls", 1.0), ("old", "all", "mobile", month, "p10", None),
+        ("cruxFastFcp", "all", "mobile", month, "percent", 2.0), ("cruxFastFcp", "all", "mobile", dt.date(2025, 5, 1), "percent", 3.0)], schema)
+    new = spark.createDataFrame([("numUrls", "all", "mobile", month, "urls", 9.0), ("numUrls", "all", "desktop", month, "urls", 8.0)], schema)
+    history = archive_jobs.merged_history(archive, new, [month])
+    got = sorted((r.metric, str(r.date), r.client, r.value, r.source) for r in history.collect())
+    assert got == [("cruxFastFcp", "2025-06-01", "mobile", 2.0, "archive"), ("numUrls", "2024-01-01", "mobile", 5.0, "archive"),
+                   ("numUrls", "2024-01-01", "mobile", 5.0, "archive"), ("numUrls", "2025-06-01", "desktop", 8.0, "recomputed"),
+                   ("numUrls", "2025-06-01", "mobile", 9.0, "recomputed"), ("numUrls", "None", "mobile", 1.0, "archive"),
+                   ("old", "2025-06-01", "mobile", None, "archive")]
+    bodies = {r.path: json.loads(r.body) for r in X.history_documents(history).collect()}
+    assert set(bodies) == {"reports/cruxFastFcp.json", "reports/numUrls.json", "reports/old.json"}
+    assert [(x["date"], x["client"], x["urls"]) for x in bodies["reports/numUrls.json"]] == [
+        (None, "mobile", 1.0), ("2024_01_01", "mobile", 5.0), ("2024_01_01", "mobile", 5.0), ("2025_06_01", "mobile", 9.0), ("2025_06_01", "desktop", 8.0)]
+    assert bodies["reports/numUrls.json"][1]["timestamp"] == "1704067200000" and bodies["reports/old.json"][0]["p10"] is None
