@@ -2,7 +2,8 @@
 
 All words are spelled into one trie whose edges are a distributed table. A word's state (word, position,
 node, edits) moves along the edges of its node level by level; where an edge leaves the word's own
-path, it may change, skip or add one letter. A state that ends with one edit has found a neighbour.
+path, it may change a letter to a later one of the alphabet, or skip one. A state that ends with one
+edit has found a neighbour. Each two neighbours are found from one of them, and linked both ways.
 
 One edit leaves the first or the second half of a word as it is. Words are therefore spelled forwards
 and backwards, and edits are only tried in the second half of each, where few words share a path.
@@ -24,7 +25,8 @@ RATIO = 5
 
 def word_counts(documents: DataFrame, least_letters: int = LEAST_LETTERS, least_count: int = LEAST_COUNT) -> DataFrame:
     """(word, n): runs of Latin letters, with A to Z in lower case, that are long and frequent enough."""
-    low = F.translate(F.coalesce(F.col("text").cast("string"), F.lit("")), "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
+    low = F.when(text.rlike("[A-Z]"), F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")).otherwise(text)
     runs = F.regexp_extract_all(low, F.lit(f"[a-zÀ-ÿ]{{{least_letters},}}"), F.lit(0))
     return documents.select(F.explode(runs).alias("word")).groupBy("word").agg(F.count("*").alias("n")).where(F.col("n") >= least_count)
 
@@ -45,10 +47,9 @@ def _trie(spelled: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Edges (node, steps) and the states at which the words start.
 
     A node is the hash of the letters before it. Only places where words end or part are nodes, so an
-    edge may have many letters. A word adds its second half, and one letter more for shorter neighbours.
+    edge may have many letters. A word adds its second half only.
     """
-    steps = F.sequence(F.greatest(F.floor((F.char_length("path") - 2) / 2).cast("int") + 1, F.lit(1)), F.char_length("path"))
-    at = spelled.select("id", "path", F.explode(steps).alias("at"))
+    at = spelled.select("id", "path", F.explode(F.sequence("half", F.char_length("path"))).alias("at"))
     at = at.select("id", "at", F.xxhash64(F.substr("path", F.lit(1), F.col("at"))).alias("node"), F.substr("path", F.col("at") + 1, F.lit(1)).alias("next"))
     same = Window.partitionBy("node")
     at = at.withColumn("least", F.min("next").over(same)).withColumn("most", F.max("next").over(same)).where("least = '' or least <> most")
@@ -60,7 +61,7 @@ def _trie(spelled: DataFrame) -> tuple[DataFrame, DataFrame]:
         F.struct(F.substr("path", F.get("nodes", i)["at"] + 1, b["at"] - F.get("nodes", i)["at"]).alias("label"), b["node"].alias("to"), b["ends"].alias("ends")).alias("step"),
     ))
     edges = chain.select(F.inline(step)).distinct().groupBy("node").agg(F.collect_list("step").alias("steps"))
-    first = F.get(F.filter("nodes", lambda n: n["at"] >= F.col("half")), F.lit(0))
+    first = F.get("nodes", F.lit(0))
     return edges, chain.select("path", first.alias("first")).select("path", "first.at", "first.node", F.lit(0).alias("edits"), "first.ends")
 
 
@@ -76,13 +77,12 @@ def _moves(edges: DataFrame, states: DataFrame) -> DataFrame:
         return F.when(found, F.struct((F.col("at") + letters).alias("at"), F.col("step.to").alias("node"), F.lit(edits).alias("edits"), F.col("step.ends").alias("ends")))
 
     # Only the edge of its own path starts with the word's next letter.
-    parted = (F.col("edits") == 0) & ~F.startswith("rest", F.substr(label, F.lit(1), F.lit(1)))
-    tail = F.substr(label, F.lit(2))
+    letter, next_letter = (F.substr(c, F.lit(1), F.lit(1)) for c in (label, F.col("rest")))
+    parted = (F.col("edits") == 0) & left & (letter != next_letter)
     moves = F.array(
         move(own & (F.col("edits") == 0), letters, 0), move(own & (F.col("edits") == 1), letters, 1),
-        move(parted & left & F.startswith(after, tail), letters, 1),
-        move(parted & F.startswith("rest", tail), letters - 1, 1),
-        move(parted & left & F.startswith(after, label), letters + 1, 1),
+        move(parted & (letter > next_letter) & F.startswith(after, F.substr(label, F.lit(2))), letters, 1),
+        move(parted & F.startswith(after, label), letters + 1, 1),
     )
     return step.select("path", F.explode(F.array_compact(moves)).alias("move")).select("path", "move.*")
 
@@ -105,7 +105,9 @@ def neighbours(words: DataFrame) -> DataFrame:
     for more in found[1:]:
         pairs = pairs.unionAll(more)
     pairs = pairs.join(spelled.select(F.col("id").alias("node"), F.col("path").alias("other")), "node")
-    pairs = pairs.select(_word("path").alias("word"), _word("other").alias("near")).distinct()
+    one, other = _word("path").alias("word"), _word("other").alias("near")
+    both = F.array(F.struct(one, other), F.struct(_word("other").alias("word"), _word("path").alias("near")))
+    pairs = pairs.select(F.inline(both)).distinct()
     # Nodes are known by their hashes; a comparison keeps two that share one from linking words.
     pairs = pairs.where(F.levenshtein("word", "near", 1) == 1)
     return pairs.join(words.select(F.col("word").alias("near"), F.col("n").alias("near_n")), "near").select("word", "near", "near_n")
