@@ -53,13 +53,21 @@ STAGES = [
 
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply all stages to the documents, each written to the shared checkpoint folder and read again."""
+    """Apply all stages to the documents, each written to the shared checkpoint folder and read again.
+
+    A stage's folder is deleted once the next one is written, so only the result stays.
+    """
     folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not folder:
         raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     docs, run_id = spark.read.parquet(f"{data_dir}/documents.parquet"), uuid.uuid4().hex
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    before = None
     for name, stage in STAGES:
         path = f"{folder}/corpus-{run_id}/{name}"
         stage(spark, docs, data_dir).write.parquet(path)
         docs = spark.read.parquet(path)
+        if before:
+            before.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(before, True)
+        before = hadoop.Path(path)
     return docs

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crawlstat.llm import words
+from crawlstat.llm.names import unused
 
 #: The class of texts in none of the languages, and its share before any evidence.
 UNKNOWN, UNKNOWN_SHARE = "und", 0.01
@@ -119,24 +120,28 @@ def identify(rows: DataFrame, languages: tuple[str, ...] | None = None) -> DataF
     Reads the columns text, declared (a language code) and host; a null in one of them is no evidence.
     A text that fits no language is ``UNKNOWN``, for which a code outside ``languages`` speaks too.
     Without any letters in the text, language is null and probability 0, whatever the rest says.
-    Existing columns language and probability are replaced.
+    Existing columns language and probability are replaced, all others and repeated rows stay.
     """
+    own_host, fit, prior, log = (unused(name, rows) for name in ("own_host", "fit", "prior", "log"))
     declared = F.lower(F.substring_index("declared", "-", 1))
     rows = rows.drop("language", "probability").withColumn("declared", declared)
     languages = declared_languages(rows) if languages is None else languages
     classes = (*languages, UNKNOWN)
-    priors = host_priors(rows, languages).select(F.col("host").alias("_host"), "prior") if languages else rows.select(F.col("host").alias("_host"), F.array().cast("array<double>").alias("prior")).distinct()
-    rows = rows.withColumn("_text", _text_evidence(profiles(rows, languages)))
+    if languages:
+        priors = host_priors(rows, languages).select(F.col("host").alias(own_host), F.col("prior").alias(prior))
+    else:
+        priors = rows.select(F.col("host").alias(own_host), F.array().cast("array<double>").alias(prior)).distinct()
+    rows = rows.withColumn(fit, _text_evidence(profiles(rows, languages)))
     wrong = (1 - DECLARED_RIGHT) / max(1, len(classes) - 1)
     claimed = F.when(F.col("declared").isin(*languages), F.col("declared")).when(~F.col("declared").isin(*NO_LANGUAGE), UNKNOWN)
     claims = [F.when(claimed == name, DECLARED_RIGHT).when(claimed.isNotNull(), wrong).otherwise(1.0) for name in classes]
-    shares = [*(F.get("prior", F.lit(i)) * (1 - UNKNOWN_SHARE) for i in range(len(languages))), F.lit(UNKNOWN_SHARE)]
-    logs = [F.get("_text", F.lit(i)) + F.log(share) + F.log(claim) for i, (share, claim) in enumerate(zip(shares, claims))]
-    joined = rows.join(priors, F.col("host").eqNullSafe(F.col("_host"))).withColumn("_log", F.array(*logs))
-    best = F.array_max("_log")
-    language = F.get(F.array(*map(F.lit, classes)), (F.array_position("_log", best) - 1).cast("int"))
-    chance = 1 / F.aggregate("_log", F.lit(0.0), lambda a, x: a + F.exp(x - best))
-    return joined.withColumn("language", language).withColumn("probability", F.coalesce(chance, F.lit(0.0))).drop("_host", "_text", "_log", "prior")
+    shares = [*(F.get(prior, F.lit(i)) * (1 - UNKNOWN_SHARE) for i in range(len(languages))), F.lit(UNKNOWN_SHARE)]
+    logs = [F.get(fit, F.lit(i)) + F.log(share) + F.log(claim) for i, (share, claim) in enumerate(zip(shares, claims))]
+    joined = rows.join(priors, F.col("host").eqNullSafe(F.col(own_host))).withColumn(log, F.array(*logs))
+    best = F.array_max(log)
+    language = F.get(F.array(*map(F.lit, classes)), (F.array_position(log, best) - 1).cast("int"))
+    chance = 1 / F.aggregate(log, F.lit(0.0), lambda a, x: a + F.exp(x - best))
+    return joined.withColumn("language", language).withColumn("probability", F.coalesce(chance, F.lit(0.0))).drop(own_host, fit, log, prior)
 
 
 def page_language_report(spark: SparkSession, data_dir: str) -> DataFrame:

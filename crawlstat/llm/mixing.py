@@ -59,7 +59,7 @@ def mix_sources(documents: DataFrame, weights: tuple[int, ...] = WEIGHTS, most:
     """``documents`` with size, source_size, target and copies, the times that the mix takes each.
 
     Each document is taken floor(target / source_size) times, and once more with the rest as
-    probability, drawn from its id, so reruns agree. Empty texts and sources without words are not
+    probability, drawn from its id and text, so reruns agree and rows without id have draws of their own. Empty texts and sources without words are not
     taken. Columns of these names in ``documents`` are replaced.
     """
     documents = documents.drop("size", "source_size", "target", "copies")
@@ -68,7 +68,7 @@ def mix_sources(documents: DataFrame, weights: tuple[int, ...] = WEIGHTS, most:
     rate = F.least(F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0)), F.lit(float(most)))
     return (
         documents.withColumn("size", _size()).join(targets, F.col("source").eqNullSafe(F.col("_source"))).drop("_source")
-        .withColumn("copies", F.when(F.col("size") > 0, copies(rate, F.col("doc_id"), seed)).otherwise(0))
+        .withColumn("copies", F.when(F.col("size") > 0, copies(rate, F.xxhash64("doc_id", "text"), seed)).otherwise(0))
     )
 
 

@@ -1,3 +1,5 @@
+import os
+
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -19,6 +21,8 @@ def test_stages(spark, documents, tmp_path):
     assert left == [{1, 2, 3, 4, 7, None}, {1, 3, 4, 7, None}, {1, 4, 7, None}, {1, 4, 7, None}]
     assert {r.text for r in docs.collect() if r.doc_id == 4} == {"the nation [secret]"}
     result = corpus_pipeline.run(spark, str(tmp_path))
+    (run_folder,) = {os.path.dirname(os.path.dirname(f.removeprefix("file:"))) for f in result.inputFiles()}
+    assert os.listdir(run_folder) == ["mixing"]
     assert {r.doc_id for r in result.collect()} <= {1, 4, 7, None}
 
 

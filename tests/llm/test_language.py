@@ -42,3 +42,12 @@ def test_languages_come_from_the_rows_and_others_are_unknown(spark):
     got = {r.id: r for r in identify(spark.createDataFrame(rows, "id long, text string, declared string").selectExpr("*", "string(null) host")).collect()}
     assert sum(got[i].language == declared for i, _, declared in rows[:160]) >= 158
     assert [got[i].language for i in (300, 301, 302)] == [UNKNOWN, UNKNOWN, "pl"]
+
+
+def test_other_columns_and_repeated_rows_stay(spark):
+    rng = random.Random(6)
+    rows = [(i, text(rng, name), name, "h", "own", "own") for i, name in enumerate(["de", "en"] * 20)]
+    frame = spark.createDataFrame(rows + rows[:3], "id long, text string, declared string, host string, prior string, fit string")
+    got = identify(frame)
+    assert got.columns == [*frame.columns, "language", "probability"]
+    assert got.count() == 43 and {(r.prior, r.fit) for r in got.collect()} == {("own", "own")}

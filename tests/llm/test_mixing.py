@@ -45,3 +45,10 @@ def test_small_tables(documents):
     assert mix_sources(documents([])).count() == 0
     assert [r.copies for r in mix_sources(documents([(1, None)])).collect()] == [0]
     assert [r.copies for r in mix_sources(documents([(None, "a b")])).collect()] == [1]
+
+
+def test_rows_without_id_have_draws_of_their_own(documents):
+    rows = [(None, f"word{i} " * 10, None, "a") for i in range(400)] + [(1, "w " * 40000, None, "b"), (2, "w", None, "c")]
+    taken = sum(r.size * r.copies for r in mix_sources(documents(rows)).where("source = 'a'").collect())
+    target = mix_sources(documents(rows)).where("source = 'a'").first().target
+    assert abs(taken - target) < 0.1 * target
