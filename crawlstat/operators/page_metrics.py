@@ -6,7 +6,7 @@ date, client, page, lens array and one numeric column per metric value that
 the requested families need. Every family then aggregates from that table:
 the metrics are unpivoted into ``(metric, value)`` rows, and one grouped
 aggregate over ``(date, metric, client, lens[, bin])`` produces every report
-of the family. Counts and rates are summed per set of lenses before the lens
+of the family. Counts and rates are summed, and values sketched, per set of lenses before the lens
 array is exploded. Partial aggregation runs before
 the shuffle, so the shuffled data is one row per group and bin per task, not
 per page, and several months are computed in the same job with the date as a
@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from crawlstat.functions.numbers import round_half_away
 from crawlstat.operators.documents import LIGHTHOUSE_NONEMPTY
 from crawlstat.operators.histogram import histogram
-from crawlstat.operators.percentiles import QUANTILE_NAMES, both_grids, pick
+from crawlstat.operators.percentiles import QUANTILE_NAMES, both_grids, merged, pick, sketch
 
 KEYS = ("date", "metric", "client", "lens")
 CARRIED = ("date", "client", "page", "lenses", LIGHTHOUSE_NONEMPTY)
@@ -83,7 +83,7 @@ def histogram_family(values: DataFrame, specs, bin_type: str = "double") -> Data
 
 
 def _per_lens(rows: DataFrame, keys: Sequence[str], **sums: Column) -> DataFrame:
-    """``sums`` per date, client, set of lenses and ``keys``, one row for each lens of the set.
+    """``sums`` (or sketches) per date, client, set of lenses and ``keys``, one row for each lens of the set.
 
     Pages share few sets of lenses, so what is repeated for each lens are group sums, not pages.
     """
@@ -105,10 +105,9 @@ def percentile_family(values: DataFrame, specs) -> DataFrame:
         v = F.col(percentile_column(s.metric))
         counted = F.lit(True) if s.counted is None else F.coalesce(s.counted(v), F.lit(False))
         items.append(F.when(counted, F.named_struct(F.lit("metric"), F.lit(s.metric), F.lit("v"), v)))
-    rows = values.select(
-        "date", "client", F.explode("lenses").alias("lens"), F.inline(F.array_compact(F.array(*items)))
-    )
-    agg = rows.groupBy(*KEYS).agg(both_grids(F.col("v")).alias("q"))
+    rows = values.select("date", "client", "lenses", F.inline(F.array_compact(F.array(*items))))
+    per_lens = _per_lens(rows, ["metric"], sketch=sketch(F.col("v")))
+    agg = per_lens.groupBy(*KEYS).agg(merged(F.col("sketch")).alias("sketch")).withColumn("q", both_grids(F.col("sketch")))
     grid_a = _lookup(specs, "grid") == F.lit("A")
     divisor = _lookup(specs, "divisor")
     rounded = _lookup(specs, "rounded")

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from crawlstat.functions.lenses import lens_array
-from crawlstat.operators.percentiles import quantiles
+from crawlstat.operators.percentiles import both_grids, merged, sketch
 from crawlstat.plans import page_reports as P
 
 M = dt.date(2025, 6, 1)
@@ -40,8 +40,9 @@ def test_bytes_total_histogram_keeps_null_bin(spark, make_dir):
 
 def test_quantile_grids(spark):
     df = spark.range(1, 11).select(F.col("id").cast("double").alias("v"))
-    a, b = df.select(quantiles(F.col("v"), "A"), quantiles(F.col("v"), "B")).first()
-    assert a[2] == 6 and b[2] == 5
+    halves = df.groupBy(F.col("v") % 2).agg(sketch(F.col("v")).alias("s"))
+    (q,) = halves.agg(merged(F.col("s")).alias("s")).select(both_grids(F.col("s"))).first()
+    assert q[2] == 6 and q[7] == 5 and q[5:] == [1, 3, 5, 8, 9]
 
 
 def test_audit_pass_rates(spark, make_dir):
