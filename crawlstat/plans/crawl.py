@@ -41,6 +41,8 @@ PAGE_COLUMNS = ("date", "client", "page", "is_root_page", "root_page", "rank", "
                 "custom_metrics", "lighthouse", "features", "technologies", "metadata")
 REQUEST_COLUMNS = ("date", "client", "page", "is_root_page", "root_page", "rank", "url", "is_main_document",
                    "type", "index", "payload", "summary", "request_headers", "response_headers", "response_body")
+# Columns that a stored month is ordered by.
+CLUSTERED = ("client", "is_root_page", "rank")
 CSS_COLUMNS = ("date", "client", "page", "is_root_page", "root_page", "rank", "url", "css")
 
 
@@ -117,10 +119,14 @@ def repair_technologies(spark: SparkSession, data_dir: str, month=DEFAULT_MONTH)
 # Month loads --------------------------------------------------------------------------------------
 
 def _load_month(spark, loaded: DataFrame, table: str, month, warehouse: Warehouse | None) -> DataFrame:
-    """Replace the month and return its rows as computed, not as a read of files that a rerun replaces."""
+    """Replace the month and return its rows as computed, not as a read of files that a rerun replaces.
+
+    The month is stored in order of ``CLUSTERED``, so that readers of one client, of root pages or of popular
+    sites skip most of its files and row groups. Pages spread the many rows of one rank over several files.
+    """
     wh = warehouse or Warehouse(default_warehouse(spark))
     rows = _month(loaded, month)
-    wh.replace_partition(rows, table, month)
+    wh.replace_partition(rows.repartitionByRange(*CLUSTERED, "page").sortWithinPartitions(*CLUSTERED, "page"), table, month)
     return rows
 
 

@@ -1,7 +1,9 @@
 """Repair, loads, latest views and the monthly analyses on small rows the tests build."""
 
 import datetime as dt
+import pathlib
 
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from crawlstat.operators import analyses as A
@@ -81,3 +83,23 @@ def test_feature_usage_buckets(spark):
     assert (got[1000].num_urls, got[1000].total_urls) == (1, 1)
     assert (got[10000].num_urls, got[10000].total_urls) == (2, 3)
     assert got[10000].sample_urls == ["https://a/", "https://b/"]
+
+
+def test_stored_months_are_clustered(spark, data_root, scratch):
+    wh = Warehouse(f"{scratch}/clustered")
+    # Small files would be joined into one.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        crawl.ingest_pages_month(spark, f"{data_root}/sf0.01", M, wh)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    spans = []
+    for path in pathlib.Path(wh.path(crawl.PAGES)).rglob("part-*.parquet"):
+        file = pq.ParquetFile(path)
+        names = [file.schema.column(i).path for i in range(len(file.schema))]
+        for g in range(file.num_row_groups):
+            spans.append([file.metadata.row_group(g).column(names.index(c)).statistics for c in crawl.CLUSTERED])
+    assert len(spans) > 4
+    assert sum(client.min != client.max for client, _, _ in spans) <= 1
+    # A read of the most popular sites can skip row groups by their statistics.
+    assert any(rank.has_min_max and rank.min > crawl.SAMPLE_MAX_RANK for _, _, rank in spans)
