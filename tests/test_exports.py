@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from crawlstat.functions import json as J
 from crawlstat.operators.histogram import shares
-from crawlstat.plans import archive_jobs, crawl, technology
+from crawlstat.plans import archive_jobs, crawl, site_reports, technology
 from crawlstat.plans.request_reports import _h3_units
 from crawlstat.sources import exports as X
 
@@ -104,3 +104,13 @@ def test_merged_history(spark):
     assert [(x["date"], x["client"], x["urls"]) for x in bodies["reports/numUrls.json"]] == [
         (None, "mobile", 1.0), ("2024_01_01", "mobile", 5.0), ("2024_01_01", "mobile", 5.0), ("2025_06_01", "mobile", 9.0), ("2025_06_01", "desktop", 8.0)]
     assert bodies["reports/numUrls.json"][1]["timestamp"] == "1704067200000" and bodies["reports/old.json"][0]["p10"] is None
+
+
+def test_declared_properties(spark):
+    names = ["Color", "color", "--Brand", "--brand", 7, None]
+    rule = {"type": "rule", "declarations": [{"type": "declaration", "property": n} for n in names] + [{"type": "comment", "property": "top"}]}
+    face = {"type": "font-face", "declarations": [{"type": "declaration", "property": "src"}]}
+    css = {"stylesheet": {"rules": [rule, {"type": "media", "rules": [rule, face]}]}}
+    df = spark.createDataFrame([(json.dumps(css),), ("no json",), (None,)], "css string")
+    found = [dict(map(tuple, r[0])) for r in df.select(F.arrow_udf(site_reports._declared, "array<struct<property: string, n: long>>")("css")).collect()]
+    assert found == [{"color": 4, "--Brand": 2, "--brand": 2, "src": 1}, {}, {}]
