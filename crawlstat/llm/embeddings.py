@@ -23,7 +23,7 @@ from crawlstat.session import materialize
 
 THRESHOLD = 0.9
 BLOCK_ROWS = 4096
-_RADII = (1.0, 0.5, 0.25, 0.125)
+_RADII = (0.5, 0.25, 0.125)
 #: Pairs of vectors compared at a time, and children of two nodes from which a matrix product pays.
 _PAIRS = 1 << 20
 _LARGE = 1 << 14
@@ -118,6 +118,60 @@ def tree_pairs(x: np.ndarray, left: list, y: np.ndarray, right: list, threshold:
             todo.append((level + 1, u[keep], v[keep]))
 
 
+def _links(mine: tuple, theirs: tuple, same: bool, threshold: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(vector, links, one vector that stands for those it reaches) between two blocks, or in one."""
+    (ids, copies, x, left), (others, more, y, right) = mine, theirs
+    nodes = np.concatenate([ids, others])
+    links, root = np.zeros(len(nodes), np.int64), np.arange(len(nodes))
+    for i, j in tree_pairs(_unit(x), left, _unit(y), right, threshold):
+        if len(i):
+            np.add.at(links, i, more[j])
+            if not same:
+                np.add.at(links, len(ids) + j, copies[i])
+            i, j = np.concatenate([i, np.arange(len(nodes))]), np.concatenate([len(ids) + j, root])
+            root = roots(len(nodes), i, j)
+    if same:
+        links[: len(ids)] -= 1  # itself; further copies are links
+    keep = (links != 0) | (root != np.arange(len(nodes)))
+    return nodes[keep], links[keep], nodes[root][keep]
+
+
+def _distinct(rows: pa.Table) -> pa.Table:
+    """One row for each key, with the smallest id and the number of copies."""
+    rows = rows.append_column("row", pa.array(np.arange(len(rows))))
+    found = rows.group_by("key").aggregate([("first", "min"), ("copies", "sum"), ("row", "min")])
+    return pa.table({"key": found["key"], "first": found["first_min"], "copies": found["copies_sum"], "embedding": rows["embedding"].take(found["row_min"])})
+
+
+def _unit(x: np.ndarray) -> np.ndarray:
+    x = x.astype(np.float64)
+    x /= np.abs(x).max(axis=1, keepdims=True)
+    return x / np.linalg.norm(x, axis=1, keepdims=True)
+
+
+def _combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Equal vectors of a batch as one row, so that a very common vector is not sent to one task row by row."""
+    for batch in batches:
+        yield from _distinct(pa.Table.from_batches([batch])).combine_chunks().to_batches()
+
+
+def _plant(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for a partition: by length, its distinct vectors and their tree."""
+    rows = None
+    for batch in batches:
+        more = pa.Table.from_batches([batch])
+        rows = _distinct(more if rows is None else pa.concat_tables([rows, more]))
+    if rows is None or not len(rows):
+        return
+    trees, length = {}, pc.list_value_length(rows["embedding"])
+    for size in pc.unique(length).to_pylist():
+        same = rows.filter(pc.equal(length, size))
+        x = pc.list_flatten(same["embedding"]).to_numpy().reshape(-1, size)
+        levels = [(a.astype(np.int32), reach, b.astype(np.int32), c.astype(np.int32)) for a, reach, b, c in cover(_unit(x))]
+        trees[size] = same["first"].to_numpy(), same["copies"].to_numpy(), x, levels
+    yield pa.RecordBatch.from_pydict({"tree": pa.array([pickle.dumps(trees)], pa.binary())})
+
+
 def near_duplicates(vectors: DataFrame, threshold: float = THRESHOLD, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """(vec_id, n_links, component_id): how many other vectors are linked to each, and its component.
 
@@ -125,52 +179,47 @@ def near_duplicates(vectors: DataFrame, threshold: float = THRESHOLD, block_rows
     smallest vec_id that a vector reaches. A vector that is null or zero or holds a null, NaN or
     infinite component is linked with nothing, nor are vectors of different lengths. Equal vectors
     are searched as one and counted as many.
+
+    Each block of vectors is stored once; the tasks that compare two blocks read them from there, so the
+    disk used grows with the vectors and not with the pairs of blocks.
     """
     usable = F.col("embedding").isNotNull() & F.forall("embedding", lambda v: F.coalesce(F.abs(v) < float("inf"), F.lit(False))) & F.exists("embedding", lambda v: v != 0)
-    own = materialize(vectors.select("vec_id", F.when(usable, F.col("embedding").cast("array<double>")).alias("embedding")))
-    distinct = materialize(own.where("embedding is not null").groupBy("embedding").agg(F.min("vec_id").alias("first"), F.count("*").alias("copies")))
-    blocks = distinct.count() // block_rows + 1
-
-    def plant(rows: pa.Table) -> pa.Table:
-        """One row for the vectors of each length in a block, with their tree."""
-        packed, sizes = [], []
-        for size in pc.unique(pc.list_value_length(rows["embedding"])).to_pylist():
-            same = rows.filter(pc.equal(pc.list_value_length(rows["embedding"]), size))
-            x = pc.list_flatten(same["embedding"]).to_numpy().reshape(-1, size)
-            x = x / np.abs(x).max(axis=1, keepdims=True)
-            x = x / np.linalg.norm(x, axis=1, keepdims=True)
-            packed.append(pickle.dumps((same["first"].to_numpy(), same["copies"].to_numpy(), x, cover(x))))
-            sizes.append(size)
-        return pa.table({"block": pa.array([rows["block"][0].as_py()] * len(sizes), pa.int64()), "size": pa.array(sizes, pa.int64()), "tree": pa.array(packed, pa.binary())})
-
-    def search(rows: pa.Table) -> pa.Table:
-        """Links of each vector between two blocks, or in one, and one vector that stands for those it reaches."""
-        if len(rows) == 1 and rows["block"][0].as_py() != rows["other"][0].as_py():  # the other block has no vectors of this length
-            return pa.table({name: pa.array([], pa.int64()) for name in ("first", "links", "root")})
-        (ids, copies, x, left), (others, more, y, right) = (pickle.loads(rows["tree"][k].as_py()) for k in (0, -1))
-        nodes = np.concatenate([ids, others])
-        links, root = np.zeros(len(nodes), np.int64), np.arange(len(nodes))
-        for i, j in tree_pairs(x, left, y, right, threshold):
-            np.add.at(links, i, more[j])
-            if len(rows) == 2:
-                np.add.at(links, len(ids) + j, copies[i])
-            i, j = np.concatenate([i, np.arange(len(nodes))]), np.concatenate([len(ids) + j, root])
-            root = roots(len(nodes), i, j)
-        if len(rows) == 1:
-            root = roots(len(nodes), np.concatenate([np.arange(len(nodes)), np.arange(len(ids))]), np.concatenate([root, len(ids) + np.arange(len(ids))]))
-            links[: len(ids)] -= 1  # itself; further copies are links
-        keep = (links != 0) | (root != np.arange(len(nodes)))
-        return pa.table({"first": nodes[keep], "links": links[keep], "root": nodes[root][keep]})
-
-    planted = distinct.withColumn("block", F.pmod(F.xxhash64("first"), F.lit(blocks))).groupBy("block").applyInArrow(plant, "block long, size long, tree binary")
-    other = planted.select("*", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("other"))
-    pairs = other.groupBy("size", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
-    found = materialize(pairs.applyInArrow(search, "first long, links long, root long"))
+    own = vectors.select("vec_id", F.when(usable, F.unhex(F.sha2(F.col("embedding").cast("string"), 256))).alias("key"), "embedding")
+    blocks = own.agg(F.approx_count_distinct("key")).first()[0] // block_rows + 1
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Links of each vector within the task's pairs of blocks, and the smallest vector that it reaches there."""
+        found = [(np.array([], np.int64),) * 3]
+        for batch in batches:
+            for same, mine, theirs in zip(*(batch[name] for name in ("same", "tree", "other_tree"))):
+                trees, others = pickle.loads(mine.as_py()), pickle.loads(theirs.as_py())
+                for size in trees.keys() & others.keys():
+                    found.append(_links(trees[size], others[size], same.as_py(), threshold))
+            first, links, root = (np.concatenate(x) for x in zip(*found))
+            ids, at = np.unique(np.concatenate([first, root]), return_inverse=True)
+            total = np.zeros(len(ids), np.int64)
+            np.add.at(total, at[: len(first)], links)
+            found = [(ids, total, ids[roots(len(ids), at[: len(first)], at[len(first) :])])]
+        first, links, root = found[0]
+        keep = (links != 0) | (root != first)
+        yield pa.RecordBatch.from_pydict({"first": first[keep], "links": links[keep], "root": root[keep]})
+
+    each = own.where("key is not null").select("key", F.col("vec_id").alias("first"), F.lit(1).cast("long").alias("copies"), "embedding")
+    dealt = each.mapInArrow(_combine, each.schema).repartition(blocks, "key")
+    planted = materialize(dealt.mapInArrow(_plant, "tree binary").withColumn("block", F.monotonically_increasing_id()))
+    planted = planted.coalesce(min(blocks, max(12, blocks // 8)))
+    other = planted.select(F.col("block").alias("other"), F.col("tree").alias("other_tree"))
+    # Of the two orders of a pair a hash picks one, so that all tasks have pairs to compare.
+    once = (F.col("block") == F.col("other")) | ((F.col("block") < F.col("other")) == (F.xxhash64(F.col("block") + F.col("other")) > 0))
+    pairs = planted.hint("shuffle_replicate_nl").join(other, once).select((F.col("block") == F.col("other")).alias("same"), "tree", "other_tree")
+    found = materialize(pairs.mapInArrow(search, "first long, links long, root long"))
     links = found.groupBy("first").agg(F.sum("links").alias("links"))
     component = connected_components(found.select(F.col("first").alias("a"), F.col("root").alias("b")))
-    result = distinct.select("embedding", "first").join(links, "first", "left").join(component, F.col("first") == F.col("node"), "left")
-    result = result.select("embedding", "links", F.coalesce("component", "first").alias("component_id"))
-    return own.join(result, "embedding", "left").select("vec_id", F.coalesce("links", F.lit(0)).alias("n_links"), F.coalesce("component_id", "vec_id").alias("component_id"))
+    ids = own.select("vec_id", "key")
+    result = ids.where("key is not null").groupBy("key").agg(F.min("vec_id").alias("first"))
+    result = result.join(links, "first", "left").join(component, F.col("first") == F.col("node"), "left")
+    result = result.select("key", "links", F.coalesce("component", "first").alias("component_id"))
+    return ids.join(result, "key", "left").select("vec_id", F.coalesce("links", F.lit(0)).alias("n_links"), F.coalesce("component_id", "vec_id").alias("component_id"))
 
 
 def near_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,3 +1,7 @@
+import os
+import time
+from concurrent.futures import ThreadPoolExecutor
+
 import numpy as np
 
 from crawlstat.llm.embeddings import near_duplicates
@@ -32,3 +36,21 @@ def test_links_of_rare_lengths_count_once(spark):
     frame = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
     got = {r.vec_id: (r.n_links, r.component_id) for r in near_duplicates(frame, block_rows=90).collect()}
     assert got == brute_force(rows)
+
+
+def test_disk_grows_with_the_vectors_not_with_pairs_of_blocks(spark):
+    def shuffled():
+        files = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles().mkString("\n")
+        return {f: os.path.getsize(f) for f in files.split("\n") if f.endswith(".data") and os.path.exists(f)}
+
+    rng = np.random.default_rng(3)
+    rows = [(i, rng.normal(size=64).tolist()) for i in range(2000)]
+    frame = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    before, seen = shuffled(), {}
+    with ThreadPoolExecutor(1) as pool:
+        alone = pool.submit(lambda: near_duplicates(frame, block_rows=100).where("n_links = 0").count())
+        while not alone.done():  # Spark deletes shuffle files that it no longer needs
+            seen |= shuffled()
+            time.sleep(0.1)
+    assert alone.result() == 2000
+    assert sum(size for f, size in seen.items() if f not in before) < 4 * 2000 * 64 * 8
