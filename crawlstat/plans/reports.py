@@ -11,6 +11,7 @@ files that a later run replaces.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 from typing import NamedTuple
 
@@ -51,6 +52,9 @@ VALUE_COLUMNS.update({m: ("percent",) for m in ("llmsTxt", "imgLazy", "pctHttps"
 VALUE_COLUMNS.update({s[0]: ("percent",) for s in FR.ORIGIN_SHARES})
 VALUE_COLUMNS["numUrls"] = ("urls",)
 
+#: Times that stored reports are read before giving up, if other runs keep replacing them.
+READS = 10
+
 HISTOGRAM_SCHEMA = ("client", "lens", "bin", "volume", "pdf", "cdf", "metric", "date")
 TIMESERIES_SCHEMA = ("client", "lens", *X.TIMESERIES_VALUES, "metric", "date")
 
@@ -139,7 +143,7 @@ def store_reports(spark: SparkSession, data_dir: str, month, warehouse: Warehous
     def write(row) -> None:
         _run, date, metric, kind, _n = row
         own = reports[kind].where((F.col("metric") == metric) & (F.col("date") == F.lit(date)))
-        own.coalesce(1).write.mode("overwrite").parquet(f"{wh.path(report_table(metric, kind))}/date={date.isoformat()}")
+        wh.replace_file(own, report_table(metric, kind), date)
 
     # Small writes that mostly wait for the file system.
     with ThreadPoolExecutor(8) as pool:
@@ -147,11 +151,26 @@ def store_reports(spark: SparkSession, data_dir: str, month, warehouse: Warehous
     return ReportRun(reports["histogram"], reports["timeseries"], rows)
 
 
-def stored_reports(spark: SparkSession, warehouse: Warehouse, kind: str, schema) -> DataFrame:
-    """All stored rows of one kind of report, over all metrics."""
+def stored_reports(spark: SparkSession, warehouse: Warehouse, kind: str, schema, where=None) -> DataFrame:
+    """Stored rows of one kind of report, over all metrics, as they are now.
+
+    Another run may replace files between their listing and their reading; they are then listed anew.
+    """
     metrics = HISTOGRAM_METRICS if kind == "histogram" else TIMESERIES_METRICS
     paths = [warehouse.path(t) for m in metrics if warehouse.exists(spark, t := report_table(m, kind))]
-    return spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(*paths)
+    for left in reversed(range(READS)):
+        # The option is new each time, or Spark could answer with rows that it cached for an earlier read of these folders.
+        reader = spark.read.schema(schema).option("recursiveFileLookup", "true").option("read", uuid.uuid4().hex)
+        rows = reader.parquet(*paths)
+        rows = rows if where is None else rows.where(where)
+        try:
+            rows = materialize(rows)
+            rows.count()  # a persisted frame is only read now
+            return rows
+        except Exception as e:
+            if not left or not any(x in str(e) for x in ("FAILED_READ_FILE", "CANNOT_READ_FILE_FOOTER", "FileNotFoundException")):
+                raise
+            rows.unpersist()
 
 
 def export_reports(spark: SparkSession, run: ReportRun, warehouse: Warehouse | None = None, root: str | None = None):
@@ -163,12 +182,11 @@ def export_reports(spark: SparkSession, run: ReportRun, warehouse: Warehouse | N
     root = root or X.default_export_root(spark)
     own = sorted({row[1] for row in run.rows if row[3] == "timeseries"})
     ran = {(row[2], row[1]) for row in run.rows if row[3] == "timeseries"}
-    stored = stored_reports(spark, wh, "timeseries", run.timeseries.schema)
     # Field metrics are stored a month earlier than the others, so a date can be new for some only.
     fresh = F.lit(False)
     for date in own:
         fresh = fresh | ((F.col("date") == F.lit(date)) & F.col("metric").isin(*(m for m, d in ran if d == date)))
-    series = run.timeseries.unionByName(stored.where(~fresh))
+    series = run.timeseries.unionByName(stored_reports(spark, wh, "timeseries", run.timeseries.schema, ~fresh))
     documents = materialize(X.histogram_documents(run.histograms)), materialize(X.timeseries_documents(series, VALUE_COLUMNS))
     for part in documents:
         X.write_documents(part, root)
