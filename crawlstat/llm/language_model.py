@@ -6,7 +6,7 @@ drawn by their counts in the whole corpus. The network predicts the next type fr
 first its class, then the type within the class. Both are normalised exactly, and a word costs
 about the square root of the vocabulary.
 
-It is trained with noise-contrastive estimation on a fixed share of all training tokens. Every task
+It is trained on every token of the training texts, by the exact likelihood of class and type. Every task
 trains on its own texts from a common start; the rows that tasks changed are averaged, which is the start of
 the next round.
 """
@@ -31,8 +31,8 @@ END, ENDINGS = 0, 23
 WORDS = ENDINGS + 1
 #: A word is frequent from this part of the square root of all tokens on, and twice at least.
 FREQUENT = 1 / 50
-#: Share of the tokens to train on, and samples that a small corpus repeats its tokens for.
-SHARE, LEAST_SAMPLES = 1 / 8, 3_000_000
+#: Samples that a small corpus repeats its tokens for; tokens in a step, from a small corpus to a large one.
+LEAST_SAMPLES, STEPS = 3_000_000, (1024, 4096)
 ROUNDS = 3
 SMOOTH = 0.1
 #: Rows of the network that are averaged together, and scores held at a time.
@@ -75,46 +75,57 @@ def _sums(rows: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]
 
 
 class Trainer:
-    """Noise-contrastive estimation by Adagrad; classes and types within a class each have their noise."""
-
-    def __init__(self, net: Network, counts: np.ndarray, seed: int = 1, noise: int = 10):
-        self.net, self.noise, self.rng = Network(*(p.copy() for p in net)), noise, np.random.default_rng(seed)
-        self.memory = [np.full_like(p, 1e-2) for p in net]
-        share = (counts + 1.0) / (counts + 1.0).sum()
-        self.upto = np.concatenate(([0], np.cumsum(share)))
-        groups = class_of(np.arange(len(counts)))
-        self.group = np.bincount(groups, share)
-        self.log_noise = np.log(noise * np.concatenate([share / self.group[groups], self.group])).astype(np.float32)
-        #: How often each type was in a context, and each type or class was predicted or noise.
+    """Maximum likelihood by Adagrad, over all classes and over all types of the class of each word."""
+
+    def __init__(self, net: Network, counts: np.ndarray, seed: int = 1):
+        self.net, self.rng = Network(*(p.copy() for p in net)), np.random.default_rng(seed)
+        self.memory = Network(*(np.full_like(p, 1e-2) for p in net))
+        self.times = max(1, LEAST_SAMPLES / max(1, counts.sum()))
+        self.size = int(np.clip(counts.sum() * self.times / LEAST_SAMPLES * STEPS[0], *STEPS))
+        #: How often each type was in a context, and each type or class was scored.
         self.seen = np.zeros(len(net.inputs), np.int64), np.zeros(len(net.outputs), np.int64)
 
+    def order(self, n: int) -> np.ndarray:
+        """Places of ``n`` tokens in random order: each once, or more often in a small corpus."""
+        rounds = [self.rng.permutation(n) for _ in range(int(np.ceil(self.times)))]
+        return np.concatenate(rounds)[: int(np.ceil(self.times * n))]
+
+    def _learn(self, name: str, at: slice | np.ndarray, slope: np.ndarray) -> None:
+        value, held = getattr(self.net, name), getattr(self.memory, name)
+        held[at] += slope**2
+        value[at] -= 0.1 * slope / np.sqrt(held[at])
+
+    def _choose(self, context: np.ndarray, at: slice, own: np.ndarray, n: int) -> np.ndarray:
+        """Learn that output ``own`` among those ``at`` follows each context; the slope of the contexts."""
+        outputs = self.net.outputs[at]
+        error = context @ outputs.T
+        error += self.net.bias[at]
+        error -= error.max(axis=1, keepdims=True)
+        np.exp(error, out=error)
+        error /= error.sum(axis=1, keepdims=True)
+        error[np.arange(len(own)), own] -= 1
+        back = error @ outputs
+        self._learn("outputs", at, error.T @ context / n)
+        self._learn("bias", at, error.sum(axis=0) / n)
+        self.seen[1][at] += len(own)
+        return back
+
     def step(self, a: np.ndarray, b: np.ndarray, word: np.ndarray) -> None:
         """Learn that ``word`` follows ``a`` and ``b``."""
-        net, n, types = self.net, len(word), len(self.net.inputs)
-        group, shape = class_of(word)[:, None], (n, self.noise)
-        any_type = np.clip(np.searchsorted(self.upto, self.rng.random(shape), "right") - 1, 0, types - 1)
-        first, last = group**2, np.minimum((group + 1) ** 2, types)
-        within = self.upto[first] + self.rng.random(shape) * (self.upto[last] - self.upto[first])
-        within = np.clip(np.searchsorted(self.upto, within, "right") - 1, first, last - 1)
-        node = np.concatenate([types + group, types + class_of(any_type), word[:, None], within], axis=1)
-        in_a, in_b, out = net.inputs[a], net.inputs[b], net.outputs.take(node, axis=0)
+        net, n, types, group = self.net, len(word), len(self.net.inputs), class_of(word)
+        in_a, in_b = net.inputs[a], net.inputs[b]
         context = net.mix[0] * in_a + net.mix[1] * in_b
-        logit = (out @ context[:, :, None])[:, :, 0] + net.bias[node] - self.log_noise[node]
-        error = 1 / (1 + np.exp(-np.clip(logit, -30, 30)))
-        error[:, [0, self.noise + 1]] -= 1
-        back = (error[:, None, :] @ out)[:, 0]
+        back = self._choose(context, slice(types, None), group, n)
+        order = np.argsort(group, kind="stable")
+        for rows in np.split(order, np.flatnonzero(np.diff(group[order])) + 1):
+            first = int(group[rows[0]]) ** 2
+            last = min((int(group[rows[0]]) + 1) ** 2, types)
+            back[rows] += self._choose(context[rows], slice(first, last), word[rows] - first, n)
         both = np.concatenate([a, b])
         rows, inputs = _sums(both, np.concatenate([back * net.mix[0], back * net.mix[1]]))
-        # The bias is the output for a constant one.
-        known = np.concatenate([context, np.ones((n, 1), np.float32)], axis=1)
-        nodes, outputs = _sums(node.ravel(), (error[:, :, None] * known[:, None, :]).reshape(-1, known.shape[1]))
-        mix = np.stack([(back * in_a).sum(0), (back * in_b).sum(0)])
-        for value, held, at, slope in zip(net, self.memory, (rows, nodes, nodes, slice(None)), (inputs, outputs[:, :-1], outputs[:, -1], mix)):
-            slope = slope / n
-            held[at] += slope**2
-            value[at] -= 0.1 * slope / np.sqrt(held[at])
+        self._learn("mix", slice(None), np.stack([(back * in_a).sum(0), (back * in_b).sum(0)]) / n)
+        self._learn("inputs", rows, inputs / n)
         np.add.at(self.seen[0], both, 1)
-        np.add.at(self.seen[1], node.ravel(), 1)
 
 
 def _log_softmax(context: np.ndarray, outputs: np.ndarray, bias: np.ndarray, at: np.ndarray) -> np.ndarray:
@@ -142,8 +153,7 @@ def log_probabilities(net: Network, a: np.ndarray, b: np.ndarray, word: np.ndarr
 
 
 def train(texts: DataFrame, net: Network, counts: np.ndarray, read: Callable[[pa.RecordBatch], Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]]) -> Network:
-    """Train on ``texts``; ``read`` gives the two types before each type, and the type, of a batch."""
-    rate = max(SHARE, LEAST_SAMPLES / max(1, counts.sum()))
+    """Train on all tokens of ``texts``; ``read`` gives the two types before each type, and the type, of a batch."""
     names = ("inputs", "outputs", "bias", "mix")
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -152,9 +162,9 @@ def train(texts: DataFrame, net: Network, counts: np.ndarray, read: Callable[[pa
         for batch in batches:
             for two, before, word in read(batch):
                 trainer = trainer or Trainer(net, counts, seed=len(word))
-                picked = trainer.rng.integers(0, len(word), int(np.ceil(rate * len(word))))
-                for k in range(0, len(picked), 1024):
-                    at = picked[k : k + 1024]
+                picked = trainer.order(len(word))
+                for k in range(0, len(picked), trainer.size):
+                    at = picked[k : k + trainer.size]
                     trainer.step(two[at], before[at], word[at])
         if trainer:
             inputs, outputs = trainer.seen

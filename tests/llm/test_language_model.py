@@ -42,6 +42,13 @@ def test_network_is_normalised_and_learns_the_context():
     assert after[0][2] > math.log10(0.7) and after[1][4] > math.log10(0.7)
 
 
+def test_every_token_is_trained_on():
+    counts = np.full(64, 1e6)
+    assert sorted(Trainer(new_network(counts), counts).order(5000)) == list(range(5000))
+    few = np.bincount(Trainer(new_network(counts), np.full(64, 20_000)).order(5000), minlength=5000)
+    assert set(few) == {2, 3}
+
+
 def test_words_beyond_the_most_frequent_have_their_own_context(documents):
     # Pairs of made-up words with one ending and one frequency: only their order tells them apart.
     rng = random.Random(4)
