@@ -31,26 +31,34 @@ END, ENDINGS = 0, 23
 WORDS = ENDINGS + 1
 #: A word is frequent from this part of the square root of all tokens on, and twice at least.
 FREQUENT = 1 / 50
-#: Samples that a small corpus repeats its tokens for; tokens in a step, from a small corpus to a large one.
-LEAST_SAMPLES, STEPS = 3_000_000, (1024, 4096)
+#: Samples that a small corpus repeats its tokens for.
+LEAST_SAMPLES = 3_000_000
+#: Tokens of a step.
+STEP = 1024
 ROUNDS = 3
 SMOOTH = 0.1
-#: Rows of the network that are averaged together, and scores held at a time.
-_ROWS, _SCORES = 1 << 12, 1 << 17
+#: Rows of the network that are averaged together, scores held at a time, and tokens sorted by class at a time.
+_ROWS, _SCORES, _PICKED = 1 << 12, 1 << 17, 1 << 19
 
 
 class Network(NamedTuple):
-    """Scores of a type or class: (mix[0] * inputs[a] + mix[1] * inputs[b]) @ outputs.T + bias.
+    """Scores of a type or class: (mix[0] * inputs[a] + mix[1] * inputs[b], 1) @ outputs.T.
 
-    Class k holds the types from k**2 up to (k + 1)**2, so frequent types are in small classes. Outputs and bias have
-    the classes after the types.
+    Class k holds the types from k**2 up to (k + 1)**2, so frequent types are in small classes. Outputs have the
+    classes after the types.
     """
 
     inputs: np.ndarray
     outputs: np.ndarray
-    bias: np.ndarray
     mix: np.ndarray
 
+    def context(self, in_a: np.ndarray, in_b: np.ndarray) -> np.ndarray:
+        """What outputs are multiplied with after types of these inputs."""
+        known = np.ones((len(in_a), in_a.shape[1] + 1), np.float32)
+        np.multiply(in_a, self.mix[0], out=known[:, :-1])
+        known[:, :-1] += in_b * self.mix[1]
+        return known
+
 
 def class_of(types: np.ndarray) -> np.ndarray:
     return np.sqrt(types).astype(np.int64)
@@ -62,16 +70,23 @@ def new_network(counts: np.ndarray, size: int = 24, seed: int = 1) -> Network:
     share = (counts + 1.0) / (counts + 1.0).sum()
     group = np.bincount(class_of(np.arange(n)), share)
     bias = np.log(np.concatenate([share / group[class_of(np.arange(n))], group]))
-    inputs, outputs = (rng.normal(0, 0.1, (k, size)).astype(np.float32) for k in (n, n + len(group)))
-    return Network(inputs, outputs, bias.astype(np.float32), np.ones((2, size), np.float32))
+    inputs, outputs = (rng.normal(0, 0.1, (k, size)) for k in (n, n + len(group)))
+    return Network(inputs.astype(np.float32), np.column_stack([outputs, bias]).astype(np.float32), np.ones((2, size), np.float32))
+
+
+def _by_class(group: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Each class and its places in ``group``, in their order."""
+    order = np.argsort(group, kind="stable")
+    for places in np.split(order, np.flatnonzero(np.diff(group[order])) + 1) if len(order) else []:
+        yield int(group[places[0]]), places
 
 
-def _sums(rows: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct rows and the sum of the values of each."""
-    distinct, own = np.unique(rows.astype(np.int32), return_inverse=True)
-    width = values.shape[1]
-    cells = (own[:, None] * width + np.arange(width)).ravel()
-    return distinct, np.bincount(cells, values.ravel(), len(distinct) * width).reshape(-1, width).astype(np.float32)
+def _scores(context: np.ndarray, outputs: np.ndarray) -> np.ndarray:
+    """Scores of all ``outputs``; rows are shifted if floats would not hold their exponentials."""
+    scores = context @ outputs.T
+    if max(scores.max(), -scores.min()) > 40:
+        scores -= scores.max(axis=1, keepdims=True)
+    return scores
 
 
 class Trainer:
@@ -81,9 +96,9 @@ class Trainer:
         self.net, self.rng = Network(*(p.copy() for p in net)), np.random.default_rng(seed)
         self.memory = Network(*(np.full_like(p, 1e-2) for p in net))
         self.times = max(1, LEAST_SAMPLES / max(1, counts.sum()))
-        self.size = int(np.clip(counts.sum() * self.times / LEAST_SAMPLES * STEPS[0], *STEPS))
         #: How often each type was in a context, and each type or class was scored.
         self.seen = np.zeros(len(net.inputs), np.int64), np.zeros(len(net.outputs), np.int64)
+        self._place = np.zeros(len(net.inputs), np.int64)
 
     def order(self, n: int) -> np.ndarray:
         """Places of ``n`` tokens in random order: each once, or more often in a small corpus."""
@@ -92,49 +107,63 @@ class Trainer:
 
     def _learn(self, name: str, at: slice | np.ndarray, slope: np.ndarray) -> None:
         value, held = getattr(self.net, name), getattr(self.memory, name)
-        held[at] += slope**2
-        value[at] -= 0.1 * slope / np.sqrt(held[at])
-
-    def _choose(self, context: np.ndarray, at: slice, own: np.ndarray, n: int) -> np.ndarray:
-        """Learn that output ``own`` among those ``at`` follows each context; the slope of the contexts."""
-        outputs = self.net.outputs[at]
-        error = context @ outputs.T
-        error += self.net.bias[at]
-        error -= error.max(axis=1, keepdims=True)
-        np.exp(error, out=error)
-        error /= error.sum(axis=1, keepdims=True)
-        error[np.arange(len(own)), own] -= 1
-        back = error @ outputs
-        self._learn("outputs", at, error.T @ context / n)
-        self._learn("bias", at, error.sum(axis=0) / n)
-        self.seen[1][at] += len(own)
-        return back
+        old, now = (x[at] if isinstance(at, slice) else x.take(at, axis=0) for x in (value, held))
+        now = now + slope * slope
+        held[at] = now
+        slope *= 0.1
+        slope /= np.sqrt(now)
+        value[at] = old - slope
+
+    def _distinct(self, types: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct ``types``, and the place of each of ``types`` among them."""
+        self._place[types] = every = np.arange(len(types))
+        distinct = types[self._place[types] == every]
+        self._place[distinct] = every[: len(distinct)]
+        return distinct, self._place[types]
+
+    def _choose(self, a: np.ndarray, b: np.ndarray, own: np.ndarray, at: slice) -> None:
+        """Learn that output ``own`` among those ``at`` follows ``a`` and ``b``."""
+        net, n = self.net, len(own)
+        in_a, in_b, outputs = net.inputs.take(a, axis=0), net.inputs.take(b, axis=0), net.outputs[at]
+        context = net.context(in_a, in_b)
+        # Shares of all outputs less the right one, still to be divided by ``total``.
+        error = _scores(context, outputs)
+        total = np.exp(error, out=error) @ np.ones(len(outputs), np.float32)
+        error[np.arange(n), own] -= total
+        part = 1 / (n * total[:, None])
+        back = error @ outputs[:, :-1]
+        back *= part
+        context *= part
+        rows, place = self._distinct(np.concatenate([a, b]))
+        width = back.shape[1]
+        inputs = np.zeros(len(rows) * width, np.float32)
+        cells = (place * width)[:, None] + np.arange(width)
+        np.add.at(inputs, cells.ravel(), np.concatenate([back * net.mix[0], back * net.mix[1]]).ravel())
+        every = np.ones(n, np.float32)
+        self._learn("outputs", at, error.T @ context)
+        self._learn("mix", slice(None), np.stack([every @ (back * in_a), every @ (back * in_b)]))
+        self._learn("inputs", rows, inputs.reshape(-1, width))
+        self.seen[0][rows] += np.bincount(place)
+        self.seen[1][at] += n
 
     def step(self, a: np.ndarray, b: np.ndarray, word: np.ndarray) -> None:
-        """Learn that ``word`` follows ``a`` and ``b``."""
-        net, n, types, group = self.net, len(word), len(self.net.inputs), class_of(word)
-        in_a, in_b = net.inputs[a], net.inputs[b]
-        context = net.mix[0] * in_a + net.mix[1] * in_b
-        back = self._choose(context, slice(types, None), group, n)
-        order = np.argsort(group, kind="stable")
-        for rows in np.split(order, np.flatnonzero(np.diff(group[order])) + 1):
-            first = int(group[rows[0]]) ** 2
-            last = min((int(group[rows[0]]) + 1) ** 2, types)
-            back[rows] += self._choose(context[rows], slice(first, last), word[rows] - first, n)
-        both = np.concatenate([a, b])
-        rows, inputs = _sums(both, np.concatenate([back * net.mix[0], back * net.mix[1]]))
-        self._learn("mix", slice(None), np.stack([(back * in_a).sum(0), (back * in_b).sum(0)]) / n)
-        self._learn("inputs", rows, inputs / n)
-        np.add.at(self.seen[0], both, 1)
-
-
-def _log_softmax(context: np.ndarray, outputs: np.ndarray, bias: np.ndarray, at: np.ndarray) -> np.ndarray:
+        """Learn that ``word`` follows ``a`` and ``b``: the classes of all words, and the words of each class."""
+        types, group = len(self.net.inputs), class_of(word)
+        parts = [(slice(k, k + STEP), group, 0, slice(types, None)) for k in range(0, len(word), STEP)]
+        for k, places in _by_class(group):
+            first, last = k**2, min((k + 1) ** 2, types)
+            if last - first > 1:
+                parts += [(places[i : i + STEP], word, first, slice(first, last)) for i in range(0, len(places), STEP)]
+        for i in self.rng.permutation(len(parts)):
+            some, own, first, at = parts[i]
+            self._choose(a[some], b[some], own[some] - first, at)
+
+
+def _log_softmax(context: np.ndarray, outputs: np.ndarray, at: np.ndarray) -> np.ndarray:
     """log10 probability of output ``at`` for each context, normalised over all ``outputs``."""
     found, step = np.empty(len(at)), _SCORES // len(outputs) + 1
     for k in range(0, len(at), step):
-        scores = context[k : k + step] @ outputs.T
-        scores += bias
-        scores -= scores.max(axis=1, keepdims=True)
+        scores = _scores(context[k : k + step], outputs)
         own = scores[np.arange(len(scores)), at[k : k + step]]
         found[k : k + step] = own - np.log(np.exp(scores, out=scores) @ np.ones(len(outputs), np.float32))
     return found / np.log(10)
@@ -142,20 +171,16 @@ def _log_softmax(context: np.ndarray, outputs: np.ndarray, bias: np.ndarray, at:
 
 def log_probabilities(net: Network, a: np.ndarray, b: np.ndarray, word: np.ndarray) -> np.ndarray:
     """log10 probability that ``word`` follows; over all types, those of a context sum to one."""
-    context, group, types = net.mix[0] * net.inputs[a] + net.mix[1] * net.inputs[b], class_of(word), len(net.inputs)
-    found = _log_softmax(context, net.outputs[types:], net.bias[types:], group)
-    order = np.argsort(group, kind="stable")
-    for rows in np.split(order, np.flatnonzero(np.diff(group[order])) + 1) if len(order) else []:
-        first = group[rows[0]] ** 2
-        last = min((group[rows[0]] + 1) ** 2, types)
-        found[rows] += _log_softmax(context[rows], net.outputs[first:last], net.bias[first:last], word[rows] - first)
+    context, group, types = net.context(net.inputs.take(a, axis=0), net.inputs.take(b, axis=0)), class_of(word), len(net.inputs)
+    found = _log_softmax(context, net.outputs[types:], group)
+    for k, places in _by_class(group):
+        first, last = k**2, min((k + 1) ** 2, types)
+        found[places] += _log_softmax(context[places], net.outputs[first:last], word[places] - first)
     return found
 
 
 def train(texts: DataFrame, net: Network, counts: np.ndarray, read: Callable[[pa.RecordBatch], Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]]) -> Network:
     """Train on all tokens of ``texts``; ``read`` gives the two types before each type, and the type, of a batch."""
-    names = ("inputs", "outputs", "bias", "mix")
-
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The rows that this task changed, in blocks, with how often each was used."""
         trainer = None
@@ -163,12 +188,12 @@ def train(texts: DataFrame, net: Network, counts: np.ndarray, read: Callable[[pa
             for two, before, word in read(batch):
                 trainer = trainer or Trainer(net, counts, seed=len(word))
                 picked = trainer.order(len(word))
-                for k in range(0, len(picked), trainer.size):
-                    at = picked[k : k + trainer.size]
+                for k in range(0, len(picked), _PICKED):
+                    at = picked[k : k + _PICKED]
                     trainer.step(two[at], before[at], word[at])
         if trainer:
             inputs, outputs = trainer.seen
-            for name, value, seen in zip(names, trainer.net, (inputs, outputs, outputs, np.full(2, inputs.sum()))):
+            for name, value, seen in zip(Network._fields, trainer.net, (inputs, outputs, np.full(2, inputs.sum()))):
                 for k in range(0, len(value), _ROWS):
                     rows = np.flatnonzero(seen[k : k + _ROWS])
                     if len(rows):

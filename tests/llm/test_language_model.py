@@ -49,6 +49,18 @@ def test_every_token_is_trained_on():
     assert set(few) == {2, 3}
 
 
+def test_words_of_a_class_are_learned_together(monkeypatch):
+    tokens, types = 50_000, 10_000
+    sizes, choose = [], Trainer._choose
+    monkeypatch.setattr(Trainer, "_choose", lambda self, *args: sizes.append(len(args[2])) or choose(self, *args))
+    rng = np.random.default_rng(1)
+    trainer = Trainer(new_network(np.ones(types)), np.ones(types))
+    trainer.step(*rng.integers(1, types, (3, tokens)))
+    # Every token teaches its class and its type, in few steps of a bounded size.
+    assert sum(sizes) == 2 * tokens and max(sizes) <= 1024
+    assert len(sizes) <= 2 * tokens / 1024 + types**0.5 + 1
+
+
 def test_words_beyond_the_most_frequent_have_their_own_context(documents):
     # Pairs of made-up words with one ending and one frequency: only their order tells them apart.
     rng = random.Random(4)
